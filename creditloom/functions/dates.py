@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _FIELDS = {
     "MI": (15, 2),
     "SS": (18, 2),
 }
+_DAY_FIELDS = ("YYYY", "MM", "DD")
+_PATTERNS = {**dict.fromkeys(_FIELDS, "([0-9]{2})"), "YYYY": "(?!0000)([0-9]{4})"}
+
 # DDD and SSSS are tokens with other meanings, so they must not pass as repeats of DD and SS.
 _TOKEN = re.compile(r"YYYY|MM|DD(?!D)|HH24|MI|SS(?!S)|[-/:.,; ]")
 
@@ -49,27 +53,21 @@ def format_date(moment: ColumnOrName, mask: str) -> Column:
     )
 
 
-def _iso_day(text: Column, mask: str) -> Column:
-    """The text rearranged as YYYY-MM-DD if it has exactly the mask's shape, else null."""
-    pattern, fields, start = "", {}, 1
-    for token in _tokens(mask):
-        if token in _FIELDS:
-            length = _FIELDS[token][1]
-            fields[token] = text.substr(start, length)
-            pattern += "(?!0000)[0-9]{4}" if token == "YYYY" else "[0-9]{2}"
-        else:
-            length = 1
-            pattern += re.escape(token)
-        start += length
-    if not {"YYYY", "MM", "DD"} <= fields.keys():
-        raise ValueError(f"mask {mask!r} must hold YYYY, MM and DD to name a day")
-    iso = F.concat_ws("-", fields["YYYY"], fields["MM"], fields["DD"])
-    return F.when(text.rlike(rf"\A{pattern}\z"), iso)
-
-
 def parse_date(text: ColumnOrName, masks: tuple[str, ...] = DATE_MASKS) -> Column:
-    """The real day that the text names under the first mask that fits, else null."""
-    return F.coalesce(*[_iso_day(as_column(text), mask).try_cast("date") for mask in masks])
+    """The real day that the text names under the first mask whose shape it has, else null.
+
+    One pattern rearranges any of the shapes to YYYY-MM-DD, so each value is scanned once.
+    """
+    shapes, groups, group_no = [], dict.fromkeys(_FIELDS, ""), count(1)
+    for mask in masks:
+        tokens = _tokens(mask)
+        if any(tokens.count(field) != 1 for field in _DAY_FIELDS):
+            raise ValueError(f"mask {mask!r} must hold YYYY, MM and DD once each to name a day")
+        shapes.append("".join(_PATTERNS.get(token) or re.escape(token) for token in tokens))
+        for field in filter(_FIELDS.get, tokens):
+            groups[field] += f"${next(group_no)}"
+    iso = "-".join(groups[field] for field in _DAY_FIELDS)
+    return F.regexp_replace(text, rf"(?s)\A(?:{'|'.join(shapes)}|.*)\z", iso).try_cast("date")
 
 
 def wall_clock(moment: datetime) -> Column:

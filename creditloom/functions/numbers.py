@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
 from creditloom.functions.columns import ColumnOrName, as_column
-from creditloom.functions.text import clean_text
+from creditloom.functions.text import strip_padding
 
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
@@ -31,7 +31,7 @@ def parse_decimal(text: ColumnOrName, target: DecimalType) -> Column:
 
 def to_money(text: ColumnOrName) -> Column:
     """Read possibly padded text as an exact amount in cents, else null."""
-    return parse_decimal(clean_text(text), MONEY)
+    return parse_decimal(strip_padding(text), MONEY)
 
 
 def or_zero(amount: ColumnOrName) -> Column:

@@ -19,9 +19,14 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def strip_padding(text: ColumnOrName, padding: str = PADDING) -> Column:
+    """The text without padding at either end."""
+    return F.btrim(text, F.lit(padding))
+
+
 def clean_text(text: ColumnOrName, padding: str = PADDING) -> Column:
     """Strip padding from both ends; null if nothing remains."""
-    return empty_to_null(F.btrim(text, F.lit(padding)))
+    return empty_to_null(strip_padding(text, padding))
 
 
 def clean_code(text: ColumnOrName) -> Column:

@@ -7,9 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import ColumnOrName
+from creditloom.functions.columns import ColumnOrName, first_that_applies
 from creditloom.functions.dates import month_of
-from creditloom.functions.numbers import ratio
+from creditloom.functions.numbers import ratio, safe_ratio
+
+# Chance alone passes this score on one day in a thousand, in each direction.
+ALERT_Z_SCORE = 3.09
 
 
 def day_frame(keys: Sequence[ColumnOrName], day: str, first: int, last: int) -> WindowSpec:
@@ -84,3 +87,29 @@ def daily_change(daily: DataFrame, keys: Sequence[str], day: str, metric: str) -
         ratio("change_rate", change, day_before),
         F.sum(metric).over(month_so_far).cast(kind).alias("month_to_date"),
     )
+
+
+def rate_alerts(
+    daily: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    successes: str,
+    trials: str,
+    baseline_days: int = 28,
+    threshold: float = ALERT_Z_SCORE,
+) -> DataFrame:
+    """A control chart: add `baseline_rate`, `z_score` and `alert` to a series of daily counts.
+
+    The baseline pools the calendar days before. The z-score allows for the day's volume, so a
+    quiet day needs a larger move to raise a HIGH or LOW alert.
+    """
+    before = day_frame(keys, day, -baseline_days, -1)
+    pooled = ratio("baseline_rate", F.sum(successes).over(before), F.sum(trials).over(before))
+    baseline, z_score = F.col("baseline_rate"), F.col("z_score")
+    standard_error = F.sqrt(safe_ratio(baseline * (1 - baseline), trials))
+    alert = first_that_applies({"HIGH": z_score > threshold, "LOW": z_score < -threshold}, "NONE")
+    return (
+        daily.select("*", pooled)
+        .withColumn("z_score", safe_ratio(safe_ratio(successes, trials) - baseline, standard_error))
+        .withColumn("alert", alert)
+    )

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType
 from creditloom.functions.columns import all_of, holds, names_that_apply
 from creditloom.functions.dates import DATE_MASKS, parse_date
 from creditloom.functions.numbers import parse_decimal, ratio
-from creditloom.functions.text import clean_code, clean_text
+from creditloom.functions.text import clean_code, clean_text, strip_padding
 
 Rules = Mapping[str, Column]
 
@@ -28,18 +28,15 @@ def clean_records(
     be read becomes null. The text as it came stays in the struct column `raw`, for quarantine.
     """
 
-    def parsed(name: str, target: DataType) -> Column:
+    def cleaned(name: str, target: DataType) -> Column:
         if isinstance(target, DecimalType):
-            return parse_decimal(name, target)
+            return parse_decimal(strip_padding(name), target)
         if isinstance(target, DateType):
-            return parse_date(name, date_masks)
-        return F.col(name).try_cast(target)
+            return parse_date(strip_padding(name), date_masks)
+        return (clean_code(name) if name in code_cols else clean_text(name)).try_cast(target)
 
-    return (
-        raw.withColumn("raw", F.struct(*types))
-        .withColumns({n: clean_code(n) if n in code_cols else clean_text(n) for n in types})
-        .withColumns({name: parsed(name, target) for name, target in types.items()})
-    )
+    converted = {name: cleaned(name, target) for name, target in types.items()}
+    return raw.withColumns({**converted, "raw": F.struct(*types)})
 
 
 def validate_records(records: DataFrame, rules: Rules) -> DataFrame:

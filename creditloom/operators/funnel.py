@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import all_present
-from creditloom.operators.skew import find_hot_keys
+from creditloom.operators.skew import HotKeys, find_hot_keys
 
 
 def reach_times(
@@ -33,16 +33,11 @@ def reach_times(
         in_turn = F.col(time) >= F.col(name)
     last_stage, last_time = first_times.popitem()
 
-    def per_case(timed: DataFrame) -> DataFrame:
+    def per_case(part: DataFrame, hot: HotKeys) -> DataFrame:
+        timed = (_timed_in_place if hot else _timed_by_window)(part, case, first_times)
         return timed.groupBy(case, *first_times).agg(last_time.alias(last_stage), *extras)
 
-    hot = find_hot_keys(events, [case])
-    if not hot:
-        return per_case(_timed_by_window(events, case, first_times))
-    ordinary = per_case(_timed_by_window(events.where(~hot.is_hot()), case, first_times))
-    return ordinary.unionByName(
-        per_case(_timed_in_place(events.where(hot.is_hot()), case, first_times))
-    )
+    return find_hot_keys(events, [case]).apart(events, per_case)
 
 
 def _timed_by_window(events: DataFrame, case: str, first_times: Mapping[str, Column]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.columns import ColumnOrName
 from creditloom.operators.sequences import look_back, total
-from creditloom.operators.skew import find_hot_keys
+from creditloom.operators.skew import HotKeys, find_hot_keys
 
 
 class Stretch(NamedTuple):
@@ -32,11 +32,11 @@ def range_totals(
 
     `position` is a non-null whole number, such as a day number or a time in microseconds.
     """
-    hot = find_hot_keys(rows, keys)
-    if not hot:
-        return window_totals(rows, keys, position, stretches)
-    ordinary = window_totals(rows.where(~hot.is_hot()), keys, position, stretches)
-    return ordinary.unionByName(_by_sweep(rows.where(hot.is_hot()), keys, position, stretches))
+
+    def totals(part: DataFrame, hot: HotKeys) -> DataFrame:
+        return (_by_sweep if hot else window_totals)(part, keys, position, stretches)
+
+    return find_hot_keys(rows, keys).apart(rows, totals)
 
 
 def window_totals(

@@ -14,15 +14,20 @@ NUMBERS_PER_BLOCK = 65_536
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    only_if: Column | None = None,
 ) -> DataFrame:
     """Keep each key's row that is greatest by `order`; rows that tie must be copies.
 
-    It is an aggregate, so every task sends on one row per key however many it read.
+    It is an aggregate, so every task sends on one row per key however many it read. `only_if`
+    filters the kept rows; rows that fail it still compete, but are shuffled without their values.
     """
-    others = [name for name in rows.columns if name not in keys]
-    newest = F.max_by(F.struct(*others), F.struct(*order)).alias("_newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    newest = F.max_by(values if only_if is None else F.when(only_if, values), F.struct(*order))
+    kept = rows.groupBy(*keys).agg(newest.alias("_newest")).where(F.col("_newest").isNotNull())
+    return kept.select(*keys, "_newest.*").select(*rows.columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

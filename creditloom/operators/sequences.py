@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import ColumnOrName, all_present, as_column
+from creditloom.functions.columns import ColumnOrName, all_of, all_present, as_column
 from creditloom.operators.skew import HotKeys, find_hot_keys
 
 _SLICE, _IS_SEED = "_slice", "_is_seed"
@@ -76,7 +76,7 @@ def _fold_side(
     if not hot:
         return _fold_window(valued, keys, sort, folds)
 
-    sliced = valued.withColumn(_SLICE, hot.slice_no())
+    sliced = hot.with_slice(valued, _SLICE)
     summaries = (
         sliced.where(hot.is_hot())
         .groupBy(*keys, _SLICE)
@@ -126,11 +126,38 @@ def number_runs(
 ) -> DataFrame:
     """Add `run_no`, from 0 per key, which rises wherever `breaks(previous value, value)` is true."""
     hot = find_hot_keys(rows, keys, order) if hot is None else hot
-    compared = look_back(rows, keys, order, {"_previous": nearest(F.struct(value))}, hot)
-    previous = F.col("_previous")
-    step = F.when(previous.isNotNull() & breaks(previous[value], F.col(value)), 1).otherwise(0)
-    counted = look_back(compared, keys, order, {"run_no": total(step)}, hot)
-    return counted.withColumn("run_no", F.coalesce("run_no", F.lit(0)) + step).drop("_previous")
+    boxed = F.struct(value)
+
+    def breaks_so_far(last: Column, first: Column, in_order: WindowSpec) -> Column:
+        previous = F.lag(last).over(in_order)
+        is_break = previous.isNotNull() & breaks(previous[value], first[value])
+        return F.count_if(is_break).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    if not hot:
+        return rows.withColumn(
+            "run_no", breaks_so_far(boxed, boxed, Window.partitionBy(*keys).orderBy(*order))
+        )
+
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    numbered = hot.with_slice(rows, _SLICE).withColumn("run_no", breaks_so_far(boxed, boxed, in_slice))
+    slices = (
+        numbered.where(hot.is_hot())
+        .groupBy(*keys, _SLICE)
+        .agg(
+            F.min_by(boxed, F.struct(*order)).alias("_first"),
+            F.max_by(boxed, F.struct(*order)).alias("_last"),
+            F.max("run_no").alias("_inside"),
+        )
+    )
+    across = Window.partitionBy(*keys).orderBy(_SLICE)
+    inside_earlier = F.sum("_inside").over(across) - F.col("_inside")
+    offset = inside_earlier + breaks_so_far(F.col("_last"), F.col("_first"), across)
+    # One row per slice of a hot key, and `find_hot_keys` bounds their number.
+    offsets = F.broadcast(slices.select(F.struct(*keys, _SLICE).alias("_of"), offset.alias("_offset")))
+    same_slice = all_of(F.col(name).eqNullSafe(F.col("_of")[name]) for name in (*keys, _SLICE))
+    return numbered.join(offsets, same_slice, "left").select(
+        *rows.columns, (F.col("run_no") + F.coalesce("_offset", F.lit(0))).alias("run_no")
+    )
 
 
 def as_of_join(

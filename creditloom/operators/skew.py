@@ -8,14 +8,14 @@ work is divided: results are the same whichever keys it finds.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from creditloom.runtime import shuffle_width
+from creditloom.runtime import estimated_bytes, shuffle_width
 
 # Sampled rows per shuffle task. A key with over half a task's worth is hot, and is cut into
 # pieces of an eighth of a task.
@@ -27,6 +27,10 @@ SAMPLES_PER_PIECE = 8
 # number of hot keys (2 per task) and the number of cut points (8 per task).
 MIN_TASKS, MAX_TASKS = 8, 4096
 
+# A larger input is thinned to about this size before the sample is drawn, but never below this rate.
+THINNED_BYTES = 256 * 2**20
+MIN_THINNING_RATE = 0.001
+
 _FINGERPRINT = "_fingerprint"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -63,17 +67,31 @@ class HotKeys:
         """Generator: repeat a row once for each `salt` that its key can get."""
         return F.explode(F.sequence(F.lit(0), F.when(self.is_hot(), self.pieces - 1).otherwise(0)))
 
-    def slice_no(self) -> Column:
-        """Number a hot key's stretches so that the number never falls along the order; else 0."""
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that numbers a hot key's stretches along the order, and is 0 for other keys.
+
+        The number is a binary search among the cut points. Each halving is a projection of its
+        own, which keeps the search inside generated code.
+        """
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.cut_schema), _JSON_OPTIONS)
         place = F.struct(self._fingerprint().alias(_FINGERPRINT), *self.cut_schema.names[1:])
-        halving_steps = [2**n for n in reversed(range(len(self.cuts).bit_length()))]
+        rows = rows.withColumns({"_place": F.when(self.is_hot(), place), name: F.lit(0)})
+        passed, place = F.col(name), F.col("_place")
+        for power in reversed(range(len(self.cuts).bit_length())):
+            is_beyond = place >= F.get(cuts, passed + (2**power - 1))
+            rows = rows.withColumn(name, F.when(is_beyond, passed + 2**power).otherwise(passed))
+        return rows.drop("_place")
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+    def apart(self, rows: DataFrame, steps: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+        """Apply several per-key `steps` to ordinary and to hot keys separately; stack the results.
 
-        cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-        return F.when(self.is_hot(), cuts_passed).otherwise(0)
+        Ordinary keys are shuffled once and then pass through every aggregate and window in place.
+        `steps` receives the rows together with the hot keys among them.
+        """
+        if not self:
+            return steps(rows.repartition(*self.key_schema.names), self)
+        ordinary = replace(self, fingerprints=()).apart(rows.where(~self.is_hot()), steps)
+        return ordinary.unionByName(steps(rows.where(self.is_hot()), self))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
@@ -84,8 +102,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     """
     tasks = min(max(shuffle_width(rows.sparkSession), MIN_TASKS), MAX_TASKS)
     places = rows.select(F.xxhash64(*keys).alias(_FINGERPRINT), *order)
+    rate = max(THINNED_BYTES / max(estimated_bytes(places), THINNED_BYTES), MIN_THINNING_RATE)
     sample = (
-        places.withColumn("_lot", F.rand(seed=0))
+        places.withColumn("_lot", F.rand(seed=0) / rate)
+        .where(F.col("_lot") < 1)
         .groupBy(F.floor(F.col("_lot") * (tasks * SAMPLES_PER_TASK)))
         .agg(*[F.min_by(name, "_lot").alias(name) for name in places.columns])
     )
@@ -99,7 +119,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     )
     cuts_by_key = {row[_FINGERPRINT]: json.loads(row.cuts) for row in sorted(found)}
     return HotKeys(
-        key_schema=rows.select(*keys).schema,
+        key_schema=StructType([rows.schema[key] for key in keys]),
         cut_schema=places.schema,
         fingerprints=tuple(cuts_by_key),
         cuts=tuple(cut for key_cuts in cuts_by_key.values() for cut in key_cuts),

@@ -14,6 +14,7 @@ from creditloom.functions.numbers import MONEY_TOTAL, money_sum, or_zero
 from creditloom.operators.joins import lookup
 from creditloom.operators.rows import stack
 from creditloom.operators.sequences import look_back, nearest, total
+from creditloom.operators.skew import HotKeys, find_hot_keys
 
 REQUEST_ORDER = ("requested_at", "drawdown_id")
 
@@ -62,6 +63,22 @@ def duplicate_payouts(draws: DataFrame, within: timedelta = timedelta(seconds=60
     )
 
 
+def _first_breach_per_line(entries: DataFrame, hot: HotKeys) -> DataFrame:
+    folds = {"approved_amount": nearest("approved_amount"), "drawn_before": total("amount")}
+    drawn = (or_zero("drawn_before") + F.col("amount")).cast(MONEY_TOTAL)
+    breach = F.when(drawn > F.col("approved_amount"), F.struct(*REQUEST_ORDER, drawn.alias("drawn")))
+    return (
+        look_back(entries, ["application_id"], REQUEST_ORDER, folds, hot)
+        .where(all_present("approved_amount"))
+        .groupBy("application_id")
+        .agg(
+            F.max("approved_amount").alias("approved_amount"),
+            F.min(breach).alias("first"),
+            money_sum("amount").alias("drawn_amount"),
+        )
+    )
+
+
 def limit_breaches(credit: DataFrame, draws: DataFrame) -> DataFrame:
     """Credit lines whose running total of payouts ever exceeded the approved amount.
 
@@ -73,22 +90,14 @@ def limit_breaches(credit: DataFrame, draws: DataFrame) -> DataFrame:
     payouts = draws.where(is_paid_out() & all_present("application_id", "amount")).select(
         "application_id", *REQUEST_ORDER, "amount"
     )
+    hot = find_hot_keys(payouts, ["application_id"], REQUEST_ORDER)
     # A limit has no request time, so it sorts first and reaches its draws without a join.
-    folds = {"approved_amount": nearest("approved_amount"), "drawn_before": total("amount")}
-    running = look_back(stack([payouts, limits]), ["application_id"], REQUEST_ORDER, folds)
-
-    drawn = (or_zero("drawn_before") + F.col("amount")).cast(MONEY_TOTAL)
-    breach = F.when(drawn > F.col("approved_amount"), F.struct(*REQUEST_ORDER, drawn.alias("drawn")))
-    return (
-        running.groupBy("application_id", "approved_amount")
-        .agg(F.min(breach).alias("first"), money_sum("amount").alias("drawn_amount"))
-        .where(F.col("first").isNotNull())
-        .select(
-            "application_id",
-            "approved_amount",
-            F.col("first.drawdown_id").alias("first_breach_id"),
-            F.col("first.requested_at").alias("breached_at"),
-            F.col("first.drawn").alias("total_at_breach"),
-            "drawn_amount",
-        )
+    lines = hot.apart(stack([payouts, limits]), _first_breach_per_line)
+    return lines.where(all_present("first")).select(
+        "application_id",
+        "approved_amount",
+        F.col("first.drawdown_id").alias("first_breach_id"),
+        F.col("first.requested_at").alias("breached_at"),
+        F.col("first.drawn").alias("total_at_breach"),
+        "drawn_amount",
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import day_of
-from creditloom.operators.cleaning import Rules, validation_summary
+from creditloom.operators.cleaning import Rules, validate_records, validation_summary
 from creditloom.operators.sequences import highest, look_back
-from creditloom.operators.skew import find_hot_keys
-from creditloom.plans.ingest.pulls import checked_loads
+from creditloom.operators.skew import HotKeys, find_hot_keys
+from creditloom.plans.ingest.records import clean_applications
 
 PULL = ("pull_date", "source_db")
 
@@ -20,7 +20,9 @@ def _with_pull_date(rows: DataFrame) -> DataFrame:
 
 def pull_quality(raw: DataFrame, rules: Rules) -> DataFrame:
     """The data quality sheet: rows checked and failed per pull, source database and rule."""
-    return validation_summary(_with_pull_date(checked_loads(raw, rules)), rules, PULL)
+    checked = validate_records(clean_applications(_with_pull_date(raw)), rules)
+    loads = checked.select("load_id", *PULL, "failed_rules").distinct()
+    return validation_summary(loads, rules, PULL)
 
 
 def extract_audit(raw: DataFrame) -> DataFrame:
@@ -30,10 +32,12 @@ def extract_audit(raw: DataFrame) -> DataFrame:
     its application loaded before it: `fresh` if there is none, else `newer`, `repulled` or `stale`.
     """
     keys, order = ["application_id"], ["load_id"]
-    loads = _with_pull_date(raw).groupBy(*keys, *order, "row_version", *PULL).count()
-    compared = look_back(
-        loads, keys, order, {"seen": highest("row_version")}, find_hot_keys(raw, keys, order)
-    )
+
+    def compare(delivered: DataFrame, hot: HotKeys) -> DataFrame:
+        loads = delivered.groupBy(*keys, *order, "row_version", *PULL).count()
+        return look_back(loads, keys, order, {"seen": highest("row_version")}, hot)
+
+    compared = find_hot_keys(raw, keys, order).apart(_with_pull_date(raw), compare)
     version, seen = F.col("row_version"), F.col("seen")
     return compared.groupBy(*PULL).agg(
         F.sum("count").alias("delivered"),

@@ -2,10 +2,14 @@
 
 The newest version is chosen before validation. A record whose latest state is broken must be
 looked at, not quietly replaced by an outdated one.
+
+The raw tables hold all pulls so far, and a run rebuilds its days from them. When a new version
+moves a record to another day, run both days.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,8 +19,9 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import first_that_applies, holds
 from creditloom.operators.cleaning import Rules, quarantined_rows, valid_rows, validate_records
 from creditloom.operators.joins import lookup
-from creditloom.operators.rows import stack
+from creditloom.operators.rows import latest_per_key, stack
 from creditloom.plans.ingest.records import (
+    VERSION_ORDER,
     application_rules,
     clean_applications,
     clean_drawdowns,
@@ -76,16 +81,25 @@ class RecordStore:
         )
 
 
+def _newest_in_scope(
+    raw: DataFrame, clean: Callable[[DataFrame], DataFrame], key: str, day: str, scope: Scope
+) -> DataFrame:
+    """A full run cleans only the newest rows. Any other cleans first, to shuffle only its own."""
+    if scope.is_everything:
+        return clean(newest_versions(raw, key))
+    return latest_per_key(clean(raw), [key], VERSION_ORDER, only_if=scope.covers(day))
+
+
 def pulled_applications(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
     """The cleaned newest version of each application whose newest version is in scope."""
-    newest = newest_versions(tables["raw_application"], "application_id")
-    return scope.select(clean_applications(newest), "biz_date")
+    raw = tables["raw_application"]
+    return _newest_in_scope(raw, clean_applications, "application_id", "biz_date", scope)
 
 
 def pulled_drawdowns(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
     """The cleaned newest version of each drawdown whose newest version is in scope."""
-    newest = newest_versions(tables["raw_drawdown"], "drawdown_id")
-    return scope.select(clean_drawdowns(newest), "draw_date")
+    raw = tables["raw_drawdown"]
+    return _newest_in_scope(raw, clean_drawdowns, "drawdown_id", "draw_date", scope)
 
 
 def run_credit_pull(tables: Tables, out: str, scope: Scope = EVERYTHING) -> RecordStore:
@@ -141,17 +155,14 @@ def run_drawdown_pull(
     return store
 
 
-def checked_loads(raw: DataFrame, rules: Rules) -> DataFrame:
-    """Every pulled application row, of any version, cleaned and validated; copies count once."""
-    return validate_records(clean_applications(raw.distinct()), rules)
-
-
 def run_validation(tables: Tables, out: str, rules: Rules | None = None) -> DataFrame:
     """Split all pulled application rows into the tables `valid` and `quarantine`.
 
-    Returns both as read back, with `failed_rules` and `is_valid`.
+    Every version is checked and copies count once. Returns both tables as read back,
+    with `failed_rules` and `is_valid`.
     """
-    checked = checked_loads(tables["raw_application"], rules or application_rules())
+    loads = clean_applications(tables["raw_application"].distinct())
+    checked = validate_records(loads, application_rules() if rules is None else rules)
     with cached(checked):
         written = write_snapshots(
             {"valid": valid_rows(checked), "quarantine": quarantined_rows(checked)}, out

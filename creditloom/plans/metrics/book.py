@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.domain import is_paid_out, is_unsettled
-from creditloom.functions.columns import ColumnOrName
+from creditloom.functions.columns import ColumnOrName, holds
+from creditloom.functions.dates import month_of
 from creditloom.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from creditloom.operators.calendar import days_spanned, roll_forward
 
+REPAYMENT_HORIZONS = (7, 30, 60, 90)
+
 
 def payout_measures() -> list[Column]:
     """Aggregates over payouts: `draws`, `paid_amount` and `unsettled_amount`."""
@@ -65,3 +68,32 @@ def outstanding_balance_daily(draws: DataFrame, days: Column | None = None) -> D
         {"open_draws": F.col("net_draws"), "balance": F.col("paid_amount") - F.col("settled_amount")},
     )
     return rolled.withColumn("balance", F.col("balance").cast(MONEY_TOTAL)).drop("net_draws")
+
+
+def repayment_vintage(draws: DataFrame, horizons: Sequence[int] = REPAYMENT_HORIZONS) -> DataFrame:
+    """How much of each month's payouts was really repaid within each number of days.
+
+    A loan that another payout refinanced shows as settled although no money came back, so it
+    counts as rolled over instead. Only loans old enough for a horizon, on the day of the latest
+    payout, count toward it.
+    """
+    book = loans(draws)
+    refinanced = book.select(F.col("renews_id").alias("drawdown_id"), F.lit(True).alias("renewed"))
+    cohorts = (
+        book.join(refinanced.distinct(), "drawdown_id", "left")
+        .groupBy("draw_date", "product", "left_on", "renewed")
+        .agg(F.sum("amount").alias("amount"))
+        .withColumn("age", F.date_diff(book.agg(F.max("draw_date")).scalar(), "draw_date"))
+        .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
+    )
+    matured = F.col("age") >= F.col("horizon_days")
+    settled = matured & (F.date_diff("left_on", "draw_date") <= F.col("horizon_days"))
+    return (
+        cohorts.groupBy(month_of("draw_date").alias("month_start"), "product", "horizon_days")
+        .agg(
+            money_sum("amount", matured).alias("matured_amount"),
+            money_sum("amount", settled & ~holds("renewed")).alias("repaid_amount"),
+            money_sum("amount", settled & holds("renewed")).alias("rolled_over_amount"),
+        )
+        .select("*", ratio("repayment_rate", "repaid_amount", "matured_amount"))
+    )

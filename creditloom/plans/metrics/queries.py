@@ -74,6 +74,11 @@ def outstanding_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.outstanding_balance_daily(ParquetTables(spark, data_dir)["drawdown"])
 
 
+def repayment_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's payouts repaid within 7 to 90 days, apart from those rolled over."""
+    return book.repayment_vintage(ParquetTables(spark, data_dir)["drawdown"])
+
+
 def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily approved amount, its change on the day before and the month to date."""
     series = ["product", "channel"]
@@ -91,6 +96,11 @@ def approval_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.approval_rate_alerts(ParquetTables(spark, data_dir)["credit_application"])
 
 
+def approval_rate_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in approval rate, split into channel mix and the channels' own rates."""
+    return trends.approval_rate_bridge(ParquetTables(spark, data_dir)["credit_application"])
+
+
 def approx_active_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct applicants of the trailing 7 and 30 days, estimated from stored daily sketches."""
     out = scratch_folder(spark, "sketches")

@@ -9,6 +9,7 @@ from creditloom.plans.sql_fragments import (
     RISK_TIER,
     TIERED_PROFILES,
     calendar,
+    control_chart,
     month,
     quotient,
     total,
@@ -114,15 +115,44 @@ LEFT JOIN daily p ON p.biz_date = d.biz_date - 1 AND p.product = d.product
                  AND p.channel IS NOT DISTINCT FROM d.channel"""
 
 APPROVAL_RATE_ALERTS = f"""
-WITH daily AS (SELECT biz_date, product, {APPROVAL_COUNTS} FROM credit_application GROUP BY ALL),
-rates AS (
-    SELECT biz_date, product, applications, approved / applications AS approval_rate,
-           (SELECT sum(approved) / sum(applications) FROM daily b
-            WHERE b.product = d.product AND d.biz_date - b.biz_date BETWEEN 1 AND 28) AS baseline_rate
-    FROM daily d)
-SELECT *,
-       CASE WHEN baseline_rate NOT IN (0, 1) THEN
-           (approval_rate - baseline_rate) / sqrt(baseline_rate * (1 - baseline_rate) / applications)
-       END AS z_score,
-       CASE WHEN z_score > 3.09 THEN 'HIGH' WHEN z_score < -3.09 THEN 'LOW' ELSE 'NONE' END AS alert
-FROM rates"""
+SELECT biz_date, product, applications, approved / applications AS approval_rate, baseline_rate,
+       z_score, alert
+FROM {control_chart(CREDIT_SUMMARY, "approved", "applications")}"""
+
+APPROVAL_RATE_BRIDGE = f"""
+WITH monthly AS (
+    SELECT product, month_start, channel,
+           count(*) / sum(count(*)) OVER (PARTITION BY product, month_start) AS share,
+           count(*) FILTER (status = 'APPROVED') / count(*) AS rate
+    FROM (SELECT *, {month("biz_date")} AS month_start FROM credit_application)
+    GROUP BY product, month_start, channel),
+earlier AS (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM monthly),
+compared AS (
+    SELECT coalesce(m.product, e.product) AS product,
+           coalesce(m.month_start, e.month_start) AS month_start,
+           coalesce(m.channel, e.channel) AS channel,
+           coalesce(e.share, 0) AS previous_share, e.rate AS previous_rate,
+           coalesce(m.share, 0) AS share, m.rate
+    FROM monthly m
+    FULL JOIN earlier e ON e.product = m.product AND e.month_start = m.month_start
+                       AND e.channel IS NOT DISTINCT FROM m.channel)
+SELECT *, (share - previous_share) * list_avg([rate, previous_rate]) AS mix_effect,
+       coalesce(rate - previous_rate, 0) * (share + previous_share) / 2 AS rate_effect
+FROM compared
+SEMI JOIN monthly USING (product, month_start)
+SEMI JOIN earlier USING (product, month_start)"""
+
+REPAYMENT_VINTAGE = f"""
+WITH loans AS (SELECT * FROM drawdown WHERE status = 'SUCCESS' AND amount IS NOT NULL),
+judged AS (
+    SELECT *, draw_date + horizon_days <= max(draw_date) OVER () AS matured,
+           matured AND settled AND (settled_on > draw_date + horizon_days) IS NOT TRUE AS closed,
+           EXISTS (FROM loans renewal WHERE renewal.renews_id = loan.drawdown_id) AS renewed
+    FROM (SELECT *, unnest([7, 30, 60, 90]) AS horizon_days FROM loans) loan)
+SELECT {month("draw_date")} AS month_start, product, horizon_days,
+       {total("amount", "matured")} AS matured_amount,
+       {total("amount", "closed AND NOT renewed")} AS repaid_amount,
+       {total("amount", "closed AND renewed")} AS rolled_over_amount,
+       {quotient("repaid_amount", "matured_amount")} AS repayment_rate
+FROM judged
+GROUP BY month_start, product, horizon_days"""

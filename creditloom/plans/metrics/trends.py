@@ -1,50 +1,71 @@
-"""How the daily figures move: approval-rate alerts and the number of active applicants."""
+"""How the figures move: approval-rate alerts, what drove a change, and active applicants."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import first_that_applies
-from creditloom.functions.numbers import ratio, safe_ratio
-from creditloom.operators.calendar import day_frame
+from creditloom.functions.columns import all_present
+from creditloom.functions.dates import month_of
+from creditloom.functions.numbers import mark_ratio, ratio
+from creditloom.operators.calendar import day_frame, rate_alerts
 from creditloom.plans.metrics.summaries import approval_measures, approval_rate
 from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.tables import Tables
 
-# Chance alone passes this score on one day in a thousand, in each direction.
-ALERT_Z_SCORE = 3.09
-
 # A sketch keeps 2**14 hashes: exact up to that many customers, 0.8% standard error beyond.
 SKETCH_SIZE_BITS = 14
 
 
-def approval_rate_alerts(
-    credit: DataFrame, baseline_days: int = 28, threshold: float = ALERT_Z_SCORE
-) -> DataFrame:
-    """Each day's approval rate against the pooled rate of the days before, as a control chart.
+def approval_rate_alerts(credit: DataFrame) -> DataFrame:
+    """Each day's approval rate per product against the preceding four weeks; see `rate_alerts`."""
+    daily = credit.groupBy("biz_date", "product").agg(*approval_measures())
+    rated = daily.select("*", approval_rate())
+    alerts = rate_alerts(rated, ["product"], "biz_date", "approved", "applications")
+    return alerts.drop("approved", "approved_amount")
+
+
+def approval_rate_bridge(credit: DataFrame, group: str = "channel") -> DataFrame:
+    """Split each product's month-on-month change in approval rate over the values of `group`.
 
-    The z-score allows for the day's volume, so a quiet day needs a larger move to raise an alert.
+    `mix_effect` comes from the group's share of applications moving, and `rate_effect` from its
+    own approval rate moving. Each is weighted by the other's two-month mean (Kitagawa, 1955), so a
+    month's effects add up to the whole change. A month needs the one before it to be reported.
     """
-    before = day_frame(["product"], "biz_date", -baseline_days, -1)
-    rate, baseline, z_score = F.col("approval_rate"), F.col("baseline_rate"), F.col("z_score")
-    standard_error = F.sqrt(baseline * (1 - baseline) / F.col("applications"))
-    alert = first_that_applies({"HIGH": z_score > threshold, "LOW": z_score < -threshold}, "NONE")
-    return (
-        credit.groupBy("biz_date", "product")
+    month = ["product", "month_start"]
+    compared = (
+        credit.groupBy("product", month_of("biz_date").alias("month_start"), group)
         .agg(*approval_measures())
+        .withColumn("months_ago", F.explode(F.lit([0, 1])))
+        .withColumn("month_start", F.add_months("month_start", "months_ago"))
+    )
+
+    def figures(prefix: str, months_ago: int) -> list[Column]:
+        applications, approved = (
+            F.sum(F.when(F.col("months_ago") == months_ago, F.col(name)).otherwise(0))
+            for name in ("applications", "approved")
+        )
+        in_month = F.sum(applications).over(Window.partitionBy(*month))
+        return [
+            ratio(f"{prefix}share", applications, in_month),
+            ratio(f"{prefix}rate", approved, applications),
+        ]
+
+    share, previous_share = F.col("share"), F.col("previous_share")
+    # A group that is new or has gone moves only the mix.
+    rate, previous_rate = F.coalesce("rate", "previous_rate"), F.coalesce("previous_rate", "rate")
+    return (
+        compared.groupBy(*month, group)
+        .agg(*figures("previous_", 1), *figures("", 0))
+        .where(all_present(share, previous_share))
         .select(
-            "biz_date",
-            "product",
-            "applications",
-            approval_rate(),
-            ratio("baseline_rate", F.sum("approved").over(before), F.sum("applications").over(before)),
+            "*",
+            mark_ratio((share - previous_share) * (rate + previous_rate) / 2, "mix_effect"),
+            mark_ratio((rate - previous_rate) * (share + previous_share) / 2, "rate_effect"),
         )
-        .withColumn("z_score", safe_ratio(rate - baseline, standard_error))
-        .withColumn("alert", alert)
     )
 
 

@@ -22,10 +22,12 @@ def _fit_centres(complete: DataFrame, point: Sequence[Column], count: int) -> li
     cells = complete.groupBy(*[F.floor(value / CELL_WIDTH) for value in point]).agg(
         F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("customers")
     )
-    weighted = materialize(cells.select("mean", "customers"), "cells").withColumn(
-        "features", array_to_vector("mean")
-    )
-    model = KMeans(k=count, weightCol="customers", maxIter=100, tol=0.01, seed=0).fit(weighted)
+    cells = materialize(cells.select("mean", "customers"), "cells")
+    few = cells.take(count + 1)
+    if len(few) <= count:
+        return sorted(cell.mean for cell in few)
+    k_means = KMeans(k=count, weightCol="customers", maxIter=100, tol=0.01, seed=0)
+    model = k_means.fit(cells.withColumn("features", array_to_vector("mean")))
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.domain import is_paid_out, is_unsettled
@@ -14,6 +14,7 @@ from creditloom.operators.joins import lookup
 from creditloom.runtime import materialize
 
 LINKING_TOKENS = ("phone_token", "device_token")
+AGE_BAND_DAYS = 30
 
 
 def shared_token_edges(profiles: DataFrame, tokens: Sequence[str] = LINKING_TOKENS) -> DataFrame:
@@ -99,3 +100,32 @@ def renewal_chains(draws: DataFrame) -> DataFrame:
         F.date_diff("draw_date", original.draw_date).alias("age_days"),
         change_in_bp("annual_rate", original.annual_rate).alias("change_bp"),
     )
+
+
+def loan_book_aging(draws: DataFrame, band_days: int = AGE_BAND_DAYS) -> DataFrame:
+    """The unsettled balance by the age of each loan as booked and by the true age of the debt.
+
+    Refinancing restarts a loan's clock, so old debt can pass for new; true age runs from the start
+    of its renewal chain. Ages are taken on the day of the latest payout and given as the first day
+    of their band.
+    """
+    payouts = draws.where(is_paid_out())
+
+    def band(days: Column) -> Column:
+        return (F.floor(days / band_days) * band_days).cast("int")
+
+    return (
+        payouts.where(is_unsettled())
+        .withColumn("age", F.date_diff(payouts.agg(F.max("draw_date")).scalar(), "draw_date"))
+        .join(renewal_chains(draws), "drawdown_id")
+        .groupBy(
+            "product",
+            band(F.col("age")).alias("booked_age_from"),
+            band(F.col("age") + F.col("age_days")).alias("true_age_from"),
+        )
+        .agg(
+            F.count("*").alias("draws"),
+            F.count_if(F.col("renewals") > 0).alias("renewed_draws"),
+            money_sum("amount").alias("unsettled_amount"),
+        )
+    )

@@ -17,3 +17,8 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payout traced back to its original loan, with the debt's age and total price change."""
     return links.renewal_chains(ParquetTables(spark, data_dir)["drawdown"])
+
+
+def loan_book_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unsettled balance by booked age and by true age, which shows debt kept young by renewals."""
+    return links.loan_book_aging(ParquetTables(spark, data_dir)["drawdown"])

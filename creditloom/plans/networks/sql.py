@@ -35,3 +35,13 @@ SELECT t.*, (own.draw_date - root.draw_date)::INT AS age_days,
 FROM traced t
 JOIN payouts own ON own.drawdown_id = t.drawdown_id
 JOIN payouts root ON root.drawdown_id = t.root_id"""
+
+LOAN_BOOK_AGING = f"""
+SELECT product, (30 * floor(age / 30))::INT AS booked_age_from,
+       (30 * floor((age + age_days) / 30))::INT AS true_age_from, count(*) AS draws,
+       count(*) FILTER (renewals > 0) AS renewed_draws,
+       coalesce(sum(amount), 0)::DECIMAL(28,2) AS unsettled_amount
+FROM (SELECT *, max(draw_date) OVER () - draw_date AS age
+      FROM drawdown JOIN ({RENEWAL_CHAINS}) USING (drawdown_id))
+WHERE settled IS NOT TRUE
+GROUP BY ALL"""

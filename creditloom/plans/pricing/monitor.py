@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.domain import is_paid_out
 from creditloom.functions.numbers import MONEY_TOTAL, ratio, safe_ratio
+from creditloom.operators.calendar import rate_alerts
 from creditloom.operators.joins import lookup
 from creditloom.operators.ranges import Stretch, window_totals
 from creditloom.operators.rows import stack
@@ -43,6 +44,17 @@ def raise_summary(changes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def raise_alerts(changes: DataFrame) -> DataFrame:
+    """Each day's share of raised prices against the preceding four weeks; see `rate_alerts`.
+
+    A HIGH alert marks the start of a repricing wave, whether or not anyone announced it.
+    """
+    daily = raise_summary(changes, ["biz_date", "product"]).select(
+        "biz_date", "product", "compared", "raised", "raised_share"
+    )
+    return rate_alerts(daily, ["product"], "biz_date", "raised", "compared")
+
+
 def draw_rates_by_label(changes: DataFrame, draws: DataFrame, by: Sequence[str]) -> DataFrame:
     """How often and how much approvals were drawn on, per group and kind of price change."""
     return conversion_rates(link_drawdowns(changes, draws), [*by, "price_label"]).select(

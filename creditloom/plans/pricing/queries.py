@@ -33,6 +33,12 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which more, or fewer, prices were raised than chance explains."""
+    credit = ParquetTables(spark, data_dir)["credit_application"]
+    return monitor.raise_alerts(changes.price_changes(credit))
+
+
 def price_raise_draw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drawing after a raised, lowered, unchanged or first price, by product and risk tier."""
     tables = ParquetTables(spark, data_dir)

@@ -5,6 +5,7 @@ from creditloom.plans.sql_fragments import (
     PRICE_CHANGES,
     RISK_TIER,
     TIERED_PROFILES,
+    control_chart,
     month,
     quotient,
     total,
@@ -23,6 +24,10 @@ SELECT biz_date, product, count(*) AS approvals, count(previous_rate) AS compare
 FROM {PRICE_CHANGES}
 GROUP BY biz_date, product"""
 
+RAISE_ALERTS = f"""
+SELECT biz_date, product, compared, raised, raised_share, baseline_rate, z_score, alert
+FROM {control_chart(RAISE_SUMMARY, "raised", "compared")}"""
+
 DRAW_RATES_BY_LABEL = f"""
 SELECT product, {RISK_TIER} AS risk_tier, price_label, count(*) AS approvals, count(payouts) AS drawn,
        {total("amount")} AS approved_amount, {total("paid")} AS drawn_amount,

@@ -4,48 +4,41 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.domain import ERROR
 from creditloom.functions.columns import all_present
 from creditloom.functions.dates import elapsed
-from creditloom.functions.numbers import ratio
+from creditloom.functions.numbers import ratio, safe_ratio
 from creditloom.operators.sequences import look_ahead, nearest, number_runs
-from creditloom.operators.skew import find_hot_keys
+from creditloom.operators.skew import HotKeys, find_hot_keys
 
 CASE, EVENT_ORDER = ["case_id"], ["ts", "event_id"]
 
 
+def _transitions_per_case(delivered: DataFrame, hot: HotKeys) -> DataFrame:
+    folds = {"next": nearest(F.struct("stage", "ts"))}
+    return (
+        look_ahead(delivered.distinct(), CASE, EVENT_ORDER, folds, hot)
+        .groupBy(*CASE, F.col("stage").alias("from_stage"), F.col("next.stage").alias("to_stage"))
+        .agg(F.count("*").alias("steps"), F.sum(elapsed("ts", "next.ts")).alias("seconds"))
+    )
+
+
 def stage_transitions(events: DataFrame) -> DataFrame:
     """Which stage directly follows which: how often, in how many cases and how fast.
 
     A case's last event leads to a null `to_stage`. Redelivered events count once.
     """
     delivered = events.where(all_present(*CASE, "ts", "stage")).select(*CASE, *EVENT_ORDER, "stage")
-    steps = look_ahead(
-        delivered.distinct(),
-        CASE,
-        EVENT_ORDER,
-        {"next": nearest(F.struct("stage", "ts"))},
-        find_hot_keys(delivered, CASE, EVENT_ORDER),
-    )
-    from_same_stage = F.sum("transitions").over(Window.partitionBy("from_stage"))
-    return (
-        steps.groupBy(F.col("stage").alias("from_stage"), F.col("next.stage").alias("to_stage"))
-        .agg(
-            F.count("*").alias("transitions"),
-            F.count_distinct("case_id").alias("cases"),
-            F.avg(elapsed("ts", "next.ts")).alias("mean_seconds"),
-        )
-        .select(
-            "from_stage",
-            "to_stage",
-            "transitions",
-            "cases",
-            ratio("share", "transitions", from_same_stage),
-            "mean_seconds",
-        )
+    per_case = find_hot_keys(delivered, CASE, EVENT_ORDER).apart(delivered, _transitions_per_case)
+    transitions = F.sum("steps")
+    return per_case.groupBy("from_stage", "to_stage").agg(
+        transitions.alias("transitions"),
+        F.count("*").alias("cases"),
+        ratio("share", transitions, F.sum(transitions).over(Window.partitionBy("from_stage"))),
+        safe_ratio(F.sum("seconds"), transitions).alias("mean_seconds"),
     )
 
 
@@ -53,25 +46,25 @@ def error_bursts(
     events: DataFrame, max_gap: timedelta = timedelta(seconds=300), min_errors: int = 3
 ) -> DataFrame:
     """Each case's runs of at least `min_errors` errors that lie at most `max_gap` apart."""
-    errors = events.where((F.col("stage") == ERROR) & all_present(*CASE, "ts"))
-    # A message can be a long stack trace, so its SHA-256 digest is shuffled in its place.
-    message = F.unhex(F.sha2("detail", 256)).alias("message")
-    numbered = number_runs(
-        errors.select(*CASE, *EVENT_ORDER, message).distinct(),
-        CASE,
-        EVENT_ORDER,
-        "ts",
-        lambda previous, ts: ts > previous + F.lit(max_gap),
-        find_hot_keys(errors, CASE, EVENT_ORDER),
-    )
-    return (
-        numbered.groupBy(*CASE, "run_no")
-        .agg(
-            F.min("ts").alias("started_at"),
-            F.max("ts").alias("ended_at"),
-            F.count("*").alias("errors"),
-            F.count_distinct("message").alias("messages"),
+
+    def is_gap(previous: Column, ts: Column) -> Column:
+        return ts > previous + F.lit(max_gap)
+
+    def runs(delivered: DataFrame, hot: HotKeys) -> DataFrame:
+        return (
+            number_runs(delivered.distinct(), CASE, EVENT_ORDER, "ts", is_gap, hot)
+            .groupBy(*CASE, "run_no")
+            .agg(
+                F.min("ts").alias("started_at"),
+                F.max("ts").alias("ended_at"),
+                F.count("*").alias("errors"),
+                F.count_distinct("message").alias("messages"),
+            )
         )
-        .where(F.col("errors") >= min_errors)
-        .drop("run_no")
+
+    # A message can be a long stack trace, so its SHA-256 digest is shuffled in its place.
+    errors = events.where((F.col("stage") == ERROR) & all_present(*CASE, "ts")).select(
+        *CASE, *EVENT_ORDER, F.unhex(F.sha2("detail", 256)).alias("message")
     )
+    bursts = find_hot_keys(errors, CASE, EVENT_ORDER).apart(errors, runs)
+    return bursts.where(F.col("errors") >= min_errors).drop("run_no")

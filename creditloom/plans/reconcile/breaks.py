@@ -1,12 +1,16 @@
-"""Working off breaks: pairing entries that have lost their id, and ageing one-sided postings."""
+"""Working off breaks: their likely causes, entries that lost their id, and one-sided postings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import all_present, differs, holds
+from creditloom.functions.columns import all_present, differs, first_that_applies, holds
 from creditloom.functions.dates import day_of
+from creditloom.functions.numbers import money_sum
 from creditloom.operators.calendar import count_moves, days_spanned, named_series, roll_forward
 from creditloom.operators.joins import lookup
 from creditloom.operators.rows import repeat_rows, union_sources
@@ -17,20 +21,63 @@ MATCH_FIELDS = ["customer_id", "product", "biz_date", "amount"]
 SIDES = ("LEFT", "RIGHT")
 
 
+def amount_break_causes(amount_breaks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of `reconcile_amounts` per group and likely `cause`, which tells who must fix them.
+
+    A break is a MISSING_AMOUNT, a ROUNDING of one cent, a UNIT_ERROR between cents and whole units,
+    or a SIGN_ERROR. Others are OFFSETTING as far as the group has opposite differences of the same
+    size, which no control total would show, and UNEXPLAINED beyond that.
+    """
+    left, right, difference = F.col("left_amount"), F.col("right_amount"), F.col("difference")
+    pattern = first_that_applies(
+        {
+            "MISSING_AMOUNT": difference.isNull(),
+            "ROUNDING": F.abs(difference) <= Decimal("0.01"),
+            "UNIT_ERROR": (right == left * 100) | (left == right * 100),
+            "SIGN_ERROR": right == -left,
+        },
+        "UNEXPLAINED",
+    )
+    sized = amount_breaks.groupBy(*by, pattern.alias("pattern"), F.abs(difference).alias("size")).agg(
+        F.count("*").alias("found"), F.sum(F.when(difference > 0, 1).otherwise(-1)).alias("balance")
+    )
+    is_unexplained, balance = F.col("pattern") == "UNEXPLAINED", F.col("balance")
+    offsetting = F.when(is_unexplained, F.col("found") - F.abs(balance)).otherwise(0)
+
+    def part(cause: Column, breaks: Column, net_breaks: Column) -> Column:
+        return F.struct(cause.alias("cause"), breaks.alias("breaks"), net_breaks.alias("net_breaks"))
+
+    parts = F.array(
+        part(F.lit("OFFSETTING"), offsetting, F.lit(0)),
+        part(F.col("pattern"), F.col("found") - offsetting, balance),
+    )
+    return (
+        sized.select(*by, "size", F.inline(parts))
+        .where(F.col("breaks") > 0)
+        .groupBy(*by, "cause")
+        .agg(
+            F.sum("breaks").alias("breaks"),
+            money_sum(F.col("size") * F.col("net_breaks")).alias("net_difference"),
+            money_sum(F.col("size") * F.col("breaks")).alias("gross_difference"),
+        )
+    )
+
+
 def _postings(left: DataFrame, right: DataFrame) -> DataFrame:
     return union_sources(dict(zip(SIDES, (left, right))), "side")
 
 
+def _is_one_sided() -> Column:
+    """Aggregate: all the postings are from the same ledger."""
+    is_left = F.col("side") == "LEFT"
+    return (F.min(is_left) == F.max(is_left)).alias("is_one_sided")
+
+
 def _leftovers(left: DataFrame, right: DataFrame) -> DataFrame:
     """The matchable rows whose id is null or absent from the other ledger, copies counted."""
     entry = [*MATCH_FIELDS, "side", "posted_at", "application_id"]
     postings = _postings(left, right)
-    is_left = F.col("side") == "LEFT"
-    one_sided = (
-        postings.groupBy("application_id")
-        .agg((F.min(is_left) == F.max(is_left)).alias("is_one_sided"))
-        .where("is_one_sided")
-    )
+    one_sided = postings.groupBy("application_id").agg(_is_one_sided()).where("is_one_sided")
     return (
         lookup(
             postings.where(all_present(*MATCH_FIELDS)),
@@ -51,26 +98,31 @@ def match_leftover_entries(left: DataFrame, right: DataFrame) -> DataFrame:
     row is used twice. A pair is `ambiguous` if its group offered a choice.
     """
     leftovers = materialize(_leftovers(left, right), "leftovers")
+    two_sided = (
+        leftovers.groupBy(*MATCH_FIELDS)
+        .agg(_is_one_sided(), (F.sum("copies") > 2).alias("ambiguous"))
+        .where(~F.col("is_one_sided"))
+    )
+    candidates = lookup(leftovers, two_sided, MATCH_FIELDS, ["posted_at", "application_id"], "inner")
     in_turn = look_back(
-        leftovers.withColumn("lacks_id", F.col("application_id").isNull()),
+        materialize(candidates.withColumn("lacks_id", F.col("application_id").isNull()), "candidates"),
         [*MATCH_FIELDS, "side"],
         ["posted_at", "lacks_id", "application_id"],
         {"earlier": total("copies")},
     )
     pair_no = (F.coalesce("earlier", F.lit(0)) + F.col("copy_no")).cast("int")
-    pairs = (
+    return (
         repeat_rows(in_turn, "copies")
         .groupBy(*MATCH_FIELDS, pair_no.alias("pair_no"))
         .agg(
             F.max(F.when(F.col("side") == "LEFT", F.col("application_id"))).alias("left_id"),
             F.max(F.when(F.col("side") == "RIGHT", F.col("application_id"))).alias("right_id"),
-            F.count("*").alias("sides"),
+            F.max("ambiguous").alias("ambiguous"),
+            _is_one_sided(),
         )
-        .where(F.col("sides") == 2)
-        .drop("sides")
+        .where(~F.col("is_one_sided"))
+        .drop("is_one_sided")
     )
-    choices = leftovers.groupBy(*MATCH_FIELDS).agg((F.sum("copies") > 2).alias("ambiguous"))
-    return lookup(pairs, choices, MATCH_FIELDS, spread_by=["pair_no"])
 
 
 def open_items(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -59,6 +59,11 @@ def reconcile_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_amounts(left, right, LEDGER_KEY)
 
 
+def amount_break_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's amount breaks by likely cause: rounding, units, sign, missing or offsetting."""
+    return breaks.amount_break_causes(reconcile_amounts(spark, data_dir), CONTROL_GROUP)
+
+
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ledgers' row counts and amounts per day and product, and whether they balance."""
     left, right = _ledgers(spark, data_dir, *CONTROL_GROUP, "amount")

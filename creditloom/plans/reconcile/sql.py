@@ -75,6 +75,24 @@ SELECT application_id, l.biz_date, l.product, l.amount AS left_amount, r.amount
 FROM {_BOTH_LEDGERS}
 WHERE l.entries = 1 AND r.entries = 1 AND l.amount IS DISTINCT FROM r.amount"""
 
+AMOUNT_BREAK_CAUSES = f"""
+WITH patterns AS (
+    SELECT *, CASE WHEN difference IS NULL THEN 'MISSING_AMOUNT'
+                   WHEN abs(difference) <= 0.01 THEN 'ROUNDING'
+                   WHEN right_amount = 100 * left_amount::DECIMAL(28,2)
+                     OR left_amount = 100 * right_amount::DECIMAL(28,2) THEN 'UNIT_ERROR'
+                   WHEN right_amount = -left_amount THEN 'SIGN_ERROR' END AS pattern,
+           row_number() OVER (PARTITION BY biz_date, product, pattern, difference) AS turn
+    FROM ({AMOUNT_BREAKS})),
+partnered AS (
+    SELECT *, count(*) OVER (PARTITION BY biz_date, product, pattern, abs(difference), turn) AS signs
+    FROM patterns)
+SELECT biz_date, product, coalesce(pattern, if(signs = 2, 'OFFSETTING', 'UNEXPLAINED')) AS cause,
+       count(*) AS breaks, {total("difference")} AS net_difference,
+       {total("abs(difference)")} AS gross_difference
+FROM partnered
+GROUP BY ALL"""
+
 STATUS_MATRIX = f"""
 SELECT if(l.entries IS NULL, 'ABSENT', l.status) AS left_status,
        CASE WHEN r.entries IS NULL THEN 'ABSENT'

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.functions.numbers import safe_ratio
 from creditloom.operators import codes
 from creditloom.operators.filters import Criteria, select_groups
-from creditloom.plans.segments import breakdowns, velocity, whitelists
-from creditloom.plans.segments.profiles import with_risk_tier
+from creditloom.plans.segments import breakdowns, profiles, velocity, whitelists
 from creditloom.runtime import scratch_folder
 from creditloom.sources.tables import ParquetTables
 
@@ -46,7 +46,7 @@ def assign_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application with its customer's profile levels and risk tier."""
     tables = ParquetTables(spark, data_dir)
-    return with_risk_tier(tables["credit_application"], tables, "application_id").select(
+    return profiles.with_risk_tier(tables["credit_application"], tables, "application_id").select(
         "application_id",
         "customer_id",
         "product",
@@ -60,6 +60,18 @@ def attach_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def amount_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's amount in months of its customer's income; null without an income."""
+    tables = ParquetTables(spark, data_dir)
+    credit, customers = tables["credit_application"], tables["customer_profile"]
+    return profiles.attach_profile(credit, customers, "application_id").select(
+        "application_id",
+        "amount",
+        "monthly_income",
+        safe_ratio("amount", "monthly_income").alias("months_of_income"),
+    )
+
+
 def match_whitelist(spark: SparkSession, data_dir: str, mode: str = "flag") -> DataFrame:
     """Every application, flagged if its customer is on a whitelist."""
     tables = ParquetTables(spark, data_dir)

@@ -31,6 +31,11 @@ SELECT application_id, customer_id, product, biz_date, has_profile, home_region,
        risk_score, risk_tier
 FROM {_TIERED_APPLICATIONS}"""
 
+AMOUNT_TO_INCOME = f"""
+SELECT application_id, amount, monthly_income,
+       {quotient("amount", "monthly_income")} AS months_of_income
+FROM credit_application LEFT JOIN customer_profile USING (customer_id)"""
+
 WHITELIST_FLAGS = """
 SELECT application_id, customer_id, count(list_name) > 0 AS is_listed,
        count(DISTINCT list_name)::INT AS list_count,

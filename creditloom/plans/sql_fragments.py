@@ -49,6 +49,23 @@ def calendar(day_expression: str, source: str) -> str:
     return f"(SELECT unnest({days})::DATE AS report_date FROM {source})"
 
 
+def control_chart(daily: str, successes: str, trials: str) -> str:
+    """A subquery for a statement's daily rows with their `baseline_rate`, `z_score` and `alert`."""
+    return f"""(
+    WITH daily AS ({daily}),
+    pooled AS (
+        SELECT *, (SELECT {quotient(f"sum({successes})", f"sum({trials})")} FROM daily b
+                   WHERE b.product = d.product AND d.biz_date - b.biz_date BETWEEN 1 AND 28)
+                  AS baseline_rate
+        FROM daily d)
+    SELECT *,
+           CASE WHEN baseline_rate NOT IN (0, 1) AND {trials} > 0 THEN
+               ({successes} / {trials} - baseline_rate)
+               / sqrt(baseline_rate * (1 - baseline_rate) / {trials}) END AS z_score,
+           if(abs(z_score) > 3.09, if(z_score > 0, 'HIGH', 'LOW'), 'NONE') AS alert
+    FROM pooled)"""
+
+
 CLEAN_APPLICATIONS = f"""(
     SELECT * REPLACE (
         upper({trimmed("product")}) AS product,

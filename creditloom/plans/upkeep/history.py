@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import differs
+from creditloom.functions.dates import day_of
 from creditloom.functions.text import clean_code
+from creditloom.operators.calendar import count_moves, days_spanned, roll_forward
 from creditloom.operators.joins import lookup
 from creditloom.operators.rows import latest_per_key, stack
 from creditloom.operators.sequences import look_ahead, nearest, number_runs
-from creditloom.operators.skew import find_hot_keys
+from creditloom.operators.skew import HotKeys, find_hot_keys
+from creditloom.plans.ingest.records import VERSION_ORDER
 from creditloom.plans.upkeep.merges import Batch
 from creditloom.runtime import cached
 from creditloom.sources.versioned_table import VersionedTable
@@ -26,7 +29,10 @@ def status_periods(versions: DataFrame) -> DataFrame:
     `versions` has one row per application and version. A period lasts from `from_version` until
     the next period's, and the last one is current.
     """
-    hot = find_hot_keys(versions, _KEY, _ORDER)
+    return find_hot_keys(versions, _KEY, _ORDER).apart(versions, _periods)
+
+
+def _periods(versions: DataFrame, hot: HotKeys) -> DataFrame:
     runs = (
         number_runs(versions, _KEY, _ORDER, "status", differs, hot)
         .groupBy(*_KEY, "run_no", "status")
@@ -47,6 +53,31 @@ def status_periods(versions: DataFrame) -> DataFrame:
     )
 
 
+def status_snapshot_daily(raw: DataFrame) -> DataFrame:
+    """Applications per status as they were known at the end of each pull day.
+
+    This is what a report made on that day would have shown: every application under the newest
+    version pulled so far. `entered` and `exited` count the applications that changed status that day.
+    """
+    version = F.struct(*VERSION_ORDER, clean_code("status").alias("status"))
+    by_day = Window.partitionBy(*_KEY).orderBy("pull_date")
+    changes = (
+        raw.groupBy(*_KEY, day_of("extracted_at").alias("pull_date"))
+        .agg(F.max(version).alias("version"))
+        .withColumn("status", F.max("version").over(by_day).status)
+        .withColumn("is_change", differs(F.struct("status"), F.lag(F.struct("status")).over(by_day)))
+        .where("is_change")
+        .withColumn("next_change", F.lead("pull_date").over(by_day))
+    )
+    moves = count_moves({"entered": F.col("pull_date"), "exited": F.col("next_change")})
+    return roll_forward(
+        changes.select("status", moves),
+        raw.select(clean_code("status").alias("status")).distinct(),
+        days_spanned(raw, day_of("extracted_at")),
+        {"applications": F.col("entered") - F.col("exited")},
+    )
+
+
 class StatusHistory:
     """The table of status periods, with the versions that it is derived from.
 
@@ -77,7 +108,7 @@ class StatusHistory:
         touched = pulled.select(*_KEY).distinct()
 
         def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows, touched, _KEY, spread_by=rows.columns, how="inner")
+            return lookup(rows, touched, _KEY, rows.columns, how="inner") if applied else rows
 
         with cached(self.versions.read(of_touched)) as versions:
             changes = status_periods(versions).withColumn("is_live", F.lit(True))

@@ -34,6 +34,11 @@ def application_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.run_history_merge(spark, scratch_folder(spark, "history"), batches).read()
 
 
+def status_snapshot_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of applications in each status as known at the end of every pull day."""
+    return history.status_snapshot_daily(ParquetTables(spark, data_dir)["raw_application"])
+
+
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily credit and payout figures, backfilled with a stop halfway through a month."""
     tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "backfill")

@@ -5,6 +5,7 @@ from creditloom.plans.sql_fragments import (
     CLEAN_APPLICATIONS,
     CLEAN_DRAWDOWNS,
     IS_VALID_APPLICATION,
+    calendar,
     newest,
     total,
     trimmed,
@@ -50,6 +51,24 @@ SELECT application_id, from_version,
        status, versions, first_seen, until_version IS NULL AS is_current
 FROM runs"""
 
+STATUS_SNAPSHOT_DAILY = f"""
+WITH days AS {calendar("extracted_at::DATE", "raw_application")},
+pulled_by AS (SELECT * FROM days JOIN {CLEAN_APPLICATIONS} ON extracted_at::DATE <= report_date),
+known AS (
+    SELECT report_date, application_id, status
+    FROM {newest("pulled_by", "report_date, application_id")}),
+known_before AS (SELECT * REPLACE (report_date + 1 AS report_date) FROM known),
+facts AS (
+    SELECT *, 'entered' AS kind FROM (FROM known EXCEPT FROM known_before)
+    UNION ALL SELECT *, 'exited' FROM (FROM known_before EXCEPT FROM known)
+    UNION ALL SELECT *, 'held' FROM known
+    UNION ALL SELECT report_date, NULL, status, NULL
+              FROM days, (SELECT DISTINCT status FROM {CLEAN_APPLICATIONS}))
+SELECT report_date, status, count(*) FILTER (kind = 'entered') AS entered,
+       count(*) FILTER (kind = 'exited') AS exited, count(*) FILTER (kind = 'held') AS applications
+FROM facts SEMI JOIN days USING (report_date)
+GROUP BY ALL"""
+
 DAILY_FIGURES = f"""
 WITH credit AS (
     SELECT biz_date AS report_date, product, {APPROVAL_COUNTS} FROM credit_application GROUP BY ALL),

@@ -36,10 +36,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage by writing `rows` to shared scratch space, where executor loss cannot reach."""
+    """Cut lineage by writing `rows` to shared scratch space, where executor loss cannot reach.
+
+    The folder that this creates is removed again when the application ends.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    created = spark._jvm.org.apache.hadoop.fs.Path(path)
+    created.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(created)
     return spark.read.schema(rows.schema).parquet(path)
 
 

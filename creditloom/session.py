@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state is kept on disk, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,6 +25,8 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Listing day folders on a local disk is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # One process needs no per-session class loader, which slows down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.functions.columns import holds
 from creditloom.functions.dates import month_of
@@ -67,26 +64,25 @@ class DailyTable:
 
     def _spread(self, filed: DataFrame) -> DataFrame:
         """Gather each folder's rows into few files, while splitting a large day across tasks."""
-        if estimated_bytes(filed) <= SMALL_WRITE_BYTES and not self._by_month:
+        if not self._by_month and estimated_bytes(filed) <= SMALL_WRITE_BYTES:
             return filed.repartition(self._spark.sparkContext.defaultParallelism, self._filed_by)
         return filed.hint("rebalance", self._filed_by)
 
-    def _folder_values(self, scope: Scope) -> list[date]:
-        return sorted({day.replace(day=1) if self._by_month else day for day in scope.days})
+    def _folders(self, scope: Scope) -> list[str]:
+        """The names of the existing folders that can hold rows of the scope's days."""
+        if scope.days is None:
+            return [name for name in self._folder.names() if name.startswith(f"{self._filed_by}=")]
+        values = sorted({day.replace(day=1) if self._by_month else day for day in scope.days})
+        names = [f"{self._filed_by}={value}" for value in (*values, _NULL_FOLDER)]
+        return list(filter(self._folder.has, names))
 
     def _read_folders(self, scope: Scope) -> DataFrame:
-        schema = self._folder.table_schema()
-        stored = self._spark.read.schema(schema).parquet(self._folder.path)
-        if scope.days is not None and self._filed_by in stored.columns:
-            filed_under = F.col(self._filed_by)
-            stored = stored.where(filed_under.isin(self._folder_values(scope)) | filed_under.isNull())
+        root, schema = self._folder.path, self._folder.table_schema()
+        paths = [root] if scope.days is None else [f"{root}/{name}" for name in self._folders(scope)]
+        stored = self._spark.read.schema(schema).option("basePath", root).parquet(*paths)
         return stored.select(*schema.names)
 
     def _one_file_per_folder(self, scope: Scope) -> dict[str, str]:
         """The existing folders that the scope touches, each with one of its data files."""
-        if scope.days is None:
-            names = [name for name in self._folder.names() if name.startswith(f"{self._filed_by}=")]
-        else:
-            names = [f"{self._filed_by}={v}" for v in (*self._folder_values(scope), _NULL_FOLDER)]
-        found = {name: self._folder.first_name(name, ".parquet") for name in names}
+        found = {name: self._folder.first_name(name, ".parquet") for name in self._folders(scope)}
         return {name: f"{name}/{file}" for name, file in found.items() if file}

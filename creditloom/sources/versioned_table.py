@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.runtime import estimated_bytes
 from creditloom.sources.files import Folder
 from creditloom.sources.journal import Journal
 
@@ -21,8 +22,10 @@ class VersionedTable:
 
     A merge writes just its batch, however large the table is. `resolve` combines the snapshot
     with the batches, for instance by keeping each key's newest row. It must return the columns
-    it is given, and resolving in steps must equal resolving at once. After `max_batches` merges
-    the result is written as a new snapshot, so that reading stays cheap.
+    it is given, and its result must be able to stand in for the rows it was made from.
+
+    Every `compact_every` merges, batches that have outgrown the snapshot are folded into a new
+    one. That keeps reading cheap while the total rewriting stays proportional to the data.
     """
 
     def __init__(
@@ -30,13 +33,13 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_batches: int = 32,
+        compact_every: int = 16,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, f"{path}/_journal")
         self._resolve = resolve
-        self._max_batches = max_batches
+        self._compact_every = compact_every
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -51,15 +54,14 @@ class VersionedTable:
         snapshot, batches = self._live_folders()
         if not snapshot and not batches:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        paths = [f"{self._folder.path}/{name}" for name in snapshot + batches]
-        rows = narrow(self._spark.read.schema(self._folder.table_schema()).parquet(*paths))
+        rows = narrow(self._scan(snapshot + batches))
         return self._resolve(rows) if batches else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         folder = self._write(rows)
         self._journal.record(_SNAPSHOT + folder, folder)
-        return self.read()
+        return self._scan([folder])
 
     def merge(self, batch: str, rows: DataFrame) -> bool:
         """Apply a named batch. Returns False, and does nothing, if it was applied before."""
@@ -68,7 +70,8 @@ class VersionedTable:
         if batch in self._journal.steps():
             return False
         self._journal.record(batch, self._write(rows))
-        if len(self._live_folders()[1]) >= self._max_batches:
+        snapshot, batches = self._live_folders()
+        if len(batches) % self._compact_every == 0 and self._size(batches) >= self._size(snapshot):
             self.compact()
         return True
 
@@ -82,6 +85,13 @@ class VersionedTable:
         unused = [name for name in self._journal.steps().values() if name not in snapshot + batches]
         return [f"{self._folder.path}/{name}" for name in unused]
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}" for name in folders]
+        return self._spark.read.schema(self._folder.table_schema()).parquet(*paths)
+
+    def _size(self, folders: list[str]) -> int:
+        return estimated_bytes(self._scan(folders))
+
     def _write(self, rows: DataFrame) -> str:
         self._folder.claim_for_table(rows.schema)
         name = uuid.uuid4().hex[:16]

@@ -10,30 +10,24 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import all_present, differs, first_that_applies
 from creditloom.functions.dates import day_of
 from creditloom.operators import reconcile
-from creditloom.operators.joins import lookup
-from creditloom.operators.reconcile import SIDES, both_sides
-from creditloom.operators.rows import repeat_rows, stack, union_sources
+from creditloom.operators.reconcile import SIDES
+from creditloom.operators.rows import repeat_rows, union_sources
 from creditloom.sources.versioned_table import VersionedTable
 from creditloom.streaming.live_table import LiveTable
 
 # A counterpart must be posted within this time, which puts it on the same or an adjacent day.
 POSTING_WINDOW = timedelta(hours=24)
 
-_POSTING = ["side", "application_id", "posted_at", "amount", "posted_on"]
-_LINE = ["application_id", *both_sides("posted_at", "amount")]
-
-
-def _days_around(day: Column, reach: int) -> Column:
-    return F.sequence(F.date_sub(day, reach), F.date_add(day, reach))
+_ENTRY = ("posted_at", "amount")
 
 
 class LiveReconciliation(LiveTable):
     """Every ledger entry with each counterpart posted within a day, or alone if it has none yet.
 
     A join between streams would either drop late postings or keep both ledgers as state forever.
-    Instead the postings are stored, and a batch looks up only its own ids on nearby days. The
-    table counts the `copies` of each line. An entry is entered as unpaired when it arrives, and
-    that line is taken back when its first counterpart turns up.
+    Instead the postings are stored, and a batch is joined to those of adjacent days only. An entry
+    gets a line of its own when it arrives, which is withdrawn when a counterpart turns up.
+    Identical entries and lines are kept once, with their number of `copies`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,70 +35,84 @@ class LiveReconciliation(LiveTable):
         self._postings = VersionedTable(spark, f"{folder}/postings")
 
     def prepare(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        postings = union_sources(dict(zip(SIDES, (left, right))), "side")
-        dated = postings.withColumn("posted_on", day_of("posted_at"))
-        return dated.where(all_present("application_id")).select(*_POSTING)
+        return (
+            union_sources(dict(zip(SIDES, (left, right))), "side")
+            .where(all_present("application_id"))
+            .select("side", "application_id", day_of("posted_at").alias("day"), *_ENTRY)
+        )
 
     def changes(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        numbered = batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        self._postings.merge(f"batch-{batch_no}", numbered.sortWithinPartitions("posted_on"))
-        return self.resolve(_line_changes(self._entries_near(batch_no)))
+        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        numbered = counted.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        # Sorted files let the Parquet statistics skip the days that a later batch does not need.
+        self._postings.merge(f"batch-{batch_no}", numbered.sortWithinPartitions("day"))
+
+        postings = self._postings.read().withColumn("entry", F.struct(*_ENTRY))
+        arrived = postings.where(F.col("batch_no") == batch_no)
+        alone = arrived.select(
+            "application_id",
+            *[F.when(F.col("side") == side, F.col("entry")).alias(side) for side in SIDES],
+            "copies",
+        )
+        lines = _total(alone.unionByName(_pairings(arrived, postings), allowMissingColumns=True))
+        # An entry that arrived and found its counterpart in this batch never needs a line.
+        return lines.where(differs("withdrawn_from", F.lit(batch_no)))
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_LINE).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+        return _total(rows).where(F.col("withdrawn_from").isNull())
 
     def read(self) -> DataFrame:
         outcome = first_that_applies(
             {
-                reconcile.LEFT_ONLY: F.col("right_posted_at").isNull(),
-                reconcile.RIGHT_ONLY: F.col("left_posted_at").isNull(),
-                reconcile.AMOUNT_MISMATCH: differs(*both_sides("amount")),
+                reconcile.LEFT_ONLY: F.col("right").isNull(),
+                reconcile.RIGHT_ONLY: F.col("left").isNull(),
+                reconcile.AMOUNT_MISMATCH: differs("left.amount", "right.amount"),
             },
             reconcile.MATCH,
         )
-        return repeat_rows(self.table.read(), "copies").select(*_LINE, outcome.alias("outcome"))
+        return repeat_rows(self.table.read(), "copies").select(
+            "application_id",
+            *[F.col(side)[name].alias(f"{side}_{name}") for name in _ENTRY for side in SIDES],
+            outcome.alias("outcome"),
+        )
 
-    def _entries_near(self, batch_no: int) -> DataFrame:
-        """The distinct postings that a batch can affect, with their copies `before` and `after` it.
 
-        A new posting reaches counterparts a day away, and whether those were paired already
-        depends on postings a day further still.
-        """
-        postings = self._postings.read().where(F.col("batch_no") <= batch_no)
-        arrived = postings.where(F.col("batch_no") == batch_no)
-        days = arrived.select(F.explode(_days_around(F.col("posted_on"), 2)).alias("day"))
-        nearby = postings.where(F.col("posted_on").isin(days.agg(F.collect_set("day")).first()[0]))
-        ids = arrived.select("application_id").distinct()
-        return (
-            lookup(nearby, ids, ["application_id"], spread_by=_POSTING, how="inner")
-            .groupBy(*_POSTING)
-            .agg(F.count_if(F.col("batch_no") < batch_no).alias("before"), F.count("*").alias("after"))
-        )
+def _total(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("application_id", *SIDES).agg(
+        F.sum("copies").alias("copies"), F.min("withdrawn_from").alias("withdrawn_from")
+    )
 
 
-def _line_changes(entries: DataFrame) -> DataFrame:
-    """By how many `copies` each line of the result grows or shrinks from before a batch to after."""
-    fields = ("posted_at", "amount", "before", "after")
-    left, right = (
-        entries.where(F.col("side") == side).select(
-            "application_id", "posted_on", *[F.col(name).alias(f"{side}_{name}") for name in fields]
-        )
-        for side in SIDES
+def _pairings(arrived: DataFrame, postings: DataFrame) -> DataFrame:
+    """A line for each new pair, and a withdrawal for the lone line of either of its entries.
+
+    `withdrawn_from` is the batch in which that entry arrived.
+    """
+    posting, is_left = F.struct("entry", "copies", "batch_no"), F.col("side") == "left"
+    searches = arrived.select(
+        "application_id",
+        F.when(is_left, "right").otherwise("left").alias("side"),
+        F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day"),
+        posting.alias("new"),
     )
-    pairs = (
-        left.withColumn("posted_on", F.explode(_days_around(F.col("posted_on"), 1)))
-        .join(right, ["application_id", "posted_on"])
-        .where(F.abs(F.col("right_posted_at") - F.col("left_posted_at")) <= F.lit(POSTING_WINDOW))
+    days = searches.agg(F.collect_set("day")).first()[0]
+    place = ["application_id", "side", "day"]
+    nearby = postings.where(F.col("day").isin(days)).select(*place, posting.alias("found"))
+
+    new, found = F.col("new"), F.col("found")
+    in_window = F.abs(new.entry.posted_at - found.entry.posted_at) <= F.lit(POSTING_WINDOW)
+    # Two entries of one batch find each other twice; only the search for the left one counts.
+    is_first_meeting = is_left | (found.batch_no < new.batch_no)
+    pairs = searches.join(nearby, place).where(in_window & is_first_meeting)
+    left, right = F.when(is_left, found).otherwise(new), F.when(is_left, new).otherwise(found)
+
+    def line(**values: Column) -> Column:
+        names = (*SIDES, "copies", "withdrawn_from")
+        return F.struct(*[values.get(name, F.lit(None)).alias(name) for name in names])
+
+    lines = F.array(
+        line(left=left.entry, right=right.entry, copies=new.copies * found.copies),
+        line(left=left.entry, withdrawn_from=left.batch_no),
+        line(right=right.entry, withdrawn_from=right.batch_no),
     )
-    paired = {when: F.col(f"left_{when}") * F.col(f"right_{when}") for when in ("before", "after")}
-    changes = [pairs.withColumn("copies", paired["after"] - paired["before"])]
-    for side, own in zip(SIDES, (left, right)):
-        entry = ["application_id", *[f"{side}_{name}" for name in fields]]
-        alone = {
-            when: F.when(F.max(count) > 0, 0).otherwise(F.col(f"{side}_{when}"))
-            for when, count in paired.items()
-        }
-        changes.append(
-            stack([own, pairs]).groupBy(*entry).agg((alone["after"] - alone["before"]).alias("copies"))
-        )
-    return stack(changes).select(*_LINE, "copies")
+    return pairs.select("application_id", F.inline(lines))

@@ -5,10 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.operators.rows import latest_per_key
 from creditloom.sources.tables import SCHEMAS
 from creditloom.sources.versioned_table import VersionedTable
 
@@ -67,19 +65,3 @@ class LiveTable(ABC):
             .foreachBatch(self.merge)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
-
-
-class LiveAggregate(LiveTable):
-    """A live table whose stream keeps an aggregate per `keys` as state and emits those that change."""
-
-    output_mode = "update"
-    keys: tuple[str, ...]
-
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, ["batch_no"])
-
-    def changes(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        return batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-
-    def read(self) -> DataFrame:
-        return super().read().drop("batch_no")

@@ -10,42 +10,56 @@ from pyspark.sql import functions as F
 from creditloom.domain import CLOSE, STAGES
 from creditloom.functions.columns import all_present
 from creditloom.functions.dates import hour_of
+from creditloom.operators.rows import latest_per_key
 from creditloom.plans.process.monitor import MAX_WAIT
-from creditloom.streaming.live_table import LiveAggregate
+from creditloom.streaming.live_table import LiveTable
 
 LATE_AFTER = timedelta(hours=1)
 
 
-class StageCounts(LiveAggregate):
+class StageCounts(LiveTable):
     """Events per hour and stage, and how many of them were logged late.
 
-    An event may be redelivered at any time, so the state holds the id of every event seen. Run it
-    on the RocksDB state store, which keeps those ids on disk.
+    An event may be redelivered at any time, so the state remembers every event seen; run it on the
+    RocksDB state store, which keeps that on disk. It is an aggregate rather than `dropDuplicates`,
+    so that a flood of copies of one event is reduced before the shuffle.
     """
 
-    keys = ("hour_start", "stage")
+    output_mode = "update"
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        is_late = F.col("logged_at") > F.col("ts") + F.lit(LATE_AFTER)
+        is_late = (F.col("logged_at") > F.col("ts") + F.lit(LATE_AFTER)).alias("is_late")
+        # In a stream this is the batch's own time, which a retry of the batch keeps.
+        batch_time = F.current_timestamp()
         return (
             events.where(all_present("ts"))
-            .select("event_id", hour_of("ts").alias("hour_start"), "stage", is_late.alias("is_late"))
-            .dropDuplicates(["event_id"])
-            .groupBy(*self.keys)
+            .withColumn("seen_at", batch_time)
+            .groupBy("event_id", hour_of("ts").alias("hour_start"), "stage", is_late)
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        )
+
+    def changes(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        return (
+            batch.where("is_new")
+            .groupBy("hour_start", "stage")
             .agg(F.count("*").alias("event_count"), F.count_if("is_late").alias("late_count"))
         )
 
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("event_count", "late_count")]
+        return rows.groupBy("hour_start", "stage").agg(*sums)
 
-class CaseProgress(LiveAggregate):
+
+class CaseProgress(LiveTable):
     """Every case's current stage. The state is one small row per case, whatever its events."""
 
-    keys = ("case_id",)
+    output_mode = "update"
 
     def prepare(self, events: DataFrame) -> DataFrame:
         stage = F.col("stage")
         return (
             events.where(all_present("case_id", "ts") & stage.isin(*STAGES, CLOSE))
-            .groupBy(*self.keys)
+            .groupBy("case_id")
             .agg(
                 F.min("ts").alias("first_ts"),
                 F.max_by(stage, F.struct("ts", "event_id")).alias("current_stage"),
@@ -54,8 +68,14 @@ class CaseProgress(LiveAggregate):
             )
         )
 
+    def changes(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        return batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["case_id"], ["batch_no"])
+
     def read(self, max_wait: timedelta = MAX_WAIT) -> DataFrame:
-        """The board. A case is `overdue` if unfinished and quiet for over `max_wait` of log time."""
-        board = super().read()
+        """The board. An unfinished case is `overdue` after `max_wait` of quiet, in log time."""
+        board = self.table.read().drop("batch_no")
         deadline = board.agg(F.max("current_ts") - F.lit(max_wait)).scalar()
         return board.withColumn("overdue", ~F.col("finished") & (F.col("current_ts") < deadline))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -19,6 +20,8 @@ from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZTyp
 
 from creditloom.sources.tables import SCHEMAS
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _PARSERS = {
     DateType: date.fromisoformat,
     TimestampNTZType: datetime.fromisoformat,
@@ -64,6 +67,20 @@ def assert_rows(rows: DataFrame, expected: Iterable[tuple]) -> None:
     assert rows_of(rows) == Counter(expected)
 
 
+def data_files(folder: str) -> dict[str, int]:
+    """The Parquet files of a folder, which must hold some, with their modification times."""
+    files = {file.name: file.stat().st_mtime_ns for file in Path(folder).glob("*.parquet")}
+    assert files
+    return files
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
