@@ -15,8 +15,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of all `queries` modules. Each takes a session and a folder of tables."""
-    subjects = [m.name for m in pkgutil.iter_modules(plans.__path__, "creditloom.plans.") if m.ispkg]
+    """The public functions of all `queries` modules. Each takes a session and a folder."""
+    children = pkgutil.iter_modules(plans.__path__, "creditloom.plans.")
+    subjects = [child.name for child in children if child.ispkg]
     modules = [import_module(f"{name}.queries") for name in (*subjects, "creditloom.streaming")]
     return {
         name: function

@@ -80,7 +80,8 @@ def _plain_job(job: Callable, options: Sequence[str]) -> tuple[Action, Sequence[
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the whole nightly job, from the raw extracts to the published report."""
-    NightlyRun(spark, ParquetTables(spark, args.data), args.out, args.run_id, _scope(args)).execute()
+    tables = ParquetTables(spark, args.data)
+    NightlyRun(spark, tables, args.out, args.run_id, _scope(args)).execute()
 
 
 def _risk_report(spark: SparkSession, args: Namespace) -> None:
@@ -179,7 +180,7 @@ def _summary(function: Callable) -> str:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="creditloom", description="Consumer-lending jobs on Spark.")
+    parser = argparse.ArgumentParser("creditloom", description="Consumer-lending jobs on Spark.")
     parser.add_argument("--local-cores", type=int, help="run locally instead of via spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")

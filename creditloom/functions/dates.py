@@ -48,9 +48,8 @@ def format_date(moment: ColumnOrName, mask: str) -> Column:
     Fields are zero-padded and finer units are cut off. An unknown token raises ValueError.
     """
     iso = as_column(moment).cast("timestamp_ntz").cast("string")
-    return F.concat(
-        *[iso.substr(*_FIELDS[token]) if token in _FIELDS else F.lit(token) for token in _tokens(mask)]
-    )
+    parts = [iso.substr(*_FIELDS[t]) if t in _FIELDS else F.lit(t) for t in _tokens(mask)]
+    return F.concat(*parts)
 
 
 def parse_date(text: ColumnOrName, masks: tuple[str, ...] = DATE_MASKS) -> Column:

@@ -35,5 +35,5 @@ def clean_code(text: ColumnOrName) -> Column:
 
 
 def display_width(text: ColumnOrName) -> Column:
-    """The columns that text takes up in a sheet: 2 per Chinese character, 1 per other, 0 if null."""
+    """The columns that text takes up: 2 per Chinese character, 1 per other, 0 if it is null."""
     return F.coalesce(F.length(text) + F.regexp_count(text, F.lit(WIDE_CHARACTER)), F.lit(0))

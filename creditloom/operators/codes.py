@@ -53,7 +53,7 @@ class StatusMap:
 
 
 def assign_risk_tier(rows: DataFrame, bands: DataFrame, score: str = "risk_score") -> DataFrame:
-    """Add `risk_tier`: the band with lo <= score < hi, the smallest name if several, or UNTIERED."""
+    """Add `risk_tier`: the first band by name with lo <= score < hi, or else UNTIERED."""
     bands = bands.select("risk_tier", "lo", "hi")
     few = _rows_if_few(bands)
     if few is None:

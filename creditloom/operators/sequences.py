@@ -124,7 +124,10 @@ def number_runs(
     breaks: Callable[[Column, Column], Column],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add `run_no`, from 0 per key, which rises wherever `breaks(previous value, value)` is true."""
+    """Add `run_no`, from 0 per key, which rises wherever `breaks(previous value, value)` holds.
+
+    A hot key's slices number their runs on their own and are then offset by the runs before them.
+    """
     hot = find_hot_keys(rows, keys, order) if hot is None else hot
     boxed = F.struct(value)
 
@@ -139,7 +142,8 @@ def number_runs(
         )
 
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    numbered = hot.with_slice(rows, _SLICE).withColumn("run_no", breaks_so_far(boxed, boxed, in_slice))
+    sliced = hot.with_slice(rows, _SLICE)
+    numbered = sliced.withColumn("run_no", breaks_so_far(boxed, boxed, in_slice))
     slices = (
         numbered.where(hot.is_hot())
         .groupBy(*keys, _SLICE)
@@ -152,10 +156,10 @@ def number_runs(
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     inside_earlier = F.sum("_inside").over(across) - F.col("_inside")
     offset = inside_earlier + breaks_so_far(F.col("_last"), F.col("_first"), across)
-    # One row per slice of a hot key, and `find_hot_keys` bounds their number.
-    offsets = F.broadcast(slices.select(F.struct(*keys, _SLICE).alias("_of"), offset.alias("_offset")))
+    offsets = slices.select(F.struct(*keys, _SLICE).alias("_of"), offset.alias("_offset"))
     same_slice = all_of(F.col(name).eqNullSafe(F.col("_of")[name]) for name in (*keys, _SLICE))
-    return numbered.join(offsets, same_slice, "left").select(
+    # There is one offset per slice of a hot key, and `find_hot_keys` bounds their number.
+    return numbered.join(F.broadcast(offsets), same_slice, "left").select(
         *rows.columns, (F.col("run_no") + F.coalesce("_offset", F.lit(0))).alias("run_no")
     )
 

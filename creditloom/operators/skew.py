@@ -27,7 +27,7 @@ SAMPLES_PER_PIECE = 8
 # number of hot keys (2 per task) and the number of cut points (8 per task).
 MIN_TASKS, MAX_TASKS = 8, 4096
 
-# A larger input is thinned to about this size before the sample is drawn, but never below this rate.
+# A larger input is first thinned to about this size, but never below this rate.
 THINNED_BYTES = 256 * 2**20
 MIN_THINNING_RATE = 0.001
 

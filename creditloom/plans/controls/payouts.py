@@ -66,7 +66,8 @@ def duplicate_payouts(draws: DataFrame, within: timedelta = timedelta(seconds=60
 def _first_breach_per_line(entries: DataFrame, hot: HotKeys) -> DataFrame:
     folds = {"approved_amount": nearest("approved_amount"), "drawn_before": total("amount")}
     drawn = (or_zero("drawn_before") + F.col("amount")).cast(MONEY_TOTAL)
-    breach = F.when(drawn > F.col("approved_amount"), F.struct(*REQUEST_ORDER, drawn.alias("drawn")))
+    is_over = drawn > F.col("approved_amount")
+    breach = F.when(is_over, F.struct(*REQUEST_ORDER, drawn.alias("drawn")))
     return (
         look_back(entries, ["application_id"], REQUEST_ORDER, folds, hot)
         .where(all_present("approved_amount"))

@@ -15,7 +15,8 @@ FROM drawdown d LEFT JOIN credit_application c ON c.application_id = d.applicati
 DUPLICATE_PAYOUTS = """
 SELECT drawdown_id, previous_id, application_id, amount, requested_at,
        date_diff('microsecond', previous_at, requested_at) // 1000000 AS gap_seconds
-FROM (SELECT *, lag(drawdown_id) OVER alike AS previous_id, lag(requested_at) OVER alike AS previous_at
+FROM (SELECT *, lag(drawdown_id) OVER alike AS previous_id,
+             lag(requested_at) OVER alike AS previous_at
       FROM drawdown
       WHERE status = 'SUCCESS' AND application_id IS NOT NULL AND amount IS NOT NULL
       WINDOW alike AS (PARTITION BY application_id, amount ORDER BY requested_at, drawdown_id))

@@ -117,7 +117,8 @@ def run_credit_pull(tables: Tables, out: str, scope: Scope = EVERYTHING) -> Reco
 
 def _flag_known_applications(draws: DataFrame, tables: Tables) -> DataFrame:
     """Add `is_known`, true if the application is stored or has been pulled."""
-    ids = stack(tables[n].select("application_id") for n in ("credit_application", "raw_application"))
+    sources = (tables["credit_application"], tables["raw_application"])
+    ids = stack(source.select("application_id") for source in sources)
     known = ids.distinct().withColumn("is_known", F.lit(True))
     return lookup(
         draws, known, ["application_id"], ["drawdown_id"], sample_from=tables["raw_drawdown"]

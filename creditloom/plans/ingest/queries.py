@@ -45,8 +45,8 @@ def read_postgres(
     cut_off: datetime = LEDGER_CUT_OFF,
 ) -> DataFrame:
     """The right ledger as read from its database up to a cut-off and stored for reconciliation."""
-    out = scratch_folder(spark, "postgres")
-    with _connect(database, "ledger_right", ParquetTables(spark, data_dir)["ledger_right"]) as source:
+    tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "postgres")
+    with _connect(database, "ledger_right", tables["ledger_right"]) as source:
         return databases.run_ledger_extract(spark, source, out, cut_off).drop("cut_off")
 
 
@@ -92,7 +92,8 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master record per application, each field from the most trusted source that has it."""
-    return systems.run_consolidation(ParquetTables(spark, data_dir), scratch_folder(spark, "master"))
+    out = scratch_folder(spark, "master")
+    return systems.run_consolidation(ParquetTables(spark, data_dir), out)
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,8 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each pulled application row breaks, after splitting off the invalid ones."""
-    checked = pulls.run_validation(ParquetTables(spark, data_dir), scratch_folder(spark, "validated"))
+    out = scratch_folder(spark, "validated")
+    checked = pulls.run_validation(ParquetTables(spark, data_dir), out)
     return checked.select("load_id", "application_id", "row_version", "failed_rules", "is_valid")
 
 

@@ -65,7 +65,10 @@ def outstanding_balance_daily(draws: DataFrame, days: Column | None = None) -> D
         book.select("product", F.inline(moves)),
         book.select("product").distinct(),
         days_spanned(book, "draw_date") if days is None else days,
-        {"open_draws": F.col("net_draws"), "balance": F.col("paid_amount") - F.col("settled_amount")},
+        {
+            "open_draws": F.col("net_draws"),
+            "balance": F.col("paid_amount") - F.col("settled_amount"),
+        },
     )
     return rolled.withColumn("balance", F.col("balance").cast(MONEY_TOTAL)).drop("net_draws")
 

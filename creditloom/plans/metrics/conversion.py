@@ -26,9 +26,8 @@ def pair_with_payouts(credit: DataFrame, draws: DataFrame, how: str = "full") ->
     A drawdown that did not succeed pairs with nothing. `pairing` says which sides a row has.
     """
     shown = ("application_id", "status", "amount")
-    joined = outer_join(
-        credit.select(*shown), draws.select("drawdown_id", *shown), ["application_id"], how, is_paid_out()
-    )
+    left, right = credit.select(*shown), draws.select("drawdown_id", *shown)
+    joined = outer_join(left, right, ["application_id"], how, match=is_paid_out())
     application, draw = F.col("left"), F.col("right")
     one_sided = {"APPLICATION_ONLY": draw.isNull(), "DRAWDOWN_ONLY": application.isNull()}
     return joined.select(
@@ -77,7 +76,7 @@ def link_early_drawdowns(credit: DataFrame, draws: DataFrame, within_days: int)
 
 
 def days_to_first_draw() -> Column:
-    """For a row of `link_drawdowns`: negative if the draw is dated earlier, null if there is none."""
+    """For a row of `link_drawdowns`: negative for an earlier-dated draw, null without one."""
     return F.date_diff("first_draw_date", "biz_date")
 
 

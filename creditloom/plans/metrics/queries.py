@@ -75,7 +75,7 @@ def outstanding_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repayment_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's payouts repaid within 7 to 90 days, apart from those rolled over."""
+    """The share of each month's payouts really repaid, not rolled over, within 7 to 90 days."""
     return book.repayment_vintage(ParquetTables(spark, data_dir)["drawdown"])
 
 

@@ -46,8 +46,8 @@ WINDOW day AS (PARTITION BY biz_date, product)
 QUALIFY rank_no <= 5"""
 
 APPLICATION_DRAWDOWN_PAIRS = """
-SELECT c.application_id, drawdown_id, c.status AS application_status, c.amount AS application_amount,
-       d.status AS draw_status, d.amount AS draw_amount,
+SELECT c.application_id, drawdown_id, c.status AS application_status,
+       c.amount AS application_amount, d.status AS draw_status, d.amount AS draw_amount,
        CASE WHEN drawdown_id IS NULL THEN 'APPLICATION_ONLY'
             WHEN c.application_id IS NULL THEN 'DRAWDOWN_ONLY' ELSE 'BOTH' END AS pairing
 FROM credit_application c
@@ -81,8 +81,8 @@ ASSET_SUMMARY = f"""
 SELECT {month("draw_date")} AS month_start, product, {RISK_TIER} AS risk_tier, count(*) AS draws,
        {total("amount")} AS paid_amount,
        {total("amount", "settled IS NOT TRUE")} AS unsettled_amount,
-       {quotient("sum(amount::DECIMAL(28,2) * annual_rate)", total("amount", "annual_rate NOT NULL"))}
-           AS weighted_rate
+       sum(amount::DECIMAL(28,2) * annual_rate)::DOUBLE
+       / nullif(sum(amount) FILTER (annual_rate IS NOT NULL), 0)::DOUBLE AS weighted_rate
 FROM drawdown LEFT JOIN {TIERED_PROFILES} USING (customer_id)
 WHERE status = 'SUCCESS'
 GROUP BY ALL"""

@@ -7,8 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom import domain
-from creditloom.domain import has_status, is_approved, is_paid_out
+from creditloom.domain import (
+    APPROVED,
+    FAILED,
+    PENDING,
+    PROCESSING,
+    REJECTED,
+    SUCCESS,
+    has_status,
+    is_approved,
+    is_paid_out,
+)
 from creditloom.functions.columns import ColumnOrName, holds
 from creditloom.functions.numbers import money_sum, ratio
 from creditloom.operators.aggregates import top_shares
@@ -37,7 +46,7 @@ def _status_counts(statuses: Mapping[str, str]) -> list[Column]:
 
 def credit_summary(credit: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """Applications, distinct applicants, counts by status and the approved amount."""
-    statuses = {"approved": domain.APPROVED, "rejected": domain.REJECTED, "pending": domain.PENDING}
+    statuses = {"approved": APPROVED, "rejected": REJECTED, "pending": PENDING}
     return credit.groupBy(*by).agg(
         F.count("*").alias("applications"),
         F.count_distinct("customer_id").alias("applicants"),
@@ -48,7 +57,7 @@ def credit_summary(credit: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
 
 def drawdown_summary(draws: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """Requests, distinct borrowers, counts by status, the amount paid out and the success rate."""
-    statuses = {"succeeded": domain.SUCCESS, "failed": domain.FAILED, "processing": domain.PROCESSING}
+    statuses = {"succeeded": SUCCESS, "failed": FAILED, "processing": PROCESSING}
     counted = draws.groupBy(*by).agg(
         F.count("*").alias("requests"),
         F.count_distinct("customer_id").alias("borrowers"),
@@ -62,7 +71,7 @@ def reject_reason_ranking(credit: DataFrame, by: Sequence[str], count: int = 5)
     """Each group's most frequent rejection reasons, with their share of all its rejections."""
     reason = F.coalesce("reject_reason", F.lit("UNKNOWN")).alias("reject_reason")
     reasons = (
-        credit.where(has_status(domain.REJECTED))
+        credit.where(has_status(REJECTED))
         .groupBy(*by, reason)
         .agg(F.count("*").alias("rejections"))
     )

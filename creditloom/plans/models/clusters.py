@@ -48,7 +48,8 @@ def customer_clusters(profiles: DataFrame, count: int = 6) -> DataFrame:
 
     cluster_no = F.lit(None)
     if customers:
-        point = [(trait - mean) / (spread or 1) for trait, mean, spread in zip(traits, means, spreads)]
+        scales = zip(traits, means, spreads)
+        point = [(trait - mean) / (spread or 1) for trait, mean, spread in scales]
         distances = F.array(
             *[
                 sum((value - middle) ** 2 for value, middle in zip(point, centre))

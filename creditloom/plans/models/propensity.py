@@ -20,7 +20,7 @@ CATEGORIES = ("product", "channel", "segment")
 
 
 def _applicant_inputs() -> dict[str, Column]:
-    """Money is taken on a log scale. A negative score is no score: it marks a missing credit file."""
+    """Money is taken on a log scale. A negative score only marks a missing credit file."""
     score = F.col("risk_score").cast("double")
     return {
         "known_score": F.when(score >= 0, score),

@@ -41,6 +41,8 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.customer_clusters(ParquetTables(spark, data_dir)["customer_profile"])
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 4, 17)) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 4, 17)
+) -> DataFrame:
     """Two weeks of expected and actual daily applications per product and channel."""
     return volume.volume_forecast(ParquetTables(spark, data_dir)["credit_application"], start)

@@ -23,8 +23,8 @@ MAX_LOG_ODDS = 15.0
 
 
 def _frequent_values(training: DataFrame, categories: Sequence[str]) -> list[tuple[str, str]]:
-    counts = training.unpivot([], list(categories), "category", "value").dropna()
-    frequent = counts.groupBy("category", "value").count().orderBy(F.desc("count"), "category", "value")
+    values = training.unpivot([], list(categories), "category", "value").dropna()
+    frequent = values.groupBy(*values.columns).count().orderBy(F.desc("count"), *values.columns)
     return [(row.category, row.value) for row in frequent.take(MAX_CATEGORY_VALUES)]
 
 
@@ -55,4 +55,5 @@ def fit_scorecard(
         )
     points = [term * float(weight) for term, weight in zip(terms, model.coefficients.toArray())]
     log_odds = sum(points, F.lit(model.intercept))
-    return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))))
+    limited = F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
+    return 1 / (1 + F.exp(-limited))

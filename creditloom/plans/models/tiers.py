@@ -13,7 +13,9 @@ from creditloom.functions.numbers import MONEY
 from creditloom.runtime import materialize
 
 
-def least_impure_cuts(applications: Sequence[int], approved: Sequence[int], bands: int) -> list[int]:
+def least_impure_cuts(
+    applications: Sequence[int], approved: Sequence[int], bands: int
+) -> list[int]:
     """The bins at which bands 2 and up start, so that total Gini impurity is least.
 
     Dynamic programming finds the best of all splits, which a greedy decision tree can miss.
@@ -54,7 +56,7 @@ def learn_tier_cutoffs(
     empty_bins = credit.sparkSession.range(bins, numPartitions=1).toDF("bin")
     histogram = materialize(
         decisions.join(profiles.where(F.col("risk_score") >= 0), "customer_id")
-        .withColumn("bin", F.least(F.floor(F.col("risk_score") / step), F.lit(bins - 1)).cast("bigint"))
+        .withColumn("bin", F.least((F.col("risk_score") / step).cast("bigint"), F.lit(bins - 1)))
         .unionByName(empty_bins, allowMissingColumns=True)
         .groupBy("bin")
         .agg(*sums)
@@ -65,7 +67,8 @@ def learn_tier_cutoffs(
     cuts = least_impure_cuts(applications, approved, bands)
 
     band_no = sum(((F.col("bin") >= cut).cast("int") for cut in cuts), F.lit(1))
-    bounds = F.array(*[F.lit(score).cast(MONEY) for score in (None, *(c * step for c in cuts), None)])
+    scores = (None, *(cut * step for cut in cuts), None)
+    bounds = F.array(*[F.lit(score).cast(MONEY) for score in scores])
     return (
         histogram.groupBy(band_no.alias("band_no"))
         .agg(*sums)

@@ -30,26 +30,28 @@ def volume_forecast(
     history = credit.where(F.col("biz_date") < F.lit(start))
     first_day = F.greatest(F.min("biz_date"), F.date_sub(F.lit(start), 7 * history_weeks))
     days = history.agg(F.sequence(first_day, F.date_add(F.lit(start), horizon_days - 1))).scalar()
-    arrivals = credit.select(*SERIES, F.col("biz_date").alias("report_date"), F.lit(1).alias("actual"))
+    day = F.col("biz_date").alias("report_date")
+    arrivals = credit.select(*SERIES, day, F.lit(1).alias("actual"))
     daily = roll_forward(arrivals, history.select(*SERIES).distinct(), days, {})
 
     day_no = F.date_diff("report_date", F.lit(start))
     series = Window.partitionBy(*SERIES)
     weekday = Window.partitionBy(*SERIES, F.weekday("report_date"))
+    product_day = Window.partitionBy("product", "report_date")
     relative = safe_ratio("product_total", "typical")
     ordinary = F.when(relative.between(1 / UNUSUAL_FACTOR, UNUSUAL_FACTOR), relative)
 
     def learned(aggregate: Column) -> Column:
         return aggregate.over(series)
 
-    trend = F.when(
-        learned(F.count(ordinary)) >= MIN_TREND_DAYS,
-        learned(F.regr_intercept(ordinary, day_no)) + learned(F.regr_slope(ordinary, day_no)) * day_no,
-    ).otherwise(1.0)
+    level = learned(F.regr_intercept(ordinary, day_no))
+    slope = learned(F.regr_slope(ordinary, day_no))
+    has_trend = learned(F.count(ordinary)) >= MIN_TREND_DAYS
+    trend = F.when(has_trend, level + slope * day_no).otherwise(1.0)
     share = safe_ratio(learned(F.sum("seen")), learned(F.sum("product_total")))
     return (
         daily.withColumn("seen", F.when(day_no < 0, F.col("actual")))
-        .withColumn("product_total", F.sum("seen").over(Window.partitionBy("product", "report_date")))
+        .withColumn("product_total", F.sum("seen").over(product_day))
         .withColumn("typical", F.median("product_total").over(weekday))
         .withColumn("forecast", F.greatest(F.col("typical") * trend * share, F.lit(0.0)))
         .where(day_no >= 0)

@@ -1 +1 @@
-"""Exposure that hides behind links: accounts that belong together, and loans that were rolled over."""
+"""Exposure that hides behind links: accounts that belong together, and rolled-over loans."""

@@ -20,5 +20,5 @@ def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_book_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unsettled balance by booked age and by true age, which shows debt kept young by renewals."""
+    """The unsettled balance by booked and by true age, which shows debt kept young by renewals."""
     return links.loan_book_aging(ParquetTables(spark, data_dir)["drawdown"])

@@ -2,11 +2,13 @@
 
 LINKED_CUSTOMER_GROUPS = """
 WITH RECURSIVE holders AS (
-    SELECT customer_id, 'phone ' || phone_token AS token FROM customer_profile WHERE phone_token <> ''
+    SELECT customer_id, 'phone ' || phone_token AS token
+    FROM customer_profile WHERE phone_token <> ''
     UNION ALL
     SELECT customer_id, 'device ' || device_token FROM customer_profile WHERE device_token <> ''),
 spokes AS (SELECT customer_id, min(customer_id) OVER (PARTITION BY token) AS hub FROM holders),
-links(here, there) AS (SELECT customer_id, hub FROM spokes UNION SELECT hub, customer_id FROM spokes),
+links(here, there) AS (
+    SELECT customer_id, hub FROM spokes UNION SELECT hub, customer_id FROM spokes),
 reachable(origin, customer_id) AS (
     SELECT customer_id, customer_id FROM customer_profile
     WHERE customer_id NOT IN (SELECT here FROM links WHERE there < here)
@@ -25,7 +27,8 @@ RENEWAL_CHAINS = """
 WITH RECURSIVE payouts AS (SELECT * FROM drawdown WHERE status = 'SUCCESS'),
 links AS (
     SELECT c.drawdown_id AS child, p.drawdown_id AS parent
-    FROM payouts c JOIN payouts p ON p.drawdown_id = c.renews_id AND p.requested_at < c.requested_at),
+    FROM payouts c
+    JOIN payouts p ON p.drawdown_id = c.renews_id AND p.requested_at < c.requested_at),
 traced(drawdown_id, root_id, renewals) AS (
     SELECT drawdown_id, drawdown_id, 0 FROM payouts ANTI JOIN links ON child = drawdown_id
     UNION ALL

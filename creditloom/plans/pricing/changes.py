@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.domain import is_approved
 from creditloom.functions.columns import all_present, first_that_applies
@@ -27,8 +26,8 @@ def price_changes(credit: DataFrame) -> DataFrame:
     compared = look_back(
         priced_approvals(credit), PRICE_KEY, PRICE_ORDER, {"previous_rate": nearest("annual_rate")}
     )
-    change = F.col("change_bp")
-    label = first_that_applies({FIRST: change.isNull(), RAISED: change > 0, LOWERED: change < 0}, SAME)
-    return compared.withColumn("change_bp", change_in_bp("annual_rate", "previous_rate")).withColumn(
-        "price_label", label
+    change = change_in_bp("annual_rate", "previous_rate")
+    labels = {FIRST: change.isNull(), RAISED: change > 0, LOWERED: change < 0}
+    return compared.select(
+        "*", change.alias("change_bp"), first_that_applies(labels, SAME).alias("price_label")
     )

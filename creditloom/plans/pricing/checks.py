@@ -19,10 +19,9 @@ def draw_price_check(draws: DataFrame, credit: DataFrame) -> DataFrame:
     payouts = draws.where(is_paid_out()).select(
         *PRICE_KEY, "drawdown_id", "requested_at", F.col("annual_rate").alias("charged_rate")
     )
-    prices = priced_approvals(credit).select(*PRICE_KEY, "application_id", "applied_at", "annual_rate")
-    priced = as_of_join(
-        payouts, prices, PRICE_KEY, ("requested_at", "drawdown_id"), ("applied_at", "application_id")
-    )
+    request_order, price_order = ("requested_at", "drawdown_id"), ("applied_at", "application_id")
+    prices = priced_approvals(credit).select(*PRICE_KEY, *price_order, "annual_rate")
+    priced = as_of_join(payouts, prices, PRICE_KEY, request_order, price_order)
     gap = change_in_bp("charged_rate", "in_force.annual_rate")
     verdict = first_that_applies({"ABOVE": gap > 0, "BELOW": gap < 0, "EQUAL": gap == 0}, "UNKNOWN")
     return priced.select(
@@ -36,7 +35,7 @@ def draw_price_check(draws: DataFrame, credit: DataFrame) -> DataFrame:
 
 
 def tier_price_compliance(approvals: DataFrame, bands: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Tiered approvals per group and `risk_tier`: unpriced, or below, in or above the tier's range."""
+    """Approvals per group and `risk_tier`: unpriced, or below, in or above the tier's range."""
     rate = F.col("annual_rate")
     position = first_that_applies(
         {

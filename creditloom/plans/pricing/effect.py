@@ -56,7 +56,7 @@ def _variance_of_rate(successes: str, trials: str) -> Column:
 
 
 def matched_effect(approvals: DataFrame, by: Sequence[str], strata: Sequence[str]) -> DataFrame:
-    """Per group with raises: the raised approvals' draw rate minus that of comparable unchanged ones.
+    """Per group: the raised approvals' draw rate minus that of comparable unchanged ones.
 
     `expected_draw_rate` is the unchanged approvals' rate, weighted to the raised ones' strata.
     `effect` is the gap to it, with a 95% interval; `naive_gap` is the gap without matching. Raises
@@ -98,10 +98,16 @@ def matched_effect(approvals: DataFrame, by: Sequence[str], strata: Sequence[str
             safe_ratio(F.sqrt(matched_sum(raised**2 * variance)), matched).alias("standard_error"),
         )
         .where(F.col("raises") > 0)
-        .withColumns({"effect_low": F.col("effect") - margin, "effect_high": F.col("effect") + margin})
+        .select(
+            "*",
+            (F.col("effect") - margin).alias("effect_low"),
+            (F.col("effect") + margin).alias("effect_high"),
+            (safe_ratio("effect", "mean_rise_bp") * 100).alias("effect_per_100bp"),
+        )
     )
 
 
 def price_raise_effect(tables: Tables, horizon_days: int = 14) -> DataFrame:
     """`matched_effect` per product and risk tier, on drawing within `horizon_days` of approval."""
-    return matched_effect(repriced_approvals(tables, horizon_days), ["product", "risk_tier"], STRATA)
+    approvals = repriced_approvals(tables, horizon_days)
+    return matched_effect(approvals, ["product", "risk_tier"], STRATA)

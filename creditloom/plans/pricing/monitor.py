@@ -24,7 +24,7 @@ _SHOWN = ("application_id", *PRICE_KEY, "biz_date", "amount", "previous_rate", "
 
 
 def raise_summary(changes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """How many approvals were raised or lowered, and the mean rise. First prices are not compared."""
+    """Of the approvals with an earlier price: how many were raised or lowered, and by how much."""
     is_raised = F.col("price_label") == RAISED
     return (
         changes.groupBy(*by)

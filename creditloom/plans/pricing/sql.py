@@ -29,7 +29,8 @@ SELECT biz_date, product, compared, raised, raised_share, baseline_rate, z_score
 FROM {control_chart(RAISE_SUMMARY, "raised", "compared")}"""
 
 DRAW_RATES_BY_LABEL = f"""
-SELECT product, {RISK_TIER} AS risk_tier, price_label, count(*) AS approvals, count(payouts) AS drawn,
+SELECT product, {RISK_TIER} AS risk_tier, price_label,
+       count(*) AS approvals, count(payouts) AS drawn,
        {total("amount")} AS approved_amount, {total("paid")} AS drawn_amount,
        {quotient("drawn", "approvals")} AS draw_rate,
        {quotient("drawn_amount", "approved_amount")} AS utilisation

@@ -22,7 +22,8 @@ def log_delay(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
     Every delivery counts. Each quantile is a real delay whose rank is off by at most `rank_error`.
     """
     delay = elapsed("ts", "logged_at", per_second=1000)
-    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), math.ceil(1 / rank_error))
+    accuracy = math.ceil(1 / rank_error)
+    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), accuracy)
     return (
         events.where(all_present("ts"))
         .groupBy(day_of("ts").alias("event_date"), "stage")

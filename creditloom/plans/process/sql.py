@@ -37,9 +37,10 @@ GROUP BY case_id"""
 
 DAILY_FUNNEL = f"""{_reached(_AS_OF)},
 progress AS (
-    SELECT min(reached_at)::DATE AS entry_date, max(stage_no) AS furthest FROM reached GROUP BY case_id)
+    SELECT min(reached_at)::DATE AS entry_date, max(stage_no) AS furthest
+    FROM reached GROUP BY case_id)
 SELECT entry_date, stage, stage_no, count(*) FILTER (furthest >= stage_no) AS cases,
-       {quotient("cases", "count(*) FILTER (stage_no > 1 AND furthest >= stage_no - 1)")} AS step_rate,
+       {quotient("cases", "count(*) FILTER (stage_no BETWEEN 2 AND furthest + 1)")} AS step_rate,
        {quotient("cases", "count(*)")} AS overall_rate
 FROM (SELECT *, unnest(['APPLY', 'REVIEW', 'SIGN', 'DISBURSE']) AS stage,
              unnest([1, 2, 3, 4]) AS stage_no
@@ -55,8 +56,8 @@ GROUP BY ALL"""
 
 STUCK_CASES = f"""{_reached(_AS_OF)}
 SELECT case_id, stage, reached_at, {_seconds("reached_at", _AS_OF)} AS waiting_seconds,
-       (SELECT count(DISTINCT event_id) FROM log e WHERE e.case_id = r.case_id AND e.stage = 'ERROR')
-           AS errors,
+       (SELECT count(DISTINCT event_id) FROM log e
+        WHERE e.case_id = r.case_id AND e.stage = 'ERROR') AS errors,
        customer_id, product, amount
 FROM (FROM reached QUALIFY stage_no = max(stage_no) OVER (PARTITION BY case_id)) r
 LEFT JOIN credit_application ON application_id = case_id
@@ -65,11 +66,11 @@ WHERE stage <> 'DISBURSE' AND waiting_seconds > 172800
 
 BACKLOG_DAILY = f"""{_reached()},
 stays AS (
-    SELECT stage, reached_at::DATE AS reached_on,
-           lead(reached_at::DATE) OVER (PARTITION BY case_id ORDER BY stage_no) AS moved_on, closed_on
+    SELECT stage, reached_at::DATE AS reached_on, closed_on,
+           lead(reached_at::DATE) OVER (PARTITION BY case_id ORDER BY stage_no) AS moved_on
     FROM reached
-    LEFT JOIN (SELECT case_id, min(ts)::DATE AS closed_on FROM log WHERE stage = 'CLOSE' GROUP BY ALL)
-    USING (case_id))
+    LEFT JOIN (SELECT case_id, min(ts)::DATE AS closed_on
+               FROM log WHERE stage = 'CLOSE' GROUP BY ALL) USING (case_id))
 SELECT report_date, stage, count(*) FILTER (reached_on = report_date) AS arrived,
        count(*) FILTER (reached_on <= report_date AND (moved_on <= report_date) IS NOT TRUE
                         AND (closed_on <= report_date) IS NOT TRUE) AS waiting
@@ -96,6 +97,7 @@ WITH marked AS (
     WHERE stage = 'ERROR' AND case_id IS NOT NULL AND ts IS NOT NULL)
 SELECT case_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS errors,
        count(DISTINCT detail) AS messages
-FROM (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY case_id ORDER BY ts) AS burst FROM marked)
+FROM (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY case_id ORDER BY ts) AS burst
+      FROM marked)
 GROUP BY case_id, burst
 HAVING errors >= 3"""

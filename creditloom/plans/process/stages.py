@@ -86,16 +86,15 @@ def _stays(cases: DataFrame, stages: Sequence[str]) -> DataFrame:
 
 
 def stage_durations(cases: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
-    """The exact median, 90th percentile and longest wait for each stage, by the day it was reached."""
+    """The exact median, 90th percentile and longest wait for each stage, by the day reached."""
     waits = _stays(cases, stages).select(
         day_of("moved_on_at").alias("reached_date"),
         F.col("next_stage").alias("stage"),
         elapsed("reached_at", "moved_on_at").alias("seconds"),
     )
     quantiles = {"median_seconds": 0.5, "p90_seconds": 0.9}
-    return exact_quantiles(waits, ["reached_date", "stage"], "seconds", quantiles).withColumnsRenamed(
-        {"observations": "cases", "largest": "max_seconds"}
-    )
+    sheet = exact_quantiles(waits, ["reached_date", "stage"], "seconds", quantiles)
+    return sheet.withColumnsRenamed({"observations": "cases", "largest": "max_seconds"})
 
 
 def stuck_cases(

@@ -38,14 +38,15 @@ def amount_break_causes(amount_breaks: DataFrame, by: Sequence[str]) -> DataFram
         },
         "UNEXPLAINED",
     )
-    sized = amount_breaks.groupBy(*by, pattern.alias("pattern"), F.abs(difference).alias("size")).agg(
+    size = F.abs(difference).alias("size")
+    sized = amount_breaks.groupBy(*by, pattern.alias("pattern"), size).agg(
         F.count("*").alias("found"), F.sum(F.when(difference > 0, 1).otherwise(-1)).alias("balance")
     )
     is_unexplained, balance = F.col("pattern") == "UNEXPLAINED", F.col("balance")
     offsetting = F.when(is_unexplained, F.col("found") - F.abs(balance)).otherwise(0)
 
-    def part(cause: Column, breaks: Column, net_breaks: Column) -> Column:
-        return F.struct(cause.alias("cause"), breaks.alias("breaks"), net_breaks.alias("net_breaks"))
+    def part(cause: Column, breaks: Column, net: Column) -> Column:
+        return F.struct(cause.alias("cause"), breaks.alias("breaks"), net.alias("net_breaks"))
 
     parts = F.array(
         part(F.lit("OFFSETTING"), offsetting, F.lit(0)),
@@ -88,6 +89,7 @@ def _leftovers(left: DataFrame, right: DataFrame) -> DataFrame:
         .where(F.col("application_id").isNull() | F.col("is_one_sided"))
         .groupBy(*entry)
         .agg(F.count("*").alias("copies"))
+        .withColumn("lacks_id", F.col("application_id").isNull())
     )
 
 
@@ -103,13 +105,10 @@ def match_leftover_entries(left: DataFrame, right: DataFrame) -> DataFrame:
         .agg(_is_one_sided(), (F.sum("copies") > 2).alias("ambiguous"))
         .where(~F.col("is_one_sided"))
     )
-    candidates = lookup(leftovers, two_sided, MATCH_FIELDS, ["posted_at", "application_id"], "inner")
-    in_turn = look_back(
-        materialize(candidates.withColumn("lacks_id", F.col("application_id").isNull()), "candidates"),
-        [*MATCH_FIELDS, "side"],
-        ["posted_at", "lacks_id", "application_id"],
-        {"earlier": total("copies")},
-    )
+    order = ["posted_at", "lacks_id", "application_id"]
+    candidates = lookup(leftovers, two_sided, MATCH_FIELDS, spread_by=order, how="inner")
+    candidates = materialize(candidates, "candidates")
+    in_turn = look_back(candidates, [*MATCH_FIELDS, "side"], order, {"earlier": total("copies")})
     pair_no = (F.coalesce("earlier", F.lit(0)) + F.col("copy_no")).cast("int")
     return (
         repeat_rows(in_turn, "copies")

@@ -64,7 +64,8 @@ def run_certified_report(tables: Tables, out: str, scope: Scope = EVERYTHING) ->
     """Publish `certified_figures` and the `unconfirmed` applications; return the figures."""
     credit = scope.select(tables["credit_application"], "biz_date")
     with cached(check_applications(credit, *with_shared_status(tables))) as checked:
-        figures = Sheet("certified_figures", certified_figures(checked), "biz_date", "approved_amount")
+        daily = certified_figures(checked)
+        figures = Sheet("certified_figures", daily, "biz_date", "approved_amount")
         doubts = checked.where(F.size("disagreeing") > 0)
         unconfirmed = Sheet("unconfirmed", doubts, "biz_date", "amount", is_detail=True)
         write_report_bundle([figures, unconfirmed], out, scope)

@@ -72,7 +72,8 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications and amounts for each pair of left and right status."""
-    items = reconcile.pair_up(*report.with_shared_status(ParquetTables(spark, data_dir)), LEDGER_KEY)
+    left, right = report.with_shared_status(ParquetTables(spark, data_dir))
+    items = reconcile.pair_up(left, right, LEDGER_KEY)
     return reconcile.status_matrix(items, LEDGER_KEY).withColumnRenamed("items", "applications")
 
 

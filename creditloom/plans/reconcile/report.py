@@ -27,7 +27,8 @@ class OutOfBalance(RuntimeError):
 def with_shared_status(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Both ledgers, the right one with its decision code translated to `status`."""
     statuses = StatusMap(tables["status_map"])
-    return tables["ledger_left"], statuses.translate(tables["ledger_right"], {"status_code": "status"})
+    right = statuses.translate(tables["ledger_right"], {"status_code": "status"})
+    return tables["ledger_left"], right
 
 
 def check_balance(outcomes: DataFrame, control_totals: DataFrame) -> None:

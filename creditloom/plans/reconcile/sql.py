@@ -85,7 +85,8 @@ WITH patterns AS (
            row_number() OVER (PARTITION BY biz_date, product, pattern, difference) AS turn
     FROM ({AMOUNT_BREAKS})),
 partnered AS (
-    SELECT *, count(*) OVER (PARTITION BY biz_date, product, pattern, abs(difference), turn) AS signs
+    SELECT *,
+           count(*) OVER (PARTITION BY biz_date, product, pattern, abs(difference), turn) AS signs
     FROM patterns)
 SELECT biz_date, product, coalesce(pattern, if(signs = 2, 'OFFSETTING', 'UNEXPLAINED')) AS cause,
        count(*) AS breaks, {total("difference")} AS net_difference,
@@ -112,7 +113,8 @@ WITH agreed AS (
 SELECT biz_date, product, count(*) AS applications, count(agreed_id) AS confirmed,
        count(*) FILTER (status = 'APPROVED') AS approved, {APPROVED_AMOUNT} AS approved_amount,
        {total("agreed_amount", "status = 'APPROVED'")} AS confirmed_amount,
-       {quotient("approved", "applications")} AS approval_rate, confirmed = applications AS certified
+       {quotient("approved", "applications")} AS approval_rate,
+       confirmed = applications AS certified
 FROM credit_application
 LEFT JOIN agreed ON agreed_id = application_id AND agreed_status IS NOT DISTINCT FROM status
                 AND agreed_amount IS NOT DISTINCT FROM amount
@@ -146,7 +148,8 @@ SELECT *, 'RIGHT', count(*) FROM (FROM r EXCEPT ALL FROM l) GROUP BY ALL"""
 def _numbered_leftovers(ledger: str, other: str) -> str:
     return f"""(
         SELECT *, count(*) OVER alike AS leftovers,
-               row_number() OVER (alike ORDER BY posted_at, application_id NULLS LAST)::INT AS pair_no
+               row_number() OVER (alike ORDER BY posted_at, application_id NULLS LAST)::INT
+                   AS pair_no
         FROM {ledger} ANTI JOIN {other} USING (application_id)
         WINDOW alike AS (PARTITION BY customer_id, product, biz_date, amount))"""
 
@@ -178,6 +181,7 @@ SELECT report_date, waiting_for,
            AS still_open,
        count(*) FILTER (opened_on <= report_date - 3 AND (cleared_on <= report_date) IS NOT TRUE)
            AS overdue
-FROM (SELECT *, unnest(['LEFT', 'RIGHT']) AS waiting_for FROM {calendar("posted_at::DATE", _POSTINGS)})
+FROM (SELECT *, unnest(['LEFT', 'RIGHT']) AS waiting_for
+      FROM {calendar("posted_at::DATE", _POSTINGS)})
 LEFT JOIN {_OPEN_ITEMS} USING (waiting_for)
 GROUP BY ALL"""

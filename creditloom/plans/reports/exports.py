@@ -18,8 +18,9 @@ WORKBOOK_KEY = ["product", "month_start"]
 
 
 def _daily_lines(records: DataFrame, day: str, passed: Column) -> DataFrame:
+    month_start, report_date = month_of(day).alias("month_start"), F.col(day).alias("report_date")
     return (
-        records.groupBy("product", month_of(day).alias("month_start"), F.col(day).alias("report_date"))
+        records.groupBy("product", month_start, report_date)
         .agg(
             F.count("*").alias("records"),
             F.count_if(passed).alias("passed"),

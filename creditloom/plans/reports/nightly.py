@@ -1,4 +1,4 @@
-"""The whole nightly job: from the raw extracts to the published report, restartable at each stage."""
+"""The whole nightly job, from the raw extracts to the published report, restartable by stage."""
 
 from __future__ import annotations
 
@@ -39,10 +39,14 @@ class NightlyRun:
     run_id: str
     scope: Scope = EVERYTHING
 
+    @property
+    def _records(self) -> str:
+        return f"{self.out}/records"
+
     @property
     def store(self) -> pulls.RecordStore:
         """The cleaned, quarantined and voided records of all runs."""
-        return pulls.RecordStore.at(self.spark, f"{self.out}/records")
+        return pulls.RecordStore.at(self.spark, self._records)
 
     def execute(self, stop_after: str | None = None) -> list[str]:
         """Run the unfinished stages in order, through `stop_after` if given; return their names."""
@@ -69,11 +73,11 @@ class NightlyRun:
         return DailyTable(self.spark, path, "biz_date", by_month=True).read(self.scope)
 
     def _store_applications(self) -> None:
-        pulls.run_credit_pull(self.tables, f"{self.out}/records", self.scope)
+        pulls.run_credit_pull(self.tables, self._records, self.scope)
 
     def _store_drawdowns(self) -> None:
         # The extract holds only new and changed applications, so an unknown one is no fault here.
-        pulls.run_drawdown_pull(self.tables, f"{self.out}/records", self.scope, check_applications=False)
+        pulls.run_drawdown_pull(self.tables, self._records, self.scope, check_applications=False)
 
     def _check_completeness(self) -> None:
         """Compare record counts and amounts per day between the extracts and all stored tables."""
@@ -91,7 +95,8 @@ class NightlyRun:
             pulls.pulled_applications(self.tables, self.scope),
             pulls.pulled_drawdowns(self.tables, self.scope),
         )
-        kept = records(self.store.all_applications(self.scope), self.store.all_drawdowns(self.scope))
+        store = self.store
+        kept = records(store.all_applications(self.scope), store.all_drawdowns(self.scope))
         gap = reconcile_totals(extracted, kept, ["kind", "day"]).where(~F.col("balanced")).first()
         if gap:
             raise RecordsLost(f"the extract (left) and the store (right) disagree: {gap}")

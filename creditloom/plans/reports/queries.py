@@ -71,7 +71,7 @@ def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's channel sheet, largest approved amount first, with subtotals and the total last."""
+    """Each day's channel sheet, largest amount first, with subtotals and the total last."""
     credit = ParquetTables(spark, data_dir)["credit_application"]
     return layout.order_sheet(
         credit, ["biz_date"], "product", "channel", approval_measures(), [F.desc("approved_amount")]

@@ -40,7 +40,8 @@ FROM checked LEFT JOIN paid_out USING (application_id)
 GROUP BY biz_date, product"""
 
 _DATED_RECORDS = """(
-    SELECT 'credit' AS kind, biz_date AS report_date, product, status, amount FROM credit_application
+    SELECT 'credit' AS kind, biz_date AS report_date, product, status, amount
+    FROM credit_application
     UNION ALL
     SELECT 'drawdown', draw_date, product, status, amount FROM drawdown)"""
 
@@ -64,7 +65,9 @@ FROM (SELECT *, {month("report_date")} AS month_start,
       FROM {_DATED_RECORDS})
 GROUP BY product, month_start, kind, report_date"""
 
-COLUMN_WIDTHS = r"""
+_WIDE = r"[\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF01}-\x{FF60}\x{20000}-\x{3FFFF}]"
+
+COLUMN_WIDTHS = f"""
 WITH cells AS (
     SELECT biz_date,
            unnest(['application_id', 'status', 'amount', 'annual_rate', 'channel', 'reject_reason',
@@ -73,18 +76,18 @@ WITH cells AS (
                    reject_reason, remark]) AS shown
     FROM credit_application)
 SELECT biz_date, column_name,
-       greatest(length(column_name), max(length(regexp_replace(
-           shown, '[\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF01}-\x{FF60}\x{20000}-\x{3FFFF}]', '..', 'g'
-       ))))::INT AS widest,
+       greatest(length(column_name), max(length(regexp_replace(shown, '{_WIDE}', '..', 'g'))))::INT
+           AS widest,
        least(widest + 2, 60) AS width
 FROM cells
 GROUP BY biz_date, column_name"""
 
 CHANNEL_SHEET = f"""
 WITH lines AS (
-    SELECT biz_date, product, channel, count(*) AS applications, {APPROVED_AMOUNT} AS approved_amount,
-           CASE grouping(product, channel) WHEN 0 THEN 'DETAIL' WHEN 1 THEN 'SUBTOTAL' ELSE 'TOTAL' END
-               AS line_kind
+    SELECT biz_date, product, channel, count(*) AS applications,
+           {APPROVED_AMOUNT} AS approved_amount,
+           CASE grouping(product, channel)
+                WHEN 0 THEN 'DETAIL' WHEN 1 THEN 'SUBTOTAL' ELSE 'TOTAL' END AS line_kind
     FROM credit_application GROUP BY biz_date, ROLLUP (product, channel))
 SELECT biz_date,
        row_number() OVER (

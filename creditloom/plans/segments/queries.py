@@ -102,7 +102,8 @@ def target_segment_report(
 
 def aggregate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit results for every combination of product, channel and risk tier, with subtotals."""
-    return breakdowns.credit_cube(ParquetTables(spark, data_dir), ["product", "channel", "risk_tier"])
+    dims = ["product", "channel", "risk_tier"]
+    return breakdowns.credit_cube(ParquetTables(spark, data_dir), dims)
 
 
 def rollup_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ HAVING applications > 0"""
 PAYOUT_ROLLUP = f"""
 SELECT (3 - bit_count(grouping(home_region, home_city, segment)))::INT AS depth,
        home_region, home_city, segment, count(*) AS draws, count(DISTINCT customer_id) AS borrowers,
-       {total("amount")} AS paid_amount, {total("amount", "settled IS NOT TRUE")} AS unsettled_amount
+       {total("amount")} AS paid_amount,
+       {total("amount", "settled IS NOT TRUE")} AS unsettled_amount
 FROM drawdown LEFT JOIN customer_profile USING (customer_id)
 WHERE status = 'SUCCESS'
 GROUP BY ROLLUP (home_region, home_city, segment)

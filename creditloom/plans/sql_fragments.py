@@ -98,7 +98,8 @@ CONFORMED_LEGACY = """(
     FROM legacy_application LEFT JOIN status_map ON stat_cd = status_code)"""
 
 TIERED_PROFILES = """(
-    SELECT *, (SELECT min(risk_tier) FROM tier_band WHERE lo <= risk_score AND risk_score < hi) AS band
+    SELECT *,
+           (SELECT min(risk_tier) FROM tier_band WHERE lo <= risk_score AND risk_score < hi) AS band
     FROM customer_profile)"""
 
 RISK_TIER = "coalesce(band, 'UNTIERED')"
@@ -127,7 +128,8 @@ OVERALL_RATES = f"""
 PRICE_CHANGES = """(
     SELECT *,
            lag(annual_rate) OVER (
-               PARTITION BY customer_id, product ORDER BY biz_date, application_id) AS previous_rate,
+               PARTITION BY customer_id, product ORDER BY biz_date, application_id
+           ) AS previous_rate,
            ((annual_rate - previous_rate) * 10000)::DECIMAL(12,2) AS change_bp,
            CASE WHEN change_bp IS NULL THEN 'FIRST' WHEN change_bp > 0 THEN 'RAISED'
                 WHEN change_bp < 0 THEN 'LOWERED' ELSE 'SAME' END AS price_label

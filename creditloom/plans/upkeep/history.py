@@ -57,15 +57,17 @@ def status_snapshot_daily(raw: DataFrame) -> DataFrame:
     """Applications per status as they were known at the end of each pull day.
 
     This is what a report made on that day would have shown: every application under the newest
-    version pulled so far. `entered` and `exited` count the applications that changed status that day.
+    version pulled so far. `entered` and `exited` count those that changed status that day.
     """
     version = F.struct(*VERSION_ORDER, clean_code("status").alias("status"))
+    # Boxing tells a null status on the day before from having no day before.
+    boxed_status = F.struct("status")
     by_day = Window.partitionBy(*_KEY).orderBy("pull_date")
     changes = (
         raw.groupBy(*_KEY, day_of("extracted_at").alias("pull_date"))
         .agg(F.max(version).alias("version"))
         .withColumn("status", F.max("version").over(by_day).status)
-        .withColumn("is_change", differs(F.struct("status"), F.lag(F.struct("status")).over(by_day)))
+        .withColumn("is_change", differs(boxed_status, F.lag(boxed_status).over(by_day)))
         .where("is_change")
         .withColumn("next_change", F.lead("pull_date").over(by_day))
     )
@@ -95,7 +97,8 @@ class StatusHistory:
 
     @staticmethod
     def _live_periods(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [*_KEY, "from_version"], ["merge_no", "is_live"]).where("is_live")
+        latest = latest_per_key(rows, [*_KEY, "from_version"], ["merge_no", "is_live"])
+        return latest.where("is_live")
 
     def merge(self, batch: Batch) -> None:
         """Bring the history up to date with a batch of pulled rows, once."""

@@ -37,7 +37,7 @@ class Batch:
 
 
 def pull_batches(raw: DataFrame, count: int) -> list[Batch]:
-    """Cut the pulls into up to `count` equal periods of `extracted_at`, each named by its period."""
+    """Cut the pulls into up to `count` equal periods of `extracted_at`, which name the batches."""
     first, last = raw.agg(F.min("extracted_at"), F.max("extracted_at")).first()
     if first is None:
         return [Batch("pulls-none", raw)]
@@ -100,7 +100,8 @@ class ApplicationTable:
         action = first_that_applies(
             {"KEPT": F.col("load_id").isNull(), "UPDATED": F.col("was_stored")}, "INSERTED"
         )
-        return self.table.read().select("application_id", *APPLICATION_FIELDS, action.alias("action"))
+        current = self.table.read()
+        return current.select("application_id", *APPLICATION_FIELDS, action.alias("action"))
 
 
 class DrawdownTable:

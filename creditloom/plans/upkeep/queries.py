@@ -51,7 +51,7 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections that late bookings make to published payouts, after republishing those days."""
+    """The corrections that late bookings make to published payouts, whose days are republished."""
     tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "restatement")
     restatement.run_first_publication(tables, out)
     return restatement.run_restatement(tables, out)

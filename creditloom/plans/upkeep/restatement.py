@@ -22,7 +22,7 @@ _KEYS = ("draw_date", "product")
 
 
 def payout_versions(draws: DataFrame, delay: timedelta = PUBLICATION_DELAY) -> DataFrame:
-    """Payouts per day and product, as `published` from the rows booked in time and as `restated`."""
+    """Payouts per day and product, as `published` from rows booked in time and as `restated`."""
     in_time = F.col("booked_at") < F.col("draw_date").cast("timestamp_ntz") + F.lit(delay)
     return (
         draws.where(is_paid_out())

@@ -15,7 +15,8 @@ UPSERTED_APPLICATIONS = f"""
 WITH usable AS (SELECT * FROM {CLEAN_APPLICATIONS} WHERE {IS_VALID_APPLICATION}),
 applied AS (
     SELECT w.*, if(c.row_version IS NULL, 'INSERTED', 'UPDATED') AS action
-    FROM {newest("usable", "application_id")} w LEFT JOIN credit_application c USING (application_id)
+    FROM {newest("usable", "application_id")} w
+    LEFT JOIN credit_application c USING (application_id)
     WHERE c.row_version IS NULL OR w.row_version > c.row_version)
 SELECT application_id, row_version, customer_id, product, biz_date, status, amount, action
 FROM applied
@@ -40,7 +41,8 @@ WITH versions AS (
     FROM {newest("raw_application", "application_id, row_version")}),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY application_id ORDER BY row_version)
-              - row_number() OVER (PARTITION BY application_id, status ORDER BY row_version) AS island
+              - row_number() OVER (PARTITION BY application_id, status ORDER BY row_version)
+              AS island
     FROM versions),
 runs AS (
     SELECT application_id, status, min(row_version) AS from_version, count(*) AS versions,
@@ -71,7 +73,8 @@ GROUP BY ALL"""
 
 DAILY_FIGURES = f"""
 WITH credit AS (
-    SELECT biz_date AS report_date, product, {APPROVAL_COUNTS} FROM credit_application GROUP BY ALL),
+    SELECT biz_date AS report_date, product, {APPROVAL_COUNTS}
+    FROM credit_application GROUP BY ALL),
 draws AS (
     SELECT draw_date AS report_date, product, count(*) FILTER (status = 'SUCCESS') AS payouts,
            {total("amount", "status = 'SUCCESS'")} AS paid_amount

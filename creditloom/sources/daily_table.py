@@ -50,7 +50,8 @@ class DailyTable:
         old_files = self._one_file_per_folder(scope)
         shares_folders = scope.products is not None or (self._by_month and scope.days is not None)
         if old_files and shares_folders:
-            rows = rows.unionByName(self._read_folders(scope).where(~holds(scope.covers(self._day))))
+            neighbours = self._read_folders(scope).where(~holds(scope.covers(self._day)))
+            rows = rows.unionByName(neighbours)
 
         filed = rows.withColumn(_MONTH, month_of(self._day)) if self._by_month else rows
         writer = self._spread(filed).write.partitionBy(self._filed_by)
@@ -78,7 +79,7 @@ class DailyTable:
 
     def _read_folders(self, scope: Scope) -> DataFrame:
         root, schema = self._folder.path, self._folder.table_schema()
-        paths = [root] if scope.days is None else [f"{root}/{name}" for name in self._folders(scope)]
+        paths = [root] if scope.days is None else [f"{root}/{n}" for n in self._folders(scope)]
         stored = self._spark.read.schema(schema).option("basePath", root).parquet(*paths)
         return stored.select(*schema.names)
 

@@ -54,7 +54,7 @@ def stream_price_raises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ledger entry with its counterparts posted within a day, and whether the amounts agree."""
+    """Every ledger entry with its counterparts posted within a day, and whether amounts agree."""
     live = LiveReconciliation(spark, scratch_folder(spark, "live-reconciliation"))
     arrivals = {"ledger_left": "posted_at", "ledger_right": "posted_at"}
     return replay(live, ParquetTables(spark, data_dir), arrivals)

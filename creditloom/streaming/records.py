@@ -64,7 +64,8 @@ class PriceRaises(LiveTable):
     """
 
     def prepare(self, credit: DataFrame) -> DataFrame:
-        return priced_approvals(credit).select(*PRICE_KEY, "application_id", "biz_date", "annual_rate")
+        approvals = priced_approvals(credit)
+        return approvals.select(*PRICE_KEY, "application_id", "biz_date", "annual_rate")
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         # Spark applies a rank limit before the shuffle too, so a task sends two rows per key.

@@ -24,12 +24,17 @@ def _decimals(text: str) -> list[Decimal]:
 
 DAYS = [
     date.fromisoformat(day)
-    for day in """2023-10-31 2023-11-01 2023-12-31 2024-01-30 2024-02-01 2024-02-28 2024-02-29
-    2024-03-01 2024-03-04 2024-03-09 2024-03-10 2024-03-11 2024-04-28 2024-04-30 2024-05-01""".split()
+    for day in """
+        2023-10-31 2023-11-01 2023-12-31 2024-01-30 2024-02-01 2024-02-28 2024-02-29 2024-03-01
+        2024-03-04 2024-03-09 2024-03-10 2024-03-11 2024-04-28 2024-04-30 2024-05-01""".split()
 ]
 # 02:30 on 10 March does not exist in American time zones. The rest sit on and beside thresholds.
 SECONDS_OF_DAY = [0, 0, 60, 120.000001, 300, 600, 900.000001, 9000, 21600, 64800, 86399.999999]
-TIMES = [datetime.combine(d, datetime.min.time()) + timedelta(0, s) for d in DAYS for s in SECONDS_OF_DAY]
+TIMES = [
+    datetime(day.year, day.month, day.day) + timedelta(seconds=seconds)
+    for day in DAYS
+    for seconds in SECONDS_OF_DAY
+]
 
 CUSTOMERS = [1] * 20 + [*range(-1, 30), 999, None, None]
 APPLICATIONS = [1] * 50 + [*range(-1, 80), 9999, None, None, None]
@@ -197,7 +202,7 @@ TABLES["ledger_right"] = (
     },
 )
 
-WITH_REPEATED_ROWS = ("raw_application", "raw_drawdown", "process_event", "ledger_left", "ledger_right")
+WITH_REPEATS = ("raw_application", "raw_drawdown", "process_event", "ledger_left", "ledger_right")
 
 STATUS_MAP = {"20": "APPROVED", "通过": "APPROVED", "30": "REJECTED", "L1": "ACTIVE"}
 
@@ -226,7 +231,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             }
         )
         repeats = chance.choices(range(rows), k=rows // 10) + [7] * 30
-        tables[name] = drawn.take([*range(rows), *repeats]) if name in WITH_REPEATED_ROWS else drawn
+        tables[name] = drawn.take([*range(rows), *repeats]) if name in WITH_REPEATS else drawn
     for name, content in tables.items():
         parquet.write_table(content, folder / f"{name}.parquet")
     return str(folder)

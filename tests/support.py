@@ -99,7 +99,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -120,7 +121,11 @@ def _same(value, other) -> bool:
 
 
 def _shape(rows: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, str(f.type.value_type if pa.types.is_list(f.type) else f.type)) for f in rows.schema]
+    """Column names and types. The two engines name a list's elements differently."""
+    return [
+        (field.name, f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind))
+        for field, kind in zip(rows.schema, rows.schema.types)
+    ]
 
 
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:

@@ -59,19 +59,23 @@ def test_an_empty_money_sum_is_zero(spark):
 
 def test_only_real_days_in_an_exact_shape_are_read(spark):
     # The impossible days are made up for the test.
-    unreadable = ["20240230", "2024-2-3", "2024-02/29", "0000-01-01", "20240229\n", "2024", "", None]
+    unreadable = ["20240230", "2024-2-3", "2024-02/29", "0000-01-01", "20240229\n", "2024"]
+    unreadable += ["", None]
     expected = dict.fromkeys(["20240229", "2024-02-29", "2024/02/29"], "2024-02-29")
     expected |= dict.fromkeys(unreadable)
     assert results(spark, "string", dates.parse_date("value"), expected) == expected
 
 
 def test_days_are_read_under_the_callers_masks(spark):
-    expected = {"13:04 10.02.2024": "2024-02-10", "02/10/2024": "2024-02-10", "13:04 10x02x2024": None}
+    expected = dict.fromkeys(["13:04 10.02.2024", "02/10/2024"], "2024-02-10")
+    expected["13:04 10x02x2024"] = None
     parsed = dates.parse_date("value", ("HH24:MI DD.MM.YYYY", "MM/DD/YYYY"))
     assert results(spark, "string", parsed, expected) == expected
 
 
-@pytest.mark.parametrize("mask", ["YY-MM-DD", "YYYY-MON", "DDD", "HH:MI", "yyyy", "SSSS", "IYYY", ""])
+@pytest.mark.parametrize(
+    "mask", ["YY-MM-DD", "YYYY-MON", "DDD", "HH:MI", "yyyy", "SSSS", "IYYY", ""]
+)
 def test_a_mask_with_an_unknown_token_is_rejected(spark, mask):
     with pytest.raises(ValueError, match="may hold only"):
         dates.format_date("value", mask)

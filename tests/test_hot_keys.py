@@ -22,7 +22,9 @@ def make_rows(hot_keys):
     chance = random.Random(1)
     keys = [*hot_keys * 60, *map(str, range(60))]
     values = [None, None, None, -2, 1, 1, 3]
-    return [(chance.choice(keys), chance.randrange(40), n, chance.choice(values)) for n in range(1500)]
+    return [
+        (chance.choice(keys), chance.randrange(40), n, chance.choice(values)) for n in range(1500)
+    ]
 
 
 @pytest.fixture(params=[[], ["pool", None]], ids=["even", "skewed"])

@@ -58,7 +58,8 @@ def test_an_invalid_newest_version_is_quarantined_until_a_rerun_corrects_it(spar
     held = store.quarantined_applications.read().select("raw.amount", "failed_rules")
     assert_rows(held, [("1,200", ("amount_positive",))])
 
-    correction = pulled_applications(spark, {"application_id": 2, "row_version": 3, "biz_date": SECOND})
+    corrected = {"application_id": 2, "row_version": 3, "biz_date": SECOND}
+    correction = pulled_applications(spark, corrected)
     pulls.run_credit_pull({"raw_application": correction}, out, SECOND_DAY)
     assert_rows(store.applications.read().select("application_id", "row_version"), [(1, 1), (2, 3)])
     assert store.quarantined_applications.read().isEmpty()
@@ -100,7 +101,7 @@ def test_the_risk_report_reruns_one_day_and_becomes_a_workbook_per_day(spark, ou
             spark, {}, {}, {"status": "REJECTED"}, {"status": "PENDING"}, {"biz_date": SECOND}
         ),
         "drawdown": drawdowns(spark, {"amount": 30}, {"amount": 20}, {"draw_date": SECOND}),
-        "customer_profile": table(spark, "customer_profile", [{"customer_id": 1, "segment": "GIG"}]),
+        "customer_profile": table(spark, "customer_profile", [{"customer_id": 1}], segment="GIG"),
     }
     first_day = (FIRST, "A", 0, 4, 2, "200.00", 1, "50.00", 0.5, 0.5, 0.25, 0.25)
     assert first_day in rows_of(run_daily_risk_report(tables, out))
@@ -138,7 +139,8 @@ def test_the_process_monitor_needs_stages_in_order_and_sees_nothing_after_its_ti
         {"event_id": n, "case_id": case, "stage": stage, "ts": datetime(2024, 3, 1, hour)}
         for n, (case, stage, hour) in enumerate(log)
     ]
-    tables, as_of = {"process_event": table(spark, "process_event", events)}, datetime(2024, 3, 1, 18)
+    tables = {"process_event": table(spark, "process_event", events)}
+    as_of = datetime(2024, 3, 1, 18)
     assert run_process_monitor(tables, out, as_of)["stuck_cases"].isEmpty()
     sheets = run_process_monitor(tables, out, as_of, max_wait=timedelta(hours=1))
     assert_rows(sheets["funnel"].select("stage_no", "cases"), [(1, 2), (2, 1), (3, 0), (4, 0)])
@@ -178,7 +180,11 @@ def test_the_reconciliation_lists_breaks_with_both_sides_values(ledgers, out):
 
 def test_a_reconciliation_that_lost_an_item_is_not_published(ledgers, out, monkeypatch):
     classify = reconcile.classify
-    monkeypatch.setattr(reconcile, "classify", lambda *args: classify(*args).where("application_id > 1"))
+
+    def lossy(*arguments):
+        return classify(*arguments).where("application_id > 1")
+
+    monkeypatch.setattr(reconcile, "classify", lossy)
     with pytest.raises(OutOfBalance):
         run_reconciliation(ledgers, out)
     assert not Path(out, "outcomes").exists()
@@ -288,5 +294,6 @@ def test_the_target_report_takes_its_dimensions_and_checks_its_criteria(spark, a
     untiered = [{"column": "risk_tier", "equals": "UNTIERED"}]
     sheet = whitelists.run_target_segment_report(tables, out, ["target"], untiered, ["risk_tier"])
     assert_rows(sheet.select("risk_tier"), [("UNTIERED",)])
+    misspelt = [{"column": "risk_teir", "equals": "T1"}]
     with pytest.raises(ValueError, match="unknown column"):
-        whitelists.run_target_segment_report(tables, out, ["target"], [{"column": "x", "equals": 1}])
+        whitelists.run_target_segment_report(tables, out, ["target"], misspelt)

@@ -1,4 +1,4 @@
-"""Learned results: accuracy on held-out rows, no leakage from them, and no row lost to odd input."""
+"""Learned results: accuracy on held-out rows, no leakage from them, and no odd row lost."""
 
 import random
 from datetime import date, timedelta
@@ -37,7 +37,8 @@ def test_the_approval_model_beats_the_risk_score_on_later_decisions(spark):
     assert len(scored) == decided.is_later.sum() and scored.is_later.all()
     assert (scored.is_approved == scored.granted).all()
     outcomes, base_rate = scored.granted, decided.granted[~decided.is_later].mean()
-    assert area_under_roc(outcomes, scored.probability) > area_under_roc(outcomes, scored.risk_score)
+    score_alone = area_under_roc(outcomes, scored.risk_score)
+    assert area_under_roc(outcomes, scored.probability) > score_alone
     assert log_loss(outcomes, scored.probability) < 0.9 * log_loss(outcomes, base_rate)
 
 
@@ -62,7 +63,8 @@ def test_scored_decisions_do_not_affect_the_model_and_odd_rows_are_scored(spark,
     tables, start = ParquetTables(spark, awkward_folder), date(2024, 4, 1)
     credit = tables["credit_application"].where(F.col("status").isin("APPROVED", "REJECTED"))
     is_later = F.col("biz_date") >= start
-    all_rejected = credit.withColumn("status", F.when(is_later, "REJECTED").otherwise(credit.status))
+    rejected_later = F.when(is_later, "REJECTED").otherwise(credit.status)
+    all_rejected = credit.withColumn("status", rejected_later)
     scores, other_scores = (
         {
             row.application_id: row.probability
@@ -125,7 +127,8 @@ def test_clusters_are_tight_and_points_sit_with_their_nearest_mean(spark, size):
     assert set(assigned.customer_id[assigned.is_complete]) == set(traits.customer_id)
 
     complete = traits.merge(assigned)
-    points, labels = complete[["score", "age", "income"]].to_numpy(), complete.cluster_no.astype(int) - 1
+    points = complete[["score", "age", "income"]].to_numpy()
+    labels = complete.cluster_no.astype(int) - 1
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(6))
     means = np.array([points[labels == label].mean(axis=0) for label in range(6)])
@@ -144,7 +147,8 @@ def test_identical_or_incomplete_profiles_do_not_break_clustering(spark, income,
 def test_the_forecast_beats_each_series_mean(spark):
     folder = sample_folder("sf0.1")
     means = duck(folder).sql(
-        """SELECT product, channel, count(*) / (DATE '2024-04-17' - min(min(biz_date)) OVER ()) AS usual
+        """SELECT product, channel,
+                  count(*) / (DATE '2024-04-17' - min(min(biz_date)) OVER ()) AS usual
            FROM credit_application WHERE biz_date < '2024-04-17' GROUP BY product, channel"""
     ).df()
     days = queries.volume_forecast(spark, folder).toPandas().merge(means)
@@ -161,7 +165,8 @@ def test_the_forecast_repeats_a_weekly_pattern_despite_a_spike_and_ignores_the_f
     credit = table(spark, "credit_application", arrivals, product="A")
     forecast = sorted(volume.volume_forecast(credit, start).collect())
     assert [row.actual for row in forecast] == [500] + [0] * 13
-    assert [row.forecast for row in forecast] == pytest.approx([r.biz_date.weekday() for r in forecast])
+    weekly_pattern = [row.biz_date.weekday() for row in forecast]
+    assert [row.forecast for row in forecast] == pytest.approx(weekly_pattern)
 
 
 def test_matching_recovers_an_effect_that_the_plain_comparison_reverses(spark):
@@ -180,7 +185,8 @@ def test_matching_recovers_an_effect_that_the_plain_comparison_reverses(spark):
     ]
     schema = "product string, channel string, is_raised boolean, drew boolean, change_bp int"
     found = effect.matched_effect(frame(spark, schema, rows), ["product"], ["channel"]).first()
-    assert (found.raises, found.matched, found.controls, found.mean_rise_bp) == (1050, 1000, 1000, 100)
+    assert (found.raises, found.matched, found.controls) == (1050, 1000, 1000)
+    assert (found.mean_rise_bp, found.effect_per_100bp) == pytest.approx((100, -0.1))
     assert found.effect == pytest.approx(-0.1)
     assert found.effect_low < -0.1 < found.effect_high < 0 < found.naive_gap
 
@@ -188,7 +194,7 @@ def test_matching_recovers_an_effect_that_the_plain_comparison_reverses(spark):
 def test_the_raise_effect_covers_every_raise_that_is_old_enough(spark, awkward_folder):
     [(raises,)] = duck(awkward_folder).sql(
         f"""SELECT count(*) FROM {PRICE_CHANGES}
-            WHERE price_label = 'RAISED' AND biz_date + 14 <= (SELECT max(draw_date) FROM drawdown)"""
+            WHERE change_bp > 0 AND biz_date + 14 <= (SELECT max(draw_date) FROM drawdown)"""
     ).fetchall()
     groups = price_raise_effect(spark, awkward_folder).collect()
     assert sum(group.raises for group in groups) == raises

@@ -13,7 +13,9 @@ from tests.support import assert_rows, frame, rows_of, table
 
 
 def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
-    versions = frame(spark, "note string, id int, version int", [("old", 1, 1), *[(None, 1, 2)] * 2])
+    pulled = [("old", 1, 1), (None, 1, 2), (None, 1, 2)]
+    versions = frame(spark, "note string, id int, version int", pulled)
+    assert rows.latest_per_key(versions, ["id"], ["version"], F.col("note") == "old").isEmpty()
     assert_rows(rows.latest_per_key(versions, ["id"], ["version"]), [(None, 1, 2)])
 
 
@@ -94,7 +96,8 @@ def either_path(request, monkeypatch):
 
 def test_tiers_include_their_lower_edge_and_prefer_the_smallest_name(spark, either_path):
     bounds = {"T4": (0, 2500), "T3": (2500, 5000), "T1": (4000, 10000), "T0": (9, 9)}
-    bands = table(spark, "tier_band", [dict(risk_tier=t, lo=a, hi=b) for t, (a, b) in bounds.items()])
+    limits = [{"risk_tier": tier, "lo": lo, "hi": hi} for tier, (lo, hi) in bounds.items()]
+    bands = table(spark, "tier_band", limits)
     expected = {"2499.99": "T4", "2500.00": "T3", "4000.00": "T1", "9.00": "T4"}
     expected |= dict.fromkeys(["10000.00", "-1.00", None], "UNTIERED")
     scores = frame(spark, "risk_score decimal(18,2)", [(score,) for score in expected])
@@ -103,7 +106,8 @@ def test_tiers_include_their_lower_edge_and_prefer_the_smallest_name(spark, eith
 
 def test_codes_are_translated_exactly_as_stored(spark, either_path):
     meanings = frame(spark, "status_code string, status string", [("20", "YES"), ("通过", "YES")])
-    expected = [("20", "YES", False), ("通过", "YES", False), ("20 ", None, True), (None, None, False)]
+    expected = [("20", "YES", False), ("通过", "YES", False)]
+    expected += [("20 ", None, True), (None, None, False)]
     coded = frame(spark, "code string", expected)
     assert_rows(codes.StatusMap(meanings).translate(coded, {"code": "status"}), expected)
 
@@ -115,7 +119,8 @@ def test_member_subtotals_equal_a_cube_with_a_distinct_count(spark):
         [(1, "n", "x", 1), (1, "n", None, 2), (2, None, "x", 4), (None, "n", "x", 8)],
     )
     dims = ["region", "segment"]
-    cube = aggregates.aggregate_dimensions(cells, dims, [F.count_distinct("member"), F.sum("draws")])
+    measures = [F.count_distinct("member"), F.sum("draws")]
+    cube = aggregates.aggregate_dimensions(cells, dims, measures)
     subtotals = aggregates.member_subtotals(cells, dims, aggregates.every_subset(dims), "member")
     assert rows_of(subtotals) == rows_of(cube)
 
@@ -150,7 +155,8 @@ def test_a_missing_day_has_no_change_and_a_new_month_starts_afresh(spark):
 
 
 def test_a_roll_forward_fills_quiet_days_and_opens_with_earlier_moves(spark):
-    dated = [("a", "2023-01-01", 5), ("a", "2024-03-02", -2), ("a", "2025-01-01", 9), ("a", None, 9)]
+    changes = {"2023-01-01": 5, "2024-03-02": -2, "2025-01-01": 9, None: 9}
+    dated = [("a", day, change) for day, change in changes.items()]
     rolled = calendar.roll_forward(
         frame(spark, "name string, report_date date, change int", dated),
         calendar.named_series(spark, "name", ["a", "b"]),
