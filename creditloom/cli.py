@@ -17,7 +17,7 @@ from creditloom.catalog import all_queries
 from creditloom.operators.codes import StatusMap
 from creditloom.plans.ingest import databases, pulls, systems
 from creditloom.plans.metrics.trends import run_applicant_sketches
-from creditloom.plans.pricing.monitor import run_price_raise_monitor
+from creditloom.plans.pricing import monitor as price_monitor
 from creditloom.plans.process.monitor import MAX_WAIT, run_process_monitor
 from creditloom.plans.reconcile.certificate import run_certified_report
 from creditloom.plans.reconcile.report import run_reconciliation
@@ -27,13 +27,26 @@ from creditloom.plans.segments.whitelists import TARGET_DIMENSIONS, run_target_s
 from creditloom.plans.upkeep import backfill, history, merges, restatement
 from creditloom.scope import Scope
 from creditloom.session import build_session
+from creditloom.sources.bundle import export_daily_workbooks
 from creditloom.sources.jdbc import Database
 from creditloom.sources.tables import ParquetTables
+from creditloom.streaming.ledgers import LiveReconciliation
+from creditloom.streaming.process import CaseProgress, StageCounts
+from creditloom.streaming.records import LatestVersions, PayoutTotals, PriceRaises
 
 PASSWORD_VARIABLE = "CREDITLOOM_DB_PASSWORD"
 
 Action = Callable[[SparkSession, Namespace], object]
 
+_LIVE_TABLES = {
+    "stage-counts": StageCounts,
+    "case-progress": CaseProgress,
+    "latest-versions": LatestVersions,
+    "payout-totals": PayoutTotals,
+    "price-raises": PriceRaises,
+    "reconciliation": LiveReconciliation,
+}
+
 _OPTIONS = {
     "data": {"required": True, "help": "folder of input tables"},
     "out": {"required": True, "help": "folder that the job writes to"},
@@ -48,7 +61,9 @@ _OPTIONS = {
     "lists": {"nargs": "+", "required": True},
     "criteria": {"type": json.loads, "default": [], "help": "a JSON list of profile criteria"},
     "dims": {"nargs": "+", "default": TARGET_DIMENSIONS},
-    "batches": {"type": int, "default": 1, "help": "periods to cut the pulls into"},
+    "table": {"required": True, "choices": _LIVE_TABLES},
+    "inbox": {"required": True, "help": "folder with a subfolder of arriving files per table"},
+    "every": {"help": "keep running at this interval, such as '5 minutes'; else catch up and stop"},
     "url": {"required": True, "help": f"JDBC URL; the password is read from {PASSWORD_VARIABLE}"},
     "user": {},
     "max-connections": {"type": int, "default": Database.max_connections},
@@ -88,7 +103,14 @@ def _risk_report(spark: SparkSession, args: Namespace) -> None:
     """Publish the daily risk report, and on request its Excel workbooks."""
     daily_risk.run_daily_risk_report(ParquetTables(spark, args.data), args.out, _scope(args))
     if args.workbooks:
-        daily_risk.run_risk_workbooks(spark, args.out, _scope(args))
+        export_daily_workbooks(spark, args.out, daily_risk.WORKBOOK_TABS, _scope(args))
+
+
+def _price_monitor(spark: SparkSession, args: Namespace) -> None:
+    """Publish the price-raise monitor, and on request its Excel workbooks."""
+    price_monitor.run_price_raise_monitor(ParquetTables(spark, args.data), args.out, _scope(args))
+    if args.workbooks:
+        export_daily_workbooks(spark, args.out, price_monitor.WORKBOOK_TABS, _scope(args))
 
 
 def _process_monitor(spark: SparkSession, args: Namespace) -> None:
@@ -114,12 +136,17 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge the pulls into the current applications and drawdowns and the status history."""
+    """Merge the given days' pulls, or all, into the current tables and the status history."""
     tables = ParquetTables(spark, args.data)
-    applications = merges.pull_batches(tables["raw_application"], args.batches)
-    drawdowns = merges.pull_batches(tables["raw_drawdown"], args.batches)
+
+    def batches(name: str) -> list[merges.Batch]:
+        if not args.days:
+            return merges.pull_batches(tables[name], count=1)
+        return [merges.nightly_batch(tables[name], day) for day in Scope.between(*args.days).days]
+
+    applications = batches("raw_application")
     merges.run_application_upsert(tables, args.out, applications)
-    merges.run_drawdown_merge(tables, args.out, drawdowns)
+    merges.run_drawdown_merge(tables, args.out, batches("raw_drawdown"))
     history.run_history_merge(spark, args.out, applications)
 
 
@@ -139,6 +166,17 @@ def _extract_legacy(spark: SparkSession, args: Namespace) -> None:
     databases.run_legacy_extract(spark, _database(args), args.out, statuses)
 
 
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume the stream that keeps a live table current.
+
+    The payout totals also read `customer_profile.parquet` and `tier_band.parquet` in the inbox.
+    """
+    kind = _LIVE_TABLES[args.table]
+    static_tables = [ParquetTables(spark, args.inbox)] if kind is PayoutTotals else []
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    kind(spark, args.out, *static_tables).follow(args.inbox, **trigger).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made query."""
     result = all_queries()[args.name](spark, args.data)
@@ -157,7 +195,7 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
     "drawdown-pull": _plain_job(pulls.run_drawdown_pull, _SCOPED),
     "validate": _plain_job(pulls.run_validation, _FOLDERS),
     "consolidate": _plain_job(systems.run_consolidation, _FOLDERS),
-    "merge": (_merge, (*_FOLDERS, "batches")),
+    "merge": (_merge, (*_FOLDERS, "days")),
     "backfill": (_backfill, (*_FOLDERS, "days")),
     "publish-payouts": _plain_job(restatement.run_first_publication, _SCOPED),
     "restate-payouts": _plain_job(restatement.run_restatement, _SCOPED),
@@ -166,10 +204,11 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
     "risk-report": (_risk_report, (*_SCOPED, "workbooks")),
     "detail-report": _plain_job(exports.run_detail_report, _SCOPED),
     "monthly-workbooks": _plain_job(exports.run_monthly_workbooks, _FOLDERS),
-    "price-monitor": _plain_job(run_price_raise_monitor, _SCOPED),
+    "price-monitor": (_price_monitor, (*_SCOPED, "workbooks")),
     "process-monitor": (_process_monitor, (*_FOLDERS, "as-of", "max-wait-hours")),
     "targets": (_targets, (*_FOLDERS, "lists", "criteria", "dims")),
     "applicant-sketches": _plain_job(run_applicant_sketches, _SCOPED),
+    "live": (_live, ("table", "inbox", "out", "every")),
     "query": (_query, ("name", "data", "save-to")),
 }
 

@@ -18,16 +18,16 @@ def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     how: str = "left",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join each fact to the `dimension` row with its keys; `how` is `left` or `inner`.
 
     A dimension within the session's broadcast limit is broadcast. Beyond it, the facts of hot
-    keys are scattered by their `spread_by` columns, which should tell a key's facts apart, and
-    only those keys' dimension rows are repeated. If `facts` are costly to compute, `sample_from`
-    names a cheaper frame with the same keys in which to look for the hot ones.
+    keys are scattered across tasks and only those keys' dimension rows are repeated. `spread_by`
+    names columns that tell a key's facts apart; leave it out if they may be copies. If `facts` are
+    costly to compute, `sample_from` is a cheaper frame in which to look for the hot keys.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")

@@ -58,10 +58,14 @@ class HotKeys:
         """Whether the row belongs to a hot key. Never null."""
         return self._fingerprint().isin(list(self.fingerprints))
 
-    def salt(self, spread_by: Sequence[str]) -> Column:
-        """Scatter a hot key's rows over `pieces` numbers, the same way on every retry; else 0."""
-        scattered = F.pmod(F.xxhash64(*spread_by), F.lit(self.pieces)).cast("int")
-        return F.when(self.is_hot(), scattered).otherwise(0)
+    def salt(self, spread_by: Sequence[str] = ()) -> Column:
+        """Scatter a hot key's rows over `pieces` numbers by some columns; 0 for other keys.
+
+        Rows that nothing tells apart are scattered by the partition they come from instead. Either
+        way, a task that is run again gives each row the same salt.
+        """
+        spread = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+        return F.when(self.is_hot(), F.pmod(spread, F.lit(self.pieces)).cast("int")).otherwise(0)
 
     def every_salt(self) -> Column:
         """Generator: repeat a row once for each `salt` that its key can get."""

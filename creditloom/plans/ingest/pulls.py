@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import first_that_applies, holds
@@ -102,6 +102,13 @@ def pulled_drawdowns(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
     return _newest_in_scope(raw, clean_drawdowns, "drawdown_id", "draw_date", scope)
 
 
+def valid_drawdowns(tables: Tables, only_if: Column) -> DataFrame:
+    """The drawdowns whose newest version meets `only_if` and the rules, and is not a void."""
+    newest = latest_per_key(tables["raw_drawdown"], ["drawdown_id"], VERSION_ORDER, only_if)
+    live = clean_drawdowns(newest).where(~holds("deleted"))
+    return valid_rows(validate_records(live, drawdown_rules()))
+
+
 def run_credit_pull(tables: Tables, out: str, scope: Scope = EVERYTHING) -> RecordStore:
     """Store the valid applications by business day and quarantine the rest with their raw text."""
     checked = validate_records(pulled_applications(tables, scope), application_rules())

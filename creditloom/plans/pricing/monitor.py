@@ -20,6 +20,9 @@ from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.bundle import Sheet, write_report_bundle
 from creditloom.sources.tables import Tables
 
+# The tabs of the daily workbook, with the order of their lines.
+WORKBOOK_TABS = {"raise_summary": ["product"], "draw_rates": ["product", "price_label"]}
+
 _SHOWN = ("application_id", *PRICE_KEY, "biz_date", "amount", "previous_rate", "annual_rate")
 
 
@@ -79,11 +82,12 @@ def run_price_raise_monitor(tables: Tables, out: str, scope: Scope = EVERYTHING)
     changes = scope.select(price_changes(history), "biz_date")
     by = ["biz_date", "product"]
     with cached(changes.select(*_SHOWN, "change_bp", "price_label", "status")) as changes:
+        draws = tables["drawdown"].where(scope.may_join(changes, "application_id"))
         summary = Sheet("raise_summary", raise_summary(changes, by), "biz_date")
         raised = changes.where(F.col("price_label") == RAISED).select(*_SHOWN, "change_bp")
         sheets = [
             summary,
-            Sheet("draw_rates", draw_rates_by_label(changes, tables["drawdown"], by), "biz_date"),
+            Sheet("draw_rates", draw_rates_by_label(changes, draws, by), "biz_date"),
             Sheet("raised_applications", raised, "biz_date", "amount", is_detail=True),
         ]
         write_report_bundle(sheets, out, scope)

@@ -79,13 +79,10 @@ def _leftovers(left: DataFrame, right: DataFrame) -> DataFrame:
     entry = [*MATCH_FIELDS, "side", "posted_at", "application_id"]
     postings = _postings(left, right)
     one_sided = postings.groupBy("application_id").agg(_is_one_sided()).where("is_one_sided")
+    # Once stored, these few ids have a known size, and usually spare the ledgers a second shuffle.
+    one_sided = materialize(one_sided, "one-sided")
     return (
-        lookup(
-            postings.where(all_present(*MATCH_FIELDS)),
-            materialize(one_sided, "one-sided"),
-            ["application_id"],
-            spread_by=entry,
-        )
+        lookup(postings.where(all_present(*MATCH_FIELDS)), one_sided, ["application_id"])
         .where(F.col("application_id").isNull() | F.col("is_one_sided"))
         .groupBy(*entry)
         .agg(F.count("*").alias("copies"))

@@ -63,7 +63,9 @@ def certified_figures(checked: DataFrame) -> DataFrame:
 def run_certified_report(tables: Tables, out: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Publish `certified_figures` and the `unconfirmed` applications; return the figures."""
     credit = scope.select(tables["credit_application"], "biz_date")
-    with cached(check_applications(credit, *with_shared_status(tables))) as checked:
+    is_relevant = scope.may_join(credit, "application_id")
+    left, right = (ledger.where(is_relevant) for ledger in with_shared_status(tables))
+    with cached(check_applications(credit, left, right)) as checked:
         daily = certified_figures(checked)
         figures = Sheet("certified_figures", daily, "biz_date", "approved_amount")
         doubts = checked.where(F.size("disagreeing") > 0)

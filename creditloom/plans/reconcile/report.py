@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import wall_clock
 from creditloom.operators import reconcile
 from creditloom.operators.codes import StatusMap
-from creditloom.operators.rows import diff_rows
-from creditloom.runtime import cached
+from creditloom.operators.joins import lookup
+from creditloom.operators.rows import union_sources
+from creditloom.runtime import cached, run_together
 from creditloom.sources.bundle import write_snapshots
 from creditloom.sources.tables import Tables
 
@@ -34,9 +35,19 @@ def with_shared_status(tables: Tables) -> tuple[DataFrame, DataFrame]:
 def check_balance(outcomes: DataFrame, control_totals: DataFrame) -> None:
     """Raise unless both sheets, which are computed apart, give each ledger the same totals."""
     sums = [F.sum(name).alias(name) for name in reconcile.both_sides("rows", "amount")]
-    disagreement = diff_rows(outcomes.agg(*sums), control_totals.agg(*sums)).take(2)
-    if disagreement:
-        raise OutOfBalance(f"items (LEFT) and control totals (RIGHT) disagree: {disagreement}")
+    by_item, by_control = run_together(
+        outcomes.sparkSession, outcomes.agg(*sums).first, control_totals.agg(*sums).first
+    )
+    if by_item != by_control:
+        raise OutOfBalance(f"the items add up to {by_item}, the control totals to {by_control}")
+
+
+def repeated_entries(breaks: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ledger rows behind the DUPLICATE_KEY breaks, each with its `side` and its `copies`."""
+    repeated = breaks.where(F.col("outcome") == reconcile.DUPLICATE_KEY).select(*LEDGER_KEY)
+    entries = union_sources({"LEFT": left, "RIGHT": right}, "side")
+    listed = lookup(entries, repeated, LEDGER_KEY, how="inner")
+    return listed.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
 
 
 def run_reconciliation(
@@ -46,20 +57,17 @@ def run_reconciliation(
 
     Both ledgers are first stored, up to the same `cut_off` if one is given, so that every sheet
     describes the same rows and the evidence outlives later postings. The sheets are `outcomes`,
-    `breaks`, `status_matrix` and `control_totals`. None is published if they are out of balance.
+    `breaks`, `repeated_entries`, `status_matrix` and `control_totals`. None is published if they
+    are out of balance.
     """
     in_time = F.lit(True) if cut_off is None else F.col("posted_at") < wall_clock(cut_off)
     ledgers = {name: tables[name].where(in_time) for name in ("ledger_left", "ledger_right")}
     extracts = write_snapshots(ledgers, f"{out}/extracts")
     left, right = with_shared_status({**extracts, "status_map": tables["status_map"]})
-
     shown = [*LEDGER_KEY, *CONTROL_GROUP, "status", "amount"]
-    paired = reconcile.pair_up(
-        left.select(*shown),
-        right.select(*shown, "status_code", "is_unmapped"),
-        LEDGER_KEY,
-        null_keys=True,
-    )
+    left, right = left.select(*shown), right.select(*shown, "status_code", "is_unmapped")
+
+    paired = reconcile.pair_up(left, right, LEDGER_KEY, null_keys=True)
     with (
         cached(reconcile.classify(paired, LEDGER_KEY, ["status"], tolerance)) as items,
         cached(reconcile.outcome_totals(items)) as outcomes,
@@ -72,4 +80,6 @@ def run_reconciliation(
             "status_matrix": reconcile.status_matrix(items, LEDGER_KEY),
             "control_totals": control_totals,
         }
-        return write_snapshots(sheets, out)
+        published = write_snapshots({n: s.hint("rebalance") for n, s in sheets.items()}, out)
+    repeats = repeated_entries(published["breaks"], left, right)
+    return published | write_snapshots({"repeated_entries": repeats}, out)

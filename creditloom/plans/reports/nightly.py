@@ -69,8 +69,7 @@ class NightlyRun:
 
     def conversion(self) -> DataFrame:
         """The published conversion sheet for this run's days and products."""
-        path = f"{self.out}/report/conversion"
-        return DailyTable(self.spark, path, "biz_date", by_month=True).read(self.scope)
+        return DailyTable.open(self.spark, f"{self.out}/report/conversion").read(self.scope)
 
     def _store_applications(self) -> None:
         pulls.run_credit_pull(self.tables, self._records, self.scope)
@@ -101,15 +100,21 @@ class NightlyRun:
         if gap:
             raise RecordsLost(f"the extract (left) and the store (right) disagree: {gap}")
 
+    def _drawdowns_of(self, credit: DataFrame) -> DataFrame:
+        """Valid drawdowns of any day or product count, also those that this run did not store."""
+        if self.scope.is_everything:
+            return self.store.drawdowns.read()
+        return pulls.valid_drawdowns(self.tables, self.scope.may_join(credit, "application_id"))
+
     def _publish(self) -> None:
-        """An application counts as drawn by any stored payout, whatever its day."""
-        credit, draws = self.store.applications.read(self.scope), self.store.drawdowns.read()
-        by = ["biz_date", "product"]
+        credit = self.store.applications.read(self.scope)
+        draws = self.store.drawdowns.read(self.scope)
+        linked, by = link_drawdowns(credit, self._drawdowns_of(credit)), ["biz_date", "product"]
         requests = draws.groupBy("draw_date", "product", "status").agg(
             F.count("*").alias("requests"), money_sum("amount").alias("amount")
         )
         sheets = [
-            Sheet("conversion", conversion_rates(link_drawdowns(credit, draws), by), "biz_date"),
+            Sheet("conversion", conversion_rates(linked, by), "biz_date"),
             Sheet("credit", credit_summary(credit, by), "biz_date", "approved_amount"),
             Sheet("drawdown", requests, "draw_date", "amount"),
         ]

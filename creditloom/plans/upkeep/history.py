@@ -107,7 +107,7 @@ class StatusHistory:
             return
         status = clean_code("status").alias("status")
         pulled = batch.rows.select(*_KEY, *_ORDER, "load_id", status, "extracted_at")
-        self.versions.merge(batch.name, pulled)
+        self.versions.merge(batch.name, self._last_loads(pulled))
         touched = pulled.select(*_KEY).distinct()
 
         def of_touched(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import first_that_applies, holds
 from creditloom.functions.dates import wall_clock
 from creditloom.operators.cleaning import quarantined_rows, valid_rows, validate_records
+from creditloom.operators.filters import extract_daily
 from creditloom.operators.rows import latest_per_key
 from creditloom.plans.ingest.records import application_rules, clean_applications, clean_drawdowns
 from creditloom.runtime import run_together
@@ -36,6 +37,11 @@ class Batch:
     rows: DataFrame
 
 
+def nightly_batch(raw: DataFrame, pull_date: date) -> Batch:
+    """The rows extracted on one day. Merge it only once that day's pull is complete."""
+    return Batch(f"pull-{pull_date}", extract_daily(raw, "extracted_at", pull_date))
+
+
 def pull_batches(raw: DataFrame, count: int) -> list[Batch]:
     """Cut the pulls into up to `count` equal periods of `extracted_at`, which name the batches."""
     first, last = raw.agg(F.min("extracted_at"), F.max("extracted_at")).first()

@@ -44,5 +44,16 @@ class Scope:
         """The rows in scope, by their `day` and `product` columns."""
         return rows if self.is_everything else rows.where(self.covers(day))
 
+    def may_join(self, selected: DataFrame, key: str) -> Column:
+        """The condition that a related row's `key` lies within the range of the `selected` rows'.
+
+        It loses no row that could join. Since ids mostly rise with time, it lets a run of a few
+        days skip most files of a related table instead of shuffling its whole history.
+        """
+        if self.days is None:
+            return F.lit(True)
+        lowest, highest = selected.agg(F.min(key), F.max(key)).first()
+        return F.col(key).between(F.lit(lowest), F.lit(highest))
+
 
 EVERYTHING = Scope()

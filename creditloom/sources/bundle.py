@@ -15,6 +15,7 @@ from creditloom.runtime import run_together
 from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.versioned_table import VersionedTable
+from creditloom.sources.workbook import Worksheet, export_workbooks
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,6 @@ def manifest_table(spark: SparkSession, folder: str) -> DailyTable:
     return DailyTable(spark, f"{folder}/manifest", "report_date", by_month=True)
 
 
-def write_sheets(sheets: Sequence[Sheet], folder: str, scope: Scope = EVERYTHING) -> None:
-    """Replace the days and products in `scope` on every sheet, writing all at the same time."""
-    writes = [partial(sheet.table(folder).replace, sheet.rows, scope) for sheet in sheets]
-    run_together(sheets[0].rows.sparkSession, *writes)
-
-
 def write_report_bundle(
     sheets: Sequence[Sheet],
     folder: str,
@@ -61,10 +56,11 @@ def write_report_bundle(
     `report_dates`. They are withdrawn before the sheets change and listed again last, so a stop
     in between never leaves a manifest that disagrees with its sheets.
     """
-    manifest, days = manifest_table(sheets[0].rows.sparkSession, folder), Scope(scope.days)
+    spark = sheets[0].rows.sparkSession
+    manifest, days = manifest_table(spark, folder), Scope(scope.days)
     if manifest.exists():
         manifest.replace(manifest.read().limit(0), days)
-    write_sheets(sheets, folder, scope)
+    run_together(spark, *[partial(s.table(folder).replace, s.rows, scope) for s in sheets])
     manifest.replace(_count_written(sheets, folder, days, report_dates), days)
     return manifest.read(days)
 
@@ -96,6 +92,22 @@ def _count_written(
     return per_day.select("report_date", F.inline("entries"))
 
 
+def export_daily_workbooks(
+    spark: SparkSession, folder: str, tabs: Mapping[str, Sequence[str]], scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Turn a published report into an Excel workbook per day, and return their file names.
+
+    `tabs` names the sheets to include, in order, each with the columns that order its lines. A
+    workbook always shows all products.
+    """
+    worksheets = []
+    for name, order in tabs.items():
+        table = DailyTable.open(spark, f"{folder}/{name}")
+        rows = table.read(Scope(scope.days)).withColumnRenamed(table.day, "report_date")
+        worksheets.append(Worksheet(name, rows, order))
+    return export_workbooks(worksheets, ["report_date"], f"{folder}/workbooks")
+
+
 def write_snapshots(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace each named table whole, all at the same time, and return them as read back."""
     spark = next(iter(tables.values())).sparkSession

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.columns import holds
 from creditloom.functions.dates import month_of
-from creditloom.runtime import estimated_bytes
+from creditloom.runtime import fits_broadcast
 from creditloom.scope import EVERYTHING, Scope
-from creditloom.sources.files import SCHEMA_FILE, Folder
+from creditloom.sources.files import TABLE_FILE, Folder
 
 _MONTH = "filed_month"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Below this size no day can overload a task, and opening files costs more than filling them.
-SMALL_WRITE_BYTES = 64 * 2**20
-
 
 class DailyTable:
     """An ordinary partitioned Parquet table with one folder per value of the date column `day`.
@@ -28,32 +25,37 @@ class DailyTable:
     def __init__(self, spark: SparkSession, path: str, day: str, by_month: bool = False):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._day = day
+        self.day = day
         self._by_month = by_month
         self._filed_by = _MONTH if by_month else day
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> DailyTable:
+        """An existing table, with the layout that it was written in."""
+        return cls(spark, path, **Folder(spark, path).table_layout())
+
     def exists(self) -> bool:
         """Whether anything, even no rows, has been written."""
-        return self._folder.has(SCHEMA_FILE)
+        return self._folder.has(TABLE_FILE)
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The stored rows in scope. Only the folders of its days are opened."""
-        return scope.select(self._read_folders(scope), self._day)
+        return scope.select(self._read_folders(scope), self.day)
 
     def replace(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make the table hold exactly the given rows within `scope`, even if there are none.
 
         Given rows outside the scope are ignored, and stored rows outside it stay.
         """
-        rows = scope.select(rows, self._day)
-        self._folder.claim_for_table(rows.schema)
+        rows = scope.select(rows, self.day)
+        self._folder.claim_for_table(rows.schema, day=self.day, by_month=self._by_month)
         old_files = self._one_file_per_folder(scope)
         shares_folders = scope.products is not None or (self._by_month and scope.days is not None)
         if old_files and shares_folders:
-            neighbours = self._read_folders(scope).where(~holds(scope.covers(self._day)))
+            neighbours = self._read_folders(scope).where(~holds(scope.covers(self.day)))
             rows = rows.unionByName(neighbours)
 
-        filed = rows.withColumn(_MONTH, month_of(self._day)) if self._by_month else rows
+        filed = rows.withColumn(_MONTH, month_of(self.day)) if self._by_month else rows
         writer = self._spread(filed).write.partitionBy(self._filed_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
 
@@ -65,7 +67,8 @@ class DailyTable:
 
     def _spread(self, filed: DataFrame) -> DataFrame:
         """Gather each folder's rows into few files, while splitting a large day across tasks."""
-        if not self._by_month and estimated_bytes(filed) <= SMALL_WRITE_BYTES:
+        if not self._by_month and fits_broadcast(filed):
+            # So few rows overload no task, and opening their files is best shared by all cores.
             return filed.repartition(self._spark.sparkContext.defaultParallelism, self._filed_by)
         return filed.hint("rebalance", self._filed_by)
 

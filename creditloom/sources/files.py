@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-SCHEMA_FILE = "_schema.json"
+TABLE_FILE = "_table.json"
 
 
 class Folder:
@@ -71,21 +71,29 @@ class Folder:
         finally:
             stream.close()
 
-    def claim_for_table(self, schema: StructType) -> None:
-        """Record a table's schema, so that it can be read back even when it has no rows.
+    def claim_for_table(self, schema: StructType, **layout) -> None:
+        """Record a table's schema and layout, so that it can be read back even without rows.
 
-        A folder that holds anything but such a table is refused: a mistyped output path must not
-        put someone else's files at risk.
+        A folder that holds anything but a table of that layout is refused: a mistyped output path
+        must not put someone else's files at risk.
         """
-        if self.has(SCHEMA_FILE):
-            if self.read_text(SCHEMA_FILE) == schema.json():
-                return
-        elif self.names():
-            raise FileExistsError(f"{self.path} is not empty and holds no table of this library")
-        self.write_text(SCHEMA_FILE, schema.json(), overwrite=True)
+        description = {"schema": schema.jsonValue(), "layout": layout}
+        recorded = self._description() if self.has(TABLE_FILE) else None
+        is_foreign = recorded["layout"] != layout if recorded else bool(self.names())
+        if is_foreign:
+            raise FileExistsError(f"{self.path} holds something other than this kind of table")
+        if recorded != description:
+            self.write_text(TABLE_FILE, json.dumps(description), overwrite=True)
+
+    def _description(self) -> dict:
+        if not self.has(TABLE_FILE):
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return json.loads(self.read_text(TABLE_FILE))
 
     def table_schema(self) -> StructType:
         """The schema recorded by `claim_for_table`."""
-        if not self.has(SCHEMA_FILE):
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return StructType.fromJson(json.loads(self.read_text(SCHEMA_FILE)))
+        return StructType.fromJson(self._description()["schema"])
+
+    def table_layout(self) -> dict:
+        """The layout recorded by `claim_for_table`."""
+        return self._description()["layout"]

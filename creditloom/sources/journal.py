@@ -21,12 +21,15 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
+    def _entries(self) -> list[str]:
+        return [name for name in self._folder.names() if name.endswith(".done")]
+
     def steps(self) -> dict[str, str]:
         """Each finished step with its note, oldest first."""
-        return dict(name.split(".")[1:3] for name in self._folder.names())
+        return dict(name.split(".")[1:3] for name in self._entries())
 
     def record(self, step: str, note: str = "") -> None:
         """Mark a step as finished. Both texts may hold only letters, digits, `_` and `-`."""
         if not step or not _PLAIN_NAME.fullmatch(step + note):
             raise ValueError(f"{step!r} and {note!r} may hold only letters, digits, _ and -")
-        self._folder.write_text(f"{len(self._folder.names()):09d}.{step}.{note}.done")
+        self._folder.write_text(f"{len(self._entries()):09d}.{step}.{note}.done")

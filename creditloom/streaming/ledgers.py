@@ -30,6 +30,8 @@ class LiveReconciliation(LiveTable):
     Identical entries and lines are kept once, with their number of `copies`.
     """
 
+    sources = {"ledger_left": "posted_at", "ledger_right": "posted_at"}
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._postings = VersionedTable(spark, f"{folder}/postings")

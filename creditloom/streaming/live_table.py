@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,16 +13,6 @@ from creditloom.sources.tables import SCHEMAS
 from creditloom.sources.versioned_table import VersionedTable
 
 
-def read_stream(
-    spark: SparkSession, table: str, path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder into which Parquet files of an input table arrive."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
 class LiveTable(ABC):
     """A table in `folder`, together with the saved progress of the stream that feeds it.
 
@@ -28,15 +20,18 @@ class LiveTable(ABC):
     numbers it has merged, so that batch is neither lost nor doubled.
     """
 
-    output_mode = "append"
+    # The input tables that are streamed, each with its column of arrival times.
+    sources: ClassVar[Mapping[str, str]]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.table = VersionedTable(spark, f"{folder}/table", self.resolve)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan, from the input streams to the rows of each batch."""
+        """The streaming plan, from a stream of each source to the rows of each batch."""
 
     @abstractmethod
     def resolve(self, rows: DataFrame) -> DataFrame:
@@ -65,3 +60,12 @@ class LiveTable(ABC):
             .foreachBatch(self.merge)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def follow(self, inbox: str, files_per_batch: int = 10_000, **trigger) -> StreamingQuery:
+        """`start` on the Parquet files that arrive in `<inbox>/<table>` for each source."""
+
+        def stream(name: str) -> DataFrame:
+            reader = self.spark.readStream.schema(SCHEMAS[name])
+            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{inbox}/{name}")
+
+        return self.start(*map(stream, self.sources), **trigger)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from creditloom.domain import CLOSE, STAGES
 from creditloom.functions.columns import all_present
 from creditloom.functions.dates import hour_of
-from creditloom.operators.rows import latest_per_key
 from creditloom.plans.process.monitor import MAX_WAIT
 from creditloom.streaming.live_table import LiveTable
 
@@ -25,6 +24,7 @@ class StageCounts(LiveTable):
     so that a flood of copies of one event is reduced before the shuffle.
     """
 
+    sources = {"process_event": "logged_at"}
     output_mode = "update"
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -51,31 +51,38 @@ class StageCounts(LiveTable):
 
 
 class CaseProgress(LiveTable):
-    """Every case's current stage. The state is one small row per case, whatever its events."""
+    """Every case's current stage. A late older event never replaces a newer stage.
 
-    output_mode = "update"
+    An event is a board line of its own, and lines of one case combine into one in any order. The
+    table is therefore all the state that the stream needs.
+    """
+
+    sources = {"process_event": "logged_at"}
 
     def prepare(self, events: DataFrame) -> DataFrame:
         stage = F.col("stage")
-        return (
-            events.where(all_present("case_id", "ts") & stage.isin(*STAGES, CLOSE))
-            .groupBy("case_id")
-            .agg(
-                F.min("ts").alias("first_ts"),
-                F.max_by(stage, F.struct("ts", "event_id")).alias("current_stage"),
-                F.max("ts").alias("current_ts"),
-                F.max(stage.isin(STAGES[-1], CLOSE)).alias("finished"),
-            )
+        return events.where(all_present("case_id", "ts") & stage.isin(*STAGES, CLOSE)).select(
+            "case_id",
+            F.col("ts").alias("first_ts"),
+            F.struct("ts", "event_id", "stage").alias("latest"),
+            stage.isin(STAGES[-1], CLOSE).alias("finished"),
         )
 
-    def changes(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        return batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-
     def resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["case_id"], ["batch_no"])
+        return rows.groupBy("case_id").agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("latest").alias("latest"),
+            F.max("finished").alias("finished"),
+        )
 
     def read(self, max_wait: timedelta = MAX_WAIT) -> DataFrame:
         """The board. An unfinished case is `overdue` after `max_wait` of quiet, in log time."""
-        board = self.table.read().drop("batch_no")
+        board = self.table.read().select(
+            "case_id",
+            "first_ts",
+            F.col("latest.stage").alias("current_stage"),
+            F.col("latest.ts").alias("current_ts"),
+            "finished",
+        )
         deadline = board.agg(F.max("current_ts") - F.lit(max_wait)).scalar()
         return board.withColumn("overdue", ~F.col("finished") & (F.col("current_ts") < deadline))

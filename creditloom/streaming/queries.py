@@ -15,19 +15,19 @@ from creditloom.streaming.replay import replay
 def stream_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of process events per stage, despite redelivered and late events."""
     live = StageCounts(spark, scratch_folder(spark, "stage-counts"))
-    return replay(live, ParquetTables(spark, data_dir), {"process_event": "logged_at"})
+    return replay(live, ParquetTables(spark, data_dir))
 
 
 def stream_case_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case's current stage, flagging those that have gone quiet before finishing."""
     live = CaseProgress(spark, scratch_folder(spark, "case-progress"))
-    return replay(live, ParquetTables(spark, data_dir), {"process_event": "logged_at"})
+    return replay(live, ParquetTables(spark, data_dir))
 
 
 def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every application, in whatever order the pulled rows arrive."""
     live = LatestVersions(spark, scratch_folder(spark, "latest-versions"))
-    return replay(live, ParquetTables(spark, data_dir), {"raw_application": "extracted_at"}).select(
+    return replay(live, ParquetTables(spark, data_dir)).select(
         "application_id",
         "row_version",
         "load_id",
@@ -44,17 +44,16 @@ def stream_payout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payout totals per day, product and risk tier, kept current as drawdowns are booked."""
     tables = ParquetTables(spark, data_dir)
     live = PayoutTotals(spark, scratch_folder(spark, "payout-totals"), tables)
-    return replay(live, tables, {"drawdown": "booked_at"})
+    return replay(live, tables)
 
 
 def stream_price_raises(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose latest approved price is higher than the one before."""
     live = PriceRaises(spark, scratch_folder(spark, "price-raises"))
-    return replay(live, ParquetTables(spark, data_dir), {"credit_application": "updated_at"})
+    return replay(live, ParquetTables(spark, data_dir))
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger entry with its counterparts posted within a day, and whether amounts agree."""
     live = LiveReconciliation(spark, scratch_folder(spark, "live-reconciliation"))
-    arrivals = {"ledger_left": "posted_at", "ledger_right": "posted_at"}
-    return replay(live, ParquetTables(spark, data_dir), arrivals)
+    return replay(live, ParquetTables(spark, data_dir))

@@ -17,6 +17,8 @@ from creditloom.streaming.live_table import LiveTable
 class LatestVersions(LiveTable):
     """The newest pulled row of every application. An older version never replaces a newer one."""
 
+    sources = {"raw_application": "extracted_at"}
+
     def prepare(self, pulled: DataFrame) -> DataFrame:
         return pulled
 
@@ -30,6 +32,8 @@ class PayoutTotals(LiveTable):
     `tables` supplies the profiles and bands, which are read afresh for every batch.
     """
 
+    sources = {"drawdown": "booked_at"}
+
     def __init__(self, spark: SparkSession, folder: str, tables: Tables):
         super().__init__(spark, folder)
         self._tables = tables
@@ -63,6 +67,8 @@ class PriceRaises(LiveTable):
     approval needs to find its place.
     """
 
+    sources = {"credit_application": "updated_at"}
+
     def prepare(self, credit: DataFrame) -> DataFrame:
         approvals = priced_approvals(credit)
         return approvals.select(*PRICE_KEY, "application_id", "biz_date", "annual_rate")

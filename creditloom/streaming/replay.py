@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,52 +12,47 @@ from creditloom.functions.dates import day_of
 from creditloom.runtime import run_together, scratch_folder
 from creditloom.sources.files import Folder
 from creditloom.sources.tables import Tables
-from creditloom.streaming.live_table import LiveTable, read_stream
+from creditloom.streaming.live_table import LiveTable
 
 
 def _stage(rows: DataFrame, arrived_at: str, deliveries: int, path: str) -> None:
     """File the rows in deliveries by dealing out their days of arrival in turn."""
     delivery = F.pmod(F.unix_date(day_of(arrived_at)), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
-    rows.limit(0).write.parquet(f"{path}/opening")
+    # A file without rows makes sure that even an empty table gives a batch, and so a result.
+    rows.limit(0).write.mode("append").parquet(f"{path}/delivery=0")
 
 
-def replay(
-    live: LiveTable, tables: Tables, arrivals: Mapping[str, str], deliveries: int = 3
-) -> DataFrame:
-    """Stream whole tables into `live`, stopping once before the last delivery; return its result.
+def _deliver(depot: Folder, names: Iterable[str], number: int) -> None:
+    """Make one staged delivery of all the named tables appear in the inbox at once."""
+    depot.make(f"packed/{number}")
+    for name in names:
+        parcel = f"staged/{name}/delivery={number}"
+        depot.make(parcel)
+        depot.move(parcel, f"packed/{number}/{name}")
+    depot.make("inbox")
+    depot.move(f"packed/{number}", f"inbox/{number}")
 
-    `arrivals` names each table to stream, with its column of arrival times. Every delivery holds
-    days from all over the history, so most rows arrive far out of order.
-    """
-    spark = tables[next(iter(arrivals))].sparkSession
-    depot = Folder(spark, scratch_folder(spark, "replay"))
-    run_together(
-        spark,
-        *[
-            partial(_stage, tables[name], column, deliveries, f"{depot.path}/staged/{name}")
-            for name, column in arrivals.items()
-        ],
-    )
 
-    def deliver(number: int) -> None:
-        """Make one delivery of every table appear at once."""
-        depot.make(f"packed/{number}")
-        for name in arrivals:
-            for parcel in (f"staged/{name}/delivery={number}", f"staged/{name}/opening"):
-                if depot.has(parcel):
-                    depot.move(parcel, f"packed/{number}/{name}")
-                    break
-        depot.move(f"packed/{number}", f"inbox/{number}")
+def replay(live: LiveTable, tables: Tables, deliveries: int = 3) -> DataFrame:
+    """Stream whole tables into a new `live` table, stopping once on the way; return its result.
 
-    depot.make("inbox")
-    for numbers in (range(deliveries - 1), [deliveries - 1]):
-        deliver(numbers[0])
-        query = live.start(*[read_stream(spark, n, f"{depot.path}/inbox/*/{n}") for n in arrivals])
+    Every delivery holds days from all over the history, so most rows arrive far out of order.
+    """
+    depot = Folder(live.spark, scratch_folder(live.spark, "replay"))
+    stagings = [
+        partial(_stage, tables[name], arrived_at, deliveries, f"{depot.path}/staged/{name}")
+        for name, arrived_at in live.sources.items()
+    ]
+    run_together(live.spark, *stagings)
+
+    for first, *later in (range(deliveries - 1), [deliveries - 1]):
+        _deliver(depot, live.sources, first)
+        query = live.follow(f"{depot.path}/inbox/*")
         try:
             query.processAllAvailable()
-            for number in numbers[1:]:
-                deliver(number)
+            for number in later:
+                _deliver(depot, live.sources, number)
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -51,9 +51,10 @@ def test_only_oversized_keys_are_hot(spark):
 def test_a_hot_key_is_cut_into_small_pieces_even_if_all_its_times_are_equal(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     time = F.lit("2024-01-01 00:00:00.000123").cast("timestamp_ntz")
-    rows = spark.range(60_000).withColumns({"key": key, "time": time})
+    rows = spark.range(60_000, numPartitions=32).withColumns({"key": key, "time": time})
     hot = find_hot_keys(rows, ["key"], ORDER)
-    for pieces in (hot.with_slice(rows, "piece"), rows.withColumn("piece", hot.salt(["id"]))):
+    salted = [rows.withColumn("piece", hot.salt(spread_by)) for spread_by in (["id"], [])]
+    for pieces in (hot.with_slice(rows, "piece"), *salted):
         largest = pieces.groupBy("key", "piece").count().agg(F.max("count")).first()[0]
         assert largest < 0.05 * 60_000
 

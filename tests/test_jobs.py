@@ -12,12 +12,12 @@ from creditloom.plans.pricing.monitor import run_price_raise_monitor
 from creditloom.plans.process.monitor import run_process_monitor
 from creditloom.plans.reconcile.certificate import run_certified_report
 from creditloom.plans.reconcile.report import OutOfBalance, run_reconciliation
-from creditloom.plans.reports.daily_risk import run_daily_risk_report, run_risk_workbooks
+from creditloom.plans.reports.daily_risk import WORKBOOK_TABS, run_daily_risk_report
 from creditloom.plans.reports.nightly import NightlyRun, RecordsLost
 from creditloom.plans.segments import whitelists
 from creditloom.plans.upkeep import backfill, history, merges, restatement
 from creditloom.scope import Scope
-from creditloom.sources.bundle import manifest_table
+from creditloom.sources.bundle import export_daily_workbooks, manifest_table
 from creditloom.sources.tables import ParquetTables
 from creditloom.sources.workbook import read_workbooks
 from tests.support import assert_rows, data_files, frame, rows_of, table
@@ -113,7 +113,7 @@ def test_the_risk_report_reruns_one_day_and_becomes_a_workbook_per_day(spark, ou
     assert [row.row_count for row in manifest] == [1, 1, 1, 3, 1, 4, 0] + [1, 0, 1, 0, 1, 4, 1]
     assert [row.amount for row in manifest if row.sheet == "assets"] == [50, 60]
 
-    run_risk_workbooks(spark, out)
+    export_daily_workbooks(spark, out, WORKBOOK_TABS)
     lines = read_workbooks(spark, f"{out}/workbooks").where("row_no > 1")
     assert rows_of(lines, "report_date", "sheet") == {
         (str(row.report_date), row.sheet): row.row_count
@@ -178,6 +178,16 @@ def test_the_reconciliation_lists_breaks_with_both_sides_values(ledgers, out):
     assert_rows(sheets["control_totals"].select("amount_difference"), [("-100.00",)])
 
 
+def test_the_rows_of_a_repeated_key_are_listed_from_both_sides(ledgers, out):
+    left = ledgers["ledger_left"]
+    reposted = left.where("application_id = 3").withColumn("status", F.lit("REJECTED"))
+    ledgers["ledger_left"] = left.union(reposted).union(reposted)
+    assert_rows(
+        run_reconciliation(ledgers, out)["repeated_entries"].select("side", "status", "copies"),
+        [("LEFT", "APPROVED", 1), ("LEFT", "REJECTED", 2), ("RIGHT", "APPROVED", 1)],
+    )
+
+
 def test_a_reconciliation_that_lost_an_item_is_not_published(ledgers, out, monkeypatch):
     classify = reconcile.classify
 

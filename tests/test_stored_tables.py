@@ -90,6 +90,13 @@ def test_a_folder_with_someone_elses_files_is_refused(spark, tmp_path):
     assert foreign.read_text() == "keep"
 
 
+def test_a_table_is_reopened_in_its_own_layout_and_refuses_any_other(spark, daily, out):
+    assert_rows(DailyTable.open(spark, out).read(FIRST_DAY), STORED[:3])
+    for other in (DailyTable(spark, out, "another_day"), VersionedTable(spark, out)):
+        with pytest.raises(FileExistsError):
+            other.replace(frame(spark, SCHEMA, STORED))
+
+
 def latest_per_product(rows):
     return latest_per_key(rows, ["product"], ["day"])
 

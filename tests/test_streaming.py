@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from creditloom.streaming.ledgers import LiveReconciliation
-from creditloom.streaming.live_table import read_stream
 from creditloom.streaming.process import StageCounts
 from creditloom.streaming.records import PriceRaises
 from tests.support import assert_rows, table
@@ -24,10 +23,11 @@ def test_a_batch_delivered_again_after_a_crash_counts_once(spark, tmp_path, out)
     def arrive(*event_ids):
         events = [{"event_id": event_id} for event_id in event_ids]
         usual = dict(stage="APPLY", ts="2024-03-01 10:30:00", logged_at="2024-03-01 10:30:01")
-        table(spark, "process_event", events, **usual).write.mode("append").parquet(inbox)
+        arrived = table(spark, "process_event", events, **usual)
+        arrived.write.mode("append").parquet(f"{inbox}/process_event")
 
     def drain(live):
-        live.start(read_stream(spark, "process_event", inbox), availableNow=True).awaitTermination()
+        live.follow(inbox, availableNow=True).awaitTermination()
         return live.read()
 
     arrive(1, 2)
