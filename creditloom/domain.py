@@ -15,8 +15,14 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 PROCESSING = "PROCESSING"
 
-# The lending process in order, and the two events that can occur at any point of it.
-STAGES = ("APPLY", "REVIEW", "SIGN", "DISBURSE")
+# The stages of the lending process, in order.
+APPLY = "APPLY"
+REVIEW = "REVIEW"
+SIGN = "SIGN"
+DISBURSE = "DISBURSE"
+STAGES = (APPLY, REVIEW, SIGN, DISBURSE)
+
+# Events that can occur at any point of the process.
 CLOSE = "CLOSE"
 ERROR = "ERROR"
 

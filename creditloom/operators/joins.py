@@ -24,15 +24,19 @@ def lookup(
 ) -> DataFrame:
     """Join each fact to the `dimension` row with its keys; `how` is `left` or `inner`.
 
-    A dimension within the session's broadcast limit is broadcast. Beyond it, the facts of hot
-    keys are scattered across tasks and only those keys' dimension rows are repeated. `spread_by`
-    names columns that tell a key's facts apart; leave it out if they may be copies. If `facts` are
-    costly to compute, `sample_from` is a cheaper frame in which to look for the hot keys.
+    If either side is within the session's broadcast limit, the other is never shuffled whole.
+    Otherwise the facts of hot keys are scattered across tasks, and only those keys' dimension rows
+    are repeated. `spread_by` names columns that tell a key's facts apart; leave it out if they may
+    be copies. If `facts` are costly to compute, `sample_from` is a cheaper frame in which to look
+    for the hot keys.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
+    if fits_broadcast(facts):
+        wanted = dimension.join(F.broadcast(facts.select(*keys)), list(keys), "left_semi")
+        return facts.join(wanted, list(keys), how)
     hot = find_hot_keys(facts if sample_from is None else sample_from, keys)
     if not hot:
         return facts.join(dimension, list(keys), how)

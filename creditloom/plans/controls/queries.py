@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.codes import StatusMap
-from creditloom.plans.controls import migration, payouts
+from creditloom.plans.controls import migration, payouts, process_records
 from creditloom.plans.ingest.systems import conform_legacy
 from creditloom.sources.tables import ParquetTables
 
@@ -36,3 +36,11 @@ def legacy_migration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     legacy = conform_legacy(tables["legacy_application"], StatusMap(tables["status_map"]))
     return migration.migration_findings(legacy, tables["credit_application"], PARALLEL_RUN_START)
+
+
+def process_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications whose process log disagrees with their decision or their payouts."""
+    tables = ParquetTables(spark, data_dir)
+    return process_records.process_record_findings(
+        tables["process_event"], tables["credit_application"], tables["drawdown"]
+    )

@@ -49,3 +49,21 @@ UNION ALL
 SELECT application_id, 'NOT_COPIED', [], NULL
 FROM {CONFORMED_LEGACY} l ANTI JOIN credit_application USING (application_id)
 WHERE biz_date >= DATE '2023-11-01'"""
+
+PROCESS_RECORD_FINDINGS = """
+WITH log AS (SELECT DISTINCT case_id AS application_id, stage FROM process_event),
+disbursed AS (SELECT application_id FROM log WHERE stage = 'DISBURSE'),
+paid AS (SELECT application_id FROM drawdown WHERE status = 'SUCCESS'),
+findings AS (
+    SELECT application_id, 'NOT_LOGGED' AS finding
+    FROM credit_application ANTI JOIN log USING (application_id)
+    UNION
+    SELECT application_id, 'UNKNOWN_APPLICATION'
+    FROM log ANTI JOIN credit_application USING (application_id)
+    UNION
+    SELECT application_id, 'SIGNED_WITHOUT_APPROVAL'
+    FROM log JOIN credit_application USING (application_id)
+    WHERE stage = 'SIGN' AND status IS DISTINCT FROM 'APPROVED'
+    UNION SELECT *, 'DISBURSED_WITHOUT_PAYOUT' FROM (FROM disbursed EXCEPT FROM paid)
+    UNION SELECT *, 'PAID_WITHOUT_DISBURSE' FROM (FROM paid EXCEPT FROM disbursed))
+SELECT * FROM findings WHERE application_id IS NOT NULL"""

@@ -16,7 +16,9 @@ from creditloom.plans.reports import daily_risk, exports
 from creditloom.plans.reports.nightly import NightlyRun
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope
+from creditloom.sources.bundle import export_daily_workbooks
 from creditloom.sources.tables import ParquetTables
+from creditloom.sources.workbook import read_workbooks, typed_lines
 
 DETAIL_COLUMNS = (
     "application_id",
@@ -52,6 +54,16 @@ def daily_risk_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTH
     return daily_risk.run_daily_risk_report(ParquetTables(spark, data_dir), out, scope)
 
 
+def daily_risk_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily risk report as an Excel workbook per day; returns the first tab as read back."""
+    out = scratch_folder(spark, "risk-workbooks")
+    conversion = daily_risk.run_daily_risk_report(ParquetTables(spark, data_dir), out)
+    export_daily_workbooks(spark, out, daily_risk.WORKBOOK_TABS)
+    tab = read_workbooks(spark, f"{out}/workbooks").where(F.col("sheet") == "conversion")
+    lines = typed_lines(tab, conversion.drop("biz_date").schema)
+    return lines.withColumnRenamed("report_date", "biz_date").select(*conversion.columns)
+
+
 def write_report_bundle(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The manifest of each day's published approvals, rejections and payouts."""
     out = scratch_folder(spark, "detail-report")

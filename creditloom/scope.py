@@ -21,6 +21,15 @@ class Scope:
     days: Sequence[date] | None = None
     products: Sequence[str] | None = None
 
+    def __post_init__(self) -> None:
+        if isinstance(self.products, str):
+            raise TypeError("products must be a list of names")
+        if any(type(day) is not date for day in self.days or ()):
+            raise TypeError("days must be dates, not times or text")
+        for name in ("days", "products"):
+            if getattr(self, name) is not None:
+                object.__setattr__(self, name, tuple(sorted(set(getattr(self, name)))))
+
     @classmethod
     def between(cls, first: date, last: date, products: Sequence[str] | None = None) -> Scope:
         """Every calendar day from `first` through `last`."""

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.domain import CLOSE, STAGES
+from creditloom.domain import CLOSE, DISBURSE, STAGES
 from creditloom.functions.columns import all_present
 from creditloom.functions.dates import hour_of
 from creditloom.plans.process.monitor import MAX_WAIT
@@ -65,7 +65,7 @@ class CaseProgress(LiveTable):
             "case_id",
             F.col("ts").alias("first_ts"),
             F.struct("ts", "event_id", "stage").alias("latest"),
-            stage.isin(STAGES[-1], CLOSE).alias("finished"),
+            stage.isin(DISBURSE, CLOSE).alias("finished"),
         )
 
     def resolve(self, rows: DataFrame) -> DataFrame:

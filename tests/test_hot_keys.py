@@ -12,7 +12,7 @@ from creditloom.operators.funnel import reach_times
 from creditloom.operators.joins import lookup, outer_join
 from creditloom.operators.ranges import Stretch, range_totals
 from creditloom.operators.skew import find_hot_keys
-from tests.support import NO_BROADCAST, assert_rows, frame, rows_of, settings
+from tests.support import NO_BROADCAST, assert_rows, frame, physical_plan, rows_of, settings
 
 SCHEMA = "key string, time int, id bigint, value int"
 ORDER = ["time", "id"]
@@ -145,6 +145,14 @@ def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, rows, how):
         )
 
 
+def test_few_facts_pick_their_rows_out_of_a_large_dimension(spark):
+    facts = frame(spark, "id bigint", [(7,), (7,), (-1,), (None,)])
+    squares = spark.range(2_000_000).withColumn("square", F.col("id") * F.col("id"))
+    joined = lookup(facts, squares, ["id"])
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(joined)
+    assert_rows(joined, [(7, 49), (7, 49), (-1, None), (None, None)])
+
+
 def test_a_salted_lookup_matches_keys_of_different_widths(spark):
     facts = spark.range(1000).withColumn("key", F.lit(5).cast("bigint"))
     with settings(spark, NO_BROADCAST):

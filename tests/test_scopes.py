@@ -35,3 +35,14 @@ def test_related_rows_are_narrowed_in_the_scan(spark, awkward_folder):
     assert set(rows_of(narrowed, "application_id")) == {(5,), (6,), (7,)}
     assert "GreaterThanOrEqual(application_id,5)" in physical_plan(narrowed)
     assert draws.where(SCOPE.may_join(selected.limit(0), "application_id")).isEmpty()
+
+
+def test_equal_scopes_are_equal_however_they_are_written():
+    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    assert Scope([second, first, first], ("B", "A")) == Scope.between(first, second, ["A", "B"])
+
+
+@pytest.mark.parametrize("arguments", [{"days": ["2024-03-01"]}, {"products": "AB"}])
+def test_text_is_not_taken_for_days_or_for_a_list_of_products(arguments):
+    with pytest.raises(TypeError):
+        Scope(**arguments)
