@@ -22,7 +22,7 @@ def lookup(
     how: str = "left",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each fact to the `dimension` row with its keys; `how` is `left` or `inner`.
+    """Join each fact to the `dimension` rows with its keys; `how` is `left` or `inner`.
 
     If either side is within the session's broadcast limit, the other is never shuffled whole.
     Otherwise the facts of hot keys are scattered across tasks, and only those keys' dimension rows

@@ -34,7 +34,8 @@ def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_migration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy applications that were never copied or whose copy differs."""
     tables = ParquetTables(spark, data_dir)
-    legacy = conform_legacy(tables["legacy_application"], StatusMap(tables["status_map"]))
+    statuses = StatusMap(tables["status_map"])
+    legacy = conform_legacy(tables["legacy_application"], statuses, keep_blank_product=True)
     return migration.migration_findings(legacy, tables["credit_application"], PARALLEL_RUN_START)
 
 

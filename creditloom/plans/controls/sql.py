@@ -41,13 +41,16 @@ _DIFFERING = " || ".join(
 )
 
 MIGRATION_FINDINGS = f"""
+WITH legacy AS (
+    SELECT l.* REPLACE (trim(prod_cd, ' ') AS product)
+    FROM {CONFORMED_LEGACY} l JOIN legacy_application ON appl_no = application_id)
 SELECT application_id, 'DIFFERENT' AS finding, {_DIFFERING} AS differing,
        (c.amount::DECIMAL(19,2) - l.amount)::DECIMAL(19,2) AS amount_difference
-FROM {CONFORMED_LEGACY} l JOIN credit_application c USING (application_id)
+FROM legacy l JOIN credit_application c USING (application_id)
 WHERE len(differing) > 0
 UNION ALL
 SELECT application_id, 'NOT_COPIED', [], NULL
-FROM {CONFORMED_LEGACY} l ANTI JOIN credit_application USING (application_id)
+FROM legacy ANTI JOIN credit_application USING (application_id)
 WHERE biz_date >= DATE '2023-11-01'"""
 
 PROCESS_RECORD_FINDINGS = """

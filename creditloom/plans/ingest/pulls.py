@@ -144,21 +144,21 @@ def run_drawdown_pull(
         draws = _flag_known_applications(draws, tables)
         rules = {"application_known": F.col("is_known"), **rules}
     failures = {OUTCOME_OF_RULE[name]: ~holds(rule) for name, rule in rules.items()}
-    judged = (
+    routed = (
         validate_records(draws, rules)
         .withColumn("outcome", first_that_applies({DELETED: F.col("deleted"), **failures}, STORED))
         .drop("is_known", "is_valid", "deleted")
     )
     outcome = F.col("outcome")
-    stored = judged.where(outcome == STORED).drop("raw", "failed_rules", "outcome")
-    failed = judged.where(~outcome.isin(STORED, DELETED))
-    store = RecordStore.at(judged.sparkSession, out)
-    with cached(judged):
+    stored = routed.where(outcome == STORED).drop("raw", "failed_rules", "outcome")
+    failed = routed.where(~outcome.isin(STORED, DELETED))
+    store = RecordStore.at(routed.sparkSession, out)
+    with cached(routed):
         run_together(
-            judged.sparkSession,
+            routed.sparkSession,
             partial(store.drawdowns.replace, stored, scope),
             partial(store.quarantined_drawdowns.replace, failed, scope),
-            partial(store.voided_drawdowns.replace, judged.where(outcome == DELETED), scope),
+            partial(store.voided_drawdowns.replace, routed.where(outcome == DELETED), scope),
         )
     return store
 

@@ -144,7 +144,7 @@ SEMI JOIN earlier USING (product, month_start)"""
 
 REPAYMENT_VINTAGE = f"""
 WITH loans AS (SELECT * FROM drawdown WHERE status = 'SUCCESS' AND amount IS NOT NULL),
-judged AS (
+aged AS (
     SELECT *, draw_date + horizon_days <= max(draw_date) OVER () AS matured,
            matured AND settled AND (settled_on > draw_date + horizon_days) IS NOT TRUE AS closed,
            EXISTS (FROM loans renewal WHERE renewal.renews_id = loan.drawdown_id) AS renewed
@@ -154,5 +154,5 @@ SELECT {month("draw_date")} AS month_start, product, horizon_days,
        {total("amount", "closed AND NOT renewed")} AS repaid_amount,
        {total("amount", "closed AND renewed")} AS rolled_over_amount,
        {quotient("repaid_amount", "matured_amount")} AS repayment_rate
-FROM judged
+FROM aged
 GROUP BY month_start, product, horizon_days"""

@@ -60,7 +60,7 @@ def matched_effect(approvals: DataFrame, by: Sequence[str], strata: Sequence[str
 
     `expected_draw_rate` is the unchanged approvals' rate, weighted to the raised ones' strata.
     `effect` is the gap to it, with a 95% interval; `naive_gap` is the gap without matching. Raises
-    in a stratum without any unchanged price cannot be judged: `matched` says how many could.
+    in a stratum without any unchanged price have no comparison: `matched` counts the others.
     """
     is_raised, drew = F.col("is_raised"), F.col("drew")
     cells = approvals.groupBy(*by, *strata).agg(

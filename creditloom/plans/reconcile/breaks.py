@@ -18,7 +18,7 @@ from creditloom.operators.sequences import look_back, total
 from creditloom.runtime import materialize
 
 MATCH_FIELDS = ["customer_id", "product", "biz_date", "amount"]
-SIDES = ("LEFT", "RIGHT")
+LEDGERS = ("LEFT", "RIGHT")
 
 
 def amount_break_causes(amount_breaks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def amount_break_causes(amount_breaks: DataFrame, by: Sequence[str]) -> DataFram
 
 
 def _postings(left: DataFrame, right: DataFrame) -> DataFrame:
-    return union_sources(dict(zip(SIDES, (left, right))), "side")
+    return union_sources(dict(zip(LEDGERS, (left, right))), "side")
 
 
 def _is_one_sided() -> Column:
@@ -127,20 +127,20 @@ def open_items(left: DataFrame, right: DataFrame) -> DataFrame:
     An item is `waiting_for` the later ledger from `opened_on` until `cleared_on`, if ever.
     """
     first_days = [
-        F.min(F.when(F.col("side") == side, day_of("posted_at"))).alias(side) for side in SIDES
+        F.min(F.when(F.col("side") == side, day_of("posted_at"))).alias(side) for side in LEDGERS
     ]
-    opened_on = F.least(*SIDES)
+    opened_on = F.least(*LEDGERS)
     return (
         _postings(left, right)
         .where(F.col("application_id").isNotNull())
         .groupBy("application_id")
         .agg(*first_days)
-        .where(differs(*SIDES))
+        .where(differs(*LEDGERS))
         .select(
             "application_id",
             F.when(opened_on == F.col("LEFT"), "RIGHT").otherwise("LEFT").alias("waiting_for"),
             opened_on.alias("opened_on"),
-            F.when(all_present(*SIDES), F.greatest(*SIDES)).alias("cleared_on"),
+            F.when(all_present(*LEDGERS), F.greatest(*LEDGERS)).alias("cleared_on"),
         )
     )
 
@@ -162,7 +162,7 @@ def open_items_daily(left: DataFrame, right: DataFrame, overdue_days: int = 3) -
     )
     return roll_forward(
         open_items(left, right).select("waiting_for", moves),
-        named_series(left.sparkSession, "waiting_for", SIDES),
+        named_series(left.sparkSession, "waiting_for", LEDGERS),
         days_spanned(_postings(left, right), day_of("posted_at")),
         {
             "still_open": F.col("opened") - F.col("cleared"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import all_present, differs, first_that_applies
 from creditloom.functions.dates import day_of
 from creditloom.operators import reconcile
+from creditloom.operators.joins import lookup
 from creditloom.operators.reconcile import SIDES
 from creditloom.operators.rows import repeat_rows, union_sources
 from creditloom.sources.versioned_table import VersionedTable
@@ -105,7 +106,7 @@ def _pairings(arrived: DataFrame, postings: DataFrame) -> DataFrame:
     in_window = F.abs(new.entry.posted_at - found.entry.posted_at) <= F.lit(POSTING_WINDOW)
     # Two entries of one batch find each other twice; only the search for the left one counts.
     is_first_meeting = is_left | (found.batch_no < new.batch_no)
-    pairs = searches.join(nearby, place).where(in_window & is_first_meeting)
+    pairs = lookup(searches, nearby, place, ["new"], "inner").where(in_window & is_first_meeting)
     left, right = F.when(is_left, found).otherwise(new), F.when(is_left, new).otherwise(found)
 
     def line(**values: Column) -> Column:

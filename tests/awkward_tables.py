@@ -42,7 +42,7 @@ DECISIONS = ["APPROVED"] * 6 + ["REJECTED", "REJECTED", "PENDING", "approved", "
 RESULTS = ["SUCCESS"] * 8 + ["FAILED", "PROCESSING", "SUCCESS ", None]
 AMOUNTS = [*_decimals("100 100 100 100.01 95 105 10000 0 -100 1234567890123456.78"), None]
 RATES = [*_decimals("0.12 0.12 0.18 0.12345 0 -0.000049"), None]
-PRODUCTS = ["A", "A", "A", "B", "B", "白 条/1"]
+PRODUCTS = ["A", "A", "A", "B", "B", "白 条/1", ""]
 REMARKS = ["", " ", "授信ab", "a\r\nb", "🙂𠮷ｶ", "　x\t", "长" * 40_000, None, None]
 STAGES = ["APPLY", "REVIEW", "SIGN", "DISBURSE"] * 3 + ["ERROR"] * 9 + ["CLOSE", "apply", None]
 

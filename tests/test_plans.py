@@ -5,6 +5,8 @@ import re
 import pytest
 
 from creditloom.catalog import all_queries
+from creditloom.plans.metrics.conversion import link_drawdowns
+from creditloom.sources.tables import ParquetTables
 from tests.support import NO_BROADCAST, physical_plan, sample_folder, settings
 
 # The shuffles that each query needs when nothing may be broadcast.
@@ -55,3 +57,13 @@ def test_a_daily_extract_filters_and_prunes_in_the_scan(spark):
 @pytest.mark.parametrize("name", ["stage_times", "stuck_cases", "stage_transitions"])
 def test_error_traces_are_read_only_where_they_are_needed(spark, name):
     assert "detail" not in plan_of(spark, name)
+
+
+def test_tables_bucketed_by_application_are_linked_without_a_shuffle(spark, tmp_path):
+    tables = ParquetTables(spark, sample_folder("sf0.001"))
+    names = ("credit_application", "drawdown")
+    for name in names:
+        bucketed = tables[name].write.bucketBy(4, "application_id")
+        bucketed.saveAsTable(name, path=str(tmp_path / name))
+    with settings(spark, NO_BROADCAST):
+        assert "Exchange" not in physical_plan(link_drawdowns(*map(spark.table, names)))
