@@ -21,8 +21,7 @@ from creditloom.plans.pricing import monitor as price_monitor
 from creditloom.plans.process.monitor import MAX_WAIT, run_process_monitor
 from creditloom.plans.reconcile.certificate import run_certified_report
 from creditloom.plans.reconcile.report import run_reconciliation
-from creditloom.plans.reports import daily_risk, exports
-from creditloom.plans.reports.nightly import NightlyRun
+from creditloom.plans.reports import daily_risk, exports, nightly
 from creditloom.plans.segments.whitelists import TARGET_DIMENSIONS, run_target_segment_report
 from creditloom.plans.upkeep import backfill, history, merges, restatement
 from creditloom.scope import Scope
@@ -96,7 +95,10 @@ def _plain_job(job: Callable, options: Sequence[str]) -> tuple[Action, Sequence[
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the whole nightly job, from the raw extracts to the published report."""
     tables = ParquetTables(spark, args.data)
-    NightlyRun(spark, tables, args.out, args.run_id, _scope(args)).execute()
+    night = nightly.NightlyRun(spark, tables, args.out, args.run_id, _scope(args))
+    night.execute()
+    if args.workbooks:
+        export_daily_workbooks(spark, night.report_folder, nightly.WORKBOOK_TABS, night.scope)
 
 
 def _risk_report(spark: SparkSession, args: Namespace) -> None:
@@ -187,7 +189,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
-    "nightly": (_nightly, (*_SCOPED, "run-id")),
+    "nightly": (_nightly, (*_SCOPED, "run-id", "workbooks")),
     "extract-applications": (_extract_applications, _CONNECTION),
     "extract-ledger": (_extract_ledger, (*_CONNECTION, "cut-off")),
     "extract-legacy": (_extract_legacy, ("data", *_CONNECTION)),

@@ -20,6 +20,13 @@ from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.journal import Journal
 from creditloom.sources.tables import Tables
 
+# The tabs of the daily workbook, with the order of their lines.
+WORKBOOK_TABS = {
+    "conversion": ["product"],
+    "credit": ["product"],
+    "drawdown": ["product", "status"],
+}
+
 
 class RecordsLost(RuntimeError):
     """The store does not hold what the extracts delivered, so nothing may be published."""
@@ -43,6 +50,11 @@ class NightlyRun:
     def _records(self) -> str:
         return f"{self.out}/records"
 
+    @property
+    def report_folder(self) -> str:
+        """Where the sheets and their manifest are published."""
+        return f"{self.out}/report"
+
     @property
     def store(self) -> pulls.RecordStore:
         """The cleaned, quarantined and voided records of all runs."""
@@ -69,7 +81,7 @@ class NightlyRun:
 
     def conversion(self) -> DataFrame:
         """The published conversion sheet for this run's days and products."""
-        return DailyTable.open(self.spark, f"{self.out}/report/conversion").read(self.scope)
+        return DailyTable.open(self.spark, f"{self.report_folder}/conversion").read(self.scope)
 
     def _store_applications(self) -> None:
         pulls.run_credit_pull(self.tables, self._records, self.scope)
@@ -118,4 +130,4 @@ class NightlyRun:
             Sheet("credit", credit_summary(credit, by), "biz_date", "approved_amount"),
             Sheet("drawdown", requests, "draw_date", "amount"),
         ]
-        write_report_bundle(sheets, f"{self.out}/report", self.scope)
+        write_report_bundle(sheets, self.report_folder, self.scope)

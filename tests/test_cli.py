@@ -8,6 +8,7 @@ from creditloom.sources.bundle import manifest_table
 from creditloom.sources.standin import stand_in
 from creditloom.sources.tables import ParquetTables
 from creditloom.sources.versioned_table import VersionedTable
+from creditloom.sources.workbook import read_workbooks
 from tests.support import rows_of
 
 
@@ -25,6 +26,13 @@ def test_a_job_runs_for_the_given_days_and_products(spark, awkward_folder, out):
     assert set(rows_of(spark.read.parquet(f"{out}/payouts"), "product")) == {("B",)}
 
 
+def test_the_nightly_command_goes_from_raw_extracts_to_workbooks(spark, awkward_folder, out):
+    night = ["--run-id", "leap-day", "--days", "2024-02-29", "2024-02-29", "--workbooks"]
+    main(["nightly", "--data", awkward_folder, "--out", out, *night])
+    tabs = rows_of(read_workbooks(spark, f"{out}/report/workbooks"), "report_date", "sheet")
+    assert set(tabs) == {("2024-02-29", tab) for tab in ("conversion", "credit", "drawdown")}
+
+
 def test_an_extract_takes_its_connection_from_the_options(spark, awkward_folder, out):
     ledger = ParquetTables(spark, awkward_folder)["ledger_right"]
     with stand_in("ledger_right", ledger) as database:
