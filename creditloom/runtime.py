@@ -35,16 +35,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage by writing `rows` to shared scratch space, where executor loss cannot reach.
-
-    The folder that this creates is removed again when the application ends.
-    """
-    spark = rows.sparkSession
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Create a new, uniquely named `scratch_folder` that is removed when the application ends."""
     path = scratch_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(path)
     created = spark._jvm.org.apache.hadoop.fs.Path(path)
-    created.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(created)
+    system = created.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(created)
+    system.deleteOnExit(created)
+    return path
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Cut lineage by writing `rows` to shared scratch space, where executor loss cannot reach."""
+    spark = rows.sparkSession
+    path = f"{temporary_folder(spark, label)}/rows"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

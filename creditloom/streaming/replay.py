@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import day_of
-from creditloom.runtime import run_together, scratch_folder
+from creditloom.runtime import run_together, temporary_folder
 from creditloom.sources.files import Folder
 from creditloom.sources.tables import Tables
 from creditloom.streaming.live_table import LiveTable
@@ -39,7 +39,7 @@ def replay(live: LiveTable, tables: Tables, deliveries: int = 3) -> DataFrame:
 
     Every delivery holds days from all over the history, so most rows arrive far out of order.
     """
-    depot = Folder(live.spark, scratch_folder(live.spark, "replay"))
+    depot = Folder(live.spark, temporary_folder(live.spark, "replay"))
     stagings = [
         partial(_stage, tables[name], arrived_at, deliveries, f"{depot.path}/staged/{name}")
         for name, arrived_at in live.sources.items()
