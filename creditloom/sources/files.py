@@ -79,16 +79,17 @@ class Folder:
         """
         description = {"schema": schema.jsonValue(), "layout": layout}
         recorded = self._description() if self.has(TABLE_FILE) else None
-        is_foreign = recorded["layout"] != layout if recorded else bool(self.names())
+        is_foreign = recorded["layout"] != layout if recorded else set(self.names()) - {TABLE_FILE}
         if is_foreign:
             raise FileExistsError(f"{self.path} holds something other than this kind of table")
         if recorded != description:
             self.write_text(TABLE_FILE, json.dumps(description), overwrite=True)
 
     def _description(self) -> dict:
+        """Empty if a run was stopped while it was recording the description."""
         if not self.has(TABLE_FILE):
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return json.loads(self.read_text(TABLE_FILE))
+        return json.loads(self.read_text(TABLE_FILE) or "{}")
 
     def table_schema(self) -> StructType:
         """The schema recorded by `claim_for_table`."""

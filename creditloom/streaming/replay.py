@@ -39,6 +39,8 @@ def replay(live: LiveTable, tables: Tables, deliveries: int = 3) -> DataFrame:
 
     Every delivery holds days from all over the history, so most rows arrive far out of order.
     """
+    if deliveries < 2:
+        raise ValueError("a stop needs at least one delivery before it and one after")
     depot = Folder(live.spark, temporary_folder(live.spark, "replay"))
     stagings = [
         partial(_stage, tables[name], arrived_at, deliveries, f"{depot.path}/staged/{name}")

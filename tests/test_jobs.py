@@ -20,36 +20,19 @@ from creditloom.scope import Scope
 from creditloom.sources.bundle import export_daily_workbooks, manifest_table
 from creditloom.sources.tables import ParquetTables
 from creditloom.sources.workbook import read_workbooks
+from tests.records import (
+    FIRST,
+    SECOND,
+    applications,
+    drawdowns,
+    pulled_applications,
+    pulled_drawdowns,
+)
 from tests.support import assert_rows, data_files, frame, rows_of, table
 
-FIRST, SECOND = "2024-03-01", "2024-03-02"
 SECOND_DAY = Scope([date(2024, 3, 2)])
 
 
-def applications(spark, *rows):
-    usual = dict(customer_id=1, product="A", biz_date=FIRST, status="APPROVED", amount=100)
-    numbered = [{"application_id": n, **row} for n, row in enumerate(rows, start=1)]
-    return table(spark, "credit_application", numbered, row_version=2, **usual)
-
-
-def drawdowns(spark, *rows):
-    usual = dict(application_id=1, product="A", draw_date=FIRST, status="SUCCESS", amount=10)
-    numbered = [{"drawdown_id": n, **row} for n, row in enumerate(rows, start=1)]
-    return table(spark, "drawdown", numbered, row_version=2, **usual)
-
-
-def pulled_applications(spark, *rows):
-    usual = dict(customer_id=1, product="a", biz_date="20240301", status="approved", amount="100")
-    numbered = [{"load_id": n, "application_id": n, **row} for n, row in enumerate(rows, start=1)]
-    return table(spark, "raw_application", numbered, row_version=1, extracted_at=SECOND, **usual)
-
-
-def pulled_drawdowns(spark, *rows):
-    usual = dict(application_id=1, product="a", draw_date="20240301", status="success", amount="10")
-    numbered = [{"load_id": n, "drawdown_id": n, **row} for n, row in enumerate(rows, start=1)]
-    return table(spark, "raw_drawdown", numbered, row_version=1, extracted_at=SECOND, **usual)
-
-
 def test_an_invalid_newest_version_is_quarantined_until_a_rerun_corrects_it(spark, out):
     versions = [{}, {"biz_date": SECOND}]
     versions += [{"application_id": 2, "row_version": 2, "biz_date": SECOND, "amount": "1,200"}]

@@ -13,6 +13,7 @@ from creditloom.operators.rows import latest_per_key
 from creditloom.scope import Scope
 from creditloom.sources.bundle import Sheet, manifest_table, write_report_bundle
 from creditloom.sources.daily_table import DailyTable
+from creditloom.sources.files import TABLE_FILE
 from creditloom.sources.journal import Journal
 from creditloom.sources.versioned_table import VersionedTable
 from tests.support import assert_rows, data_files, frame
@@ -90,6 +91,12 @@ def test_a_folder_with_someone_elses_files_is_refused(spark, tmp_path):
     assert foreign.read_text() == "keep"
 
 
+def test_a_stop_while_claiming_the_folder_does_not_block_the_next_run(spark, tmp_path):
+    (tmp_path / TABLE_FILE).touch()
+    written = VersionedTable(spark, str(tmp_path)).replace(frame(spark, SCHEMA, STORED))
+    assert_rows(written, STORED)
+
+
 def test_a_table_is_reopened_in_its_own_layout_and_refuses_any_other(spark, daily, out):
     assert_rows(DailyTable.open(spark, out).read(FIRST_DAY), STORED[:3])
     for other in (DailyTable(spark, out, "another_day"), VersionedTable(spark, out)):
