@@ -6,10 +6,6 @@ part of one pass. All joins go through `lookup`, which splits the edges of a hub
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +13,8 @@ from creditloom.operators.joins import lookup
 from creditloom.operators.rows import stack
 from creditloom.runtime import materialize
 
-# A contracted graph this small (3 MB) is finished by one task instead of further passes.
-EDGES_FOR_ONE_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, finish_at: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the undirected bigint edges (`a`, `b`) with a node of its `component`.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
@@ -33,11 +26,10 @@ def connected_components(edges: DataFrame, finish_at: int = EDGES_FOR_ONE_TASK)
     while True:
         merges.append(materialize(_choose_leaders(edges, seed=len(merges)), "leaders"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
-        remaining = edges.count()
-        if remaining <= finish_at:
+        if edges.isEmpty():
             break
 
-    labels = _finish_in_one_task(edges) if remaining else merges.pop()
+    labels = merges.pop()
     for merge in reversed(merges):
         later = materialize(labels.toDF("component", "_later"), "labels")
         labels = lookup(merge, later, ["component"], spread_by=["node"]).select(
@@ -69,23 +61,6 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    """Label a remainder whose size was checked, by hooking trees together and flattening them."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
-
-
 def trace_roots(links: DataFrame) -> DataFrame:
     """For each `node` of a forest given as (`node`, `parent`): its `root` and its `depth`.
 
