@@ -12,6 +12,9 @@ from creditloom.llm.tokens import default_tokenizer_file, tokenize_into_pieces
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
+# Keeping a bad document is held to be four times as costly as losing a clean one.
+MIN_CLEAN_PROBABILITY = 0.8
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 
@@ -29,7 +32,7 @@ def ratings_of(labels: DataFrame) -> DataFrame:
 def grade_by_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """`grade_documents` with a model of the `labels`; what is probably clean is kept."""
     model = fit_quality_model(documents, ratings_of(labels))
-    return grade_documents(documents, model, min_grade=CLEAN)
+    return grade_documents(documents, model, CLEAN, MIN_CLEAN_PROBABILITY)
 
 
 def draw_source_mix(documents: DataFrame) -> DataFrame:

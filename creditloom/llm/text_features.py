@@ -34,19 +34,21 @@ def hashed_features(text: bytes, bits: int) -> tuple[np.ndarray, np.ndarray]:
     shapes = np.frombuffer(b"\n%b\n\n" % text.translate(_SHAPES), np.uint8).astype(np.uint32)
     triples = (shapes[:-2] << 16) | (shapes[1:-1] << 8) | shapes[2:]
 
-    columns, values = [], []
-    for family, items in enumerate((word_hashes, prefixes, triples, _repeat_gaps(word_hashes))):
-        distinct, counts = np.unique(items, return_counts=True)
-        tagged = distinct.astype(np.uint64) * 4 + family
-        columns.append((tagged * _MULTIPLIER) >> (64 - bits))
-        values.append(np.sqrt(counts / len(items)))
-    return np.concatenate(columns).astype(np.int32), np.concatenate(values).astype(np.float32)
+    families = (word_hashes, prefixes, triples, _repeat_gaps(word_hashes))
+    sizes = np.array([len(items) for items in families])
+    family = np.repeat(np.arange(4, dtype=np.uint64), sizes)
+    items = np.concatenate(families, dtype=np.uint64, casting="unsafe")
+    columns = (((items << 2) | family) * _MULTIPLIER) >> (64 - bits)
+    found, counts = np.unique(((columns << 2) | family).astype(np.int32), return_counts=True)
+    return found >> 2, np.sqrt(counts / sizes[found & 3], dtype=np.float32)
 
 
 def _repeat_gaps(word_hashes: np.ndarray) -> np.ndarray:
     """For each pair of words, the bit length of the distance to its last occurrence; 0 if new."""
     pairs = word_hashes.copy()
-    pairs[1:] |= word_hashes[:-1] << 32
-    places = np.argsort(pairs, kind="stable")
-    gaps = np.where(np.diff(pairs[places]) == 0, np.diff(places), 0)
-    return np.frexp(np.append(gaps, 0))[1]
+    pairs[1:] += word_hashes[:-1] * _MULTIPLIER
+    # With a pair's hash above its position, one sort lines up each pair's occurrences in order.
+    placed = np.sort((pairs << 32) | np.arange(len(pairs), dtype=np.uint64))
+    gaps = np.zeros(len(pairs))
+    gaps[1:] = (placed[1:] - placed[:-1]) * (placed[1:] >> 32 == placed[:-1] >> 32)
+    return np.frexp(gaps)[1]
