@@ -32,7 +32,7 @@ def prose(seed: int, words: int) -> str:
 
 def documents(spark: SparkSession, texts: Iterable[str | tuple | None]) -> DataFrame:
     """Documents from texts, numbered in order, or from (`doc_id`, `text`, ...) tuples."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)]
     return frame(spark, DOCUMENTS, rows)
 
 

@@ -17,7 +17,8 @@ def sha256(text):
 
 
 def test_adjacent_turns_of_a_role_merge_and_only_assistant_text_is_masked(spark):
-    turns = [(1, 2, "assistant", "é"), (1, 0, "user", "hi <|im_end|>"), (1, 3, "assistant", "b\\n")]
+    turns = [(1, 2, "assistant", "é"), (1, 3, "assistant", "b\\n")]
+    turns += [(1, 0, "user", "hi <|im_end|>")]
     formatted = format_conversations(frame(spark, TURNS, turns))
     (row,) = formatted.collect()
     assert row.formatted == (
@@ -26,7 +27,7 @@ def test_adjacent_turns_of_a_role_merge_and_only_assistant_text_is_masked(spark)
     )
     assert row.n_messages == 2
     data = row.formatted.encode()
-    assert [data[start : start + length].decode() for start, length in row.loss_mask] == ["é", "b\\n"]
+    assert [data[start:][:length].decode() for start, length in row.loss_mask] == ["é", "b\\n"]
     assert "Python" not in physical_plan(formatted)
 
 
@@ -41,10 +42,11 @@ def test_hostile_roles_and_texts_read_back_exactly(spark):
         ]
         for conv_id in range(150)
     }
-    rows = [(n, turn, *said) for n, turns in conversations.items() for turn, said in enumerate(turns)]
+    rows = [(n, at, *said) for n, turns in conversations.items() for at, said in enumerate(turns)]
     text, mask = F.col("formatted"), F.col("loss_mask")
     formatted = format_conversations(frame(spark, TURNS, chance.sample(rows, len(rows))))
-    assert set(rows_of(formatted.select("conv_id", parse_turns(text), masked_text(text, mask)))) == {
+    read_back = formatted.select("conv_id", parse_turns(text), masked_text(text, mask))
+    assert set(rows_of(read_back)) == {
         (conv_id, tuple(turns), "".join(said for role, said in turns if role == "assistant"))
         for conv_id, turns in conversations.items()
     }
@@ -54,7 +56,8 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     long = "<\\\\|" * 50_000
     rows = [(None, None, "assistant", long), (None, 5, None, None), (None, 0, "user", "b")]
     rows += [(None, 0, "user", "a"), (None, 0, "user", "a")]
-    audit = audit_conversations(format_conversations(with_clashing_columns(frame(spark, TURNS, rows))))
+    turns = with_clashing_columns(frame(spark, TURNS, rows))
+    audit = audit_conversations(format_conversations(turns))
     said = f"user\na\nuser\na\nuser\nb\n\n\nassistant\n{long}\n"
     assert audit.first()[:5] == (None, 5, sha256(said), len(long), sha256(long))
 

@@ -40,7 +40,7 @@ def test_a_shared_passage_goes_but_a_shared_line_stays(spark):
     passage, own = lines(0, 60), lines(100, 20)
     texts = [passage, own[:10] + passage + own[10:], [*lines(200, 9), passage[5], *lines(300, 9)]]
     result = remove_repeated_chunks(documents(spark, map("\n".join, texts)))
-    first, second, third = (text.split("\n") for _, text in sorted(rows_of(result, "doc_id", "text")))
+    first, second, third = (row.text.split("\n") for row in result.sort("doc_id").collect())
     assert (first, third) == (texts[0], texts[2])
     assert [line for line in second if line not in passage] == own
     assert len(second) <= len(own) + 10

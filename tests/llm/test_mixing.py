@@ -45,9 +45,11 @@ def test_weights_repeat_by_code_point_with_null_last(spark):
 
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     sized = frame(spark, SIZED, [("a", 10), ("b", 100), ("c", 800), (None, 90), ("empty", 0)])
-    weights = frame(spark, WEIGHTS, [("a", 5), ("b", 2), ("c", 3), (None, 1), ("empty", 1), ("x", 9)])
-    expected = [("a", 10, 30), ("b", 100, 300), ("c", 800, 502.5), (None, 90, 167.5), ("empty", 0, 0)]
-    assert_rows(mixing.source_targets(sized, weights), expected)
+    weights = [("a", 5), ("b", 2), ("c", 3), (None, 1), ("empty", 1), ("absent", 9)]
+    assert_rows(
+        mixing.source_targets(sized, frame(spark, WEIGHTS, weights)),
+        [("a", 10, 30), ("b", 100, 300), ("c", 800, 502.5), (None, 90, 167.5), ("empty", 0, 0)],
+    )
 
 
 def test_a_source_of_many_blocks_meets_both_totals_however_it_is_partitioned(spark):

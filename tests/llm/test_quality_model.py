@@ -21,7 +21,8 @@ def test_known_weights_and_thresholds_are_recovered():
     weights, thresholds = np.array([-2.0, 0.0, 1.0, 3.0]), np.array([-1.0, 0.5, 2.5])
     columns = luck.integers(4, size=20_000)
     grades = 10 * np.searchsorted(thresholds, weights[columns] + luck.logistic(size=20_000))
-    blocks = [SparseRows(np.ones(10_000, int), half, np.ones(10_000)) for half in np.split(columns, 2)]
+    ones = np.ones(10_000, int)
+    blocks = [SparseRows(ones, half, ones) for half in np.split(columns, 2)]
     model = fit_ordinal(blocks, grades, width=4, penalty=1e-6)
     assert model.grades == (0, 10, 20, 30)
     shift = model.weights[1]
@@ -68,7 +69,9 @@ def test_odd_rows_and_odd_ratings(spark):
     assert {row.doc_id for row in graded if row.kept} - {8} == {3, 4, 6, None}
 
 
-@pytest.mark.parametrize("ratings, verdict", [([], (None, 1.0, True)), ([(0, 0)], (0.0, 0.0, False))])
+@pytest.mark.parametrize(
+    "ratings, verdict", [([], (None, 1.0, True)), ([(0, 0)], (0.0, 0.0, False))]
+)
 def test_fewer_than_two_grades(spark, ratings, verdict):
     corpus = documents(spark, ["some words"])
     model = fit_quality_model(corpus, frame(spark, RATINGS, ratings))

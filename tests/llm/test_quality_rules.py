@@ -48,7 +48,8 @@ def calibrate(spark, strata):
         for is_good, counts in zip((True, False), both)
         for flaws in counts
     ]
-    measures = frame(spark, FLAW_MEASURES, [(n, *case[:2], 1, False) for n, case in enumerate(cases)])
+    rows = [(n, stratum, flaws, 1, False) for n, (stratum, flaws, _) in enumerate(cases)]
+    measures = frame(spark, FLAW_MEASURES, rows)
     labels = frame(spark, LABELS, [(n, case[2]) for n, case in enumerate(cases)])
     return {row.stratum: row for row in rules.calibrate_cutoffs(measures, labels, FLAWS).collect()}
 

@@ -83,9 +83,8 @@ def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
 def test_odd_rows_and_a_passage_in_most_documents(spark, options):
     chance = random.Random(1)
     footer = prose(0, 14)
-    rows = odd_documents() + [
-        (chance.randrange(10, 10**6), f"{prose(n % 50, 9)} {footer} {prose(n, 9)}") for n in range(150)
-    ]
+    texts = [f"{prose(n % 50, 9)} {footer} {prose(n, 9)}" for n in range(150)]
+    rows = odd_documents() + [(chance.randrange(10, 10**6), text) for text in texts]
     result = remove_repeated_substrings(with_clashing_columns(documents(spark, rows)), **options)
     assert rows_of(result) == brute_force(rows, 50)
 
