@@ -12,22 +12,19 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import holds
 from creditloom.runtime import materialize
 
-# Customers are pooled in grid cells this many standard deviations wide before clustering. That
-# is far finer than any cluster, and keeps the cost of an iteration from growing with the table.
-CELL_WIDTH = 0.1
+LLOYD_STEPS = 40
+
+# More rounds of seeding than the default, so that a few far outliers do not use them all up.
+SEEDING_ROUNDS = 5
 
 
 def _fit_centres(complete: DataFrame, point: Sequence[Column], count: int) -> list[list[float]]:
-    """Weighted k-means over the cells' own means; the centres come in ascending order."""
-    cells = complete.groupBy(*[F.floor(value / CELL_WIDTH) for value in point]).agg(
-        F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("customers")
+    """K-means over the distinct points, weighted by their customers; the centres in order."""
+    points = materialize(complete.groupBy(F.array(*point).alias("point")).count(), "points")
+    k_means = KMeans(
+        k=count, weightCol="count", initSteps=SEEDING_ROUNDS, maxIter=LLOYD_STEPS, tol=0, seed=0
     )
-    cells = materialize(cells.select("mean", "customers"), "cells")
-    few = cells.take(count + 1)
-    if len(few) <= count:
-        return sorted(cell.mean for cell in few)
-    k_means = KMeans(k=count, weightCol="customers", maxIter=100, tol=0.01, seed=0)
-    model = k_means.fit(cells.withColumn("features", array_to_vector("mean")))
+    model = k_means.fit(points.withColumn("features", array_to_vector("point")))
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
@@ -50,11 +47,10 @@ def customer_clusters(profiles: DataFrame, count: int = 6) -> DataFrame:
     if customers:
         scales = zip(traits, means, spreads)
         point = [(trait - mean) / (spread or 1) for trait, mean, spread in scales]
+        # MLlib cannot cluster a single point, which is its own centre.
+        centres = _fit_centres(complete, point, count) if any(spreads) else [[0.0] * len(point)]
         distances = F.array(
-            *[
-                sum((value - middle) ** 2 for value, middle in zip(point, centre))
-                for centre in _fit_centres(complete, point, count)
-            ]
+            *[sum((value - middle) ** 2 for value, middle in zip(point, at)) for at in centres]
         )
         cluster_no = F.when(is_complete, F.array_position(distances, F.array_min(distances)))
     return profiles.select(

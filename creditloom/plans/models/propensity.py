@@ -41,10 +41,8 @@ def approval_scores(credit: DataFrame, profiles: DataFrame, score_from: date) ->
         {"is_approved": is_approved(), **inputs}
     )
     is_past = F.col("biz_date") < F.lit(score_from)
-    probability = fit_scorecard(decided.where(is_past), "is_approved", list(inputs), CATEGORIES)
-    return decided.where(~is_past).select(
-        "application_id", "is_approved", probability.alias("probability")
-    )
+    score = fit_scorecard(decided.where(is_past), "is_approved", list(inputs), CATEGORIES)
+    return score(decided.where(~is_past)).select("application_id", "is_approved", "probability")
 
 
 def draw_scores(
@@ -65,7 +63,6 @@ def draw_scores(
         {"drew": holds(days_to_first_draw() <= horizon_days), **inputs}
     )
     settled = labelled.where(F.col("biz_date") < F.date_sub(F.lit(score_from), horizon_days))
-    probability = fit_scorecard(settled, "drew", list(inputs), CATEGORIES)
-    return labelled.where(F.col("biz_date") >= F.lit(score_from)).select(
-        "application_id", "drew", probability.alias("probability")
-    )
+    score = fit_scorecard(settled, "drew", list(inputs), CATEGORIES)
+    recent = labelled.where(F.col("biz_date") >= F.lit(score_from))
+    return score(recent).select("application_id", "drew", "probability")

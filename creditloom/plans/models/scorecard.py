@@ -1,59 +1,64 @@
-"""A logistic scorecard that MLlib fits and a plain column expression applies."""
+"""A logistic scorecard over numbers and categories with any number of values."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.runtime import cached, run_together
+from creditloom.runtime import cached
 
-# The most frequent values of all categories get a weight each. Rarer and unseen values, and null,
-# are scored at the baseline.
-MAX_CATEGORY_VALUES = 128
+# Every category value is hashed to two of this many weights, so that two values which share one
+# weight are still told apart by their other one.
+WEIGHTS = 2**16
+HASHES_PER_VALUE = 2
 
-# A ridge penalty worth this many rows: it steadies small samples and fades on large ones.
-PRIOR_ROWS = 10
+# The inverse variance of each weight before any row is seen. It steadies rare values and small
+# samples, and fades on large ones.
+PRIOR_PRECISION = 2.0
 
-# Log-odds are held within this, so that a probability is never exactly 0 or 1.
-MAX_LOG_ODDS = 15.0
-
-
-def _frequent_values(training: DataFrame, categories: Sequence[str]) -> list[tuple[str, str]]:
-    values = training.unpivot([], list(categories), "category", "value").dropna()
-    frequent = values.groupBy(*values.columns).count().orderBy(F.desc("count"), *values.columns)
-    return [(row.category, row.value) for row in frequent.take(MAX_CATEGORY_VALUES)]
+# A probability stays this far from 0 and from 1.
+LEAST_DOUBT = 1e-7
 
 
 def fit_scorecard(
     training: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str]
-) -> Column:
-    """Learn the chance that the boolean `outcome` is true, as an expression over the inputs.
+) -> Callable[[DataFrame], DataFrame]:
+    """Learn the chance that the boolean `outcome` is true; the result adds it as `probability`.
 
-    A missing number counts as the training mean plus a weight for being missing, so every row
-    gets a score. Without both outcomes to learn from, the score is the smoothed training share.
+    A missing number counts as the training mean plus a weight for being missing, and a null or
+    unseen category value adds nothing, so every row gets a score. Without both outcomes to learn
+    from, the score is the smoothed training share.
     """
     with cached(training.select(outcome, *numbers, *categories)) as examples:
-        totals = examples.agg(F.count("*"), F.count_if(outcome), *map(F.avg, numbers))
-        (rows, positives, *means), values = run_together(
-            training.sparkSession, totals.first, lambda: _frequent_values(examples, categories)
-        )
-        if positives in (0, rows):
-            return F.lit((positives + 1) / (rows + 2))
-
-        terms = [F.coalesce(F.col(n) - F.lit(mean), F.lit(0.0)) for n, mean in zip(numbers, means)]
-        terms += [F.col(name).isNull().cast("double") for name in numbers]
-        terms += [F.col(name).eqNullSafe(value).cast("double") for name, value in values]
-        model = LogisticRegression(regParam=PRIOR_ROWS / rows, tol=1e-5).fit(
-            examples.select(
-                F.col(outcome).cast("double").alias("label"),
-                array_to_vector(F.array(*terms)).alias("features"),
-            )
-        )
-    points = [term * float(weight) for term, weight in zip(terms, model.coefficients.toArray())]
-    log_odds = sum(points, F.lit(model.intercept))
-    limited = F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
-    return 1 / (1 + F.exp(-limited))
+        count, positives, means, spreads = examples.agg(
+            F.count("*"),
+            F.count_if(outcome),
+            F.array(*map(F.avg, numbers)),
+            F.array(*map(F.stddev_pop, numbers)),
+        ).first()
+        if positives in (0, count):
+            return lambda rows: rows.withColumn("probability", F.lit((positives + 1) / (count + 2)))
+
+        copies = range(HASHES_PER_VALUE)
+        terms = {f"_{name}_{copy}": F.col(name) for name in categories for copy in copies}
+        for name, mean, spread in zip(numbers, means, spreads):
+            scaled = (F.col(name) - F.lit(mean)) / (spread or 1.0)
+            terms[f"_{name}_scaled"] = F.coalesce(scaled, F.lit(0.0))
+            terms[f"_{name}_missing"] = F.col(name).isNull().cast("double")
+        hasher = FeatureHasher(numFeatures=WEIGHTS, inputCols=list(terms), outputCol="features")
+        labelled = examples.withColumns({**terms, "label": F.col(outcome).cast("double")})
+        learner = LogisticRegression(regParam=PRIOR_PRECISION / count, standardization=False)
+        model = learner.setTol(1e-5).fit(hasher.transform(labelled))
+
+    def score(rows: DataFrame) -> DataFrame:
+        chance = vector_to_array(F.col("probability"))[1]
+        limited = F.greatest(F.least(chance, F.lit(1 - LEAST_DOUBT)), F.lit(LEAST_DOUBT))
+        scored = model.transform(hasher.transform(rows.withColumns(terms)))
+        return scored.select(*rows.columns, limited.alias("probability"))
+
+    return score

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import safe_ratio
@@ -12,24 +12,29 @@ from creditloom.operators.calendar import roll_forward
 
 SERIES = ["product", "channel"]
 
-# A day off its weekday's median by more than this factor, such as a holiday or a campaign, does
-# not count toward the trend. A trend is used only if it rests on enough days.
-UNUSUAL_FACTOR = 1.5
-MIN_TREND_DAYS = 21
+# A day is unusual, like a holiday or a campaign, if it is off the median of that weekday in the
+# weeks around it both by this share and by this many times the chance variation of a count.
+UNUSUAL_SHARE = 0.35
+UNUSUAL_DEVIATIONS = 3
+WEEKS_AROUND = 3
+
+# The relative growth per day that is plausible before any day is seen. The less evidence there is
+# for a trend, the more it is shrunk toward none.
+PLAUSIBLE_GROWTH = 0.005
 
 
 def volume_forecast(
-    credit: DataFrame, start: date, horizon_days: int = 14, history_weeks: int = 8
+    credit: DataFrame, start: date, horizon_days: int = 14, half_life_days: float = 28
 ) -> DataFrame:
     """The `forecast` and `actual` applications per product, channel and day from `start` on.
 
     A single channel is too noisy to show a weekly pattern or a trend, so both are learned per
-    product: the median of each weekday, times a linear trend through the ordinary days. A channel
-    gets its recent share of that. Only the `history_weeks` before `start` are learned from.
+    product: the mean of each weekday, with unusual days evened out, times a linear trend. A channel
+    gets its share of that. All days before `start` count, half as much with every `half_life_days`.
     """
     history = credit.where(F.col("biz_date") < F.lit(start))
-    first_day = F.greatest(F.min("biz_date"), F.date_sub(F.lit(start), 7 * history_weeks))
-    days = history.agg(F.sequence(first_day, F.date_add(F.lit(start), horizon_days - 1))).scalar()
+    last_day = F.date_add(F.lit(start), horizon_days - 1)
+    days = history.agg(F.sequence(F.min("biz_date"), last_day)).scalar()
     day = F.col("biz_date").alias("report_date")
     arrivals = credit.select(*SERIES, day, F.lit(1).alias("actual"))
     daily = roll_forward(arrivals, history.select(*SERIES).distinct(), days, {})
@@ -37,23 +42,27 @@ def volume_forecast(
     day_no = F.date_diff("report_date", F.lit(start))
     series = Window.partitionBy(*SERIES)
     weekday = Window.partitionBy(*SERIES, F.weekday("report_date"))
-    product_day = Window.partitionBy("product", "report_date")
-    relative = safe_ratio("product_total", "typical")
-    ordinary = F.when(relative.between(1 / UNUSUAL_FACTOR, UNUSUAL_FACTOR), relative)
-
-    def learned(aggregate: Column) -> Column:
-        return aggregate.over(series)
-
-    level = learned(F.regr_intercept(ordinary, day_no))
-    slope = learned(F.regr_slope(ordinary, day_no))
-    has_trend = learned(F.count(ordinary)) >= MIN_TREND_DAYS
-    trend = F.when(has_trend, level + slope * day_no).otherwise(1.0)
-    share = safe_ratio(learned(F.sum("seen")), learned(F.sum("product_total")))
+    weeks_around = weekday.orderBy("report_date").rowsBetween(-WEEKS_AROUND, WEEKS_AROUND)
+
+    def weighted_sum(value: Column, over: WindowSpec) -> Column:
+        return F.sum(F.when(day_no < 0, F.pow(2.0, day_no / half_life_days) * value)).over(over)
+
+    def weekday_mean(value: Column) -> Column:
+        return safe_ratio(weighted_sum(value, weekday), weighted_sum(F.lit(1), weekday))
+
+    total, usual, steady = F.col("total"), F.col("usual"), F.col("steady")
+    typical, offset = F.col("typical"), F.col("offset")
+    leeway = F.greatest(UNUSUAL_SHARE * usual, UNUSUAL_DEVIATIONS * F.sqrt(usual + 1))
+    evidence = weighted_sum(typical * offset**2, series)
+    growth = weighted_sum((steady - typical) * offset, series) / (evidence + PLAUSIBLE_GROWTH**-2)
+    share = safe_ratio(weighted_sum(F.col("seen"), series), weighted_sum(total, series))
     return (
         daily.withColumn("seen", F.when(day_no < 0, F.col("actual")))
-        .withColumn("product_total", F.sum("seen").over(product_day))
-        .withColumn("typical", F.median("product_total").over(weekday))
-        .withColumn("forecast", F.greatest(F.col("typical") * trend * share, F.lit(0.0)))
+        .withColumn("total", F.sum("seen").over(Window.partitionBy("product", "report_date")))
+        .withColumn("usual", F.percentile(total, 0.5).over(weeks_around))
+        .withColumn("steady", F.when(F.abs(total - usual) > leeway, usual).otherwise(total))
+        .withColumns({"typical": weekday_mean(steady), "offset": day_no - weekday_mean(day_no)})
+        .withColumn("forecast", F.greatest(typical * (1 + growth * offset) * share, F.lit(0.0)))
         .where(day_no >= 0)
         .select(F.col("report_date").alias("biz_date"), *SERIES, "actual", "forecast")
     )
