@@ -2,7 +2,8 @@
 
 Raised and unchanged customers differ before the raise, so their plain draw rates cannot be
 compared. This is coarsened exact matching (Iacus, King and Porro, 2012): each raise is set
-against unchanged prices in the same stratum of things known at the time of approval.
+against unchanged prices in the same stratum of things known at the time of approval, and where
+there are none, in the next coarser stratum.
 """
 
 from __future__ import annotations
@@ -10,23 +11,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import holds
 from creditloom.functions.numbers import ratio, safe_ratio
+from creditloom.operators.joins import lookup
 from creditloom.plans.metrics.conversion import days_to_first_draw, link_drawdowns
 from creditloom.plans.pricing.changes import RAISED, SAME, price_changes
 from creditloom.plans.segments.profiles import with_risk_tier
+from creditloom.runtime import materialize
 from creditloom.sources.tables import Tables
 
 # Previous prices within one band of this width count as alike.
 RATE_BAND = Decimal("0.03")
+
+# A raise without a match gives these up one by one, from the last.
 STRATA = ("channel", "previous_band", "quarter")
 
 # The normal quantile for a 95% interval.
 Z_95 = 1.96
 
+_COUNTS = ("raised", "raised_drew", "unchanged", "unchanged_drew", "rise_bp")
+
 
 def repriced_approvals(tables: Tables, horizon_days: int) -> DataFrame:
     """Raised and unchanged approvals, with their strata and whether they `drew` within the horizon.
@@ -49,59 +56,125 @@ def repriced_approvals(tables: Tables, horizon_days: int) -> DataFrame:
     )
 
 
-def _variance_of_rate(successes: str, trials: str) -> Column:
+def _match_cells(cells: DataFrame, by: Sequence[str], strata: Sequence[str]) -> DataFrame:
+    """Match each cell's raises in the finest stratum that has unchanged prices.
+
+    For its raises, a cell gets the number of strata `given_up` and the `expected_rate`. Each of its
+    unchanged prices stands in for `weight` raises, of which `weighted_rate` are expected to draw.
+    """
+    levels = [Window.partitionBy(*by, *strata[:kept]) for kept in range(len(strata), -1, -1)]
+    controls = [F.sum("unchanged").over(level) for level in levels]
+    rates = list(map(safe_ratio, map(F.sum("unchanged_drew").over, levels), controls))
+    given_up = F.col("given_up")
+    weights = [
+        safe_ratio(F.sum(F.when(given_up == depth, F.col("raised")).otherwise(0)).over(level), n)
+        for depth, (level, n) in enumerate(zip(levels, controls))
+    ]
+    return (
+        cells.withColumn("given_up", sum((n == 0).cast("int") for n in controls))
+        .withColumn("expected_rate", F.coalesce(*rates))
+        .withColumn("weight", sum(weights))
+        .withColumn("weighted_rate", sum(weight * rate for weight, rate in zip(weights, rates)))
+        .fillna(0, ["weight", "weighted_rate"])
+    )
+
+
+def _customer_variance(customers: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per `group`: the summed squares of how far the effect would move without each customer.
+
+    This is the jackknife that treats a customer's approvals as one observation. It is null if one
+    customer has all the raises or all the comparisons.
+    """
+    group = Window.partitionBy(*by)
+    gap = F.col("raised_drew") - F.col("raised") * F.col("expected_rate")
+    terms = cells.select(
+        "cell",
+        "expected_rate",
+        "weight",
+        "weighted_rate",
+        F.sum("raised").over(group).alias("raises"),
+        safe_ratio(F.sum(gap).over(group), F.sum("raised").over(group)).alias("effect"),
+    )
+
+    def pull(surplus: Column, share: Column) -> Column:
+        others = F.round(F.max("raises") - F.sum(share), 6)
+        return safe_ratio(F.sum(surplus), others)
+
+    raised, unchanged, weight = F.col("raised"), F.col("unchanged"), F.col("weight")
+    as_control = weight * F.col("unchanged_drew") - unchanged * F.col("weighted_rate")
+    move = pull(gap - raised * F.col("effect"), raised) - pull(as_control, weight * unchanged)
+    return (
+        lookup(customers, terms, ["cell"], spread_by=["customer_id"])
+        .groupBy("group", "customer_id")
+        .agg((move**2).alias("square"))
+        .groupBy("group")
+        .agg(F.when(F.count("square") == F.count("*"), F.sum("square")).alias("variance"))
+    )
+
+
+def _variance_of_count(successes: str, trials: str) -> Column:
     """Smoothed by one success and one failure, so that a tiny stratum does not look certain."""
     rate = (F.col(successes) + 1) / (F.col(trials) + 2)
-    return safe_ratio(rate * (1 - rate), trials)
+    return F.col(trials) * rate * (1 - rate)
 
 
 def matched_effect(approvals: DataFrame, by: Sequence[str], strata: Sequence[str]) -> DataFrame:
     """Per group: the raised approvals' draw rate minus that of comparable unchanged ones.
 
     `expected_draw_rate` is the unchanged approvals' rate, weighted to the raised ones' strata.
-    `effect` is the gap to it, with a 95% interval; `naive_gap` is the gap without matching. Raises
-    in a stratum without any unchanged price have no comparison: `matched` counts the others.
+    `effect` is the gap to it, and `naive_gap` the gap without matching. All raises are `matched`
+    unless the group has no unchanged price; `exactly_matched` counts those alike in all `strata`.
+
+    The 95% interval counts a customer with many approvals as one observation, and is never narrower
+    than that for independent approvals.
     """
     is_raised, drew = F.col("is_raised"), F.col("drew")
-    cells = approvals.groupBy(*by, *strata).agg(
+    place = (*by, *strata, F.struct(*by).alias("group"), F.struct(*by, *strata).alias("cell"))
+    per_customer = approvals.groupBy(*place, "customer_id").agg(
         F.count_if(is_raised).alias("raised"),
         F.count_if(is_raised & drew).alias("raised_drew"),
         F.count_if(~is_raised).alias("unchanged"),
         F.count_if(~is_raised & drew).alias("unchanged_drew"),
         F.sum("change_bp").alias("rise_bp"),
     )
+    customers = materialize(per_customer, "customer-cells")
+    totals = customers.groupBy(*by, *strata, "group", "cell").agg(
+        *[F.sum(name).alias(name) for name in _COUNTS]
+    )
+    cells = materialize(_match_cells(totals, by, strata), "matched-cells")
 
     def matched_sum(value: Column) -> Column:
-        return F.sum(F.when(F.col("unchanged") > 0, value).otherwise(0))
+        return F.sum(F.when(F.col("expected_rate").isNotNull(), value).otherwise(0))
 
-    raised = F.col("raised")
+    raised, weight = F.col("raised"), F.col("weight")
     matched, observed = matched_sum(raised), matched_sum(F.col("raised_drew"))
-    expected = matched_sum(raised * safe_ratio("unchanged_drew", "unchanged"))
-    variance = _variance_of_rate("raised_drew", "raised") + _variance_of_rate(
-        "unchanged_drew", "unchanged"
-    )
-    naive_gap = safe_ratio(F.sum("raised_drew"), F.sum("raised")) - safe_ratio(
+    expected = matched_sum(raised * F.col("expected_rate"))
+    if_independent = _variance_of_count("raised_drew", "raised")
+    if_independent += weight**2 * _variance_of_count("unchanged_drew", "unchanged")
+    naive_gap = safe_ratio(F.sum("raised_drew"), F.sum(raised)) - safe_ratio(
         F.sum("unchanged_drew"), F.sum("unchanged")
     )
-    margin = Z_95 * F.col("standard_error")
+    estimates = cells.groupBy(*by, "group").agg(
+        F.sum(raised).alias("raises"),
+        matched.alias("matched"),
+        F.sum(F.when(F.col("given_up") == 0, raised).otherwise(0)).alias("exactly_matched"),
+        F.sum(F.when(weight > 0, F.col("unchanged")).otherwise(0)).alias("controls"),
+        safe_ratio(matched_sum(F.col("rise_bp")), matched).alias("mean_rise_bp"),
+        ratio("draw_rate", observed, matched),
+        ratio("expected_draw_rate", expected, matched),
+        naive_gap.alias("naive_gap"),
+        safe_ratio(observed - expected, matched).alias("effect"),
+        safe_ratio(F.sum(if_independent), matched**2).alias("least_variance"),
+    )
+    variance = F.when(F.col("variance").isNotNull(), F.greatest("variance", "least_variance"))
     return (
-        cells.groupBy(*by)
-        .agg(
-            F.sum("raised").alias("raises"),
-            matched.alias("matched"),
-            F.sum(F.when(raised > 0, F.col("unchanged")).otherwise(0)).alias("controls"),
-            safe_ratio(matched_sum(F.col("rise_bp")), matched).alias("mean_rise_bp"),
-            ratio("draw_rate", observed, matched),
-            ratio("expected_draw_rate", expected, matched),
-            naive_gap.alias("naive_gap"),
-            safe_ratio(observed - expected, matched).alias("effect"),
-            safe_ratio(F.sqrt(matched_sum(raised**2 * variance)), matched).alias("standard_error"),
-        )
-        .where(F.col("raises") > 0)
+        estimates.where(F.col("raises") > 0)
+        .join(_customer_variance(customers, cells, by), "group")
         .select(
-            "*",
-            (F.col("effect") - margin).alias("effect_low"),
-            (F.col("effect") + margin).alias("effect_high"),
+            *estimates.drop("group", "least_variance").columns,
+            F.sqrt(variance).alias("standard_error"),
+            (F.col("effect") - Z_95 * F.sqrt(variance)).alias("effect_low"),
+            (F.col("effect") + Z_95 * F.sqrt(variance)).alias("effect_high"),
             (safe_ratio("effect", "mean_rise_bp") * 100).alias("effect_per_100bp"),
         )
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.plans.models import clusters, propensity, queries, tiers, volume
+from creditloom.plans.models.scorecard import fit_scorecard
 from creditloom.plans.pricing import effect
 from creditloom.plans.pricing.queries import price_raise_effect
 from creditloom.plans.sql_fragments import PRICE_CHANGES
@@ -82,6 +83,13 @@ def test_without_history_every_chance_is_even(spark, awkward_folder):
     assert {row.probability for row in scored.collect()} == {0.5}
 
 
+def test_each_of_two_hundred_equally_common_channels_is_learned(spark):
+    rows = [(f"channel {n}", n % 2 == 0, None) for n in range(200)] * 50
+    examples = frame(spark, "channel string, passed boolean, amount double", rows)
+    scored = fit_scorecard(examples, "passed", ["amount"], ["channel"])(examples.distinct())
+    assert all(abs(row.probability - row.passed) < 0.1 for row in scored.collect())
+
+
 def impurity(bands):
     return sum(good * (size - good) / size for size, good in bands if size)
 
@@ -144,6 +152,14 @@ def test_identical_or_incomplete_profiles_do_not_break_clustering(spark, income,
     assert {row.cluster_no for row in clusters.customer_clusters(profiles).collect()} == expected
 
 
+def test_close_points_beside_an_outlier_still_fill_every_cluster(spark):
+    scores = [f"5000.{n:02d}" for n in range(100)] + [f"5001.{n:02d}" for n in range(100)] + ["0"]
+    rows = [{"customer_id": n, "risk_score": score} for n, score in enumerate(scores)]
+    profiles = table(spark, "customer_profile", rows, age=30, monthly_income=100)
+    used = {row.cluster_no for row in clusters.customer_clusters(profiles).collect()}
+    assert used == {1, 2, 3, 4, 5, 6}
+
+
 def test_the_forecast_beats_each_series_mean(spark):
     folder = sample_folder("sf0.1")
     means = duck(folder).sql(
@@ -169,6 +185,31 @@ def test_the_forecast_repeats_a_weekly_pattern_despite_a_spike_and_ignores_the_f
     assert [row.forecast for row in forecast] == pytest.approx(weekly_pattern)
 
 
+def test_a_channel_that_has_been_quiet_for_months_is_not_forgotten(spark):
+    start = date(2024, 4, 17)
+    arrivals = [
+        {"biz_date": start - timedelta(age), "channel": "old" if age > 70 else "new"}
+        for age in range(1, 141)
+    ]
+    credit = table(spark, "credit_application", arrivals * 4, product="A")
+    forecast = volume.volume_forecast(credit, start, horizon_days=1, half_life_days=70)
+    by_channel = dict(forecast.select("channel", "forecast").collect())
+    assert by_channel == pytest.approx({"old": 4 / 3, "new": 8 / 3})
+
+
+def effect_of(spark, cells, customer_of=lambda number: number):
+    """The effect in (channel, is raised, approvals, draw rate) cells; the drawn come first."""
+    approvals = [
+        (channel, raised, n < size * rate, 100 * raised)
+        for channel, raised, size, rate in cells
+        for n in range(size)
+    ]
+    rows = [("A", customer_of(number), *approval) for number, approval in enumerate(approvals)]
+    schema = """product string, customer_id bigint, channel string, is_raised boolean,
+                drew boolean, change_bp int"""
+    return effect.matched_effect(frame(spark, schema, rows), ["product"], ["channel"]).first()
+
+
 def test_matching_recovers_an_effect_that_the_plain_comparison_reverses(spark):
     """Raises cost 10 points everywhere, but go mostly to the channel that draws most."""
     cells = [
@@ -176,21 +217,25 @@ def test_matching_recovers_an_effect_that_the_plain_comparison_reverses(spark):
         ("eager", False, 100, 0.8),
         (None, True, 100, 0.2),
         (None, False, 900, 0.3),
-        ("all raised", True, 50, 1.0),
+        ("all raised", True, 60, 0.25),
     ]
-    rows = [
-        ("A", channel, raised, n < size * rate, 100 * raised)
-        for channel, raised, size, rate in cells
-        for n in range(size)
-    ]
-    schema = "product string, channel string, is_raised boolean, drew boolean, change_bp int"
-    found = effect.matched_effect(frame(spark, schema, rows), ["product"], ["channel"]).first()
-    assert (found.raises, found.matched, found.controls) == (1050, 1000, 1000)
+    found = effect_of(spark, cells)
+    assert (found.raises, found.matched, found.exactly_matched) == (1060, 1060, 1000)
+    assert found.controls == 1000
     assert (found.mean_rise_bp, found.effect_per_100bp) == pytest.approx((100, -0.1))
     assert found.effect == pytest.approx(-0.1)
     assert found.effect_low < -0.1 < found.effect_high < 0 < found.naive_gap
 
 
+def test_one_dominant_customer_widens_the_interval(spark):
+    cells = [("web", True, 400, 0.5), ("web", False, 400, 0.6)]
+    apart, pooled = effect_of(spark, cells), effect_of(spark, cells, lambda number: max(number, 99))
+    assert apart.effect == pytest.approx(pooled.effect)
+    assert apart.standard_error == pytest.approx((0.25 / 400 + 0.24 / 400) ** 0.5, rel=0.01)
+    # Without the pooled customer's 100 draws, the raised rate would fall from 1/2 to 1/3.
+    assert pooled.standard_error == pytest.approx(1 / 6, rel=0.05)
+
+
 def test_the_raise_effect_covers_every_raise_that_is_old_enough(spark, awkward_folder):
     [(raises,)] = duck(awkward_folder).sql(
         f"""SELECT count(*) FROM {PRICE_CHANGES}
