@@ -14,6 +14,9 @@ import numpy as np
 # The flight ends with this many undecided units at most, so the landing has 4096 ways to choose.
 LANDING_UNITS = 12
 
+# How often a draw may start over because an outsized unit spoilt its landing.
+MAX_FLIGHTS = 8
+
 _ROUNDING = 1e-12
 
 
@@ -22,6 +25,42 @@ def undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
 
+def draw(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> np.ndarray:
+    """Decide every unit: `fly`, then `land`.
+
+    A unit that outweighs many others can outlast the flight, and the landing then misses the size
+    by more than half an average unit. In that case the number of units is given up for the size:
+    that unit is decided first, the others' chances make up for it, and they fly again.
+    """
+    expected, landings = chances @ sizes, []
+    for _ in range(MAX_FLIGHTS):
+        flown = fly(chances, sizes, luck)
+        landings.append(land(flown, sizes, luck))
+        left = undecided(flown)
+        if not len(left) or abs(landings[-1] @ sizes - expected) <= sizes.mean() / 2:
+            break
+        chances = _decide_first(left[sizes[left].argmax()], chances, sizes, luck)
+    return min(landings, key=lambda landed: abs(landed @ sizes - expected))
+
+
+def _decide_first(
+    unit: int, chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator
+) -> np.ndarray:
+    """Draw one unit, and scale the other chances toward 0 or 1 so as to keep the expected size."""
+    others = np.setdiff1d(undecided(chances), unit)
+    now, most = chances[others] @ sizes[others], sizes[others].sum()
+    drawn = int(luck.random() < chances[unit])
+    needs = {one: now + (chances[unit] - one) * sizes[unit] for one in (drawn, 1 - drawn)}
+    result = chances.copy()
+    result[unit] = outcome = min(needs, key=lambda one: max(-needs[one], needs[one] - most, 0))
+    need = min(max(needs[outcome], 0), most)
+    if need < now:
+        result[others] *= need / now
+    elif need > now:
+        result[others] = 1 - (1 - chances[others]) * (most - need) / (most - now)
+    return result
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> np.ndarray:
     """Move all but `LANDING_UNITS` chances to 0 or 1, keeping both totals and every expectation.
 

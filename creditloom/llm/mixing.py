@@ -135,10 +135,8 @@ def _draw_block(units: pa.Table, seeds: tuple[int, ...]) -> pa.Table:
     units = units.take(pc.sort_indices(units.flatten(), order))
     stratum, block, n_blocks = (units[name][0].as_py() for name in ("stratum", "block", "n_blocks"))
     luck = np.random.default_rng([*seeds, zlib.crc32(stratum.encode()), block])
-    sizes = units["size"].to_numpy()
-    chances = cube.fly(units["chance"].to_numpy(), sizes, luck)
-    if n_blocks == 1:
-        chances = cube.land(chances, sizes, luck)
+    move = cube.draw if n_blocks == 1 else cube.fly
+    chances = move(units["chance"].to_numpy(), units["size"].to_numpy(), luck)
     return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
 
 

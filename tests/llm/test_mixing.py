@@ -37,6 +37,17 @@ def test_the_flight_keeps_every_units_chance():
     assert mean == pytest.approx(chances, abs=0.06)
 
 
+@pytest.mark.parametrize("chance", [0.1, 0.5, 0.9])
+def test_a_unit_with_a_third_of_all_size_does_not_spoil_the_total(chance):
+    luck = np.random.default_rng(2)
+    sizes = luck.integers(1, 400, 50)
+    sizes[0] = sizes.sum() // 2
+    for _ in range(20):
+        drawn = cube.draw(np.full(50, chance), sizes, luck)
+        assert set(drawn) == {0, 1}
+        assert drawn @ sizes == pytest.approx(chance * sizes.sum(), abs=sizes.mean() / 2)
+
+
 def test_weights_repeat_by_code_point_with_null_last(spark):
     names = ["", "B", "a", *(f"s{number:03d}" for number in range(300)), "￿", "😀", None]
     sized = frame(spark, SIZED, [(name, 1) for name in reversed(names * 2)])
