@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import let, or_empty
+from creditloom.operators.skew import HotKeys, find_hot_keys
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -50,10 +51,15 @@ def format_conversations(
         "turn", F.url_encode(or_empty("role")).alias("role"), or_empty("text").alias("text")
     )
     trained = [F.url_encode(F.lit(role)) for role in trained_roles]
-    messages = F.col("messages")
+    part, messages = F.floor(F.col("turn") / turns_per_part).alias("part"), F.col("messages")
+
+    def collect(some_turns: DataFrame, _: HotKeys) -> DataFrame:
+        ordered = F.sort_array(F.collect_list(turn))
+        return some_turns.groupBy("conv_id", part).agg(_merge_turns(ordered).alias("messages"))
+
     return (
-        turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-        .agg(_merge_turns(F.sort_array(F.collect_list(turn))).alias("messages"))
+        find_hot_keys(turns, ["conv_id"])
+        .apart(turns, collect)
         .select(
             "conv_id",
             "part",

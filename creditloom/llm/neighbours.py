@@ -106,8 +106,7 @@ def build_index(
     """
     lengths = embeddings.where(_is_usable()).agg(F.mode(F.size("embedding"), deterministic=True))
     dimensions = lengths.first()[0] or 1
-    vectors = _usable(embeddings, dimensions)
-    sample = _matrix(_sample(vectors, sample_rows), dimensions)
+    sample = _matrix(_sample(embeddings, dimensions, sample_rows), dimensions)
     sample = sample if len(sample) else np.zeros((1, dimensions))
     tree = KMeansTree.fit(sample, branching, leaf_size)
 
@@ -116,6 +115,7 @@ def build_index(
         values = arrays.flat_values(lists).astype(float)
         return pa.array(tree.leaves_of(values.reshape(-1, dimensions)))
 
+    vectors = _one_per_id(_usable(embeddings, dimensions))
     filed = materialize(vectors.withColumn("leaf", leaf_of("embedding")), "vectors")
     sizes = np.zeros(len(tree), np.int64)
     counted = filed.groupBy("leaf").count().toArrow()
@@ -142,7 +142,7 @@ def calibrate(
     Recall is measured on at most `sample_queries` queries against an exact search of all rows.
     """
     layout, dimensions = index.layout, index.dimensions
-    sample = _sample(_usable(queries, dimensions), sample_queries)
+    sample = _sample(queries, dimensions, sample_queries)
     query_ids, points = sample["vec_id"].to_numpy(), _matrix(sample, dimensions)
 
     def exact_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, leaves: int) -> DataF
     Ties go to the smaller `vec_id`. More leaves are visited if those hold too few vectors.
     """
     route = partial(_route, layout=index.layout, leaves=leaves, rows=k + 1)
-    usable = _usable(queries, index.dimensions)
+    usable = _one_per_id(_usable(queries, index.dimensions))
     routes = materialize(
         usable.mapInArrow(route, f"shard bigint, leaves array<int>, {usable.schema.toDDL()}"),
         "routes",
@@ -202,15 +202,18 @@ def _is_usable() -> Column:
 
 
 def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
-    return (
-        embeddings.where(_is_usable() & (F.size("embedding") == dimensions))
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max("embedding").alias("embedding"))
-    )
+    usable = embeddings.where(_is_usable() & (F.size("embedding") == dimensions))
+    return usable.select(F.col("vec_id").cast("bigint"), "embedding")
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def _sample(vectors: DataFrame, rows: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id")).limit(rows).toArrow()
+def _sample(embeddings: DataFrame, dimensions: int, rows: int) -> pa.Table:
+    """At most `rows` usable vectors, the same ones in every run."""
+    drawn = _usable(embeddings, dimensions).orderBy(F.xxhash64("vec_id"), "embedding").limit(rows)
+    return _one_per_id(drawn).toArrow().sort_by("vec_id")
 
 
 def _matrix(vectors: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:

@@ -69,6 +69,7 @@ def measure_documents(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     20% of them so repeated.
 
     A null text is empty and so fails. Every row is measured by itself; other columns are ignored.
+    The result is read for calibrating and for applying, so store it.
     """
     text = or_empty("text")
     parts = documents.select(
@@ -84,7 +85,7 @@ def measure_documents(documents: DataFrame, stratum: str = "lang") -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.col("n_symbols"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeat_words(F.col("words")),
+        "n_repeat_words": let(F.col("words"), _repeat_words),
         "n_lines": F.size("lines"),
         "n_capitals": F.col("n_capitals"),
     }
