@@ -34,7 +34,7 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+def arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows as tuples, or as dicts that leave out nulls. Dates, times and decimals may be text."""
     fields = StructType.fromDDL(schema)
     records = [dict(row if isinstance(row, Mapping) else zip(fields.names, row)) for row in rows]
@@ -43,7 +43,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
         for record in records:
             if parse and isinstance(record.get(field.name), (str, int)):
                 record[field.name] = parse(record[field.name])
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """An `arrow_table` as a Spark frame."""
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping], **shared) -> DataFrame:
@@ -94,10 +99,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, tables: Iterable[str] = SCHEMAS) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's input tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         path = Path(data_dir) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(name)
@@ -128,9 +133,11 @@ def _shape(rows: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    rows: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> None:
     """The frame has the same columns, types and rows as the statement's result."""
-    with duck(data_dir) as connection:
+    with duck(data_dir, tables) as connection:
         expected = connection.sql(sql).to_arrow_table()
     actual = rows.toArrow()
     assert _shape(actual) == _shape(expected), (_shape(actual), _shape(expected))
