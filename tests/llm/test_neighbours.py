@@ -3,34 +3,18 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from creditloom.llm import neighbours
 from creditloom.llm.kmeans_tree import KMeansTree
 from creditloom.llm.neighbours import build_index, calibrate, nearest_neighbours, search
+from tests.llm.plain_versions import recall_of
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
 
-def recall_of(found, vectors, query_ids, k):
-    """Also checks the ranks and the scores."""
-    vectors, hits = vectors.astype(float), 0
-    assert len(found) == k * len(query_ids)
-    for query_id in query_ids:
-        scores = (vectors * vectors[query_id]).sum(axis=1)
-        scores[query_id] = -math.inf
-        mine = sorted(row[1:] for row in found if row.query_id == query_id)
-        ranks, ids, found_scores = map(list, zip(*mine))
-        assert ranks == list(range(1, k + 1))
-        assert ids == sorted(ids, key=lambda vec_id: (-scores[vec_id], vec_id))
-        assert found_scores == pytest.approx(scores[ids], rel=1e-12)
-        hits += len(set(ids) & set(np.argsort(-scores, kind="stable")[:k]))
-    return hits / len(found)
-
-
 def test_the_walk_visits_every_leaf_once_and_the_right_one_early():
     luck = np.random.default_rng(0)
     centres = np.eye(16) * 10

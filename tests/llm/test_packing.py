@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import cache
 from pathlib import Path
 
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from creditloom.llm.packing import PackingPlan, assemble_sequences, pack_pieces
 from creditloom.llm.tokens import WordwiseEncoder, default_tokenizer_file, tokenize_into_pieces
+from tests.llm.plain_versions import filled_sizes, pack_one_by_one, token_pieces
 from tests.llm.support import documents, odd_documents, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -30,33 +31,6 @@ def encoder_and_tokenizer(name):
     return WordwiseEncoder(definition), Tokenizer.from_str(definition)
 
 
-def pack_one_by_one(lengths, capacity):
-    """The filled size of each sequence."""
-    large = sorted(length for length in lengths if 3 * length > capacity)
-    filled = []
-    while large:
-        filled.append(large.pop())
-        if fitting := [length for length in large if filled[-1] + length <= capacity]:
-            filled[-1] += fitting[-1]
-            large.remove(fitting[-1])
-    for length in sorted((length for length in lengths if 3 * length <= capacity), reverse=True):
-        if fitting := [size for size in filled if size + length <= capacity]:
-            filled[filled.index(max(fitting))] += length
-        else:
-            filled.append(length)
-    return sorted(filled)
-
-
-def filled_sizes(places):
-    """The size of each sequence of (sequence, offset, length) triples, which must be gapless."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(places):
-        assert offset == filled[sequence]
-        filled[sequence] += length
-    assert sorted(filled) == list(range(len(filled)))
-    return sorted(filled.values())
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=200, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
@@ -93,12 +67,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark):
             found[doc_id, piece, tuple(ids[offset : offset + length])] += 1
 
     _, tokenizer = encoder_and_tokenizer("byte_bpe_50k.json")
-    expected = Counter()
-    for doc_id, text, *_ in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-        for piece, end in enumerate(reversed(range(len(ids), 0, -500))):
-            expected[doc_id, piece, tuple(ids[max(end - 500, 0) : end])] += 1
-    assert found == expected
+    expected = token_pieces(rows, tokenizer, 500)
+    assert found == Counter((doc_id, piece, ids) for doc_id, piece, _, ids in expected)
 
 
 def test_a_length_that_most_pieces_have(spark):

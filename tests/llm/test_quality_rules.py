@@ -2,7 +2,6 @@
 
 import math
 import random
-import re
 from collections import Counter
 from fractions import Fraction
 
@@ -10,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.llm import quality_rules as rules
-from creditloom.llm.corpus import WORD
+from tests.llm.plain_versions import base_counts
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import frame, physical_plan, rows_of
 
@@ -22,17 +21,6 @@ FLAWS = [rules.Rule("max_flaws", "flaws", "one", 20, 0)]
 FLAW_MEASURES = "doc_id bigint, stratum string, flaws int, one int, base_failed boolean"
 
 
-def base_counts(text):
-    words = re.findall(WORD, text := text or "")
-    lines = [line for line in text.split("\n") if re.search(WORD, line)]
-    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-    seen = Counter(windows)
-    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
-    symbols = sum(character in "#*$%&|<>" for character in text)
-    counts = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated))
-    return *counts, len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-
-
 def exact_cdf(successes, trials, chance):
     chance = Fraction(chance).limit_denominator(10**10)
     hit, miss = chance.numerator, chance.denominator - chance.numerator

@@ -4,9 +4,9 @@ import random
 from collections import Counter
 
 import pytest
-import xxhash
 
 from creditloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tests.llm.plain_versions import all_links, connected, simhash_groups
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import NO_BROADCAST, frame, rows_of, settings
 
@@ -15,40 +15,6 @@ def signed(value):
     return value - 2**64 * (value >> 63)
 
 
-def simhash(text):
-    words = (text or "").encode().lower().split()
-    starts = range(max(len(words) - 3, 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + 4]), 42) for at in starts]
-    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
-    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
-
-
-def connected(nodes, edges):
-    """Each node's set of reachable nodes."""
-    groups = {node: frozenset([node]) for node in nodes}
-    for a, b in edges:
-        if groups[a] is not groups[b]:
-            merged = groups[a] | groups[b]
-            groups.update(dict.fromkeys(merged, merged))
-    return groups
-
-
-def all_links(values, distance):
-    return [(a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= distance]
-
-
-def brute_force(rows):
-    """(`doc_id`, unsigned fingerprint, `component_id`) for each row."""
-    hashed = [(doc_id, simhash(text)) for doc_id, text, *_ in rows]
-    values = {value for _, value in hashed}
-    groups = connected(values, all_links(values, 4))
-
-    def first_id(group):
-        return min((n for n, value in hashed if value in group and n is not None), default=None)
-
-    return [(doc_id, value, first_id(groups[value])) for doc_id, value in hashed]
-
-
 @pytest.mark.parametrize("distance, tile_size", [(1, 256), (4, 256), (4, 5), (7, 20)])
 def test_no_link_is_lost_or_invented(spark, distance, tile_size):
     chance = random.Random(distance)
@@ -76,7 +42,7 @@ def test_odd_rows_and_many_near_copies(spark):
     rows = odd_documents() + [(n, f"{text} {prose(n % 60, 3)}") for n in range(10, 200)]
     rows += [(200, "One  two\tTHREE"), (201, "one two three"), (202, "É"), (203, "é")]
     corpus = with_clashing_columns(documents(spark, rows))
-    expected = brute_force(rows)
+    expected = simhash_groups(rows)
     with settings(spark, NO_BROADCAST):
         found = rows_of(near_duplicate_groups(corpus), "doc_id", "fingerprint", "component_id")
     assert found == Counter((doc_id, signed(value), first) for doc_id, value, first in expected)

@@ -1,7 +1,6 @@
 """Suffix sorting against `sorted`, and substring removal against a table of all windows."""
 
 import random
-from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -13,6 +12,7 @@ from creditloom.llm.corpus import read_table
 from creditloom.llm.fragments import Fragments
 from creditloom.llm.substring_dedup import remove_repeated_substrings
 from creditloom.llm.suffix_sort import sort_suffixes
+from tests.llm.plain_versions import without_repeated_substrings
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import rows_of, sample_folder
 
@@ -22,24 +22,6 @@ REPETITIVE_BYTES = st.lists(
 ).map(b"".join)
 
 
-def brute_force(rows, length):
-    texts = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
-    first_holder = {}
-    for doc_id, data in sorted(texts, key=lambda one: (one[0] is None, one[0])):
-        for start in range(len(data) - length + 1):
-            first_holder.setdefault(data[start : start + length], doc_id)
-    expected = Counter()
-    for doc_id, data in texts:
-        is_removed = np.zeros(len(data), bool)
-        for start in range(len(data) - length + 1):
-            if first_holder[data[start : start + length]] != doc_id:
-                is_removed[start : start + length] = True
-        edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).tolist()
-        kept = np.frombuffer(data, np.uint8)[~is_removed].tobytes()
-        expected[doc_id, len(data), tuple(zip(edges[::2], edges[1::2])), kept] += 1
-    return expected
-
-
 @settings(max_examples=150, deadline=None)
 @given(REPETITIVE_BYTES, st.integers(1, 60), st.integers(0, 100))
 def test_each_bucket_of_suffixes_is_sorted_to_the_depth(data, depth, cut):
@@ -86,13 +68,13 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, options):
     texts = [f"{prose(n % 50, 9)} {footer} {prose(n, 9)}" for n in range(150)]
     rows = odd_documents() + [(chance.randrange(10, 10**6), text) for text in texts]
     result = remove_repeated_substrings(with_clashing_columns(documents(spark, rows)), **options)
-    assert rows_of(result) == brute_force(rows, 50)
+    assert rows_of(result) == without_repeated_substrings(rows, 50)
 
 
 def test_sample_documents_with_another_length(spark):
     sample = read_table(spark, sample_folder("sf0.001"), "documents")
     result = remove_repeated_substrings(sample, min_length=17, block_bytes=50_000)
-    assert rows_of(result) == brute_force(sample.collect(), 17)
+    assert rows_of(result) == without_repeated_substrings(sample.collect(), 17)
 
 
 def test_no_documents(spark):
