@@ -2,6 +2,10 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and
 works on everything that the stage before it kept. All but the last return documents.
+
+In every stage a null text counts as empty, a null id comes after all others, null is a source of
+its own, further columns are dropped, and no rows give no rows. Repeated rows pass the first two
+stages alike and leave the third as one.
 """
 
 from __future__ import annotations
