@@ -45,6 +45,16 @@ def lookup(
     return scattered.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that match one of the distinct `keys`, on all the columns of those.
+
+    If the keys are within the session's broadcast limit, the rows are filtered where they lie.
+    Pass stored keys, whose size is known.
+    """
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+
+
 def _with_join_keys(
     rows: DataFrame, side: str, keys: Sequence[str], can_pair: Column, salt: Column, hot: HotKeys
 ) -> DataFrame:

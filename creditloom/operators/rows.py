@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import ColumnOrName
@@ -14,19 +14,14 @@ NUMBERS_PER_BLOCK = 65_536
 
 
 def latest_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    only_if: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Keep each key's row that is greatest by `order`; rows that tie must be copies.
 
-    It is an aggregate, so every task sends on one row per key however many it read. `only_if`
-    filters the kept rows; rows that fail it still compete, but are shuffled without their values.
+    It is an aggregate, so every task sends on one row per key however many it read.
     """
     values = F.struct(*[name for name in rows.columns if name not in keys])
-    newest = F.max_by(values if only_if is None else F.when(only_if, values), F.struct(*order))
-    kept = rows.groupBy(*keys).agg(newest.alias("_newest")).where(F.col("_newest").isNotNull())
+    kept = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_newest"))
     return kept.select(*keys, "_newest.*").select(*rows.columns)
 
 

@@ -3,32 +3,31 @@
 The newest version is chosen before validation. A record whose latest state is broken must be
 looked at, not quietly replaced by an outdated one.
 
-The raw tables hold all pulls so far, and a run rebuilds its days from them. When a new version
-moves a record to another day, run both days.
+A run rebuilds its days from all pulls so far. When a new version moves a stored record into or out
+of those days or products, the run rebuilds the other place too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import first_that_applies, holds
 from creditloom.operators.cleaning import Rules, quarantined_rows, valid_rows, validate_records
-from creditloom.operators.joins import lookup
-from creditloom.operators.rows import latest_per_key, stack
+from creditloom.operators.joins import lookup, with_keys
+from creditloom.operators.rows import stack
+from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, Versions, follow_moves
 from creditloom.plans.ingest.records import (
-    VERSION_ORDER,
     application_rules,
     clean_applications,
     clean_drawdowns,
     drawdown_rules,
     newest_versions,
 )
-from creditloom.runtime import cached, run_together
+from creditloom.runtime import cached, materialize, run_together
 from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.bundle import write_snapshots
 from creditloom.sources.daily_table import DailyTable
@@ -80,46 +79,52 @@ class RecordStore:
             ]
         )
 
+    def holdings(self, feed: Feed) -> DataFrame | None:
+        """All of a feed's records, wherever they were put; None before its first whole pull."""
+        places = (self.applications, self.quarantined_applications)
+        if feed is DRAWDOWNS:
+            places = (self.drawdowns, self.quarantined_drawdowns, self.voided_drawdowns)
+        is_written = all(place.exists() for place in places)
+        return stack(place.read() for place in places) if is_written else None
 
-def _newest_in_scope(
-    raw: DataFrame, clean: Callable[[DataFrame], DataFrame], key: str, day: str, scope: Scope
-) -> DataFrame:
-    """A full run cleans only the newest rows. Any other cleans first, to shuffle only its own."""
-    if scope.is_everything:
-        return clean(newest_versions(raw, key))
-    return latest_per_key(clean(raw), [key], VERSION_ORDER, only_if=scope.covers(day))
+    def scope_to_rebuild(self, feed: Feed, tables: Tables, scope: Scope) -> Scope:
+        """`scope`, and the days and products that its records have moved from or to."""
+        stored = None if scope.is_everything else self.holdings(feed)
+        return scope if stored is None else follow_moves(feed, tables, stored, scope)
 
 
-def pulled_applications(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
-    """The cleaned newest version of each application whose newest version is in scope."""
-    raw = tables["raw_application"]
-    return _newest_in_scope(raw, clean_applications, "application_id", "biz_date", scope)
-
-
-def pulled_drawdowns(tables: Tables, scope: Scope = EVERYTHING) -> DataFrame:
-    """The cleaned newest version of each drawdown whose newest version is in scope."""
+def valid_drawdowns(tables: Tables, credit: DataFrame) -> DataFrame:
+    """The drawdowns that may belong to `credit` and whose newest version is valid and no void."""
     raw = tables["raw_drawdown"]
-    return _newest_in_scope(raw, clean_drawdowns, "drawdown_id", "draw_date", scope)
-
-
-def valid_drawdowns(tables: Tables, only_if: Column) -> DataFrame:
-    """The drawdowns whose newest version meets `only_if` and the rules, and is not a void."""
-    newest = latest_per_key(tables["raw_drawdown"], ["drawdown_id"], VERSION_ORDER, only_if)
-    live = clean_drawdowns(newest).where(~holds("deleted"))
+    ever_theirs = with_keys(raw, credit.select("application_id")).select("drawdown_id").distinct()
+    versions = with_keys(raw, materialize(ever_theirs, "drawdown-ids"))
+    live = clean_drawdowns(newest_versions(versions, "drawdown_id")).where(~holds("deleted"))
     return valid_rows(validate_records(live, drawdown_rules()))
 
 
 def run_credit_pull(tables: Tables, out: str, scope: Scope = EVERYTHING) -> RecordStore:
     """Store the valid applications by business day and quarantine the rest with their raw text."""
-    checked = validate_records(pulled_applications(tables, scope), application_rules())
-    store = RecordStore.at(checked.sparkSession, out)
+    store = RecordStore.at(tables[APPLICATIONS.table].sparkSession, out)
+    store_applications(tables, store, store.scope_to_rebuild(APPLICATIONS, tables, scope))
+    return store
+
+
+def run_drawdown_pull(tables: Tables, out: str, scope: Scope = EVERYTHING) -> RecordStore:
+    """Store the valid drawdowns by draw date, quarantine the failed and set aside the voided."""
+    store = RecordStore.at(tables[DRAWDOWNS.table].sparkSession, out)
+    store_drawdowns(tables, store, store.scope_to_rebuild(DRAWDOWNS, tables, scope))
+    return store
+
+
+def store_applications(tables: Tables, store: RecordStore, scope: Scope) -> None:
+    """Rebuild exactly `scope` of the stored and the quarantined applications."""
+    checked = validate_records(Versions(APPLICATIONS, tables, scope).newest(), application_rules())
     with cached(checked):
         run_together(
             checked.sparkSession,
             partial(store.applications.replace, valid_rows(checked), scope),
             partial(store.quarantined_applications.replace, quarantined_rows(checked), scope),
         )
-    return store
 
 
 def _flag_known_applications(draws: DataFrame, tables: Tables) -> DataFrame:
@@ -132,14 +137,14 @@ def _flag_known_applications(draws: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def run_drawdown_pull(
-    tables: Tables, out: str, scope: Scope = EVERYTHING, check_applications: bool = True
-) -> RecordStore:
-    """Store the valid drawdowns by draw date, quarantine the failed and set aside the voided.
+def store_drawdowns(
+    tables: Tables, store: RecordStore, scope: Scope, check_applications: bool = True
+) -> None:
+    """Rebuild exactly `scope` of the stored, the quarantined and the voided drawdowns.
 
     With `check_applications`, a drawdown also fails if no known application has its id.
     """
-    draws, rules = pulled_drawdowns(tables, scope), drawdown_rules()
+    draws, rules = Versions(DRAWDOWNS, tables, scope).newest(), drawdown_rules()
     if check_applications:
         draws = _flag_known_applications(draws, tables)
         rules = {"application_known": F.col("is_known"), **rules}
@@ -152,7 +157,6 @@ def run_drawdown_pull(
     outcome = F.col("outcome")
     stored = routed.where(outcome == STORED).drop("raw", "failed_rules", "outcome")
     failed = routed.where(~outcome.isin(STORED, DELETED))
-    store = RecordStore.at(routed.sparkSession, out)
     with cached(routed):
         run_together(
             routed.sparkSession,
@@ -160,7 +164,6 @@ def run_drawdown_pull(
             partial(store.quarantined_drawdowns.replace, failed, scope),
             partial(store.voided_drawdowns.replace, routed.where(outcome == DELETED), scope),
         )
-    return store
 
 
 def run_validation(tables: Tables, out: str, rules: Rules | None = None) -> DataFrame:

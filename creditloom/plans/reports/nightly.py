@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import money_sum
-from creditloom.operators.reconcile import reconcile_totals
-from creditloom.operators.rows import union_sources
+from creditloom.operators.joins import with_keys
+from creditloom.operators.rows import stack
 from creditloom.plans.ingest import pulls
+from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, Versions
 from creditloom.plans.metrics.conversion import conversion_rates, link_drawdowns
 from creditloom.plans.metrics.summaries import credit_summary
+from creditloom.runtime import materialize
 from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.bundle import Sheet, write_report_bundle
 from creditloom.sources.daily_table import DailyTable
+from creditloom.sources.files import Folder
 from creditloom.sources.journal import Journal
 from creditloom.sources.tables import Tables
 
@@ -38,6 +43,9 @@ class NightlyRun:
 
     Starting the same `run_id` and scope again resumes at the first unfinished stage. To redo
     finished work, for instance after a corrected extract, use a new `run_id`.
+
+    The run also rebuilds and republishes the days that its records have moved from or to, and the
+    days of the applications whose drawdowns it changes.
     """
 
     spark: SparkSession
@@ -50,6 +58,11 @@ class NightlyRun:
     def _records(self) -> str:
         return f"{self.out}/records"
 
+    @property
+    def _run_folder(self) -> str:
+        scope_digest = hashlib.sha256(repr(self.scope).encode()).hexdigest()[:12]
+        return f"{self.out}/runs/{self.run_id}-{scope_digest}"
+
     @property
     def report_folder(self) -> str:
         """Where the sheets and their manifest are published."""
@@ -70,8 +83,7 @@ class NightlyRun:
         }
         names = list(stages)
         due = names if stop_after is None else names[: names.index(stop_after) + 1]
-        scope_digest = hashlib.sha256(repr(self.scope).encode()).hexdigest()[:12]
-        journal = Journal(self.spark, f"{self.out}/runs/{self.run_id}-{scope_digest}")
+        journal = Journal(self.spark, self._run_folder)
         finished = journal.steps()
         unfinished = [name for name in due if name not in finished]
         for name in unfinished:
@@ -83,45 +95,63 @@ class NightlyRun:
         """The published conversion sheet for this run's days and products."""
         return DailyTable.open(self.spark, f"{self.report_folder}/conversion").read(self.scope)
 
+    def _remembered(self, name: str, work_out: Callable[[], Scope]) -> Scope:
+        """A scope that depends on the store as the run found it, and so must outlive a stop."""
+        if self.scope.is_everything:
+            return self.scope
+        folder = Folder(self.spark, self._run_folder)
+        if not folder.has(name):
+            folder.write_text(f"{name}.partial", work_out().to_json(), overwrite=True)
+            folder.move(f"{name}.partial", name)
+        return Scope.from_json(folder.read_text(name))
+
+    def _stored_scope(self, feed: Feed) -> Scope:
+        widen = partial(self.store.scope_to_rebuild, feed, self.tables, self.scope)
+        return self._remembered(f"{feed.table}.scope", widen)
+
+    def published_scope(self) -> Scope:
+        """The days and products whose sheets the run replaces; ask once it has been executed."""
+
+        def work_out() -> Scope:
+            draw_scope, stored = self._stored_scope(DRAWDOWNS), self.store.holdings(DRAWDOWNS)
+            rebuilt = self._stored_scope(APPLICATIONS) | draw_scope
+            if stored is None:
+                return rebuilt
+            versions = Versions(DRAWDOWNS, self.tables, draw_scope)
+            changed = materialize(versions.out_of_date(stored).select("drawdown_id"), "changed")
+            drawn_on = with_keys(versions.rows, changed).select("application_id").distinct()
+            affected = with_keys(self.store.applications.read(), materialize(drawn_on, "drawn-on"))
+            return rebuilt.including(affected, "biz_date")
+
+        return self._remembered("report.scope", work_out)
+
     def _store_applications(self) -> None:
-        pulls.run_credit_pull(self.tables, self._records, self.scope)
+        pulls.store_applications(self.tables, self.store, self._stored_scope(APPLICATIONS))
 
     def _store_drawdowns(self) -> None:
+        # Once the drawdowns are replaced, it can no longer be seen which of them have changed.
+        self.published_scope()
         # The extract holds only new and changed applications, so an unknown one is no fault here.
-        pulls.run_drawdown_pull(self.tables, self._records, self.scope, check_applications=False)
+        scope = self._stored_scope(DRAWDOWNS)
+        pulls.store_drawdowns(self.tables, self.store, scope, check_applications=False)
 
     def _check_completeness(self) -> None:
-        """Compare record counts and amounts per day between the extracts and all stored tables."""
-
-        def records(applications: DataFrame, drawdowns: DataFrame) -> DataFrame:
-            return union_sources(
-                {
-                    "application": applications.select(F.col("biz_date").alias("day"), "amount"),
-                    "drawdown": drawdowns.select(F.col("draw_date").alias("day"), "amount"),
-                },
-                "kind",
-            )
-
-        extracted = records(
-            pulls.pulled_applications(self.tables, self.scope),
-            pulls.pulled_drawdowns(self.tables, self.scope),
-        )
-        store = self.store
-        kept = records(store.all_applications(self.scope), store.all_drawdowns(self.scope))
-        gap = reconcile_totals(extracted, kept, ["kind", "day"]).where(~F.col("balanced")).first()
-        if gap:
-            raise RecordsLost(f"the extract (left) and the store (right) disagree: {gap}")
-
-    def _drawdowns_of(self, credit: DataFrame) -> DataFrame:
-        """Valid drawdowns of any day or product count, also those that this run did not store."""
-        if self.scope.is_everything:
-            return self.store.drawdowns.read()
-        return pulls.valid_drawdowns(self.tables, self.scope.may_join(credit, "application_id"))
+        """Every id of the raw extracts must be held exactly once, and in its newest version."""
+
+        def faults(feed: Feed) -> DataFrame:
+            versions = Versions(feed, self.tables, self._stored_scope(feed))
+            return versions.out_of_date(self.store.holdings(feed))
+
+        fault = stack(map(faults, (APPLICATIONS, DRAWDOWNS))).first()
+        if fault:
+            raise RecordsLost(f"the extract and the store disagree: {fault}")
 
     def _publish(self) -> None:
-        credit = self.store.applications.read(self.scope)
-        draws = self.store.drawdowns.read(self.scope)
-        linked, by = link_drawdowns(credit, self._drawdowns_of(credit)), ["biz_date", "product"]
+        scope, store = self.published_scope(), self.store
+        credit, draws = store.applications.read(scope), store.drawdowns.read(scope)
+        # Valid drawdowns of any day or product count, also those that this run did not store.
+        their_draws = draws if scope.is_everything else pulls.valid_drawdowns(self.tables, credit)
+        linked, by = link_drawdowns(credit, their_draws), ["biz_date", "product"]
         requests = draws.groupBy("draw_date", "product", "status").agg(
             F.count("*").alias("requests"), money_sum("amount").alias("amount")
         )
@@ -130,4 +160,4 @@ class NightlyRun:
             Sheet("credit", credit_summary(credit, by), "biz_date", "approved_amount"),
             Sheet("drawdown", requests, "draw_date", "amount"),
         ]
-        write_report_bundle(sheets, self.report_folder, self.scope)
+        write_report_bundle(sheets, self.report_folder, scope)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -53,6 +54,30 @@ class Scope:
         """The rows in scope, by their `day` and `product` columns."""
         return rows if self.is_everything else rows.where(self.covers(day))
 
+    def including(self, rows: DataFrame, day: str) -> Scope:
+        """The smallest scope that covers both this one and `rows`."""
+        if self.is_everything:
+            return self
+        days, products, lacks_product = rows.agg(
+            F.collect_set(day), F.collect_set("product"), F.max(F.col("product").isNull())
+        ).first()
+        return self | Scope(days, None if lacks_product else products)
+
+    def __or__(self, other: Scope) -> Scope:
+        """The smallest scope that covers both."""
+        pairs = ((self.days, other.days), (self.products, other.products))
+        return Scope(*(None if None in pair else [*pair[0], *pair[1]] for pair in pairs))
+
+    def to_json(self) -> str:
+        """A text from which `from_json` restores the scope."""
+        return json.dumps([self.days, self.products], default=date.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> Scope:
+        """Undo `to_json`."""
+        days, products = json.loads(text)
+        return cls(days and [date.fromisoformat(day) for day in days], products)
+
     def may_join(self, selected: DataFrame, key: str) -> Column:
         """The condition that a related row's `key` lies within the range of the `selected` rows'.
 
