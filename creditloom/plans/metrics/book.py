@@ -12,6 +12,8 @@ from creditloom.functions.columns import ColumnOrName, holds
 from creditloom.functions.dates import month_of
 from creditloom.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from creditloom.operators.calendar import days_spanned, roll_forward
+from creditloom.plans.networks.links import renewal_links
+from creditloom.runtime import materialize
 
 REPAYMENT_HORIZONS = (7, 30, 60, 90)
 
@@ -48,16 +50,19 @@ def loans(draws: DataFrame) -> DataFrame:
 def outstanding_balance_daily(draws: DataFrame, days: Column | None = None) -> DataFrame:
     """Per product and day: the amounts paid out and settled, and the book at the day's end.
 
-    `days` is the array of days to report, by default all from the first payout to the last.
+    `days` is the array of days to report, by default all from the first payout to the last. The
+    drawdowns are read once, into totals per product and pair of days, which give all the rest.
     """
-    book, amount, nothing = loans(draws), F.col("amount"), F.lit(0)
+    totals = (money_sum("amount").alias("amount"), F.count("*").alias("draws"))
+    book = materialize(loans(draws).groupBy("product", "draw_date", "left_on").agg(*totals), "book")
+    amount, nothing = F.col("amount"), F.lit(0)
 
-    def move(day: str, paid: Column, settled: Column, count: int) -> Column:
+    def move(day: str, paid: Column, settled: Column, sign: int) -> Column:
         return F.struct(
             F.col(day).alias("report_date"),
             paid.alias("paid_amount"),
             settled.alias("settled_amount"),
-            F.lit(count).alias("net_draws"),
+            (sign * F.col("draws")).alias("net_draws"),
         )
 
     moves = F.array(move("draw_date", amount, nothing, 1), move("left_on", nothing, amount, -1))
@@ -70,7 +75,8 @@ def outstanding_balance_daily(draws: DataFrame, days: Column | None = None) -> D
             "balance": F.col("paid_amount") - F.col("settled_amount"),
         },
     )
-    return rolled.withColumn("balance", F.col("balance").cast(MONEY_TOTAL)).drop("net_draws")
+    money = ("paid_amount", "settled_amount", "balance")
+    return rolled.withColumns({n: F.col(n).cast(MONEY_TOTAL) for n in money}).drop("net_draws")
 
 
 def repayment_vintage(draws: DataFrame, horizons: Sequence[int] = REPAYMENT_HORIZONS) -> DataFrame:
@@ -81,7 +87,9 @@ def repayment_vintage(draws: DataFrame, horizons: Sequence[int] = REPAYMENT_HORI
     payout, count toward it.
     """
     book = loans(draws)
-    refinanced = book.select(F.col("renews_id").alias("drawdown_id"), F.lit(True).alias("renewed"))
+    refinanced = renewal_links(draws).select(
+        F.col("parent").alias("drawdown_id"), F.lit(True).alias("renewed")
+    )
     cohorts = (
         book.join(refinanced.distinct(), "drawdown_id", "left")
         .groupBy("draw_date", "product", "left_on", "renewed")

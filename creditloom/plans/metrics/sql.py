@@ -147,7 +147,9 @@ WITH loans AS (SELECT * FROM drawdown WHERE status = 'SUCCESS' AND amount IS NOT
 aged AS (
     SELECT *, draw_date + horizon_days <= max(draw_date) OVER () AS matured,
            matured AND settled AND (settled_on > draw_date + horizon_days) IS NOT TRUE AS closed,
-           EXISTS (FROM loans renewal WHERE renewal.renews_id = loan.drawdown_id) AS renewed
+           EXISTS (FROM drawdown renewal
+                   WHERE renewal.renews_id = loan.drawdown_id AND renewal.status = 'SUCCESS'
+                     AND renewal.requested_at > loan.requested_at) AS renewed
     FROM (SELECT *, unnest([7, 30, 60, 90]) AS horizon_days FROM loans) loan)
 SELECT {month("draw_date")} AS month_start, product, horizon_days,
        {total("amount", "matured")} AS matured_amount,

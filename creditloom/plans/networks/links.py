@@ -72,22 +72,29 @@ def linked_customer_groups(profiles: DataFrame, draws: DataFrame) -> DataFrame:
     return alone.unionByName(grouped.select(*alone.columns))
 
 
-def renewal_chains(draws: DataFrame) -> DataFrame:
-    """Trace each payout through the loans it refinanced to the original one, its `root_id`.
+def renewal_links(draws: DataFrame) -> DataFrame:
+    """Each payout that refinanced another, as `node`, with that `parent`.
 
     A renewal counts only if it names a payout requested strictly earlier, which rules out cycles.
-    `age_days` and `change_bp` show the debt's true age and its total price change.
     """
     payouts = draws.where(is_paid_out())
     parents = payouts.select(
         F.col("drawdown_id").alias("renews_id"), F.col("requested_at").alias("parent_requested_at")
     )
     renewing = payouts.where(F.col("renews_id").isNotNull())
-    links = (
+    return (
         lookup(renewing, parents, ["renews_id"], spread_by=["drawdown_id"], how="inner")
         .where(F.col("parent_requested_at") < F.col("requested_at"))
         .select(F.col("drawdown_id").alias("node"), F.col("renews_id").alias("parent"))
     )
+
+
+def renewal_chains(draws: DataFrame) -> DataFrame:
+    """Trace each payout through its `renewal_links` to the original loan, its `root_id`.
+
+    `age_days` and `change_bp` show the debt's true age and its total price change.
+    """
+    payouts, links = draws.where(is_paid_out()), renewal_links(draws)
     terms = F.struct("drawdown_id", "draw_date", "annual_rate")
     originals = payouts.select(F.col("drawdown_id").alias("root"), terms.alias("original"))
     traced = lookup(trace_roots(links), originals, ["root"], spread_by=["node"])

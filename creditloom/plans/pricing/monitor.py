@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.domain import is_paid_out
 from creditloom.functions.numbers import MONEY_TOTAL, ratio, safe_ratio
 from creditloom.operators.calendar import rate_alerts
-from creditloom.operators.joins import lookup
+from creditloom.operators.joins import lookup, with_keys
 from creditloom.operators.ranges import Stretch, window_totals
 from creditloom.operators.rows import stack
 from creditloom.plans.metrics.conversion import conversion_rates, link_drawdowns
@@ -72,13 +72,23 @@ def draw_rates_by_label(changes: DataFrame, draws: DataFrame, by: Sequence[str])
     )
 
 
+def _price_history(credit: DataFrame, scope: Scope) -> DataFrame:
+    """The applications that those in scope can be compared with: their customers' earlier ones."""
+    history = Scope(products=scope.products).select(credit, "biz_date")
+    if not scope.days:
+        return history
+    customers = scope.select(credit, "biz_date").select(*PRICE_KEY).distinct()
+    up_to_then = history.where(F.col("biz_date") <= F.lit(max(scope.days)))
+    return with_keys(up_to_then, materialize(customers, "customers"))
+
+
 def run_price_raise_monitor(tables: Tables, out: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Publish `raise_summary`, `draw_rates` and `raised_applications`; return the summary.
 
     Prices are compared over all earlier history before the report's days are picked out, so a
     day's figures are the same whichever days are run.
     """
-    history = Scope(products=scope.products).select(tables["credit_application"], "biz_date")
+    history = _price_history(tables["credit_application"], scope)
     changes = scope.select(price_changes(history), "biz_date")
     by = ["biz_date", "product"]
     with cached(changes.select(*_SHOWN, "change_bp", "price_label", "status")) as changes:
