@@ -23,7 +23,8 @@ def reach_times(
     `stages` maps each output column, in process order, to the condition on its events. A case
     reaches a stage at the earliest such event not before it reached the previous stage, so a
     missed stage blocks all later ones. `extras` are further aggregates over the case's events.
-    Events without a case or a time are ignored.
+    Events without a case or a time are ignored. Hot cases' events are stored once, so pass only the
+    columns needed.
     """
     events = events.where(all_present(case, time))
     first_times: dict[str, Column] = {}
@@ -37,7 +38,7 @@ def reach_times(
         timed = (_timed_in_place if hot else _timed_by_window)(part, case, first_times)
         return timed.groupBy(case, *first_times).agg(last_time.alias(last_stage), *extras)
 
-    return find_hot_keys(events, [case]).apart(events, per_case)
+    return find_hot_keys(events, [case]).apart(events, per_case, store_hot_rows=True)
 
 
 def _timed_by_window(events: DataFrame, case: str, first_times: Mapping[str, Column]) -> DataFrame:

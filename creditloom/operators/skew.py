@@ -13,9 +13,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
-from creditloom.runtime import estimated_bytes, shuffle_width
+from creditloom.runtime import estimated_bytes, materialize, shuffle_width
 
 # Sampled rows per shuffle task. A key with over half a task's worth is hot, and is cut into
 # pieces of an eighth of a task.
@@ -40,6 +40,7 @@ class HotKeys:
     """The oversized keys of a table, and points that cut each into even pieces along an order.
 
     It applies to any frame with the same key and order columns. It is false if no key is hot.
+    Keys are known by their `fingerprints`, and a single whole-number key also by its `ids`.
     """
 
     key_schema: StructType
@@ -47,6 +48,7 @@ class HotKeys:
     fingerprints: tuple[int, ...]
     cuts: tuple[dict, ...]
     pieces: int
+    ids: tuple[int | None, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
@@ -55,8 +57,12 @@ class HotKeys:
         return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in self.key_schema])
 
     def is_hot(self) -> Column:
-        """Whether the row belongs to a hot key. Never null."""
-        return self._fingerprint().isin(list(self.fingerprints))
+        """Whether the row belongs to a hot key. Never null. A test of `ids` reaches the scan."""
+        if not self.ids:
+            return self._fingerprint().isin(list(self.fingerprints))
+        key = F.col(self.key_schema.names[0])
+        is_listed = key.isin([value for value in self.ids if value is not None])
+        return key.isNull() | is_listed if None in self.ids else key.isNotNull() & is_listed
 
     def salt(self, spread_by: Sequence[str] = ()) -> Column:
         """Scatter a hot key's rows over `pieces` numbers by some columns; 0 for other keys.
@@ -86,16 +92,24 @@ class HotKeys:
             rows = rows.withColumn(name, F.when(is_beyond, passed + 2**power).otherwise(passed))
         return rows.drop("_place")
 
-    def apart(self, rows: DataFrame, steps: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+    def apart(
+        self,
+        rows: DataFrame,
+        steps: Callable[[DataFrame, HotKeys], DataFrame],
+        store_hot_rows: bool = False,
+    ) -> DataFrame:
         """Apply several per-key `steps` to ordinary and to hot keys separately; stack the results.
 
         Ordinary keys are shuffled once and then pass through every aggregate and window in place.
-        `steps` receives the rows together with the hot keys among them.
+        `steps` receives the rows together with the hot keys among them. Where they make several
+        passes over hot keys, `store_hot_rows` spares the source all but one; pass narrow `rows`.
         """
         if not self:
             return steps(rows.repartition(*self.key_schema.names), self)
-        ordinary = replace(self, fingerprints=()).apart(rows.where(~self.is_hot()), steps)
-        return ordinary.unionByName(steps(rows.where(self.is_hot()), self))
+        ordinary = replace(self, fingerprints=(), ids=()).apart(rows.where(~self.is_hot()), steps)
+        hot_rows = rows.where(self.is_hot())
+        hot_rows = materialize(hot_rows, "hot-rows") if store_hot_rows else hot_rows
+        return ordinary.unionByName(steps(hot_rows, self))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
@@ -105,18 +119,21 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     lowest lot. That gives a uniform sample in one pass, without counting the table first.
     """
     tasks = min(max(shuffle_width(rows.sparkSession), MIN_TASKS), MAX_TASKS)
-    places = rows.select(F.xxhash64(*keys).alias(_FINGERPRINT), *order)
+    has_ids = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    key_id = (F.col(keys[0]) if has_ids else F.lit(0)).alias("_key_id")
+    candidates = rows.select(F.xxhash64(*keys).alias(_FINGERPRINT), *order, key_id)
+    places = candidates.drop("_key_id")
     rate = max(THINNED_BYTES / max(estimated_bytes(places), THINNED_BYTES), MIN_THINNING_RATE)
     sample = (
-        places.withColumn("_lot", F.rand(seed=0) / rate)
+        candidates.withColumn("_lot", F.rand(seed=0) / rate)
         .where(F.col("_lot") < 1)
         .groupBy(F.floor(F.col("_lot") * (tasks * SAMPLES_PER_TASK)))
-        .agg(*[F.min_by(name, "_lot").alias(name) for name in places.columns])
+        .agg(*[F.min_by(name, "_lot").alias(name) for name in candidates.columns])
     )
     in_order = F.sort_array(F.collect_list(F.struct(*places.columns)))
     cuts = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
     found = (
-        sample.groupBy(_FINGERPRINT)
+        sample.groupBy(_FINGERPRINT, "_key_id")
         .agg(F.count("*").alias("samples"), F.to_json(cuts, _JSON_OPTIONS).alias("cuts"))
         .where(F.col("samples") > SAMPLES_WHEN_HOT)
         .collect()
@@ -128,4 +145,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         fingerprints=tuple(cuts_by_key),
         cuts=tuple(cut for key_cuts in cuts_by_key.values() for cut in key_cuts),
         pieces=max(map(len, cuts_by_key.values()), default=1),
+        ids=tuple(row["_key_id"] for row in found) if has_ids else (),
     )

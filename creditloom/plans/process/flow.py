@@ -32,7 +32,8 @@ def stage_transitions(events: DataFrame) -> DataFrame:
     A case's last event leads to a null `to_stage`. Redelivered events count once.
     """
     delivered = events.where(all_present(*CASE, "ts", "stage")).select(*CASE, *EVENT_ORDER, "stage")
-    per_case = find_hot_keys(delivered, CASE, EVENT_ORDER).apart(delivered, _transitions_per_case)
+    hot = find_hot_keys(delivered, CASE, EVENT_ORDER)
+    per_case = hot.apart(delivered, _transitions_per_case, store_hot_rows=True)
     transitions = F.sum("steps")
     return per_case.groupBy("from_stage", "to_stage").agg(
         transitions.alias("transitions"),
@@ -66,5 +67,5 @@ def error_bursts(
     errors = events.where((F.col("stage") == ERROR) & all_present(*CASE, "ts")).select(
         *CASE, *EVENT_ORDER, F.unhex(F.sha2("detail", 256)).alias("message")
     )
-    bursts = find_hot_keys(errors, CASE, EVENT_ORDER).apart(errors, runs)
+    bursts = find_hot_keys(errors, CASE, EVENT_ORDER).apart(errors, runs, store_hot_rows=True)
     return bursts.where(F.col("errors") >= min_errors).drop("run_no")

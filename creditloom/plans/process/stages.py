@@ -35,9 +35,9 @@ def stage_times(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     """One row per case: `<stage>_ts` for each stage, `stages_reached` and its first `closed_at`."""
     stage = F.col("stage")
     closed_at = F.min(F.when(stage == CLOSE, F.col("ts"))).alias("closed_at")
-    cases = reach_times(
-        events, "case_id", "ts", {_time_column(name): stage == name for name in stages}, [closed_at]
-    )
+    conditions = {_time_column(name): stage == name for name in stages}
+    log = events.select("case_id", "stage", "ts")
+    cases = reach_times(log, "case_id", "ts", conditions, [closed_at])
     reached = sum(_reached_at(name).isNotNull().cast("int") for name in stages)
     return cases.withColumn("stages_reached", reached)
 
@@ -56,7 +56,7 @@ def funnel(cases: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     ]
     return (
         cases.where(_reached_at(stages[0]).isNotNull())
-        .groupBy(day_of(_reached_at(stages[0])).alias("entry_date"))
+        .groupBy(_entry_date(stages))
         .agg(counts[0].alias("entered"), F.array(*steps).alias("steps"))
         .select("entry_date", "entered", F.inline("steps"))
         .select(
@@ -70,6 +70,10 @@ def funnel(cases: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     )
 
 
+def _entry_date(stages: Sequence[str]) -> Column:
+    return day_of(_reached_at(stages[0])).alias("entry_date")
+
+
 def _stays(cases: DataFrame, stages: Sequence[str]) -> DataFrame:
     """One row per case and stage that it reached short of the last, with when it `moved_on_at`."""
     stays = [
@@ -81,7 +85,7 @@ def _stays(cases: DataFrame, stages: Sequence[str]) -> DataFrame:
         )
         for stage, next_stage in pairwise(stages)
     ]
-    expanded = cases.select("case_id", "closed_at", F.inline(F.array(*stays)))
+    expanded = cases.select("case_id", _entry_date(stages), "closed_at", F.inline(F.array(*stays)))
     return expanded.where(F.col("reached_at").isNotNull())
 
 
@@ -97,6 +101,30 @@ def stage_durations(cases: DataFrame, stages: Sequence[str] = STAGES) -> DataFra
     return sheet.withColumnsRenamed({"observations": "cases", "largest": "max_seconds"})
 
 
+def median_waits(cases: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+    """For each day's new cases, the exact median wait for each later stage that any has reached."""
+    waits = _stays(cases, stages).select(
+        "entry_date",
+        F.col("next_stage").alias("stage"),
+        elapsed("reached_at", "moved_on_at").alias("seconds"),
+    )
+    medians = exact_quantiles(waits, ["entry_date", "stage"], "seconds", {"median_seconds": 0.5})
+    return medians.drop("observations", "largest")
+
+
+def overdue_stays(
+    cases: DataFrame, as_of: datetime, max_wait: timedelta, stages: Sequence[str] = STAGES
+) -> DataFrame:
+    """The open cases that by `as_of` have waited at a stage for longer than `max_wait`."""
+    waiting = elapsed("reached_at", wall_clock(as_of)).alias("waiting_seconds")
+    return (
+        _stays(cases, stages)
+        .where(F.col("moved_on_at").isNull() & F.col("closed_at").isNull())
+        .select("case_id", "entry_date", "stage", "reached_at", waiting)
+        .where(F.col("waiting_seconds") > max_wait.total_seconds())
+    )
+
+
 def stuck_cases(
     cases: DataFrame,
     events: DataFrame,
@@ -104,24 +132,17 @@ def stuck_cases(
     max_wait: timedelta,
     stages: Sequence[str] = STAGES,
 ) -> DataFrame:
-    """The open cases that by `as_of` have waited at a stage for longer than `max_wait`.
+    """The `overdue_stays`, each with the number of the case's distinct error events in `errors`.
 
-    Retries and errors do not restart the wait. `errors` counts the case's distinct error events.
+    Retries and errors do not restart the wait.
     """
     errors = (
         events.where(F.col("stage") == ERROR)
         .groupBy("case_id")
         .agg(F.count_distinct("event_id").alias("errors"))
     )
-    waiting = elapsed("reached_at", wall_clock(as_of)).alias("waiting_seconds")
-    return (
-        _stays(cases, stages)
-        .where(F.col("moved_on_at").isNull() & F.col("closed_at").isNull())
-        .select("case_id", "stage", "reached_at", waiting)
-        .where(F.col("waiting_seconds") > max_wait.total_seconds())
-        .join(errors, "case_id", "left")
-        .fillna({"errors": 0})
-    )
+    overdue = overdue_stays(cases, as_of, max_wait, stages).drop("entry_date")
+    return overdue.join(errors, "case_id", "left").fillna({"errors": 0})
 
 
 def backlog_daily(events: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:

@@ -48,6 +48,17 @@ def test_only_oversized_keys_are_hot(spark):
     assert not find_hot_keys(frame(spark, SCHEMA, []), ["key"])
 
 
+@pytest.mark.parametrize("pooled", [[7], [7, None], [None]])
+def test_hot_ids_are_filtered_in_the_scan(spark, out, pooled):
+    ids = pooled * 500 + [None, *range(100, 300)]
+    frame(spark, "id bigint", zip(ids)).write.parquet(out)
+    stored = spark.read.parquet(out)
+    is_hot = find_hot_keys(stored, ["id"]).is_hot()
+    assert_rows(stored.select("id", is_hot), [(key, key in pooled) for key in ids])
+    pushed = physical_plan(stored.where(is_hot)).split("PushedFilters:")[1]
+    assert ("EqualTo(id,7)" if 7 in pooled else "IsNull(id)") in pushed
+
+
 def test_a_hot_key_is_cut_into_small_pieces_even_if_all_its_times_are_equal(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     time = F.lit("2024-01-01 00:00:00.000123").cast("timestamp_ntz")

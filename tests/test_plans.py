@@ -1,11 +1,14 @@
 """The physical plans have the shape that keeps them cheap on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
 from creditloom.catalog import all_queries
+from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Versions
 from creditloom.plans.metrics.conversion import link_drawdowns
+from creditloom.scope import Scope
 from creditloom.sources.tables import ParquetTables
 from tests.support import NO_BROADCAST, physical_plan, sample_folder, settings
 
@@ -59,6 +62,22 @@ def test_error_traces_are_read_only_where_they_are_needed(spark, name):
     assert "detail" not in plan_of(spark, name)
 
 
+@pytest.mark.parametrize("name", ["stage_times", "stage_transitions", "error_bursts"])
+def test_the_passes_over_a_hot_case_read_its_stored_events_and_not_the_log(spark, name):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        scans = re.findall(r"^Location: .*", plan_of(spark, name), re.MULTILINE)
+    assert sum("process_event" in scan for scan in scans) == 1
+    assert sum("hot-rows" in scan for scan in scans) > 1
+
+
+@pytest.mark.parametrize("feed", [APPLICATIONS, DRAWDOWNS], ids=lambda feed: feed.table)
+def test_a_one_day_pull_narrows_to_its_ids_before_its_only_shuffle(spark, feed):
+    tables = ParquetTables(spark, sample_folder("sf0.001"))
+    newest = Versions(feed, tables, Scope([date(2024, 3, 1)])).newest()
+    steps = re.findall(r"^\(\d+\) (\w*Join|Exchange)", physical_plan(newest), re.MULTILINE)
+    assert steps == ["BroadcastHashJoin", "Exchange"]
+
+
 def test_tables_bucketed_by_application_are_linked_without_a_shuffle(spark, tmp_path):
     tables = ParquetTables(spark, sample_folder("sf0.001"))
     names = ("credit_application", "drawdown")
