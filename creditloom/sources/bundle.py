@@ -98,14 +98,15 @@ def export_daily_workbooks(
     """Turn a published report into an Excel workbook per day, and return their file names.
 
     `tabs` names the sheets to include, in order, each with the columns that order its lines. A
-    workbook always shows all products.
+    workbook always shows all products. Those of other days stay as they are.
     """
-    worksheets = []
+    worksheets, days = [], Scope(scope.days)
     for name, order in tabs.items():
         table = DailyTable.open(spark, f"{folder}/{name}")
-        rows = table.read(Scope(scope.days)).withColumnRenamed(table.day, "report_date")
+        rows = table.read(days).withColumnRenamed(table.day, "report_date")
         worksheets.append(Worksheet(name, rows, order))
-    return export_workbooks(worksheets, ["report_date"], f"{folder}/workbooks")
+    replacing = days.covers("report_date")
+    return export_workbooks(worksheets, ["report_date"], f"{folder}/workbooks", replacing=replacing)
 
 
 def write_snapshots(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
