@@ -88,8 +88,8 @@ class StatusHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.versions = VersionedTable(spark, f"{folder}/status_versions", self._last_loads)
-        self.periods = VersionedTable(spark, f"{folder}/status_periods", self._live_periods)
+        self.versions = VersionedTable(spark, f"{folder}/status_versions", self._last_loads, _KEY)
+        self.periods = VersionedTable(spark, f"{folder}/status_periods", self._live_periods, _KEY)
 
     @staticmethod
     def _last_loads(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Merging the nightly pulls into the stored application and drawdown tables.
 
 Which row wins depends only on versions, never on when it was merged. Pulls may therefore be
-repeated, overlap or come in any order.
+repeated, overlap or come in any order. The tables hold whole rows: a column that the pulls do not
+carry keeps its stored value, and is null in a new record.
 """
 
 from __future__ import annotations
@@ -12,21 +13,28 @@ from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import first_that_applies, holds
 from creditloom.functions.dates import wall_clock
 from creditloom.operators.cleaning import quarantined_rows, valid_rows, validate_records
 from creditloom.operators.filters import extract_daily
-from creditloom.operators.rows import latest_per_key
-from creditloom.plans.ingest.records import application_rules, clean_applications, clean_drawdowns
+from creditloom.operators.rows import stack
+from creditloom.plans.ingest.records import (
+    APPLICATION_TYPES,
+    DRAWDOWN_TYPES,
+    application_rules,
+    clean_applications,
+    clean_drawdowns,
+)
 from creditloom.runtime import run_together
 from creditloom.sources.tables import Tables
 from creditloom.sources.versioned_table import VersionedTable
 
-APPLICATION_FIELDS = ("row_version", "customer_id", "product", "biz_date", "status", "amount")
-DRAWDOWN_FIELDS = ("row_version", "application_id", "draw_date", "status", "amount")
+# The columns that a pull carries besides the id.
+APPLICATION_FIELDS = ("row_version", "load_id", "customer_id", *APPLICATION_TYPES)
+DRAWDOWN_FIELDS = ("row_version", "load_id", "application_id", *DRAWDOWN_TYPES, "is_void")
 
 
 @dataclass(frozen=True)
@@ -59,88 +67,88 @@ def pull_batches(raw: DataFrame, count: int) -> list[Batch]:
     ]
 
 
-def _not_pulled() -> Column:
-    """The `load_id` of a row that the table started with."""
-    return F.lit(None).cast("bigint").alias("load_id")
+class _MergedTable:
+    """Stored records, of which the pulls replace the `fields`."""
 
+    def __init__(self, spark: SparkSession, path: str, key: str, fields: Sequence[str]):
+        self._key, self._fields = key, fields
+        self.table = VersionedTable(spark, path, self._resolve, [key])
 
-def _precedence() -> list[Column]:
-    """The higher version wins; at equal versions the original row, then the later load."""
-    return [F.col("row_version"), F.col("load_id").isNull(), F.col("load_id")]
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        """The higher version wins; at equal versions the original row, then the later load."""
+        precedence = F.struct("row_version", F.col("load_id").isNull(), "load_id")
+        unpulled = rows.drop(self._key, *self._fields).columns
+        return (
+            rows.groupBy(self._key)
+            .agg(
+                F.max_by(F.struct(*self._fields), precedence).alias("winner"),
+                *[F.max(name).alias(name) for name in unpulled],
+            )
+            .select(self._key, "winner.*", *unpulled)
+            .select(*rows.columns)
+        )
+
+    def _create(self, stored: DataFrame) -> None:
+        if not self.table.exists():
+            self.table.replace(stored.withColumn("load_id", F.lit(None).cast("bigint")))
+
+    def _merge(self, name: str, pulled: DataFrame) -> None:
+        all_columns = self.table.read().limit(0)
+        self.table.merge(name, stack([all_columns, pulled.select(self._key, *self._fields)]))
 
 
-class ApplicationTable:
+class ApplicationTable(_MergedTable):
     """The stored applications, kept current from the valid rows of the pulls."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/current_applications", self._resolve)
-        self.quarantine = VersionedTable(spark, f"{folder}/set_aside", lambda rows: rows.distinct())
-
-    @staticmethod
-    def _resolve(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*APPLICATION_FIELDS, "load_id"), F.struct(*_precedence()))
-        return (
-            rows.groupBy("application_id")
-            .agg(winner.alias("winner"), F.max("was_stored").alias("was_stored"))
-            .select("application_id", "winner.*", "was_stored")
+        path = f"{folder}/current_applications"
+        super().__init__(spark, path, "application_id", APPLICATION_FIELDS)
+        self.quarantine = VersionedTable(
+            spark, f"{folder}/set_aside", lambda rows: rows.distinct(), ["load_id"]
         )
 
     def create(self, credit: DataFrame) -> None:
         """Start the table from stored applications, unless it exists already."""
-        if not self.table.exists():
-            original = credit.select("application_id", *APPLICATION_FIELDS, _not_pulled())
-            self.table.replace(original.withColumn("was_stored", F.lit(True)))
+        self._create(credit.withColumn("was_stored", F.lit(True)))
 
     def merge(self, batch: Batch) -> None:
         """Apply a batch's valid rows and quarantine the others."""
         checked = validate_records(clean_applications(batch.rows), application_rules())
-        changes = valid_rows(checked).select("application_id", *APPLICATION_FIELDS, "load_id")
         run_together(
             checked.sparkSession,
-            partial(self.table.merge, batch.name, changes.withColumn("was_stored", F.lit(False))),
+            partial(self._merge, batch.name, valid_rows(checked)),
             partial(self.quarantine.merge, batch.name, quarantined_rows(checked)),
         )
 
     def read(self) -> DataFrame:
-        """One row per application, with the `action` that the pulls took on it."""
+        """One whole row per application, with the `action` that the pulls took on it."""
         action = first_that_applies(
             {"KEPT": F.col("load_id").isNull(), "UPDATED": F.col("was_stored")}, "INSERTED"
         )
-        current = self.table.read()
-        return current.select("application_id", *APPLICATION_FIELDS, action.alias("action"))
+        return self.table.read().withColumn("action", action).drop("load_id", "was_stored")
 
 
-class DrawdownTable:
+class DrawdownTable(_MergedTable):
     """The stored drawdowns, kept current from inserts, corrections and voids.
 
     A void stays in the table as a hidden row, so that a late older version cannot revive it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/current_drawdowns", self._resolve)
-
-    @staticmethod
-    def _resolve(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["drawdown_id"], _precedence())
+        super().__init__(spark, f"{folder}/current_drawdowns", "drawdown_id", DRAWDOWN_FIELDS)
 
     def create(self, draws: DataFrame) -> None:
         """Start the table from stored drawdowns, unless it exists already."""
-        if not self.table.exists():
-            original = draws.select("drawdown_id", *DRAWDOWN_FIELDS, _not_pulled())
-            self.table.replace(original.withColumn("is_void", F.lit(False)))
+        self._create(draws.withColumn("is_void", F.lit(False)))
 
     def merge(self, batch: Batch) -> None:
         """Apply a batch's rows, cleaned but not validated."""
-        changes = clean_drawdowns(batch.rows).select(
-            "drawdown_id", *DRAWDOWN_FIELDS, "load_id", holds("deleted").alias("is_void")
-        )
-        self.table.merge(batch.name, changes)
+        self._merge(batch.name, clean_drawdowns(batch.rows).withColumn("is_void", holds("deleted")))
 
     def read(self) -> DataFrame:
-        """One row per drawdown that is not voided; `from_pull` says where its values came from."""
-        from_pull = F.col("load_id").isNotNull().alias("from_pull")
+        """One whole row per drawdown that is not voided; `from_pull` says if a pull changed it."""
         live = self.table.read().where(~F.col("is_void"))
-        return live.select("drawdown_id", *DRAWDOWN_FIELDS, from_pull)
+        return live.withColumn("from_pull", F.col("load_id").isNotNull()).drop("load_id", "is_void")
 
 
 def run_application_upsert(tables: Tables, out: str, batches: Sequence[Batch]) -> ApplicationTable:

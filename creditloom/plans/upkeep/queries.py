@@ -15,7 +15,16 @@ def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = merges.pull_batches(tables["raw_application"], count=3)
     applications = merges.run_application_upsert(tables, out, [*batches, batches[0]])
     applications.table.compact()
-    return applications.read()
+    return applications.read().select(
+        "application_id",
+        "row_version",
+        "customer_id",
+        "product",
+        "biz_date",
+        "status",
+        "amount",
+        "action",
+    )
 
 
 def merge_drawdown_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +34,9 @@ def merge_drawdown_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     merges.run_drawdown_merge(tables, out, batches[:1])
     drawdowns = merges.run_drawdown_merge(tables, out, batches)
     drawdowns.table.compact()
-    return drawdowns.read()
+    return drawdowns.read().select(
+        "drawdown_id", "row_version", "application_id", "draw_date", "status", "amount", "from_pull"
+    )
 
 
 def application_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditloom.runtime import estimated_bytes
+from creditloom.functions.columns import all_of
+from creditloom.runtime import estimated_bytes, fits_broadcast
 from creditloom.sources.files import Folder
 from creditloom.sources.journal import Journal
 
@@ -24,8 +26,11 @@ class VersionedTable:
     with the batches, for instance by keeping each key's newest row. It must return the columns
     it is given, and its result must be able to stand in for the rows it was made from.
 
-    Every `compact_every` merges, batches that have outgrown the snapshot are folded into a new
-    one. That keeps reading cheap while the total rewriting stays proportional to the data.
+    If `resolve` treats the rows of each value of `keys` apart, a read resolves only the keys that
+    the batches touch, as long as those can be broadcast, and the rest of the snapshot passes by.
+
+    Every `compact_every` merges, the batches are folded into a new snapshot if they have outgrown
+    the old one or their keys can no longer be broadcast.
     """
 
     def __init__(
@@ -33,12 +38,14 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        keys: Sequence[str] = (),
         compact_every: int = 16,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, f"{path}/_journal")
         self._resolve = resolve
+        self._keys = keys
         self._compact_every = compact_every
 
     def exists(self) -> bool:
@@ -54,8 +61,17 @@ class VersionedTable:
         snapshot, batches = self._live_folders()
         if not snapshot and not batches:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
-        rows = narrow(self._scan(snapshot + batches))
-        return self._resolve(rows) if batches else rows
+        if not batches:
+            return narrow(self._scan(snapshot))
+        if not snapshot or not self._has_few_keys(batches):
+            return self._resolve(narrow(self._scan(snapshot + batches)))
+
+        stored, changes = narrow(self._scan(snapshot)), self._scan(batches)
+        touched = F.broadcast(changes.select(F.struct(*self._keys).alias("_touched")))
+        is_touched = all_of(F.col(key).eqNullSafe(F.col("_touched")[key]) for key in self._keys)
+        outdated = stored.join(touched, is_touched, "left_semi")
+        resolved = self._resolve(outdated.unionByName(narrow(changes)))
+        return stored.join(touched, is_touched, "left_anti").unionByName(resolved)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
@@ -70,8 +86,7 @@ class VersionedTable:
         if batch in self._journal.steps():
             return False
         self._journal.record(batch, self._write(rows))
-        snapshot, batches = self._live_folders()
-        if len(batches) % self._compact_every == 0 and self._size(batches) >= self._size(snapshot):
+        if self._is_due_for_compaction():
             self.compact()
         return True
 
@@ -85,6 +100,16 @@ class VersionedTable:
         unused = [name for name in self._journal.steps().values() if name not in snapshot + batches]
         return [f"{self._folder.path}/{name}" for name in unused]
 
+    def _has_few_keys(self, batches: list[str]) -> bool:
+        return bool(self._keys) and fits_broadcast(self._scan(batches).select(*self._keys))
+
+    def _is_due_for_compaction(self) -> bool:
+        snapshot, batches = self._live_folders()
+        if len(batches) % self._compact_every:
+            return False
+        slows_reads = bool(self._keys) and not self._has_few_keys(batches)
+        return slows_reads or self._size(batches) >= self._size(snapshot)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{name}" for name in folders]
         return self._spark.read.schema(self._folder.table_schema()).parquet(*paths)

@@ -32,6 +32,7 @@ class LiveReconciliation(LiveTable):
     """
 
     sources = {"ledger_left": "posted_at", "ledger_right": "posted_at"}
+    keys = ("application_id",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,13 @@ class LiveTable(ABC):
 
     # The input tables that are streamed, each with its column of arrival times.
     sources: ClassVar[Mapping[str, str]]
-    output_mode: ClassVar[str] = "append"
+    # The columns by which `resolve` combines rows, for a table that grows with the data.
+    keys: ClassVar[Sequence[str]] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/table", self.resolve)
+        self.table = VersionedTable(spark, f"{folder}/table", self.resolve, self.keys)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -55,8 +56,7 @@ class LiveTable(ABC):
         """Start or resume the stream. `trigger` is as for `DataStreamWriter.trigger`."""
         writer = (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .writeStream.option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.merge)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()

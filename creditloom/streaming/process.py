@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.domain import CLOSE, DISBURSE, STAGES
 from creditloom.functions.columns import all_present
-from creditloom.functions.dates import hour_of
+from creditloom.functions.dates import day_of, hour_of
 from creditloom.plans.process.monitor import MAX_WAIT
+from creditloom.sources.versioned_table import VersionedTable
 from creditloom.streaming.live_table import LiveTable
 
 LATE_AFTER = timedelta(hours=1)
@@ -19,28 +20,37 @@ LATE_AFTER = timedelta(hours=1)
 class StageCounts(LiveTable):
     """Events per hour and stage, and how many of them were logged late.
 
-    An event may be redelivered at any time, so the state remembers every event seen; run it on the
-    RocksDB state store, which keeps that on disk. It is an aggregate rather than `dropDuplicates`,
-    so that a flood of copies of one event is reduced before the shuffle.
+    An event may be redelivered at any time, so every batch's events are kept in a table of their
+    own rather than in the stream's memory. A copy has the time of its original, so a batch is
+    compared only with the earlier events of its own days.
     """
 
     sources = {"process_event": "logged_at"}
-    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._seen = VersionedTable(spark, f"{folder}/seen")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        is_late = (F.col("logged_at") > F.col("ts") + F.lit(LATE_AFTER)).alias("is_late")
-        # In a stream this is the batch's own time, which a retry of the batch keeps.
-        batch_time = F.current_timestamp()
-        return (
-            events.where(all_present("ts"))
-            .withColumn("seen_at", batch_time)
-            .groupBy("event_id", hour_of("ts").alias("hour_start"), "stage", is_late)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        return events.where(all_present("ts")).select(
+            "event_id",
+            day_of("ts").alias("day"),
+            hour_of("ts").alias("hour_start"),
+            "stage",
+            (F.col("logged_at") > F.col("ts") + F.lit(LATE_AFTER)).alias("is_late"),
         )
 
     def changes(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        numbered = batch.distinct().withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        # Sorted files let the Parquet statistics skip the days that a later batch does not need.
+        self._seen.merge(f"batch-{batch_no}", numbered.sortWithinPartitions("day"))
+
+        seen = self._seen.read()
+        arrived = seen.where(F.col("batch_no") == batch_no)
+        days = arrived.agg(F.collect_set("day")).first()[0]
+        earlier = seen.where((F.col("batch_no") < batch_no) & F.col("day").isin(days))
         return (
-            batch.where("is_new")
+            arrived.join(earlier.select("event_id"), "event_id", "left_anti")
             .groupBy("hour_start", "stage")
             .agg(F.count("*").alias("event_count"), F.count_if("is_late").alias("late_count"))
         )
@@ -58,6 +68,7 @@ class CaseProgress(LiveTable):
     """
 
     sources = {"process_event": "logged_at"}
+    keys = ("case_id",)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         stage = F.col("stage")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from creditloom.domain import is_paid_out
 from creditloom.functions.numbers import change_in_bp, money_sum
+from creditloom.operators.joins import with_keys
+from creditloom.operators.rows import latest_per_key
 from creditloom.plans.ingest.records import newest_versions
 from creditloom.plans.pricing.changes import PRICE_KEY, PRICE_ORDER, priced_approvals
 from creditloom.plans.segments.profiles import with_risk_tier
 from creditloom.sources.tables import Tables
+from creditloom.sources.versioned_table import VersionedTable
 from creditloom.streaming.live_table import LiveTable
 
 
@@ -18,6 +21,7 @@ class LatestVersions(LiveTable):
     """The newest pulled row of every application. An older version never replaces a newer one."""
 
     sources = {"raw_application": "extracted_at"}
+    keys = ("application_id",)
 
     def prepare(self, pulled: DataFrame) -> DataFrame:
         return pulled
@@ -63,27 +67,45 @@ class PayoutTotals(LiveTable):
 class PriceRaises(LiveTable):
     """The customers whose latest approved price for a product is above the one before.
 
-    The table keeps the last two approvals of every customer and product, which is all that a late
-    approval needs to find its place.
+    The table is that list. Beside it, the last two approvals of every customer and product are
+    kept, which is all that a late approval needs to find its place. A batch writes the latest
+    approval of each key that it touches; one that is no raise withdraws the key from the list.
     """
 
     sources = {"credit_application": "updated_at"}
+    keys = PRICE_KEY
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._approvals = VersionedTable(spark, f"{folder}/approvals", self._last_two, PRICE_KEY)
 
     def prepare(self, credit: DataFrame) -> DataFrame:
         approvals = priced_approvals(credit)
         return approvals.select(*PRICE_KEY, "application_id", "biz_date", "annual_rate")
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _last_two(rows: DataFrame) -> DataFrame:
         # Spark applies a rank limit before the shuffle too, so a task sends two rows per key.
         newest_first = Window.partitionBy(*PRICE_KEY).orderBy(*map(F.desc, PRICE_ORDER))
         ranked = rows.withColumn("recency", F.row_number().over(newest_first))
         return ranked.where(F.col("recency") <= 2).drop("recency")
 
-    def read(self) -> DataFrame:
-        in_order = Window.partitionBy(*PRICE_KEY).orderBy(*PRICE_ORDER)
+    def changes(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        self._approvals.merge(f"batch-{batch_no}", self._last_two(batch))
+        touched = batch.select(*PRICE_KEY).distinct()
+        recent = self._approvals.read(lambda rows: with_keys(rows, touched))
+        newest_first = Window.partitionBy(*PRICE_KEY).orderBy(*map(F.desc, PRICE_ORDER))
         return (
-            self.table.read()
-            .withColumn("previous_rate", F.lag("annual_rate").over(in_order))
+            recent.withColumn("previous_rate", F.lead("annual_rate").over(newest_first))
+            .withColumn("recency", F.row_number().over(newest_first))
+            .where(F.col("recency") == 1)
+            .drop("recency")
             .withColumn("change_bp", change_in_bp("annual_rate", "previous_rate"))
-            .where(F.col("change_bp") > 0)
+            .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         )
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, PRICE_KEY, ["batch_no"]).where(F.col("change_bp") > 0)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("batch_no")

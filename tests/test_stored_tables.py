@@ -16,7 +16,7 @@ from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.files import TABLE_FILE
 from creditloom.sources.journal import Journal
 from creditloom.sources.versioned_table import VersionedTable
-from tests.support import assert_rows, data_files, frame
+from tests.support import assert_rows, data_files, frame, physical_plan
 
 SCHEMA = "product string, day date, amount int"
 FIRST, SECOND = "2024-03-01", "2024-03-02"
@@ -141,6 +141,17 @@ def test_batches_are_folded_in_only_once_they_outgrow_the_snapshot(spark, out):
     assert table.read().count() == 5002
 
 
+def test_after_a_small_batch_only_its_keys_are_resolved(spark, out):
+    def marking(rows):
+        return latest_per_product(rows).withColumn("amount", -F.abs("amount"))
+
+    table = VersionedTable(spark, out, marking, ["product"])
+    table.replace(frame(spark, SCHEMA, STORED[:3]))
+    table.merge("update", frame(spark, SCHEMA, [(None, SECOND, 8), ("C", SECOND, 9)]))
+    assert_rows(table.read(), [*STORED[:2], (None, SECOND, -8), ("C", SECOND, -9)])
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(table.read())
+
+
 def test_an_unwritten_table_cannot_be_read(spark, out):
     for table in (VersionedTable(spark, out), DailyTable(spark, out, "day")):
         assert not table.exists()

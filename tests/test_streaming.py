@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from creditloom.streaming.ledgers import LiveReconciliation
 from creditloom.streaming.process import StageCounts
 from creditloom.streaming.records import PriceRaises
-from tests.support import assert_rows, table
+from tests.support import assert_rows, rows_of, table
 
 
 class CrashingStageCounts(StageCounts):
@@ -44,8 +44,9 @@ def test_a_raise_appears_is_corrected_by_a_late_approval_and_disappears(spark, o
         approval = {"application_id": batch_no, "biz_date": f"2024-03-0{day}", "annual_rate": rate}
         usual = dict(customer_id=1, product="A", status="APPROVED")
         live.merge(live.prepare(table(spark, "credit_application", [approval], **usual)), batch_no)
-        live.table.compact()
-        return live.read().select("change_bp")
+        listed = live.read().select("change_bp")
+        assert rows_of(live.table.compact(), "change_bp") == rows_of(listed)
+        return listed
 
     assert_rows(approve(0, day=1, rate="0.12"), [])
     assert_rows(approve(1, day=5, rate="0.18"), [("600.00",)])
