@@ -15,13 +15,15 @@ from pyspark.sql import SparkSession
 
 from creditloom.catalog import all_queries
 from creditloom.operators.codes import StatusMap
-from creditloom.plans.ingest import databases, pulls, systems
+from creditloom.plans.ingest import databases, feeds, pulls, systems
 from creditloom.plans.metrics.trends import run_applicant_sketches
 from creditloom.plans.pricing import monitor as price_monitor
-from creditloom.plans.process.monitor import MAX_WAIT, run_process_monitor
+from creditloom.plans.process.monitor import MAX_WAIT, run_process_monitor, run_process_workbooks
+from creditloom.plans.reconcile import report as reconciliation
 from creditloom.plans.reconcile.certificate import run_certified_report
-from creditloom.plans.reconcile.report import run_reconciliation
+from creditloom.plans.reconcile.repair import run_ledger_repair
 from creditloom.plans.reports import daily_risk, exports, nightly
+from creditloom.plans.segments.customers import run_customer_master
 from creditloom.plans.segments.whitelists import TARGET_DIMENSIONS, run_target_segment_report
 from creditloom.plans.upkeep import backfill, history, merges, restatement
 from creditloom.scope import Scope
@@ -52,6 +54,7 @@ _OPTIONS = {
     "days": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
     "products": {"nargs": "+"},
     "run-id": {"required": True, "help": "starting the same run again resumes it"},
+    "pulled-on": {"type": date.fromisoformat, "help": "run the days that this day's pull changed"},
     "workbooks": {"action": "store_true", "help": "also write an Excel workbook per day"},
     "as-of": {"type": datetime.fromisoformat, "required": True},
     "max-wait-hours": {"type": float, "default": MAX_WAIT / timedelta(hours=1)},
@@ -65,6 +68,11 @@ _OPTIONS = {
     "every": {"help": "keep running at this interval, such as '5 minutes'; else catch up and stop"},
     "url": {"required": True, "help": f"JDBC URL; the password is read from {PASSWORD_VARIABLE}"},
     "user": {},
+    "ledger": {"choices": reconciliation.LEDGERS, "default": "ledger_right"},
+    "left-url": {"required": True, "help": f"its password is read from {PASSWORD_VARIABLE}_LEFT"},
+    "left-user": {},
+    "right-url": {"required": True, "help": f"its password is read from {PASSWORD_VARIABLE}_RIGHT"},
+    "right-user": {},
     "max-connections": {"type": int, "default": Database.max_connections},
     "name": {"required": True, "choices": all_queries(), "metavar": "QUERY"},
     "save-to": {"help": "new folder for the whole result; without it, the first rows are shown"},
@@ -72,10 +80,12 @@ _OPTIONS = {
 _FOLDERS = ("data", "out")
 _SCOPED = (*_FOLDERS, "days", "products")
 _CONNECTION = ("out", "url", "user", "max-connections")
+_BOTH_LEDGERS = (*_FOLDERS, "left-url", "left-user", "right-url", "right-user", "max-connections")
 
 
 def _scope(args: Namespace) -> Scope:
-    return Scope.between(*args.days, args.products) if args.days else Scope(None, args.products)
+    products = getattr(args, "products", None)
+    return Scope.between(*args.days, products) if args.days else Scope(None, products)
 
 
 def _database(args: Namespace) -> Database:
@@ -95,10 +105,15 @@ def _plain_job(job: Callable, options: Sequence[str]) -> tuple[Action, Sequence[
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Run or resume the whole nightly job, from the raw extracts to the published report."""
     tables = ParquetTables(spark, args.data)
-    night = nightly.NightlyRun(spark, tables, args.out, args.run_id, _scope(args))
+    scope = _scope(args)
+    if args.pulled_on:
+        changed = feeds.scope_of_pull(tables, args.pulled_on)
+        scope = Scope([*changed.days, *(scope.days or ())], args.products)
+    night = nightly.NightlyRun(spark, tables, args.out, args.run_id, scope)
     night.execute()
     if args.workbooks:
-        export_daily_workbooks(spark, night.report_folder, nightly.WORKBOOK_TABS, night.scope)
+        tabs = nightly.WORKBOOK_TABS
+        export_daily_workbooks(spark, night.report_folder, tabs, night.published_scope())
 
 
 def _risk_report(spark: SparkSession, args: Namespace) -> None:
@@ -121,9 +136,42 @@ def _process_monitor(spark: SparkSession, args: Namespace) -> None:
     run_process_monitor(ParquetTables(spark, args.data), args.out, args.as_of, max_wait)
 
 
+def _process_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Write the funnel, stage times and stuck counts of each day's cases as an Excel workbook."""
+    tables, max_wait = ParquetTables(spark, args.data), timedelta(hours=args.max_wait_hours)
+    run_process_workbooks(tables, args.out, args.as_of, max_wait, _scope(args).days)
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Reconcile both ledgers up to a cut-off, and publish outcomes, breaks and control totals."""
-    run_reconciliation(ParquetTables(spark, args.data), args.out, args.cut_off, args.tolerance)
+    tables = ParquetTables(spark, args.data)
+    reconciliation.run_reconciliation(tables, args.out, args.cut_off, args.tolerance)
+
+
+def _reconcile_databases(spark: SparkSession, args: Namespace) -> None:
+    """Extract both ledgers from their databases at one cut-off, reconcile them and publish.
+
+    Only the status map is read from the folder of input tables.
+    """
+
+    def database(url: str, user: str | None, side: str) -> Database:
+        password = os.environ.get(f"{PASSWORD_VARIABLE}_{side}")
+        return Database(url, user, password, args.max_connections)
+
+    reconciliation.run_database_reconciliation(
+        database(args.left_url, args.left_user, "LEFT"),
+        database(args.right_url, args.right_user, "RIGHT"),
+        ParquetTables(spark, args.data)["status_map"],
+        args.out,
+        args.cut_off,
+        args.tolerance,
+    )
+
+
+def _reconciliation_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Write each day's reconciliation summary and breaks as an Excel workbook."""
+    tables = ParquetTables(spark, args.data)
+    reconciliation.run_reconciliation_workbooks(tables, args.out, _scope(args).days)
 
 
 def _targets(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +207,7 @@ def _extract_applications(spark: SparkSession, args: Namespace) -> None:
 
 def _extract_ledger(spark: SparkSession, args: Namespace) -> None:
     """Store the ledger of a database up to a cut-off."""
-    databases.run_ledger_extract(spark, _database(args), args.out, args.cut_off)
+    databases.run_ledger_extract(spark, _database(args), args.out, args.cut_off, args.ledger)
 
 
 def _extract_legacy(spark: SparkSession, args: Namespace) -> None:
@@ -189,9 +237,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
-    "nightly": (_nightly, (*_SCOPED, "run-id", "workbooks")),
+    "nightly": (_nightly, (*_SCOPED, "run-id", "pulled-on", "workbooks")),
     "extract-applications": (_extract_applications, _CONNECTION),
-    "extract-ledger": (_extract_ledger, (*_CONNECTION, "cut-off")),
+    "extract-ledger": (_extract_ledger, (*_CONNECTION, "cut-off", "ledger")),
     "extract-legacy": (_extract_legacy, ("data", *_CONNECTION)),
     "credit-pull": _plain_job(pulls.run_credit_pull, _SCOPED),
     "drawdown-pull": _plain_job(pulls.run_drawdown_pull, _SCOPED),
@@ -202,12 +250,17 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
     "publish-payouts": _plain_job(restatement.run_first_publication, _SCOPED),
     "restate-payouts": _plain_job(restatement.run_restatement, _SCOPED),
     "reconcile": (_reconcile, (*_FOLDERS, "cut-off", "tolerance")),
+    "reconcile-databases": (_reconcile_databases, (*_BOTH_LEDGERS, "cut-off", "tolerance")),
+    "reconciliation-workbooks": (_reconciliation_workbooks, (*_FOLDERS, "days")),
+    "repair-ledgers": _plain_job(run_ledger_repair, _FOLDERS),
     "certified-report": _plain_job(run_certified_report, _SCOPED),
     "risk-report": (_risk_report, (*_SCOPED, "workbooks")),
     "detail-report": _plain_job(exports.run_detail_report, _SCOPED),
     "monthly-workbooks": _plain_job(exports.run_monthly_workbooks, _FOLDERS),
     "price-monitor": (_price_monitor, (*_SCOPED, "workbooks")),
     "process-monitor": (_process_monitor, (*_FOLDERS, "as-of", "max-wait-hours")),
+    "process-workbooks": (_process_workbooks, (*_FOLDERS, "as-of", "max-wait-hours", "days")),
+    "customers": _plain_job(run_customer_master, _FOLDERS),
     "targets": (_targets, (*_FOLDERS, "lists", "criteria", "dims")),
     "applicant-sketches": _plain_job(run_applicant_sketches, _SCOPED),
     "live": (_live, ("table", "inbox", "out", "every")),

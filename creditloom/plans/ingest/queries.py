@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +12,21 @@ from creditloom.functions import dates, numbers
 from creditloom.functions.text import clean_text
 from creditloom.operators import filters
 from creditloom.operators.codes import StatusMap
-from creditloom.plans.ingest import audit, databases, pulls, records, systems
+from creditloom.plans.ingest import audit, databases, formats, pulls, records, systems
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.jdbc import Database
-from creditloom.sources.standin import stand_in
+from creditloom.sources.standin import or_stand_in
 from creditloom.sources.tables import ParquetTables
 
 LEDGER_CUT_OFF = datetime(2024, 5, 1)
 
 
-def _connect(
-    database: Database | None, table: str, rows: DataFrame
-) -> AbstractContextManager[Database]:
-    """The caller's database, or without one a stand-in that holds `rows`."""
-    return stand_in(table, rows) if database is None else nullcontext(database)
-
-
 def read_mysql(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The application table as read from its database in parallel ranges of customers."""
     columns = StructType.fromDDL(databases.APPLICATION_EXTRACT).names
     rows = ParquetTables(spark, data_dir)["credit_application"].select(*columns)
-    with _connect(database, "credit_application", rows) as source:
+    with or_stand_in(database, "credit_application", rows) as source:
         return databases.run_application_extract(spark, source, scratch_folder(spark, "mysql"))
 
 
@@ -46,14 +38,14 @@ def read_postgres(
 ) -> DataFrame:
     """The right ledger as read from its database up to a cut-off and stored for reconciliation."""
     tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "postgres")
-    with _connect(database, "ledger_right", tables["ledger_right"]) as source:
+    with or_stand_in(database, "ledger_right", tables["ledger_right"]) as source:
         return databases.run_ledger_extract(spark, source, out, cut_off).drop("cut_off")
 
 
 def read_oracle(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The legacy applications as read from their database, in the shared schema."""
     tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "oracle")
-    with _connect(database, "legacy_application", tables["legacy_application"]) as source:
+    with or_stand_in(database, "legacy_application", tables["legacy_application"]) as source:
         return databases.run_legacy_extract(spark, source, out, StatusMap(tables["status_map"]))
 
 
@@ -139,6 +131,11 @@ def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.extract_audit(ParquetTables(spark, data_dir)["raw_application"])
 
 
+def detect_format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pull's codes, numbers and dates by shape, and how many came in a shape never seen."""
+    return formats.format_drift(ParquetTables(spark, data_dir))
+
+
 def daily_credit_pull(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The valid applications that the nightly credit pull stores, as read back."""
     out = scratch_folder(spark, "credit-pull")

@@ -9,6 +9,7 @@ from creditloom.plans.sql_fragments import (
     newest,
     number,
     quotient,
+    trimmed,
 )
 
 APPLICATION_EXTRACT = """
@@ -114,3 +115,29 @@ SELECT drawdown_id, row_version, application_id, product, draw_date, status, amo
             WHEN draw_date IS NULL THEN 'BAD_DATE'
             ELSE 'STORED' END AS outcome
 FROM {newest(CLEAN_DRAWDOWNS, "drawdown_id")}"""
+
+FORMAT_DRIFT = f"""
+WITH cells AS (
+    SELECT 'raw_application' AS source_table, extracted_at,
+           unnest(['product', 'status', 'amount', 'annual_rate', 'biz_date']) AS column_name,
+           unnest([product, status, amount, annual_rate, biz_date]) AS content
+    FROM (SELECT DISTINCT * FROM raw_application)
+    UNION ALL
+    SELECT 'raw_drawdown', extracted_at, unnest(['product', 'status', 'amount', 'draw_date']),
+           unnest([product, status, amount, draw_date])
+    FROM (SELECT DISTINCT * FROM raw_drawdown)),
+shaped AS (
+    SELECT source_table, column_name, extracted_at::DATE AS pull_date,
+           if({trimmed("content")} IS NULL, NULL, content) AS filled,
+           regexp_replace(regexp_replace(filled, '[A-Za-z]', 'A', 'g'), '[0-9]', '9', 'g') AS shape
+    FROM cells),
+compared AS (
+    SELECT *, min(pull_date) OVER (PARTITION BY source_table, column_name, shape) AS first_seen,
+           count(shape) OVER (PARTITION BY source_table, column_name, shape, pull_date) AS alike
+    FROM shaped)
+SELECT source_table, column_name, pull_date, count(*) AS records,
+       count(*) - count(filled) AS missing, count(DISTINCT filled) AS distinct_values,
+       count(DISTINCT shape) AS distinct_shapes, first(shape ORDER BY -alike, shape) AS top_shape,
+       count(shape) FILTER (first_seen = pull_date) AS new_shape_records
+FROM compared
+GROUP BY source_table, column_name, pull_date"""

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from creditloom.domain import STAGES
+from creditloom.functions.columns import ColumnOrName
 from creditloom.plans.process import stages
-from creditloom.runtime import cached
+from creditloom.runtime import cached, materialize
+from creditloom.scope import Scope
 from creditloom.sources.bundle import write_snapshots
 from creditloom.sources.tables import Tables
+from creditloom.sources.workbook import Worksheet, export_workbooks, read_lines
 
 MAX_WAIT = timedelta(hours=48)
 
@@ -29,3 +35,35 @@ def run_process_monitor(
             "stuck_cases": stages.stuck_cases(cases, events, as_of, max_wait),
         }
         return write_snapshots(sheets, f"{out}/{as_of:%Y%m%dT%H%M%S}")
+
+
+def run_process_workbooks(
+    tables: Tables,
+    out: str,
+    as_of: datetime,
+    max_wait: timedelta = MAX_WAIT,
+    days: Sequence[date] | None = None,
+) -> DataFrame:
+    """Write a workbook for the new cases of each of the `days`; return its lines as read back.
+
+    Its sheets list every stage, also without cases: the `funnel`, the median `times` to reach each
+    later stage, and the number of cases `stuck` at each earlier one.
+    """
+    scope, line = Scope(days), ["entry_date", "stage"]
+    with cached(stages.stage_times(stages.events_until(tables["process_event"], as_of))) as cases:
+        stuck = stages.overdue_stays(cases, as_of, max_wait).groupBy(*line).count()
+        figures = stages.funnel(cases).join(stages.median_waits(cases), line, "left")
+        figures = scope.select(figures.join(stuck, line, "left").fillna(0, "count"), "entry_date")
+        figures = materialize(figures, "process-lines")
+
+    def sheet(name: str, shown: Sequence[str], *columns: ColumnOrName) -> Worksheet:
+        rows = figures.where(F.col("stage").isin(*shown)).select(*line, *columns)
+        return Worksheet(name, rows, [F.array_position(F.lit(list(shown)), F.col("stage"))])
+
+    sheets = [
+        sheet("funnel", STAGES, "cases", "overall_rate"),
+        sheet("times", STAGES[1:], "cases", "median_seconds"),
+        sheet("stuck", STAGES[:-1], F.col("count").alias("cases")),
+    ]
+    export_workbooks(sheets, ["entry_date"], out, replacing=scope.covers("entry_date"))
+    return scope.select(read_lines(sheets, ["entry_date"], out), "entry_date")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,18 @@ def process_monitor(
     return monitor.run_process_monitor(tables, out, as_of, max_wait)["funnel"]
 
 
+def process_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    max_wait: timedelta = MAX_WAIT,
+    days: Sequence[date] | None = None,
+) -> DataFrame:
+    """Funnel, stage times and stuck counts of one Excel workbook per day, as read back."""
+    tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "process-workbooks")
+    return monitor.run_process_workbooks(tables, out, as_of, max_wait, days)
+
+
 def stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time at which each case reached each stage."""
     return stages.stage_times(_events(spark, data_dir)).drop("closed_at")

@@ -47,6 +47,26 @@ FROM (SELECT *, unnest(['APPLY', 'REVIEW', 'SIGN', 'DISBURSE']) AS stage,
       FROM progress)
 GROUP BY entry_date, stage, stage_no"""
 
+PROCESS_WORKBOOK_LINES = f"""{_reached(_AS_OF)},
+stays AS (
+    SELECT stage, min(reached_at::DATE) OVER same_case AS entry_date,
+           {_seconds("previous_at", "reached_at")} AS wait,
+           stage_no = max(stage_no) OVER same_case AND {_seconds("reached_at", _AS_OF)} > 172800
+               AND case_id NOT IN (SELECT case_id FROM log WHERE stage = 'CLOSE') AS is_stuck
+    FROM reached
+    WINDOW same_case AS (PARTITION BY case_id)),
+tabs AS (
+    SELECT entry_date, unnest(['funnel', 'times', 'stuck']) AS sheet,
+           unnest([stages, stages[2:4], stages[1:3]]) AS shown
+    FROM (SELECT DISTINCT entry_date, ['APPLY', 'REVIEW', 'SIGN', 'DISBURSE'] AS stages FROM stays))
+SELECT entry_date, sheet, (1 + list_position(shown, stage))::INT AS row_no, stage,
+       count(is_stuck) FILTER (is_stuck OR sheet <> 'stuck') AS cases,
+       if(sheet = 'funnel', cases / max(cases) OVER (PARTITION BY entry_date), NULL)
+           AS overall_rate,
+       median(wait) FILTER (sheet = 'times') AS median_seconds
+FROM (SELECT *, unnest(shown) AS stage FROM tabs) LEFT JOIN stays USING (entry_date, stage)
+GROUP BY entry_date, sheet, shown, stage"""
+
 STAGE_DURATIONS = f"""{_reached(_AS_OF)}
 SELECT reached_at::DATE AS reached_date, stage, count(*) AS cases,
        quantile_cont(wait, 0.5) AS median_seconds, quantile_cont(wait, 0.9) AS p90_seconds,

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators import reconcile, rows
 from creditloom.operators.codes import StatusMap
-from creditloom.plans.reconcile import breaks, certificate, report
+from creditloom.plans.ingest.queries import LEDGER_CUT_OFF
+from creditloom.plans.reconcile import breaks, certificate, repair, report
 from creditloom.plans.reconcile.report import CONTROL_GROUP, LEDGER_KEY
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope
+from creditloom.sources.jdbc import Database
+from creditloom.sources.standin import or_stand_in
 from creditloom.sources.tables import ParquetTables
 
 
@@ -25,6 +31,37 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.run_reconciliation(ParquetTables(spark, data_dir), out)["outcomes"]
 
 
+def database_reconciliation_run(
+    spark: SparkSession,
+    data_dir: str,
+    left: Database | None = None,
+    right: Database | None = None,
+    cut_off: datetime = LEDGER_CUT_OFF,
+) -> DataFrame:
+    """Each day's outcomes after extracting both ledgers from their databases at one cut-off."""
+    tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "database-reconciliation")
+    with (
+        or_stand_in(left, "ledger_left", tables["ledger_left"]) as left,
+        or_stand_in(right, "ledger_right", tables["ledger_right"]) as right,
+    ):
+        sheets = report.run_database_reconciliation(left, right, tables["status_map"], out, cut_off)
+    return sheets["daily_outcomes"].drop("difference")
+
+
+def reconciliation_workbooks(
+    spark: SparkSession, data_dir: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """The summary and the breaks of one Excel workbook per day, as read back from the files."""
+    out = scratch_folder(spark, "reconciliation-workbooks")
+    return report.run_reconciliation_workbooks(ParquetTables(spark, data_dir), out, days)
+
+
+def repair_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that made copies of both ledgers agree with the applications."""
+    out = scratch_folder(spark, "ledger-repair")
+    return repair.run_ledger_repair(ParquetTables(spark, data_dir), out).drop("new_row")
+
+
 def certified_daily_report(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
 ) -> DataFrame:

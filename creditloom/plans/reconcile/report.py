@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.dates import wall_clock
+from creditloom.functions.columns import all_present
+from creditloom.functions.dates import day_of, wall_clock
+from creditloom.functions.numbers import money_sum, ratio
 from creditloom.operators import reconcile
 from creditloom.operators.codes import StatusMap
 from creditloom.operators.joins import lookup
 from creditloom.operators.rows import union_sources
-from creditloom.runtime import cached, run_together
+from creditloom.plans.ingest.databases import run_ledger_extract
+from creditloom.runtime import cached, materialize, run_together
+from creditloom.scope import Scope
 from creditloom.sources.bundle import write_snapshots
+from creditloom.sources.jdbc import Database
 from creditloom.sources.tables import Tables
+from creditloom.sources.workbook import Worksheet, export_workbooks, read_lines
 
+LEDGERS = ("ledger_left", "ledger_right")
 LEDGER_KEY = ["application_id"]
 CONTROL_GROUP = ["biz_date", "product"]
 
@@ -50,6 +59,19 @@ def repeated_entries(breaks: DataFrame, left: DataFrame, right: DataFrame) -> Da
     return listed.groupBy(*entries.columns).agg(F.count("*").alias("copies"))
 
 
+def _compared_entries(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    left, right = with_shared_status(tables)
+    shown = [*LEDGER_KEY, *CONTROL_GROUP, "status", "amount", "posted_at"]
+    return left.select(*shown), right.select(*shown, "status_code", "is_unmapped")
+
+
+def _items(left: DataFrame, right: DataFrame, tolerance: Decimal = Decimal(0)) -> DataFrame:
+    """Every item with its `outcome`, and the day of its earliest posting as `posted_on`."""
+    paired = reconcile.pair_up(left, right, LEDGER_KEY, null_keys=True)
+    dated = paired.withColumn("posted_on", day_of(F.least(*reconcile.both_sides("posted_at"))))
+    return reconcile.classify(dated, LEDGER_KEY, ["status"], tolerance)
+
+
 def run_reconciliation(
     tables: Tables, out: str, cut_off: datetime | None = None, tolerance: Decimal = Decimal(0)
 ) -> dict[str, DataFrame]:
@@ -57,25 +79,48 @@ def run_reconciliation(
 
     Both ledgers are first stored, up to the same `cut_off` if one is given, so that every sheet
     describes the same rows and the evidence outlives later postings. The sheets are `outcomes`,
-    `breaks`, `repeated_entries`, `status_matrix` and `control_totals`. None is published if they
-    are out of balance.
+    `daily_outcomes`, `breaks`, `repeated_entries`, `status_matrix` and `control_totals`. None is
+    published if they are out of balance.
     """
     in_time = F.lit(True) if cut_off is None else F.col("posted_at") < wall_clock(cut_off)
-    ledgers = {name: tables[name].where(in_time) for name in ("ledger_left", "ledger_right")}
-    extracts = write_snapshots(ledgers, f"{out}/extracts")
-    left, right = with_shared_status({**extracts, "status_map": tables["status_map"]})
-    shown = [*LEDGER_KEY, *CONTROL_GROUP, "status", "amount"]
-    left, right = left.select(*shown), right.select(*shown, "status_code", "is_unmapped")
+    extracts = write_snapshots({n: tables[n].where(in_time) for n in LEDGERS}, f"{out}/extracts")
+    return _publish({**extracts, "status_map": tables["status_map"]}, out, tolerance)
 
-    paired = reconcile.pair_up(left, right, LEDGER_KEY, null_keys=True)
+
+def run_database_reconciliation(
+    left: Database,
+    right: Database,
+    status_map: DataFrame,
+    out: str,
+    cut_off: datetime,
+    tolerance: Decimal = Decimal(0),
+) -> dict[str, DataFrame]:
+    """`run_reconciliation` straight from the two databases, into a folder per `cut_off`.
+
+    Nothing is published unless both stored extracts add up to what their databases hold.
+    """
+    spark = status_map.sparkSession
+    reads = [
+        partial(run_ledger_extract, spark, database, f"{out}/extracts", cut_off, name)
+        for name, database in zip(LEDGERS, (left, right))
+    ]
+    # Two ledgers in one database are read in turn, so that its connection limit holds.
+    extracts = [read() for read in reads] if left.url == right.url else run_together(spark, *reads)
+    tables = dict(zip(LEDGERS, extracts), status_map=status_map)
+    return _publish(tables, f"{out}/{cut_off:%Y%m%dT%H%M%S}", tolerance)
+
+
+def _publish(extracts: Tables, out: str, tolerance: Decimal) -> dict[str, DataFrame]:
+    left, right = _compared_entries(extracts)
     with (
-        cached(reconcile.classify(paired, LEDGER_KEY, ["status"], tolerance)) as items,
+        cached(_items(left, right, tolerance)) as items,
         cached(reconcile.outcome_totals(items)) as outcomes,
         cached(reconcile.reconcile_totals(left, right, CONTROL_GROUP)) as control_totals,
     ):
         check_balance(outcomes, control_totals)
         sheets = {
             "outcomes": outcomes,
+            "daily_outcomes": reconcile.outcome_totals(items, ["posted_on"]),
             "breaks": items.where(F.col("outcome") != reconcile.MATCH),
             "status_matrix": reconcile.status_matrix(items, LEDGER_KEY),
             "control_totals": control_totals,
@@ -83,3 +128,39 @@ def run_reconciliation(
         published = write_snapshots({n: s.hint("rebalance") for n, s in sheets.items()}, out)
     repeats = repeated_entries(published["breaks"], left, right)
     return published | write_snapshots({"repeated_entries": repeats}, out)
+
+
+def run_reconciliation_workbooks(
+    tables: Tables, out: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Write a workbook for the items first posted on each of the `days`; return its lines.
+
+    The sheet `summary` has a line per outcome, and `breaks` one per id that does not match. Each
+    line shows its items, their share of the day's, and both sides' amounts.
+    """
+    scope, outcome = Scope(days), F.col("outcome")
+    items = scope.select(_items(*_compared_entries(tables)), "posted_on")
+    listed_id = F.when(outcome != reconcile.MATCH, F.col("application_id"))
+    items = items.withColumn("application_id", listed_id)
+    lines = materialize(reconcile.outcome_totals(items, ["posted_on", *LEDGER_KEY]), "lines")
+    amounts = reconcile.both_sides("amount")
+    summary = materialize(
+        lines.groupBy("posted_on", outcome, F.lit(None).cast("bigint").alias("application_id"))
+        .agg(F.sum("items").alias("items"), *[money_sum(name).alias(name) for name in amounts])
+        .withColumn("of_day", F.sum("items").over(Window.partitionBy("posted_on"))),
+        "reconciliation-summary",
+    )
+    breaks = lookup(
+        lines.where(all_present(*LEDGER_KEY)),
+        summary.select("posted_on", outcome, "of_day"),
+        ["posted_on", "outcome"],
+        spread_by=LEDGER_KEY,
+    )
+    order = ["outcome", *LEDGER_KEY]
+    columns = ["posted_on", *order, "items", ratio("share", "items", "of_day"), *amounts]
+    sheets = [
+        Worksheet("summary", summary.select(*columns), order),
+        Worksheet("breaks", breaks.select(*columns), order),
+    ]
+    export_workbooks(sheets, ["posted_on"], out, replacing=scope.covers("posted_on"))
+    return scope.select(read_lines(sheets, ["posted_on"], out), "posted_on")

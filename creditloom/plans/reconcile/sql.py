@@ -16,7 +16,8 @@ def _one_row_per_id(ledger: str) -> str:
     return f"""(
         SELECT *, if(application_id IS NULL, 1, count(*) OVER same_id) AS entries,
                if(application_id IS NULL, amount, sum(amount) OVER same_id) AS entry_sum,
-               min(biz_date) OVER same_id AS first_date
+               min(biz_date) OVER same_id AS first_date,
+               if(application_id IS NULL, posted_at, min(posted_at) OVER same_id) AS first_posted_at
         FROM {ledger}
         WINDOW same_id AS (PARTITION BY application_id)
         QUALIFY application_id IS NULL OR row_number() OVER same_id = 1)"""
@@ -32,22 +33,73 @@ _KEY_OUTCOMES = """
     WHEN r.entries IS NULL THEN 'LEFT_ONLY'
     WHEN l.entries IS NULL THEN 'RIGHT_ONLY'"""
 
+_ITEMS = f"""(
+    SELECT CASE {_KEY_OUTCOMES}
+                WHEN r.status_code IS NOT NULL AND r.status IS NULL THEN 'UNMAPPED_STATUS'
+                WHEN l.status IS DISTINCT FROM r.status AND l.amount IS DISTINCT FROM r.amount
+                    THEN 'STATUS_AND_AMOUNT'
+                WHEN l.status IS DISTINCT FROM r.status THEN 'STATUS_MISMATCH'
+                WHEN l.amount IS DISTINCT FROM r.amount THEN 'AMOUNT_MISMATCH'
+                ELSE 'MATCH' END AS outcome,
+           application_id, least(l.first_posted_at, r.first_posted_at)::DATE AS posted_on,
+           l.entries AS left_entries, r.entries AS right_entries,
+           l.entry_sum AS left_sum, r.entry_sum AS right_sum
+    FROM {_BOTH_LEDGERS})"""
+
+_ITEM_AMOUNTS = f"{total('left_sum')} AS left_amount, {total('right_sum')} AS right_amount"
+
+_ITEM_TOTALS = f"""
+    count(*) AS items, coalesce(sum(left_entries), 0)::BIGINT AS left_rows,
+    coalesce(sum(right_entries), 0)::BIGINT AS right_rows, {_ITEM_AMOUNTS}"""
+
 OUTCOME_TOTALS = f"""
-SELECT CASE {_KEY_OUTCOMES}
-            WHEN r.status_code IS NOT NULL AND r.status IS NULL THEN 'UNMAPPED_STATUS'
-            WHEN l.status IS DISTINCT FROM r.status AND l.amount IS DISTINCT FROM r.amount
-                THEN 'STATUS_AND_AMOUNT'
-            WHEN l.status IS DISTINCT FROM r.status THEN 'STATUS_MISMATCH'
-            WHEN l.amount IS DISTINCT FROM r.amount THEN 'AMOUNT_MISMATCH'
-            ELSE 'MATCH' END AS outcome,
-       count(*) AS items,
-       coalesce(sum(l.entries), 0)::BIGINT AS left_rows,
-       coalesce(sum(r.entries), 0)::BIGINT AS right_rows,
-       {total("l.entry_sum")} AS left_amount, {total("r.entry_sum")} AS right_amount,
-       (right_amount - left_amount)::DECIMAL(28,2) AS difference
-FROM {_BOTH_LEDGERS}
+SELECT outcome, {_ITEM_TOTALS}, (right_amount - left_amount)::DECIMAL(28,2) AS difference
+FROM {_ITEMS}
 GROUP BY outcome"""
 
+DAILY_OUTCOMES_AT_CUT_OFF = f"""
+WITH ledger_left AS (FROM main.ledger_left WHERE posted_at < '2024-05-01'),
+     ledger_right AS (FROM main.ledger_right WHERE posted_at < '2024-05-01')
+SELECT posted_on, outcome, {_ITEM_TOTALS} FROM {_ITEMS} GROUP BY posted_on, outcome"""
+
+RECONCILIATION_WORKBOOK_LINES = f"""
+WITH dated AS (SELECT *, count(*) OVER (PARTITION BY posted_on) AS of_day FROM {_ITEMS}),
+placed AS (
+    SELECT 'summary' AS sheet, * REPLACE (NULL::BIGINT AS application_id) FROM dated
+    UNION ALL
+    SELECT 'breaks', * FROM dated WHERE outcome NOT IN ('MATCH', 'NULL_KEY'))
+SELECT posted_on, sheet,
+       (1 + row_number() OVER (PARTITION BY posted_on, sheet ORDER BY outcome, application_id))::INT
+           AS row_no,
+       outcome, application_id, count(*) AS items, count(*) / of_day AS share, {_ITEM_AMOUNTS}
+FROM placed
+GROUP BY posted_on, sheet, outcome, application_id, of_day"""
+
+LEDGER_CORRECTIONS = f"""
+WITH entries AS (
+    SELECT 'LEFT' AS side, application_id, status, amount, false AS is_unmapped FROM ledger_left
+    UNION ALL
+    SELECT 'RIGHT', application_id, status, amount, status_code IS NOT NULL AND status IS NULL
+    FROM ledger_right LEFT JOIN status_map USING (status_code)),
+held AS (
+    SELECT side, application_id, count(*) AS entries, sum(amount) AS held_amount,
+           min(status) AS held_status, bool_or(is_unmapped) AS is_unmapped
+    FROM entries GROUP BY side, application_id),
+wanted AS (
+    SELECT unnest(['LEFT', 'RIGHT']) AS side, application_id, status, amount, true AS is_known
+    FROM credit_application)
+SELECT side, application_id,
+       CASE WHEN is_known IS NULL THEN 'SET_ASIDE' WHEN entries IS NULL THEN 'INSERT'
+            WHEN entries > 1 THEN 'COLLAPSE'
+            WHEN is_unmapped OR held_status IS DISTINCT FROM status
+                 OR held_amount IS DISTINCT FROM amount THEN 'UPDATE' END AS action,
+       coalesce(entries, 0) AS rows_before,
+       coalesce(held_amount, 0)::DECIMAL(28,2) AS amount_before,
+       status AS new_status, amount AS new_amount,
+       (coalesce(amount, 0) - amount_before)::DECIMAL(28,2) AS amount_change
+FROM held FULL JOIN wanted USING (side, application_id)
+WHERE action IS NOT NULL"""
+
 ONE_SIDED_APPLICATIONS = f"""
 SELECT application_id, if(r.entries IS NULL, 'LEFT_ONLY', 'RIGHT_ONLY') AS outcome,
        coalesce(l.entries, r.entries) AS entries,

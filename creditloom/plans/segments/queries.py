@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.numbers import safe_ratio
 from creditloom.operators import codes
 from creditloom.operators.filters import Criteria, select_groups
-from creditloom.plans.segments import breakdowns, profiles, velocity, whitelists
+from creditloom.plans.segments import breakdowns, customers, profiles, velocity, whitelists
 from creditloom.runtime import scratch_folder
 from creditloom.sources.tables import ParquetTables
 
@@ -36,6 +36,12 @@ def filter_by_profile(
     return members.select("criteria_name", "customer_id", "home_region", "segment", "risk_score")
 
 
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's profile, tier, whitelists, credit history, latest price and balance."""
+    out = scratch_folder(spark, "customer-master")
+    return customers.run_customer_master(ParquetTables(spark, data_dir), out)
+
+
 def assign_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's risk-pricing tier."""
     tables = ParquetTables(spark, data_dir)

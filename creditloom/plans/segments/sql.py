@@ -123,3 +123,31 @@ LEFT JOIN credit_application b ON b.customer_id = a.customer_id AND b.applied_at
                               AND b.applied_at >= a.applied_at - INTERVAL 720 HOUR
 WHERE a.customer_id IS NOT NULL
 GROUP BY ALL"""
+
+CUSTOMER_MASTER = f"""
+WITH customers AS (
+    SELECT customer_id FROM customer_profile UNION SELECT customer_id FROM whitelist
+    UNION SELECT customer_id FROM credit_application UNION SELECT customer_id FROM drawdown),
+listed AS (SELECT customer_id, list(DISTINCT list_name) AS names FROM whitelist GROUP BY ALL),
+applied AS (
+    SELECT customer_id, count(*) AS asked, count(*) FILTER (status = 'APPROVED') AS granted,
+           max(biz_date) AS last_applied_on,
+           last(annual_rate ORDER BY biz_date, application_id)
+               FILTER (status = 'APPROVED' AND annual_rate IS NOT NULL) AS latest_rate
+    FROM credit_application GROUP BY customer_id),
+paid AS (
+    SELECT customer_id, count(*) AS payouts, list(DISTINCT product) AS drawn, sum(amount) AS paid,
+           sum(amount) FILTER (settled IS NOT TRUE) AS owed, max(draw_date) AS last_draw_date
+    FROM drawdown WHERE status = 'SUCCESS' GROUP BY customer_id)
+SELECT customer_id, p.customer_id IS NOT NULL AS has_profile, home_region, home_city, segment,
+       {RISK_TIER} AS risk_tier, list_sort(coalesce(names, [])) AS lists,
+       coalesce(asked, 0) AS applications, coalesce(granted, 0) AS approved, last_applied_on,
+       latest_rate, coalesce(payouts, 0) AS draws, list_sort(coalesce(drawn, [])) AS products,
+       coalesce(paid.paid, 0)::DECIMAL(28,2) AS paid_amount,
+       coalesce(owed, 0)::DECIMAL(28,2) AS unsettled_amount, last_draw_date
+FROM customers
+LEFT JOIN {TIERED_PROFILES} p USING (customer_id)
+LEFT JOIN listed USING (customer_id)
+LEFT JOIN applied USING (customer_id)
+LEFT JOIN paid USING (customer_id)
+WHERE customer_id IS NOT NULL"""

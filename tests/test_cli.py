@@ -1,5 +1,7 @@
 """The command line reaches the jobs with the options given."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from creditloom.catalog import all_queries
@@ -42,6 +44,18 @@ def test_an_extract_takes_its_connection_from_the_options(spark, awkward_folder,
     assert rows_of(stored, "cut_off") == {("2024-03-01 00:00:00",): in_time}
 
 
+def test_one_command_goes_from_both_databases_to_the_reconciliation(spark, awkward_folder, out):
+    tables = ParquetTables(spark, awkward_folder)
+    ledgers = {name: tables[name] for name in ("ledger_left", "ledger_right")}
+    with ExitStack() as databases:
+        left, right = (databases.enter_context(stand_in(*ledger)) for ledger in ledgers.items())
+        options = ["--left-url", left.url, "--right-url", right.url, "--cut-off", "2024-03-01"]
+        main(["reconcile-databases", "--data", awkward_folder, "--out", out, *options])
+    outcomes = VersionedTable(spark, f"{out}/20240301T000000/outcomes").read()
+    in_time = [ledger.where("posted_at < '2024-03-01'").count() for ledger in ledgers.values()]
+    assert list(outcomes.groupBy().sum("left_rows", "right_rows").first()) == in_time
+
+
 def test_a_query_result_can_be_saved(spark, awkward_folder, out):
     main(["query", "--name", "credit_summary", "--data", awkward_folder, "--save-to", out])
     assert rows_of(spark.read.parquet(out)) == rows_of(

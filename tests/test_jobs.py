@@ -7,18 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators import reconcile
-from creditloom.plans.ingest import pulls
+from creditloom.plans.ingest import databases, pulls
 from creditloom.plans.pricing.monitor import run_price_raise_monitor
 from creditloom.plans.process.monitor import run_process_monitor
+from creditloom.plans.reconcile import repair
 from creditloom.plans.reconcile.certificate import run_certified_report
-from creditloom.plans.reconcile.report import OutOfBalance, run_reconciliation
+from creditloom.plans.reconcile.report import (
+    OutOfBalance,
+    run_database_reconciliation,
+    run_reconciliation,
+)
 from creditloom.plans.reports.daily_risk import WORKBOOK_TABS, run_daily_risk_report
 from creditloom.plans.reports.nightly import NightlyRun, RecordsLost
 from creditloom.plans.segments import whitelists
 from creditloom.plans.upkeep import backfill, history, merges, restatement
 from creditloom.scope import Scope
 from creditloom.sources.bundle import export_daily_workbooks, manifest_table
+from creditloom.sources.standin import stand_in
 from creditloom.sources.tables import ParquetTables
+from creditloom.sources.versioned_table import VersionedTable
 from creditloom.sources.workbook import read_workbooks
 from tests.records import (
     FIRST,
@@ -97,6 +104,7 @@ def test_the_risk_report_reruns_one_day_and_becomes_a_workbook_per_day(spark, ou
     assert [row.amount for row in manifest if row.sheet == "assets"] == [50, 60]
 
     export_daily_workbooks(spark, out, WORKBOOK_TABS)
+    export_daily_workbooks(spark, out, WORKBOOK_TABS, SECOND_DAY)
     lines = read_workbooks(spark, f"{out}/workbooks").where("row_no > 1")
     assert rows_of(lines, "report_date", "sheet") == {
         (str(row.report_date), row.sheet): row.row_count
@@ -183,6 +191,42 @@ def test_a_reconciliation_that_lost_an_item_is_not_published(ledgers, out, monke
     assert not Path(out, "outcomes").exists()
 
 
+def test_nothing_is_published_from_an_extract_that_lost_a_row(ledgers, out, monkeypatch):
+    read_table = databases.read_table
+    monkeypatch.setattr(databases, "read_table", lambda *given: read_table(*given).limit(2))
+    with (
+        stand_in("ledger_left", ledgers["ledger_left"]) as left,
+        stand_in("ledger_right", ledgers["ledger_right"]) as right,
+        pytest.raises(databases.IncompleteExtract, match="ledger_left"),
+    ):
+        run_database_reconciliation(left, right, ledgers["status_map"], out, datetime(2024, 3, 2))
+    assert [entry.name for entry in Path(out).iterdir()] == ["extracts"]
+
+
+def test_a_repair_keeps_what_it_replaces_and_can_be_applied_again(spark, ledgers, out):
+    left = ledgers["ledger_left"]
+    ids = F.when(F.col("application_id") < 3, F.lit(1).cast("bigint"))
+    ledgers["ledger_left"] = left.withColumn("application_id", ids)
+    needed = repair.run_ledger_repair(ledgers, out)
+    assert_rows(
+        needed.select("side", "application_id", "action", "amount_change"),
+        [
+            ("LEFT", None, "SET_ASIDE", "-100.00"),
+            ("LEFT", 1, "COLLAPSE", "-100.00"),
+            ("LEFT", 2, "INSERT", "100.00"),
+            ("LEFT", 3, "INSERT", "100.00"),
+            ("RIGHT", 1, "UPDATE", "-5.00"),
+            ("RIGHT", 2, "UPDATE", "5.00"),
+        ],
+    )
+    audit = VersionedTable(spark, f"{out}/audit").read().select("side", "amount")
+    assert_rows(audit, [("LEFT", "100.00")] * 3 + [("RIGHT", "105.00"), ("RIGHT", "95.00")])
+    repaired = VersionedTable(spark, f"{out}/copies/ledger_left").read()
+    assert repair.corrections(repaired, ledgers["credit_application"]).isEmpty()
+    again, _ = repair.apply_corrections(repaired, needed.where("side = 'LEFT'"))
+    assert rows_of(again) == rows_of(repaired)
+
+
 def test_errors_that_cancel_still_prevent_certification(spark, ledgers, out):
     figures = run_certified_report(ledgers, out)
     assert_rows(figures.select("biz_date", "certified"), [(FIRST, False), (SECOND, True)])
@@ -214,6 +258,27 @@ def test_an_upsert_ignores_stale_invalid_and_replayed_pulls(spark, out):
     assert_rows(current.quarantine.read().select("application_id"), [(3,)])
 
 
+def test_merged_tables_keep_whole_rows_and_can_feed_the_risk_report(spark, out):
+    tables = {
+        "credit_application": applications(spark, {"channel": "web"}),
+        "drawdown": drawdowns(spark, {"customer_id": 1, "settled": True}),
+        "customer_profile": table(spark, "customer_profile", []),
+    }
+    newer = {"row_version": 3, "amount": "50"}
+    credit = merges.Batch("monday", pulled_applications(spark, newer, {}))
+    draws = merges.Batch("monday", pulled_drawdowns(spark, newer))
+    merged = {
+        "credit_application": merges.run_application_upsert(tables, out, [credit]).read(),
+        "drawdown": merges.run_drawdown_merge(tables, out, [draws]).read(),
+    }
+    assert all(rows.columns[:-1] == tables[name].columns for name, rows in merged.items())
+    by_channel = merged["credit_application"].select("channel", "amount")
+    assert_rows(by_channel, [("web", "50.00"), (None, "100.00")])
+    assert_rows(merged["drawdown"].select("customer_id", "settled", "amount"), [(1, True, "50.00")])
+    conversion = run_daily_risk_report(tables | merged, f"{out}/report")
+    assert_rows(conversion.select("approved_amount", "drawn_amount"), [("150.00", "50.00")])
+
+
 def test_a_late_older_version_does_not_revive_a_voided_drawdown(spark, out):
     tables = {"drawdown": drawdowns(spark, {}, {})}
     void = merges.Batch("void", pulled_drawdowns(spark, {"row_version": 5, "deleted": True}))
