@@ -104,7 +104,7 @@ def land(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> n
     surplus = ways - chances[units]
     miss = np.where(abs(surplus.sum(axis=1)) <= 1 + 1e-6, abs(surplus @ sizes[units]), np.inf)
     best = ways[miss <= miss.min() + 1e-6]
-    likelihood = np.where(best, chances[units], 1 - chances[units]).prod(axis=1)
+    log_likelihood = np.log(np.where(best, chances[units], 1 - chances[units])).sum(axis=1)
     result = chances.copy()
-    result[units] = best[luck.choice(len(best), p=likelihood / likelihood.sum())]
+    result[units] = best[np.argmax(log_likelihood + luck.gumbel(size=len(best)))]
     return result
