@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import mixing
-from creditloom.llm.packing import pack_pieces
+from creditloom.llm.packing import assemble_sequences, pack_pieces
 from creditloom.llm.quality_model import fit_quality_model, grade_documents
 from creditloom.llm.tokens import default_tokenizer_file, tokenize_into_pieces
 
@@ -44,6 +44,15 @@ def draw_source_mix(documents: DataFrame) -> DataFrame:
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """The layout of the training sequences: each piece's place, and a checksum of its ids."""
-    tokenizer_file = tokenizer_file or default_tokenizer_file()
-    pieces = tokenize_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS)
+    pieces = _pieces(documents, tokenizer_file)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The sequences that `pack_documents` lays out, with their token ids."""
+    return assemble_sequences(pack_pieces(_pieces(documents, tokenizer_file), SEQUENCE_TOKENS))
+
+
+def _pieces(documents: DataFrame, tokenizer_file: str | None) -> DataFrame:
+    tokenizer_file = tokenizer_file or default_tokenizer_file()
+    return tokenize_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS)

@@ -159,8 +159,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """A mask, one longer than `data`, of the bytes before which a text can be cut.
 
-    Only ASCII and the two-byte characters from U+00C0 on are recognised as visible; missing others
-    merely makes some words longer.
+    Visible characters are recognised in ASCII, from U+00C0 to U+07FF, and mostly from U+3001 to
+    U+FFFF. Missing others merely makes some words longer.
     """
 
     def is_one_of(characters: bytes) -> np.ndarray:
@@ -169,6 +169,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_visible = (data > 0x20) & (data < 0x7F)
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    is_visible[2:] |= (data[:-2] >= 0xE3) & (data[:-2] < 0xF0) & (data[2:] != 0x80)
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = (is_visible[:-1] & is_one_of(b" \n")) | (is_letter[:-1] & is_one_of(b".,!?"))
     return ends

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from creditloom.llm.packing import PackingPlan, assemble_sequences, pack_pieces
+from creditloom.llm.recipe import training_sequences
 from creditloom.llm.tokens import WordwiseEncoder, default_tokenizer_file, tokenize_into_pieces
 from tests.llm.plain_versions import filled_sizes, pack_one_by_one, token_pieces
 from tests.llm.support import documents, odd_documents, with_clashing_columns
@@ -21,8 +22,8 @@ from tests.support import frame, rows_of
 
 PIECES = "doc_id bigint, piece int, length bigint"
 
-SCRAPS = [" ", "  ", "\n", "\t", "'s", "'", ".", "!", "a", "Zé", "×", " ", "　", "1", "中"]
-TEXTS = st.lists(st.sampled_from([*SCRAPS, "<|endoftext|>"]) | st.text(max_size=3)).map("".join)
+SCRAPS = [*" \n\t\xa0\u3000\ufeff'.!a×1中。", "  ", "'s", "Zé", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(SCRAPS) | st.text(max_size=3)).map("".join)
 
 
 @cache
@@ -87,5 +88,4 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 
 def test_no_documents(spark):
-    pieces = tokenize_into_pieces(documents(spark, []), default_tokenizer_file())
-    assert pack_pieces(pieces).count() == 0
+    assert training_sequences(documents(spark, [])).count() == 0
