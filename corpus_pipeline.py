@@ -10,6 +10,8 @@ stages alike and leave the third as one.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from creditloom.llm.recipe import draw_source_mix, grade_by_labels, pack_documen
 from creditloom.llm.simhash import drop_near_duplicates
 from creditloom.runtime import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labels takes for junk or toxic; nothing without labels."""
@@ -58,9 +62,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents, storing each result as Parquet in between."""
+def run(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES
+) -> DataFrame:
+    """Apply the `stages` to the folder's documents, storing each result as Parquet in between."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
