@@ -11,6 +11,7 @@ from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.files import TABLE_FILE, Folder
 
 _MONTH = "filed_month"
+_STAGED, _PENDING = "_staged-", "pending"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -45,26 +46,43 @@ class DailyTable:
     def replace(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make the table hold exactly the given rows within `scope`, even if there are none.
 
-        Given rows outside the scope are ignored, and stored rows outside it stay.
+        Given rows outside the scope are ignored, and stored rows outside it stay. Where those share
+        a folder with replaced ones, the folder's new content is first staged in the table. If the
+        run stops while folders are being swapped, the next one restores them from there.
         """
         rows = scope.select(rows, self.day)
         self._folder.claim_for_table(rows.schema, day=self.day, by_month=self._by_month)
+        for name in self._folder.names():
+            if name.startswith(_STAGED) and self._folder.has(f"{name}/{_PENDING}"):
+                self._swap_in(name)
+
         old_files = self._one_file_per_folder(scope)
         shares_folders = scope.products is not None or (self._by_month and scope.days is not None)
         if old_files and shares_folders:
             neighbours = self._read_folders(scope).where(~holds(scope.covers(self.day)))
-            rows = rows.unionByName(neighbours)
-
-        filed = rows.withColumn(_MONTH, month_of(self.day)) if self._by_month else rows
-        writer = self._spread(filed).write.partitionBy(self._filed_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
+            with self._folder.work_folder(_STAGED) as staged:
+                rows.unionByName(neighbours).write.parquet(f"{self._folder.path}/{staged}/rows")
+                self._folder.write_text(f"{staged}/{_PENDING}")
+                self._swap_in(staged)
+        else:
+            self._overwrite_folders(rows)
 
         # Dynamic overwrite passes over folders that received no row, so those still hold old files.
-        no_rows = filed.drop(self._filed_by).limit(0)
+        no_rows = rows.drop(self._filed_by).limit(0)
         for name, old_file in old_files.items():
             if self._folder.has(old_file):
                 no_rows.write.parquet(f"{self._folder.path}/{name}", "overwrite")
 
+    def _swap_in(self, staged: str) -> None:
+        reader = self._spark.read.schema(self._folder.table_schema())
+        self._overwrite_folders(reader.parquet(f"{self._folder.path}/{staged}/rows"))
+        self._folder.move(f"{staged}/{_PENDING}", f"{staged}/done")
+
+    def _overwrite_folders(self, rows: DataFrame) -> None:
+        filed = rows.withColumn(_MONTH, month_of(self.day)) if self._by_month else rows
+        writer = self._spread(filed).write.partitionBy(self._filed_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
+
     def _spread(self, filed: DataFrame) -> DataFrame:
         """Gather each folder's rows into few files, while splitting a large day across tasks."""
         if not self._by_month and fits_broadcast(filed):

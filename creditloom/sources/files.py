@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ TABLE_FILE = "_table.json"
 
 
 class Folder:
-    """A folder on shared storage, which need not exist yet. It offers no way to delete."""
+    """A folder on shared storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -55,6 +57,14 @@ class Folder:
         if self.has(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
+    @contextmanager
+    def work_folder(self, prefix: str) -> Iterator[str]:
+        """A new subfolder for a block. It is removed afterwards, unless the block fails."""
+        name = f"{prefix}{uuid.uuid4().hex[:16]}"
+        self.make(name)
+        yield name
+        self._system.delete(self._at(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._at(name))

@@ -73,6 +73,22 @@ def test_a_failed_rerun_leaves_the_day_as_it_was(spark, daily):
     assert_rows(daily.read(), STORED)
 
 
+def test_a_stop_in_the_middle_of_a_swap_loses_no_other_day(spark, tmp_path, monkeypatch):
+    table = DailyTable(spark, str(tmp_path), "day", by_month=True)
+    table.replace(frame(spark, SCHEMA, STORED))
+    rerun = frame(spark, SCHEMA, [("A", FIRST, 9)])
+
+    def empty_the_month_and_stop(rows):
+        rows.limit(0).write.parquet(f"{tmp_path}/filed_month={FIRST}", "overwrite")
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
+        patch.setattr(table, "_overwrite_folders", empty_the_month_and_stop)
+        table.replace(rerun, FIRST_DAY)
+    table.replace(rerun, FIRST_DAY)
+    assert_rows(table.read(), [("A", FIRST, 9), ("A", SECOND, 4)])
+
+
 def test_other_days_files_are_untouched_and_any_tool_can_read_them(spark, out):
     table = DailyTable(spark, out, "day")
     table.replace(frame(spark, SCHEMA, STORED))
