@@ -14,15 +14,15 @@ from creditloom.runtime import materialize
 
 LLOYD_STEPS = 40
 
-# More rounds of seeding than the default, so that a few far outliers do not use them all up.
-SEEDING_ROUNDS = 5
+# More passes of seeding than the default, so that a few far outliers do not use them all up.
+SEEDING_PASSES = 5
 
 
 def _fit_centres(complete: DataFrame, point: Sequence[Column], count: int) -> list[list[float]]:
     """K-means over the distinct points, weighted by their customers; the centres in order."""
     points = materialize(complete.groupBy(F.array(*point).alias("point")).count(), "points")
     k_means = KMeans(
-        k=count, weightCol="count", initSteps=SEEDING_ROUNDS, maxIter=LLOYD_STEPS, tol=0, seed=0
+        k=count, weightCol="count", initSteps=SEEDING_PASSES, maxIter=LLOYD_STEPS, tol=0, seed=0
     )
     model = k_means.fit(points.withColumn("features", array_to_vector("point")))
     return sorted(centre.tolist() for centre in model.clusterCenters())
