@@ -77,26 +77,38 @@ class Fragments:
             anchors=hashes[ranges(bounds_of(self.sizes)[:-1], self.windows)],
         )
 
-    def repeats(self) -> np.ndarray:
-        """For each window, whether a fragment with its anchor and a smaller id holds it too.
+    def first_holders(self) -> np.ndarray:
+        """For each window, the number of the first equal one among those with the smallest id.
 
         The fragments must be ordered `by_anchor`. Equal windows are neighbours in their anchor's
-        suffix array, so each run of that array has one first document.
+        suffix array, so each run of that array has one first holder.
         """
         groups = run_bounds(self.anchors)
-        windows_per_group = np.diff(bounds_of(self.windows)[groups])
-        found = [np.empty(0, bool)]
-        for portion in portions(windows_per_group, WINDOWS_AT_ONCE):
+        group_bounds = bounds_of(self.windows)[groups]
+        holders = np.empty(group_bounds[-1], np.int64)
+        for portion in portions(np.diff(group_bounds), WINDOWS_AT_ONCE):
             part = self[groups[portion.start] : groups[portion.stop]]
             suffixes = ranges(bounds_of(part.sizes)[:-1], part.windows)
-            buckets = bounds_of(windows_per_group[portion])
-            order, runs = sort_suffixes(part.text(), suffixes, buckets, self.length)
-            doc_ids = np.repeat(part.doc_ids, part.windows)[order]
-            first_ids = np.repeat(np.minimum.reduceat(doc_ids, runs[:-1]), np.diff(runs))
-            is_repeat = np.empty(len(order), bool)
-            is_repeat[order] = doc_ids > first_ids
-            found.append(is_repeat)
-        return np.concatenate(found)
+            buckets = group_bounds[portion.start : portion.stop + 1]
+            order, runs = sort_suffixes(part.text(), suffixes, buckets - buckets[0], self.length)
+            doc_ids, numbers = np.repeat(part.doc_ids, part.windows)[order], buckets[0] + order
+            candidates = np.where(doc_ids == _lowest_in_run(doc_ids, runs), numbers, len(holders))
+            holders[numbers] = _lowest_in_run(candidates, runs)
+        return holders
+
+    def repeats(self, first_holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each run of windows that a smaller id holds too: its fragment, offset there and size."""
+        fragment = np.repeat(np.arange(len(self.windows)), self.windows)
+        doc_ids = self.doc_ids[fragment]
+        is_repeat = doc_ids > doc_ids[first_holders]
+        bounds = run_bounds(fragment, is_repeat)
+        runs = np.flatnonzero(is_repeat[bounds[:-1]])
+        fragment = fragment[bounds[runs]]
+        return fragment, bounds[runs] - bounds_of(self.windows)[fragment], np.diff(bounds)[runs]
+
+
+def _lowest_in_run(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    return np.repeat(np.minimum.reduceat(values, runs[:-1]), np.diff(runs))
 
 
 def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

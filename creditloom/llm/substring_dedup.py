@@ -32,10 +32,13 @@ _ANCHORS = "bucket int, tags array<int>, loads array<int>, are_shared array<bool
 _SHARED_ANCHORS = "block int, tags array<int>, are_crowded array<boolean>, bucket int"
 _FRAGMENTS = """
     bucket int, tags array<smallint>, doc_ids array<bigint>, starts array<int>, windows array<int>,
-    text binary, block int"""
-_REPEATS = "block int, starts array<int>, windows array<int>"
+    text binary, same_as array<int>, block int"""
+_REPEATS = "block int, starts array<int>, windows array<int>, same_as array<int>"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
 
+# A reported window is a repeat if the one that starts at its `same_as` is, or else for certain.
+_FOR_CERTAIN = -1
+
 
 def remove_repeated_substrings(
     documents: DataFrame,
@@ -123,11 +126,11 @@ class _Steps:
         rows = [self._parcels(ordinary)]
         for portion in arrays.portions(crowded.windows, self.crowded_windows):
             rows += self._thin_out(crowded[portion], documents["block"][0].as_py())
-        return _with_sender(pa.concat_tables(rows), documents, "block")
+        return _with_sender(pa.concat_tables(rows, promote_options="default"), documents, "block")
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Sort a bucket's suffixes; report the runs of windows that an earlier document holds."""
-        settled = parcels.filter(parcels["text"].is_null()).select(["block", "starts", "windows"])
+        passing = parcels.filter(parcels["text"].is_null())
         parcels = parcels.filter(parcels["text"].is_valid())
         starts, windows, doc_ids, tags = (
             arrays.flat_values(parcels[name]) for name in ("starts", "windows", "doc_ids", "tags")
@@ -140,22 +143,27 @@ class _Steps:
 
         order = np.argsort(tags, kind="stable")
         fragments = Fragments(data, self.length, bounds[:-1], windows, doc_ids, tags)[order]
-        fragment, offsets, run_windows = _runs(fragments.windows, fragments.repeats())
+        fragment, offsets, run_windows = fragments.repeats(fragments.first_holders())
         found = arrays.lists_by(
             "block",
             np.repeat(parcels["block"].to_numpy(), counts)[order[fragment]],
             starts=(starts[order[fragment]] + offsets).astype(np.int32),
             windows=run_windows.astype(np.int32),
+            same_as=np.full(len(fragment), _FOR_CERTAIN, np.int32),
         )
-        return pa.concat_tables([found, settled.cast(found.schema)])
+        return pa.concat_tables([found, passing.select(found.column_names).cast(found.schema)])
 
     def cut_out(self, documents: pa.Table, repeats: pa.Table) -> pa.Table:
         """Merge a block's repeated windows into spans and remove them from its documents."""
         ids, data, bounds = _lay_out(documents)
-        starts = arrays.flat_values(repeats["starts"])
-        order = np.argsort(starts)
-        ends = starts + arrays.flat_values(repeats["windows"]) + (self.length - 1)
-        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+        starts, windows, same_as = (
+            arrays.flat_values(repeats[name]) for name in ("starts", "windows", "same_as")
+        )
+        is_certain = same_as == _FOR_CERTAIN
+        found = np.flatnonzero(is_certain | _is_among(same_as, starts[is_certain]))
+        found = found[np.argsort(starts[found])]
+        starts = starts[found]
+        ends = np.maximum.accumulate(starts + windows[found] + (self.length - 1))
         owners = np.searchsorted(bounds, starts, "right") - 1
         spans = arrays.run_bounds(owners, np.cumsum(starts > np.roll(ends, 1)))
         starts, ends, owners = starts[spans[:-1]], ends[spans[1:] - 1], owners[spans[:-1]]
@@ -186,22 +194,25 @@ class _Steps:
         return replace(fragments, anchors=_anchor((hashes >> 32) % self.width, hashes))
 
     def _thin_out(self, crowded: Fragments, block: int) -> list[pa.Table]:
-        """Sort crowded anchors' suffixes here, and send on only each window's first document.
+        """Sort crowded anchors' suffixes here, and send on only one of each distinct window.
 
-        The others are settled. They pass through a bucket without their text.
+        The others are repeats for certain, or stand in the same document as the one sent and share
+        its fate. They return to this block through a bucket, without their text.
         """
-        is_repeat = crowded.repeats()
-        fragment, offsets, windows = _runs(crowded.windows, is_repeat)
-        settled = replace(
-            crowded[fragment],
-            starts=crowded.starts[fragment] + offsets,
-            windows=windows,
-            anchors=np.full(len(fragment), block << 32),
-        )
-        undecided = self._addressed(crowded.single_windows()[~is_repeat])
-        return [self._parcels(settled, with_text=False), self._parcels(undecided)]
-
-    def _parcels(self, fragments: Fragments, with_text: bool = True) -> pa.Table:
+        holders, single = crowded.first_holders(), crowded.single_windows()
+        fragment, offsets, windows = crowded.repeats(holders)
+        is_sent = holders == np.arange(len(holders))
+        echoes = np.flatnonzero(~is_sent & (single.doc_ids == single.doc_ids[holders]))
+        reports = {
+            "starts": (crowded.starts[fragment] + offsets, single.starts[echoes]),
+            "windows": (windows, single.windows[echoes]),
+            "same_as": (np.full(len(fragment), _FOR_CERTAIN), single.starts[holders[echoes]]),
+        }
+        lists = {name: [np.concatenate(parts).astype(np.int32)] for name, parts in reports.items()}
+        passing = pa.table({"bucket": np.array([block], np.int32), **lists})
+        return [passing, self._parcels(self._addressed(single[is_sent]))]
+
+    def _parcels(self, fragments: Fragments) -> pa.Table:
         """One row of fragments per bucket."""
         fragments = fragments.by_anchor()
         buckets = _bucket(fragments.anchors)
@@ -214,10 +225,11 @@ class _Steps:
             windows=fragments.windows.astype(np.int32),
         )
         texts = [
-            pa.compress(fragments[first:end].text(), "zstd", asbytes=True) if with_text else None
+            pa.compress(fragments[first:end].text(), "zstd", asbytes=True)
             for first, end in pairwise(arrays.run_bounds(buckets))
         ]
-        return parcels.append_column("text", pa.array(texts, pa.binary()))
+        parcels = parcels.append_column("text", pa.array(texts, pa.binary()))
+        return parcels.append_column("same_as", pa.nulls(len(texts), pa.list_(pa.int32())))
 
 
 def _lay_out(documents: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
@@ -238,15 +250,6 @@ def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
-def _runs(windows: np.ndarray, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each run of marked windows within a fragment: that fragment, its offset there, its size."""
-    fragment = np.repeat(np.arange(len(windows)), windows)
-    bounds = arrays.run_bounds(fragment, is_marked)
-    marked = np.flatnonzero(is_marked[bounds[:-1]])
-    fragment = fragment[bounds[marked]]
-    return fragment, bounds[marked] - arrays.bounds_of(windows)[fragment], np.diff(bounds)[marked]
-
-
 def _with_sender(rows: pa.Table, group: pa.Table, key: str) -> pa.Table:
     """Add the `key` of the `group` from which the rows were made."""
     return rows.append_column(key, pa.repeat(group[key][0], rows.num_rows))
