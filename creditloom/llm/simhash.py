@@ -34,7 +34,8 @@ INLINE_FINGERPRINTS = 8
 
 # How much a task works on in one go.
 SHINGLES_AT_ONCE = 2**15
-PAIRS_AT_ONCE = 2**19
+PAIRS_AT_ONCE = 2**17
+LINKS_AT_ONCE = 2**18
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -140,7 +141,22 @@ def _tiles(fingerprints: DataFrame, segments: int, tile_size: int) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the two tiles of each row in full."""
+    """A spanning forest of a task's links, handed on in parts only if it grows too large."""
+    held, n_held = [np.empty((2, 0), np.int64)], 0
+    for links in _links(batches, max_distance):
+        held.append(links)
+        n_held += links.shape[1]
+        if n_held > 2 * LINKS_AT_ONCE:
+            forest = _spanning_forest(np.hstack(held))
+            if forest.shape[1] > LINKS_AT_ONCE:
+                yield pa.record_batch(list(forest), ["a", "b"])
+                forest = forest[:, :0]
+            held, n_held = [forest], forest.shape[1]
+    yield pa.record_batch(list(_spanning_forest(np.hstack(held))), ["a", "b"])
+
+
+def _links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
+    """Compare the two tiles of each row in full. A link is a column of two fingerprints."""
     for batch in batches:
         work = arrays.list_sizes(batch["a"]) * arrays.list_sizes(batch["b"])
         for portion in arrays.portions(work, PAIRS_AT_ONCE):
@@ -151,20 +167,18 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
             a = np.repeat(arrays.flat_values(left), partners)
             b = arrays.flat_values(right)[arrays.ranges(first_partner, partners)]
             is_link = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-            yield _spanning_forest(a[is_link], b[is_link])
+            yield np.stack([a[is_link], b[is_link]])
 
 
-def _spanning_forest(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    """An edge from every node to the lowest one that these edges connect it with."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = np.split(ends, 2)
+def _spanning_forest(links: np.ndarray) -> np.ndarray:
+    """A link from every node to the lowest one that these links connect it with."""
+    nodes, (a, b) = np.unique(links, return_inverse=True)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    follows = nodes != nodes[root]
-    return pa.record_batch({"a": nodes[follows], "b": nodes[root][follows]})
+    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

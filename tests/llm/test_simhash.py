@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from creditloom.llm import simhash
 from creditloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.plain_versions import all_links, connected, simhash_groups
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
@@ -16,7 +17,9 @@ def signed(value):
 
 
 @pytest.mark.parametrize("distance, tile_size", [(1, 256), (4, 256), (4, 5), (7, 20)])
-def test_no_link_is_lost_or_invented(spark, distance, tile_size):
+def test_no_link_is_lost_or_invented(spark, monkeypatch, distance, tile_size):
+    monkeypatch.setattr(simhash, "PAIRS_AT_ONCE", 500)
+    monkeypatch.setattr(simhash, "LINKS_AT_ONCE", 100)
     chance = random.Random(distance)
 
     def flipped(value, count, bits=range(64)):
