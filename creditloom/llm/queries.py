@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm import mixing, quality_rules, warc
+from creditloom.llm import quality_rules, warc
 from creditloom.llm.corpus import read_table
 from creditloom.llm.line_dedup import remove_repeated_chunks
 from creditloom.llm.neighbours import nearest_neighbours
