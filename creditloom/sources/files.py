@@ -20,8 +20,8 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._new_path(self.path).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._new_path(self.path).getFileSystem(self._settings)
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
@@ -57,6 +57,17 @@ class Folder:
         if self.has(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
+    def move_over(self, name: str, new_name: str) -> None:
+        """Rename a file so that it takes the place of any file with the new name."""
+        if not self.has(new_name):
+            self.move(name, new_name)
+            return
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        context.rename(self._at(name), self._at(new_name), options)
+
     @contextmanager
     def work_folder(self, prefix: str) -> Iterator[str]:
         """A new subfolder for a block. It is removed afterwards, unless the block fails."""

@@ -8,6 +8,7 @@ import pytest
 from creditloom.catalog import all_queries
 from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Versions
 from creditloom.plans.metrics.conversion import link_drawdowns
+from creditloom.plans.reports import daily_risk
 from creditloom.scope import Scope
 from creditloom.sources.tables import ParquetTables
 from tests.support import NO_BROADCAST, physical_plan, sample_folder, settings
@@ -78,6 +79,21 @@ def test_a_one_day_pull_narrows_to_its_ids_before_its_only_shuffle(spark, feed):
     assert steps == ["BroadcastHashJoin", "Exchange"]
 
 
+def test_the_risk_report_validates_applications_once(spark, out, monkeypatch):
+    def look_at_sheets(sheets, *_):
+        for sheet in sheets:
+            plan = sheet.rows._jdf.queryExecution().optimizedPlan()
+            leaves = [plan.collectLeaves().apply(n) for n in range(plan.collectLeaves().size())]
+            files = [leaf.schema() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+            assert not any("reject_reason" in list(schema.names()) for schema in files), sheet.name
+        raise StopIteration
+
+    monkeypatch.setattr(daily_risk, "write_report_bundle", look_at_sheets)
+    tables = ParquetTables(spark, sample_folder("sf0.001"))
+    with pytest.raises(StopIteration):
+        daily_risk.run_daily_risk_report(tables, out, Scope([date(2024, 3, 1)]))
+
+
 def test_tables_bucketed_by_application_are_linked_without_a_shuffle(spark, tmp_path):
     tables = ParquetTables(spark, sample_folder("sf0.001"))
     names = ("credit_application", "drawdown")
