@@ -89,7 +89,8 @@ class _Steps:
 
     def list_anchors(self, documents: pa.Table) -> pa.Table:
         """A block's distinct anchors, with their load and whether it has them in two documents."""
-        fragments = self._fragments(documents).by_anchor()
+        fragments = self._fragments(documents)
+        fragments = fragments[np.argsort(fragments.anchors)]
         firsts = arrays.run_bounds(fragments.anchors)[:-1]
         ids = fragments.doc_ids
         listed = arrays.lists_by(
@@ -107,6 +108,7 @@ class _Steps:
         tags = arrays.flat_values(listed["tags"])
         blocks = np.repeat(listed["block"].to_numpy(), arrays.list_sizes(listed["tags"]))
         _, anchor, holders = np.unique(tags, return_inverse=True, return_counts=True)
+        # A load is rounded down, and an ordinary fragment weighs about a quarter.
         windows = np.bincount(anchor, arrays.flat_values(listed["loads"]) + 0.25) * self.length
         shared = np.flatnonzero((holders[anchor] > 1) | arrays.flat_values(listed["are_shared"]))
         are_crowded = windows[anchor[shared]] >= self.crowded_windows
