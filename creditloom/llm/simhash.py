@@ -24,6 +24,7 @@ from creditloom.llm import arrays
 from creditloom.llm.corpus import document_key, keyed_rows, utf8
 from creditloom.operators.graphs import connected_components
 from creditloom.operators.joins import lookup
+from creditloom.operators.rows import stack
 from creditloom.runtime import materialize
 
 BITS = 64
@@ -74,11 +75,37 @@ def link_fingerprints(
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     segments = max_distance // 2 + 1
     tiles = materialize(_tiles(fingerprints.select("fingerprint"), segments, tile_size), "tiles")
+
+    def with_tiles(rows: DataFrame, side: str, first_tile: Column) -> DataFrame:
+        """Replace a side by the members of each of its tiles, from `first_tile` on."""
+        numbers = F.explode(F.sequence(first_tile, F.col(side).n_tiles - 1)).alias("tile")
+        wanted = rows.select("a", "b", f"{side}.segment", f"{side}.value", numbers).drop(side)
+        found = tiles.select("segment", "value", "tile", F.col("members").alias(side))
+        return _shuffle_join(wanted, found, ["segment", "value", "tile"])
+
+    # Within one segment, a tile need only meet itself and the later ones.
+    from_here = F.when(F.col("value") == F.col("b.value"), F.col("tile")).otherwise(0)
+    pairs = _segment_pairs(tiles, segments, max_distance)
+    tile_pairs = with_tiles(with_tiles(pairs, "a", F.lit(0)), "b", from_here).select("a", "b")
+    return tile_pairs.mapInArrow(lambda rows: _verify(rows, max_distance), "a bigint, b bigint")
+
+
+def _shuffle_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Spark's size estimates ignore `explode`, so it must not choose to broadcast either side."""
+    return left.hint("merge").join(right, keys)
+
+
+def _segment_pairs(tiles: DataFrame, segments: int, max_distance: int) -> DataFrame:
+    """The segment values `a` and `b` that are equal or one bit apart, and may hold a link.
+
+    A variant stands for just two values, so the join pairs at most one row with one.
+    """
     is_inline = (F.col("n_tiles") == 1) & (F.size("members") <= INLINE_FINGERPRINTS)
-    values = tiles.where(is_inline).unionByName(
-        tiles.where(~is_inline).select("segment", "value", "n_tiles").distinct(),
-        allowMissingColumns=True,
-    )
+    larger = tiles.where(~is_inline).select("segment", "value", "n_tiles").distinct()
+    values = stack([tiles.where(is_inline), larger])
+
+    def described(side: str) -> Column:
+        return F.struct("segment", "value", "n_tiles", "members").alias(side)
 
     def variants(side: str, digit: int) -> DataFrame:
         """A row per wildcard position at which the segment has this `digit`."""
@@ -90,33 +117,17 @@ def link_fingerprints(
             .select("bit", F.col("value").bitwiseOR(wildcard).alias("variant"), described(side))
         )
 
-    def described(side: str) -> Column:
-        return F.struct("segment", "value", "n_tiles", "members").alias(side)
-
     def is_near(a: Column, b: Column) -> Column:
         return F.bit_count(a.bitwiseXOR(b)).between(1, max_distance)
 
     has_link = F.exists("a.members", lambda a: F.exists("b.members", lambda b: is_near(a, b)))
-    pairs = (
-        variants("a", 0)
-        .join(variants("b", 1), ["bit", "variant"])
+    return (
+        _shuffle_join(variants("a", 0), variants("b", 1), ["bit", "variant"])
         .select("a", "b")
         .union(values.select(described("a"), described("b")))
         .where(F.coalesce(has_link, F.lit(True)))
     )
 
-    def with_tiles(rows: DataFrame, side: str, first_tile: Column) -> DataFrame:
-        """Replace a side by the members of each of its tiles, from `first_tile` on."""
-        numbers = F.explode(F.sequence(first_tile, F.col(side).n_tiles - 1)).alias("tile")
-        wanted = rows.select("a", "b", f"{side}.segment", f"{side}.value", numbers).drop(side)
-        found = tiles.select("segment", "value", "tile", F.col("members").alias(side))
-        return wanted.join(found, ["segment", "value", "tile"])
-
-    # Within one segment, a tile need only meet itself and the later ones.
-    from_here = F.when(F.col("value") == F.col("b.value"), F.col("tile")).otherwise(0)
-    tile_pairs = with_tiles(with_tiles(pairs, "a", F.lit(0)), "b", from_here).select("a", "b")
-    return tile_pairs.mapInArrow(lambda rows: _verify(rows, max_distance), "a bigint, b bigint")
-
 
 def _tiles(fingerprints: DataFrame, segments: int, tile_size: int) -> DataFrame:
     """The distinct fingerprints as `members` of the `n_tiles` tiles of each segment value.
