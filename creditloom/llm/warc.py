@@ -103,22 +103,11 @@ def write_warc(
         ).distinct(),
         "warc-heads",
     )
-    last_chunk = F.ceil(F.length(payload) / chunk_bytes).cast("int") - 1
-    chunks = (
-        records.where(F.length(payload) > 0)
-        .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
-        .select(
-            "record_id",
-            "chunk_no",
-            F.substring(payload, F.col("chunk_no") * chunk_bytes + 1, chunk_bytes).alias("data"),
-        )
-    )
-
     total_bytes = heads.agg(F.sum("size")).first()[0] or 0
     files = max(math.ceil(total_bytes / file_bytes), shuffle_width(spark))
     writer = _ArchiveWriter(target.uri, fetched_at, compression_level)
     index = (
-        stack([_with_originals(heads, min_revisit_bytes), chunks])
+        stack([_with_originals(heads, min_revisit_bytes), _chunk_rows(records, chunk_bytes)])
         .repartition(files, "record_id")
         .sortWithinPartitions("record_id", F.asc_nulls_first("chunk_no"))
         .mapInArrow(writer.write, _INDEX)
@@ -126,6 +115,17 @@ def write_warc(
     return materialize(index, "warc-index")
 
 
+def _chunk_rows(records: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Each `payload` as rows of `record_id`, `chunk_no` and `data`; none for an empty one."""
+    last_chunk = F.ceil(F.length("payload") / chunk_bytes).cast("int") - 1
+    data = F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, chunk_bytes)
+    return (
+        records.where(F.length("payload") > 0)
+        .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
+        .select("record_id", "chunk_no", data.alias("data"))
+    )
+
+
 def _with_originals(heads: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each `record_id` with its `head`, which names the record and url that it revisits, if any."""
     candidate = F.struct(F.col("page_id").isNull(), "page_id", "record_id", "url")
