@@ -14,6 +14,9 @@ import numpy as np
 # The flight ends with this many undecided units at most, so the landing has 4096 ways to choose.
 LANDING_UNITS = 12
 
+# A part of a larger draw leaves this many units undecided at most.
+LEFT_BY_A_PART = 3 * LANDING_UNITS
+
 # How often a draw may start over because an outsized unit spoilt its landing.
 MAX_FLIGHTS = 8
 
@@ -61,18 +64,35 @@ def _decide_first(
     return result
 
 
+def fly_part(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> np.ndarray:
+    """`fly` for one part of a larger draw, whose undecided units will be pooled with others.
+
+    A ladder of units from the largest to the smallest is held back, so that in the pool every
+    large unit finds partners that can make up for it.
+    """
+    units = undecided(chances)
+    rungs = np.geomspace(1, len(units) + 1, LEFT_BY_A_PART - LANDING_UNITS).astype(int) - 1
+    flying = np.delete(units[np.argsort(-sizes[units], kind="stable")], rungs[rungs < len(units)])
+    result = chances.copy()
+    result[flying] = fly(chances[flying], sizes[flying], luck)
+    return result
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> np.ndarray:
     """Move all but `LANDING_UNITS` chances to 0 or 1, keeping both totals and every expectation.
 
     Three units have a direction that changes neither total. A random step along it, to one of the
     two faces of the cube that it meets, decides at least one of them (Chauvet and Tillé, 2006).
     The three are the two largest undecided units, which trade size, and the smallest, which makes
-    up the number. So large units are decided early and small ones are left for the landing.
+    up the number. So large units are decided early. A few units of varied sizes sit the flight out,
+    which gives the landing both reach and fine steps.
     """
     units = undecided(chances)
-    waiting = deque(units[np.argsort(sizes[units], kind="stable")].tolist())
+    by_size = units[np.argsort(sizes[units], kind="stable")].tolist()
+    reserve = by_size[:: max(len(by_size) // LANDING_UNITS, 1)][: LANDING_UNITS - 2]
+    waiting = deque(unit for unit in by_size if unit not in reserve)
     chance, size = chances.tolist(), sizes.tolist()
-    while len(waiting) > LANDING_UNITS:
+    while len(waiting) + len(reserve) > LANDING_UNITS:
         small, largest, large = triple = waiting.popleft(), waiting.pop(), waiting.pop()
         moved = _step([chance[unit] for unit in triple], [size[unit] for unit in triple], luck)
         chance[small], chance[largest], chance[large] = moved

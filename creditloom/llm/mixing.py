@@ -100,8 +100,8 @@ def draw_mix(
     Documents of size 0 are drawn at their source's rate; a source of size 0 gives nothing. Repeated
     rows and rows without an id are drawn like any other. No rows give no rows.
     """
-    if block_rows < 4 * cube.LANDING_UNITS:
-        raise ValueError(f"block_rows must be at least {4 * cube.LANDING_UNITS}")
+    if block_rows < 4 * cube.LEFT_BY_A_PART:
+        raise ValueError(f"block_rows must be at least {4 * cube.LEFT_BY_A_PART}")
     stratum = null_safe_key("source").alias("stratum")
     counts = sized.groupBy(stratum).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     plans = counts.join(targets.select(stratum, "source_size", "target"), "stratum", "left")
@@ -122,7 +122,7 @@ def draw_mix(
         flown = per_group(blocks.groupBy("stratum", "block"), step, blocks.schema)
         flown = materialize(flown, "flight").drop("block")
         decided.append(flown.where(is_decided))
-        fewer = F.ceil(F.col("n_blocks") * cube.LANDING_UNITS / block_rows)
+        fewer = F.ceil(F.col("n_blocks") * cube.LEFT_BY_A_PART / block_rows)
         units = flown.where(~is_decided).withColumn("n_blocks", fewer)
         if units.isEmpty():
             copies = (F.col("certain") + F.col("chance")).cast("bigint").alias("copies")
@@ -135,7 +135,7 @@ def _draw_block(units: pa.Table, seeds: tuple[int, ...]) -> pa.Table:
     units = units.take(pc.sort_indices(units.flatten(), order))
     stratum, block, n_blocks = (units[name][0].as_py() for name in ("stratum", "block", "n_blocks"))
     luck = np.random.default_rng([*seeds, zlib.crc32(stratum.encode()), block])
-    move = cube.draw if n_blocks == 1 else cube.fly
+    move = cube.draw if n_blocks == 1 else cube.fly_part
     chances = move(units["chance"].to_numpy(), units["size"].to_numpy(), luck)
     return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
 
