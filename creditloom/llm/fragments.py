@@ -63,7 +63,7 @@ class Fragments:
         return np.frombuffer(b"".join([view[start:end] for start, end in spans]), np.uint8)
 
     def by_anchor(self) -> Fragments:
-        """The same fragments, with those of one anchor next to each other and in their old order."""
+        """The same fragments, with those of one anchor together and in their old order."""
         return self[np.argsort(self.anchors, kind="stable")]
 
     def single_windows(self) -> Fragments:
