@@ -54,11 +54,9 @@ def document_key() -> Column:
 
     Keys sort by `doc_id`, with null last. Repeated rows share a key.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"),
-        F.col("doc_id").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # A stored key has nullable fields. Were the types to differ, a join would shuffle once more.
+    return key.cast("struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The cube method's invariants, targets by hand, and whole mixes."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from creditloom.llm import cube, mixing
 from creditloom.llm.recipe import draw_source_mix
 from tests.llm.support import documents, odd_documents, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import NO_BROADCAST, assert_rows, frame, physical_plan, rows_of
+from tests.support import settings as session_settings
 
 SIZED, WEIGHTS = "source string, size bigint", "source string, weight double"
 
@@ -94,6 +96,9 @@ def test_odd_rows_are_repeated_as_drawn(spark):
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in drawn))
     mixed = mixing.apply_mix(corpus, draws)
     assert mixed.columns == corpus.columns and rows_of(mixed, "doc_id", "source") == expected
+    with session_settings(spark, NO_BROADCAST):
+        plan = physical_plan(mixing.apply_mix(corpus, draws))
+    assert len(re.findall(r"Exchange\nInput .*(row|first)#", plan)) == 1
 
 
 def test_no_documents(spark):
