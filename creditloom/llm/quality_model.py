@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +14,8 @@ from creditloom.llm import arrays
 from creditloom.llm.corpus import utf8
 from creditloom.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from creditloom.llm.text_features import hashed_features
-from creditloom.runtime import shuffle_width
+
+EXAMPLES_PER_TASK = 512
 
 # Training rows are multiplied this many at a time, which keeps temporary arrays small.
 ROWS_PER_BLOCK = 128
@@ -54,10 +56,10 @@ def fit_quality_model(
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "grade")
         .agg(F.max("text").alias("text"))
-        .repartition(min(shuffle_width(documents.sparkSession), max_examples), "doc_id")
+        .repartition(math.ceil(max_examples / EXAMPLES_PER_TASK), "doc_id")
+        .sortWithinPartitions("doc_id")
         .select("doc_id", "grade", features(utf8("text")).alias("features"))
         .toArrow()
-        .sort_by("doc_id")
         .flatten()
     )
     blocks = [
