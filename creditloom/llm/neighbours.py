@@ -22,7 +22,7 @@ from creditloom.llm import arrays
 from creditloom.llm.kmeans_tree import KMeansTree
 from creditloom.llm.tasks import per_group_pair
 from creditloom.operators.joins import lookup
-from creditloom.runtime import materialize
+from creditloom.runtime import materialize, shuffle_width
 
 # A shard that more queries visit is searched by several tasks.
 QUERIES_PER_TASK = 16_384
@@ -176,10 +176,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int, leaves: int) -> DataF
     """
     route = partial(_route, layout=index.layout, leaves=leaves, rows=k + 1)
     usable = _one_per_id(_usable(queries, index.dimensions))
-    routes = materialize(
-        usable.mapInArrow(route, f"shard bigint, leaves array<int>, {usable.schema.toDDL()}"),
-        "routes",
-    )
+    # Queries are few bytes but much work, so they must not be gathered into few tasks by size.
+    spread = usable.repartition(shuffle_width(queries.sparkSession), F.xxhash64("vec_id"))
+    schema = f"shard bigint, leaves array<int>, {usable.schema.toDDL()}"
+    routes = materialize(spread.mapInArrow(route, schema), "routes")
     demand = routes.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_tasks"))
     demand = materialize(demand, "shard-demand")
 
