@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays
@@ -63,16 +63,21 @@ def remove_repeated_substrings(
         raise ValueError("min_length must be at least 1")
     texts = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    width = max(math.ceil(total_bytes / block_bytes), shuffle_width(documents.sparkSession))
+    tasks = shuffle_width(documents.sparkSession)
+    width = max(math.ceil(total_bytes / block_bytes), tasks)
     steps = _Steps(min_length, width, crowded_windows)
 
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        """Deal blocks or buckets out in turn; hashing would give some tasks three times as many."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(width)).cast("int")
-    blocks = texts.withColumn("block", block).groupBy("block")
+    blocks = by("block", texts.withColumn("block", block))
     anchors = per_group(blocks, steps.list_anchors, _ANCHORS)
-    shared = per_group(anchors.groupBy("bucket"), steps.find_shared, _SHARED_ANCHORS)
-    fragments = per_group_pair(blocks, shared.groupBy("block"), steps.deal_out, _FRAGMENTS)
-    repeats = per_group(fragments.groupBy("bucket"), steps.find_repeats, _REPEATS)
-    return per_group_pair(blocks, repeats.groupBy("block"), steps.cut_out, _RESULT)
+    shared = per_group(by("bucket", anchors), steps.find_shared, _SHARED_ANCHORS)
+    fragments = per_group_pair(blocks, by("block", shared), steps.deal_out, _FRAGMENTS)
+    repeats = per_group(by("bucket", fragments), steps.find_repeats, _REPEATS)
+    return per_group_pair(blocks, by("block", repeats), steps.cut_out, _RESULT)
 
 
 @dataclass(frozen=True)
