@@ -13,10 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import let, or_empty
+from creditloom.operators.sequences import look_back, total
 from creditloom.operators.skew import HotKeys, find_hot_keys
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
+# In the size of a part, a long turn counts as one turn per this many bytes.
+BYTES_PER_TURN = 2**14
+
+# A runaway conversation is dealt to tasks by its turn numbers, roles and this much of each text.
+_OPENING_CHARS = 64
+
+_PLACE = ("lacks_turn", "turn", "role")
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
@@ -39,27 +47,35 @@ def format_conversations(
     """Render `turns` (`conv_id`, `turn`, `role`, `text`) as one row per conversation and `part`.
 
     A row has `n_messages`, the `formatted` text and its `loss_mask`: the spans (`start`, `length`,
-    in UTF-8 bytes) that hold the texts of the `trained_roles`. Every `turns_per_part` turn numbers
-    begin a new part, so no task collects a runaway conversation whole; the parts in order make up
-    the conversation, and most conversations have only part 0.
+    in UTF-8 bytes) that hold the texts of the `trained_roles`. A new part begins after every
+    `turns_per_part` turns, however they are numbered, and sooner if they are long. So no task
+    collects a runaway conversation whole. Each part is a well-formed text of its own, the parts in
+    rising order make up the conversation, and most conversations have only part 0.
 
     A null text or role is empty. Turns with the same number are ordered by role and text, repeated
-    rows stay, and turns without a number come last, in a part whose number is null. Turns without a
-    `conv_id` form one conversation. Other columns are ignored; no rows give no rows.
+    rows stay, and turns without a number come last. Turns without a `conv_id` form one
+    conversation. Other columns are ignored; no rows give no rows.
     """
-    turn = F.struct(
-        "turn", F.url_encode(or_empty("role")).alias("role"), or_empty("text").alias("text")
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    placed = turns.select(
+        "conv_id",
+        F.col("turn").isNull().alias("lacks_turn"),
+        F.coalesce("turn", F.lit(0)).alias("turn"),
+        F.url_encode(or_empty("role")).alias("role"),
+        or_empty("text").alias("text"),
     )
     trained = [F.url_encode(F.lit(role)) for role in trained_roles]
-    part, messages = F.floor(F.col("turn") / turns_per_part).alias("part"), F.col("messages")
+    messages = F.col("messages")
 
-    def collect(some_turns: DataFrame, _: HotKeys) -> DataFrame:
-        ordered = F.sort_array(F.collect_list(turn))
-        return some_turns.groupBy("conv_id", part).agg(_merge_turns(ordered).alias("messages"))
+    def collect(some_turns: DataFrame, hot: HotKeys) -> DataFrame:
+        ordered = F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))
+        parts = _with_part(some_turns, hot, turns_per_part).groupBy("conv_id", "part")
+        return parts.agg(_merge_turns(ordered).alias("messages"))
 
     return (
-        find_hot_keys(turns, ["conv_id"])
-        .apart(turns, collect)
+        find_hot_keys(placed, ["conv_id"])
+        .apart(placed, collect, store_hot_rows=True)
         .select(
             "conv_id",
             "part",
@@ -76,6 +92,17 @@ def format_conversations(
     )
 
 
+def _with_part(turns: DataFrame, hot: HotKeys, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part`, from the number and the length of the turns before it."""
+    if hot:
+        turns = turns.withColumn("opening", F.substring("text", 1, _OPENING_CHARS))
+        hot = find_hot_keys(turns, ["conv_id"], [*_PLACE, "opening"])
+    load = F.greatest(F.ceil(F.octet_length("text") / BYTES_PER_TURN), F.lit(1))
+    counted = look_back(turns, ["conv_id"], [*_PLACE, "text"], {"before": total(load)}, hot)
+    part = F.call_function("div", F.coalesce("before", F.lit(0)), F.lit(turns_per_part))
+    return counted.withColumn("part", part)
+
+
 def _merge_turns(ordered_turns: Column) -> Column:
     """Fold turns into messages: a turn joins the last message if it has the same role."""
 
@@ -141,34 +168,3 @@ def masked_text(formatted: Column, loss_mask: Column) -> Column:
         return F.transform(loss_mask, text_of)
 
     return F.concat_ws("", let(formatted.cast("binary"), spans_of))
-
-
-def audit_conversations(parts: DataFrame) -> DataFrame:
-    """Read formatted parts back, and digest each conversation for comparison with its source.
-
-    Returns `conv_id`, `n_turns`, `turns_sha256` (of role, newline, text and newline per turn),
-    `loss_chars` and `loss_sha256` (of the `masked_text`), `formatted_chars` and `n_messages`.
-    A SHA-256 cannot be put together from parts, so each conversation passes through one row here.
-    """
-    content = F.struct(F.col("part").isNull(), "part", "formatted", "loss_mask")
-    parsed = F.transform("parts", lambda part: parse_turns(part.formatted))
-    masked = F.transform("parts", lambda part: masked_text(part.formatted, part.loss_mask))
-    whole = (
-        parts.groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(content)).alias("parts"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sum("n_messages").alias("n_messages"),
-        )
-        .withColumns({"turns": F.flatten(parsed), "loss": F.concat_ws("", masked)})
-    )
-    lines = F.transform("turns", lambda one: F.concat(one.role, F.lit("\n"), one.text, F.lit("\n")))
-    return whole.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
-    )

@@ -3,9 +3,11 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from creditloom.llm.chat import audit_conversations, format_conversations, masked_text, parse_turns
+from creditloom.llm.chat import BYTES_PER_TURN, format_conversations, masked_text, parse_turns
+from creditloom.llm.chat_audit import audit_conversations
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, physical_plan, rows_of
 
@@ -70,5 +72,28 @@ def test_a_runaway_conversation_is_formatted_in_parts(spark):
     assert audit_conversations(parts).first()[:3] == (1, 2500, sha256(said))
 
 
+@pytest.mark.parametrize("turn", [7, None])
+def test_parts_stay_bounded_when_all_turns_have_one_number(spark, turn):
+    rows = [(1, turn, "assistant", f"{n // 2:04}") for n in range(2500)]
+    others = [(conv_id, 0, "user", "hi") for conv_id in range(2, 50)]
+    parts = format_conversations(frame(spark, TURNS, rows[::-1] + others))
+    sizes = parts.where("conv_id = 1").select("part", F.size(parse_turns(F.col("formatted"))))
+    assert set(rows_of(sizes)) == {(0, 1024), (1, 1024), (2, 452)}
+    audits = {row.conv_id: row for row in audit_conversations(parts).collect()}
+    assert len(audits) == 49 and audits[1].loss_sha256 == sha256("".join(row[3] for row in rows))
+
+
+def test_turns_with_distant_numbers_still_merge(spark):
+    rows = [(1, turn, "user", "hi") for turn in (-5, 1023, 1024, 10**12, None)]
+    parts = format_conversations(frame(spark, TURNS, rows))
+    assert set(rows_of(parts, "part", "n_messages")) == {(0, 1)}
+
+
+def test_long_turns_fill_a_part_sooner(spark):
+    rows = [(1, turn, "assistant", "é" * BYTES_PER_TURN) for turn in range(5)]
+    parts = format_conversations(frame(spark, TURNS, rows), turns_per_part=4)
+    assert set(rows_of(parts.select("part", F.size("loss_mask")))) == {(0, 2), (1, 2), (2, 1)}
+
+
 def test_no_turns(spark):
     assert audit_conversations(format_conversations(frame(spark, TURNS, []))).count() == 0
