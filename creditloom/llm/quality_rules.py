@@ -3,14 +3,17 @@
 Each rule has a range of sensible cutoffs, and all rules tighten together in `LEVELS` steps. On
 labelled documents that played no part in designing the rules, every level gets an exact binomial
 test per stratum ("Learn then Test", Angelopoulos and others, 2021). Levels are nested and tested in
-a fixed sequence, which costs no confidence; strata share it by Bonferroni's correction. So the
-guarantee holds for all strata at once, whichever certified level each of them then takes.
+a fixed sequence, which costs no confidence; strata share it by Bonferroni's correction, leaving
+out those whose labels are too few ever to pass (Tarone, 1990). So the guarantee holds for all
+strata at once, whichever certified level each of them then takes.
 
 Everything here is a Spark expression.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -148,6 +151,8 @@ def calibrate_cutoffs(
     own. Null labels are ignored, and a document that any label calls good is good. Rows with one id
     count once.
     """
+    if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
+        raise ValueError("max_false_rejection and confidence must lie between 0 and 1")
     verdicts = labels.groupBy("doc_id").agg(F.max("is_good").alias("is_good")).dropna()
     every_level = F.sequence(F.lit(0), F.lit(LEVELS))
 
@@ -166,7 +171,7 @@ def calibrate_cutoffs(
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad")),
         "rule-tallies",
     )
-    error_rate = (1 - confidence) / max(tallies.select("stratum").distinct().count(), 1)
+    error_rate = _error_rate_per_stratum(tallies, max_false_rejection, 1 - confidence)
 
     is_rejected = (F.col("first_rejecting") <= F.col("level")).cast("int")
     outcomes = (
@@ -204,6 +209,27 @@ def calibrate_cutoffs(
     )
 
 
+def _error_rate_per_stratum(tallies: DataFrame, risk: float, error_rate: float) -> float:
+    """Cut the `error_rate` into the fewest shares that give one to every stratum that could pass.
+
+    A stratum could pass if it would with none of its good documents rejected. That depends only on
+    their number, so a long tail of barely labelled strata takes no power from the others.
+    """
+
+    def good_needed(shares: int) -> int:
+        return math.ceil(math.log(error_rate / shares) / math.log1p(-risk))
+
+    sizes = tallies.groupBy("stratum").agg(F.sum("good").alias("n_good"))
+    most_shares = max(sizes.count(), 1)
+    # Larger strata are all alike here, so the rows collected grow with the logarithm of the strata.
+    by_size = sizes.groupBy(F.least("n_good", F.lit(good_needed(most_shares)))).count().collect()
+
+    def suffice(shares: int) -> bool:
+        return sum(strata for n_good, strata in by_size if n_good >= good_needed(shares)) <= shares
+
+    return error_rate / bisect_left(range(most_shares + 1), True, lo=1, key=suffice)
+
+
 def apply_cutoffs(
     measures: DataFrame, calibration: DataFrame, rules: Sequence[Rule] = RULES
 ) -> DataFrame:

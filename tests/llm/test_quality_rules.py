@@ -69,7 +69,7 @@ def test_cutoffs_stop_where_the_guarantee_would_break(spark):
     found = calibrate(spark, strata)
     assert set(found) == {"overlapping", None}
 
-    allowed = max(k for k in range(0, 60, 5) if exact_cdf(k, 1000, 0.05) <= 0.05 / 3)
+    allowed = max(k for k in range(0, 60, 5) if exact_cdf(k, 1000, 0.05) <= 0.05 / 2)
     assert found["overlapping"].good_rejected == allowed == 35
     assert found["overlapping"].cutoffs.max_flaws == 13
     assert (found[None].good_rejected, found[None].bad_rejected) == (0, 9)
@@ -83,6 +83,13 @@ def test_more_strata_need_more_evidence_each(spark):
     assert set(calibrate(spark, {"a": just_enough, "b": ([0] * 72, [20])})) == {"b"}
 
 
+def test_strata_that_could_never_pass_take_no_confidence_from_the_others(spark):
+    barely_labelled = {f"rare {n}": ([0] * 3, [20]) for n in range(200)}
+    assert set(calibrate(spark, {"a": ([0] * 59, [20]), **barely_labelled})) == {"a"}
+    three_that_could = dict.fromkeys("abc", ([0] * 72, [20]))
+    assert not calibrate(spark, three_that_could | barely_labelled)
+
+
 def test_verdicts_follow_each_stratums_own_cutoffs(spark):
     # Made-up texts full of symbols: junk in one stratum and normal in the other.
     def marked(seed):
