@@ -1,4 +1,4 @@
-"""The corpus tables, and the column expressions that several operators share."""
+"""The corpus tables, and the expressions and steps that several operators share."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+COPIES_AT_ONCE = 2**16
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
@@ -62,3 +64,33 @@ def document_key() -> Column:
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """Each document's `key`, and its columns packed into `row`, where no name can clash."""
     return documents.select(document_key().alias("key"), F.struct("*").alias("row"))
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says; that column then numbers the copies from 0.
+
+    Copies are made `COPIES_AT_ONCE` at a time, so one row may stand for much of a table.
+    """
+    count = span = F.col(times)
+    spans = F.transform(
+        F.sequence(F.lit(0), count - 1, F.lit(COPIES_AT_ONCE)),
+        lambda first: F.array(first, F.least(first + COPIES_AT_ONCE, count) - 1),
+    )
+    return (
+        rows.where(count > 0)
+        .withColumn(times, F.explode(spans))
+        .withColumn(times, F.explode(F.sequence(span[0], span[1])))
+    )
+
+
+def sample_ids(rows: DataFrame, id_column: str, size: int, *summaries: Column) -> DataFrame:
+    """The `size` ids with the lowest hashes, each with the aggregate `summaries` of its rows.
+
+    A top-k sends every partition's best rows to one task, which for many partitions is the whole
+    table. So only the hashes low enough to leave a few times `size` ids compete.
+    """
+    n_ids = rows.agg(F.approx_count_distinct(id_column)).first()[0]
+    share = (2 * size + 100) / max(n_ids, 1)
+    lot = F.xxhash64(id_column)
+    contenders = rows.where(lot / 2.0**64 + 0.5 <= share)
+    return contenders.groupBy(id_column).agg(*summaries).orderBy(lot).limit(size)

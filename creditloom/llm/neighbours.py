@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays
+from creditloom.llm.corpus import sample_ids
 from creditloom.llm.kmeans_tree import KMeansTree
 from creditloom.llm.tasks import per_group_pair
 from creditloom.operators.joins import lookup
@@ -212,8 +213,9 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
 
 def _sample(embeddings: DataFrame, dimensions: int, rows: int) -> pa.Table:
     """At most `rows` usable vectors, the same ones in every run."""
-    drawn = _usable(embeddings, dimensions).orderBy(F.xxhash64("vec_id"), "embedding").limit(rows)
-    return _one_per_id(drawn).toArrow().sort_by("vec_id")
+    greatest = F.max("embedding").alias("embedding")
+    drawn = sample_ids(_usable(embeddings, dimensions), "vec_id", rows, greatest)
+    return drawn.toArrow().sort_by("vec_id")
 
 
 def _matrix(vectors: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:

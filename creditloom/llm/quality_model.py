@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays
-from creditloom.llm.corpus import utf8
+from creditloom.llm.corpus import sample_ids, utf8
 from creditloom.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from creditloom.llm.text_features import hashed_features
 
@@ -37,14 +37,14 @@ def fit_quality_model(
     takes its lowest grade, and an id that repeats counts once. A null text is empty. If fewer than
     two grades occur, the model has no threshold and tells no documents apart.
     """
-    sample = (
+    lowest = F.min("grade").alias("grade")
+    rated = (
         ratings.where(F.col("grade").isNotNull())
         .groupBy("doc_id")
-        .agg(F.min("grade").alias("grade"))
+        .agg(lowest)
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    sample = sample_ids(rated, "doc_id", max_examples, lowest)
 
     @F.arrow_udf("columns array<int>, values array<float>")
     def features(texts: pa.Array) -> pa.Array:
