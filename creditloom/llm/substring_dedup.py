@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays
-from creditloom.llm.corpus import utf8
+from creditloom.llm.corpus import repeat_rows, utf8
 from creditloom.llm.fragments import Fragments
 from creditloom.llm.tasks import per_group, per_group_pair
 from creditloom.runtime import shuffle_width
@@ -34,7 +34,12 @@ _FRAGMENTS = """
     bucket int, tags array<smallint>, doc_ids array<bigint>, starts array<int>, windows array<int>,
     text binary, same_as array<int>, block int"""
 _REPEATS = "block int, starts array<int>, windows array<int>, same_as array<int>"
-_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
+_RESULT = """
+    doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary,
+    copies bigint"""
+
+# What a row is assumed to cost a block besides its text.
+_BYTES_PER_ROW = 32
 
 # A reported window is a repeat if the one that starts at its `same_as` is, or else for certain.
 _FOR_CERTAIN = -1
@@ -62,7 +67,12 @@ def remove_repeated_substrings(
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     texts = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    total_bytes, repeated_bytes = _weigh(texts)
+    # Equal rows fall into one block. Where they would swamp it, folding them is worth a shuffle.
+    if repeated_bytes > block_bytes:
+        texts = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    else:
+        texts = texts.withColumn("copies", F.lit(1).cast("bigint"))
     tasks = shuffle_width(documents.sparkSession)
     width = max(math.ceil(total_bytes / block_bytes), tasks)
     steps = _Steps(min_length, width, crowded_windows)
@@ -77,7 +87,18 @@ def remove_repeated_substrings(
     shared = per_group(by("bucket", anchors), steps.find_shared, _SHARED_ANCHORS)
     fragments = per_group_pair(blocks, by("block", shared), steps.deal_out, _FRAGMENTS)
     repeats = per_group(by("bucket", fragments), steps.find_repeats, _REPEATS)
-    return per_group_pair(blocks, by("block", repeats), steps.cut_out, _RESULT)
+    results = per_group_pair(blocks, by("block", repeats), steps.cut_out, _RESULT)
+    return repeat_rows(results, "copies").drop("copies")
+
+
+def _weigh(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and of the heaviest group of two or more equal ones."""
+    groups = texts.groupBy(F.xxhash64("doc_id", "text")).agg(
+        F.count("*").alias("rows"), F.sum(F.length("text") + _BYTES_PER_ROW).alias("bytes")
+    )
+    repeated = F.when(F.col("rows") > 1, F.col("bytes"))
+    everything, heaviest = groups.agg(F.sum("bytes"), F.max(repeated)).first()
+    return everything or 0, heaviest or 0
 
 
 @dataclass(frozen=True)
@@ -187,6 +208,7 @@ class _Steps:
                 "n_bytes": np.diff(bounds),
                 "removed": arrays.as_lists(removed, span_bounds),
                 "kept": arrays.as_binaries(data[is_kept], kept_bounds),
+                "copies": documents["copies"].take(_block_order(documents)),
             }
         )
 
@@ -239,9 +261,14 @@ class _Steps:
         return parcels.append_column("same_as", pa.nulls(len(texts), pa.list_(pa.int32())))
 
 
+def _block_order(documents: pa.Table) -> pa.Array:
+    """An order of a block's rows that is the same however they arrived."""
+    return pc.sort_indices(documents, [("doc_id", "ascending"), ("text", "ascending")])
+
+
 def _lay_out(documents: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
-    """A block's ids, bytes and document bounds, in the same order however its rows arrived."""
-    documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    """A block's ids, bytes and document bounds, in `_block_order`."""
+    documents = documents.take(_block_order(documents))
     return documents["doc_id"], *arrays.flat_bytes(documents["text"])
 
 
