@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import cube
-from creditloom.llm.corpus import WORD, document_key, keyed_rows, null_safe_key, or_empty
+from creditloom.llm.corpus import (
+    WORD,
+    document_key,
+    keyed_rows,
+    null_safe_key,
+    or_empty,
+    repeat_rows,
+)
 from creditloom.llm.tasks import per_group
 from creditloom.operators.joins import lookup
 from creditloom.operators.rows import stack
@@ -106,17 +113,19 @@ def draw_mix(
     counts = sized.groupBy(stratum).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     plans = counts.join(targets.select(stratum, "source_size", "target"), "stratum", "left")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    # Equal rows are numbered, or they would all fall into one block.
+    distinct = sized.groupBy("key", "source", "size").agg(F.count("*").alias("repeat"))
     units = lookup(
-        sized.select("key", "source", "size", stratum),
+        repeat_rows(distinct, "repeat").select("*", stratum),
         materialize(plans, "source-plans"),
         ["stratum"],
-        spread_by=["key"],
+        spread_by=["key", "repeat"],
     ).withColumns({"certain": F.floor(rate), "chance": rate - F.floor(rate)})
 
     is_decided = F.col("chance").isin(0.0, 1.0)
     decided = []
     while True:
-        block = F.pmod(F.xxhash64("key", F.lit(len(decided))), "n_blocks")
+        block = F.pmod(F.xxhash64("key", "repeat", F.lit(len(decided))), "n_blocks")
         blocks = units.withColumn("block", block)
         step = partial(_draw_block, seeds=(seed, len(decided)))
         flown = per_group(blocks.groupBy("stratum", "block"), step, blocks.schema)
@@ -131,7 +140,7 @@ def draw_mix(
 
 def _draw_block(units: pa.Table, seeds: tuple[int, ...]) -> pa.Table:
     """Let one block fly, and land it if it is its source's only one."""
-    order = [(name, "ascending") for name in ("key.doc_id", "key.text_hash", "size", "chance")]
+    order = [(name, "ascending") for name in ("key.doc_id", "key.text_hash", "size", "repeat")]
     units = units.take(pc.sort_indices(units.flatten(), order))
     stratum, block, n_blocks = (units[name][0].as_py() for name in ("stratum", "block", "n_blocks"))
     luck = np.random.default_rng([*seeds, zlib.crc32(stratum.encode()), block])
@@ -146,10 +155,5 @@ def apply_mix(documents: DataFrame, draws: DataFrame) -> DataFrame:
     Rows with the same id and text are one document, which gets the copies of them all.
     """
     copies = draws.groupBy("key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    return (
-        keyed_rows(documents)
-        .dropDuplicates(["key"])
-        .join(copies, "key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    drawn = keyed_rows(documents).dropDuplicates(["key"]).join(copies, "key")
+    return repeat_rows(drawn, "copies").select("row.*")
