@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -28,9 +29,10 @@ REMEMBERED_BYTES = 2**25
 _SIMPLE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ一-龥]+")
 
 # Byte-level vocabularies spell the bytes that Latin-1 leaves invisible as U+0100 and onwards.
-_VISIBLE_SPELLING = {
-    byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])
-}
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.array(
+    [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2"
+)
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -88,8 +90,8 @@ class WordwiseEncoder:
     """Gives the tokenizer's own ids, but asks it about each distinct word only once.
 
     A plain byte-level tokenizer never joins a visible character with the space or newline after
-    it, nor a letter with punctuation, so a text can be cut there. Any other kind of tokenizer is
-    given whole texts.
+    it, nor a letter with punctuation after it or a newline before it, so a text can be cut there.
+    Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -97,7 +99,8 @@ class WordwiseEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._can_cut = _is_plain_byte_level(json.loads(definition))
+        settings = json.loads(definition)
+        self._can_cut, self._ends_word = _is_plain_byte_level(settings), _word_enders(settings)
         self._forget()
 
     def _forget(self) -> None:
@@ -106,7 +109,7 @@ class WordwiseEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one text after the other, and the bounds of each."""
         data, bounds = arrays.flat_bytes(texts)
-        is_cut = _word_ends(data) if self._can_cut else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data, self._ends_word) & self._can_cut
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.as_binaries(data, cuts).dictionary_encode()
@@ -120,28 +123,36 @@ class WordwiseEncoder:
         places = np.full(len(distinct_words), -1)
         places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
+        new_words = distinct_words.take(missing).cast(pa.string())
+        matches = pc.match_substring_regex(new_words, f"^{_SIMPLE_WORD.pattern}$")
+        is_simple = matches.to_numpy(zero_copy_only=False) & self._can_cut
+        lists = self._ask(new_words.filter(is_simple), new_words.filter(~is_simple))
 
-        new_words = distinct_words.take(missing)
-        asked = map(self._ask, new_words.cast(pa.string()).to_numpy(zero_copy_only=False))
-        lists = pa.array(list(asked), pa.list_(pa.uint32()))
+        missing = np.concatenate([missing[is_simple], missing[~is_simple]])
+        places[missing] = len(self._words) + np.arange(len(missing))
         new_ids = arrays.as_binaries(arrays.flat_values(lists), lists.offsets.to_numpy())
-        self._words = pa.concat_arrays([self._words, new_words])
+        self._words = pa.concat_arrays([self._words, distinct_words.take(missing)])
         self._ids = pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(places)
 
-    def _ask(self, word: str) -> list[int]:
-        """A simple word needs no splitting, so it goes straight to the tokenizer's model."""
-        if self._can_cut and _SIMPLE_WORD.fullmatch(word):
-            spelled = word.encode().decode("latin-1").translate(_VISIBLE_SPELLING)
-            return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+    def _ask(self, simple: pa.Array, others: pa.Array) -> pa.ListArray:
+        """The ids of both kinds of word. Simple ones need no splitting and go to the model."""
+        ids = [[token.id for token in self._model.tokenize(word)] for word in _spelled(simple)]
+        for word in others.to_numpy(zero_copy_only=False):
+            ids.append(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+
+def _spelled(words: pa.Array) -> list[str]:
+    """The words as a byte-level vocabulary spells them, which is without white space."""
+    data, bounds = arrays.flat_bytes(words)
+    return np.insert(_SPELLING[data], bounds[1:], ord(" ")).tobytes().decode("utf-16-le").split()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
     def stays_whole(token: dict) -> bool:
         """Whether an added token is found in a cut text exactly where it is in the whole one."""
-        can_be_cut = re.search(r"\s|[A-Za-z][.,!?]", token["content"])
+        can_be_cut = re.search(r"\s|^[A-Za-z]" if token["lstrip"] else r"\s", token["content"])
         looks_around = token["rstrip"] or token["single_word"]
         return not (can_be_cut or looks_around or _SIMPLE_WORD.fullmatch(token["content"]))
 
@@ -156,20 +167,28 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def _word_enders(definition: dict) -> np.ndarray:
+    """A mask over all bytes: the punctuation that follows a letter in none of the added tokens."""
+    added = " ".join(token["content"] for token in definition["added_tokens"])
+    enders = set(string.punctuation) - set(re.findall("(?<=[A-Za-z]).", added))
+    return np.isin(np.arange(256), list(map(ord, enders)))
+
+
+def _word_ends(data: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
     """A mask, one longer than `data`, of the bytes before which a text can be cut.
 
     Visible characters are recognised in ASCII, from U+00C0 to U+07FF, and mostly from U+3001 to
     U+FFFF. Missing others merely makes some words longer.
     """
-
-    def is_one_of(characters: bytes) -> np.ndarray:
-        return np.logical_or.reduce([data[1:] == character for character in characters])
-
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_newline = data == ord("\n")
     is_visible = (data > 0x20) & (data < 0x7F)
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
     is_visible[2:] |= (data[:-2] >= 0xE3) & (data[:-2] < 0xF0) & (data[2:] != 0x80)
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = (is_visible[:-1] & is_one_of(b" \n")) | (is_letter[:-1] & is_one_of(b".,!?"))
+    ends[1:-1] = is_visible[:-1] & (is_newline[1:] | (data[1:] == ord(" ")))
+    # Only a lone newline: a longer run of white space splits differently if nothing follows it.
+    ends[1:-1] |= ends[:-2] & is_newline[:-1] & is_letter[1:]
+    after_letters = 1 + np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~ends[1:-1])
+    ends[after_letters] = ends_word[data[after_letters]]
     return ends

@@ -22,7 +22,7 @@ from tests.support import frame, rows_of
 
 PIECES = "doc_id bigint, piece int, length bigint"
 
-SCRAPS = [*" \n\t\xa0\u3000\ufeff'.!a×1中。", "  ", "'s", "Zé", "<|endoftext|>"]
+SCRAPS = [*" \n\t\xa0\u3000\ufeff'.!$|a×1中。", "  ", "'s", "Zé", "a\nb", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(SCRAPS) | st.text(max_size=3)).map("".join)
 
 
