@@ -1,126 +1,160 @@
 """Removing runs of lines that the corpus already holds, by content-defined chunking.
 
-A text is cut after each line at which a rolling hash of the last few lines' hashes is lower than
-at the neighbouring lines. Cuts so depend on nearby content alone: a passage is cut in the same
-places wherever it stands, and an inserted line disturbs only the chunks around it.
+The rolling hash of every window of a few lines is counted over the corpus, and the windows that
+share a hash are compared byte for byte. A text is cut where a run of repeated windows begins and
+ends. Cuts so depend on the passage alone, whatever its length and whichever lines surround it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.columns import all_of
-from creditloom.llm.corpus import WORD, document_key, let
+from creditloom.llm.corpus import WORD, keyed_rows, let, or_empty
 
 
-def line_chunks(text: Column, window: int = 2, min_lines: int = 2, max_lines: int = 32) -> Column:
-    """Cut a text into chunks, each an array of `min_lines` to `max_lines` lines.
+def remove_repeated_chunks(documents: DataFrame, *, min_lines: int = 2) -> DataFrame:
+    """Remove every passage of `min_lines` or more non-blank lines that stood in full before it.
 
-    The rolling hash spans `window` lines, and chunks average about `2 * min_lines - 1` lines. Only
-    a shorter text, or the rest of a stretch cut by `max_lines`, gives a shorter chunk.
+    Before means by `doc_id` and position. Returns each row with its `text` shortened, `n_chars` to
+    match, `n_lines_removed` and `n_chunks_removed`, a chunk being an unbroken run of removed lines;
+    columns with those names are replaced and all others pass through. Passages count as equal only
+    if their bytes are. Every task first reduces its copies of a window to one, so a footer on most
+    pages burdens no task.
+
+    Blank lines inside a passage belong to it, and those around it stay. A text that loses all its
+    lines becomes empty, and a null text stays null. Repeated rows are one document and get the same
+    result. A null id comes after all others.
     """
+    if min_lines < 2:
+        raise ValueError("needs min_lines >= 2")
+    rows = keyed_rows(documents)
+    earliest = F.min(F.struct("key", "position")).alias("place")
+
+    hashes = _with_windows(F.col("row.text"), min_lines, _Windows.hashes)
+    unique = (
+        rows.select("key", F.posexplode(hashes).alias("position", "hash"))
+        .groupBy("hash")
+        .agg(earliest, F.count("*").alias("copies"))
+        .where(F.col("copies") == 1)
+    )
+    rows = _with_positions(rows, unique, "unique")
 
-    def roll(hashes: Column) -> Column:
-        """A cyclic polynomial hash: each line's hash is rotated by its age."""
+    # Spark cannot prune a row that is bound whole, so both passes below share one shuffle of it.
+    text = let(F.col("row"), lambda row: row["text"])
+    contested = _with_windows(text, min_lines, lambda own: own.other_than(F.col("unique")))
+    firsts = rows.select("key", F.inline(contested)).groupBy("passage").agg(earliest)
+    rows = _with_positions(rows, firsts, "firsts")
 
-        def ending_at(newest: Column, place: Column) -> Column:
-            older = (_rotate(F.get(hashes, place - age), age) for age in range(1, window))
-            return reduce(lambda a, b: a.bitwiseXOR(F.coalesce(b, F.lit(0))), older, newest)
+    left = _with_windows(text, min_lines, lambda own: own.cut(F.col("unique"), F.col("firsts")))
+    shortened = F.when(text.isNotNull(), F.col("left"))
+    changes = {
+        "text": shortened,
+        "n_chars": F.length(shortened).cast("bigint"),
+        "n_lines_removed": F.col("n_lines").cast("bigint"),
+        "n_chunks_removed": F.col("n_chunks").cast("bigint"),
+    }
+    columns = {name: F.col("row")[name] for name in documents.columns} | changes
+    return rows.select("row", F.inline(F.array(left))).select(
+        *[column.alias(name) for name, column in columns.items()]
+    )
 
-        return F.transform(hashes, ending_at)
 
-    def stretch_starts(rolling: Column) -> Column:
-        def follows_a_cut(start: Column) -> Column:
-            sides = [side for side in range(1 - min_lines, min_lines) if side]
-            is_lowest = all_of(rolling[start - 1] < rolling[start - 1 + side] for side in sides)
-            has_room = start.between(min_lines, F.size(rolling) - min_lines)
-            return F.when(has_room, is_lowest).otherwise(start == 0)
+def _with_positions(rows: DataFrame, places: DataFrame, name: str) -> DataFrame:
+    """The keyed rows, each with the positions of its own `places` as an array called `name`."""
+    positions = places.groupBy(F.col("place.key").alias("key")).agg(
+        F.collect_list("place.position").alias(name)
+    )
+    return rows.join(positions, "key", "left").withColumn(name, F.coalesce(name, F.array()))
 
-        return F.filter(F.sequence(F.lit(0), F.size(rolling) - 1), follows_a_cut)
 
-    def chunks_of(lines: Column) -> Column:
-        def cut_at(starts: Column) -> Column:
-            def stretch(start: Column, place: Column) -> Column:
-                end = F.coalesce(F.get(starts, place + 1), F.size(lines))
-                return F.transform(
-                    F.sequence(start, end - 1, F.lit(max_lines)),
-                    lambda first: F.transform(
-                        F.sequence(first, F.least(first + max_lines, end) - 1), lambda n: lines[n]
-                    ),
-                )
+def _with_windows(text: Column, size: int, body: Callable[[_Windows], Column]) -> Column:
+    """`body` of the text's windows, with the text split once per row."""
 
-            return F.flatten(F.transform(starts, stretch))
+    def of_lines(lines: Column) -> Column:
+        non_blank = F.filter(_indexes(lines), lambda n: lines[n].rlike(WORD))
+        return let(non_blank, lambda filled: body(_Windows(lines, filled, size)))
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(let(hashes, roll), stretch_starts), cut_at)
+    return let(F.split(or_empty(text), "\n"), of_lines)
 
-    return let(F.split(text, "\n"), chunks_of)
 
+@dataclass(frozen=True)
+class _Windows:
+    """A text's overlapping runs of `size` non-blank lines, with the blank lines between those.
 
-def _rotate(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+    `filled` has the numbers of the non-blank `lines`. A window's position is an index into it.
+    """
 
+    lines: Column
+    filled: Column
+    size: int
 
-def remove_repeated_chunks(
-    documents: DataFrame, window: int = 2, min_lines: int = 2, max_lines: int = 32
-) -> DataFrame:
-    """Keep only the first occurrence, by `doc_id` and position, of every `line_chunks` chunk.
+    def hashes(self) -> Column:
+        """A cyclic polynomial hash per window: each non-blank line's hash is rotated by its age."""
 
-    Returns each row with its `text` shortened, `n_chars` to match, `n_lines_removed` and
-    `n_chunks_removed`; columns with those names are replaced and all others pass through. Chunks
-    meet by their hash and count as equal only if their bytes are. Every task first reduces its
-    copies of a chunk to one, so a footer on most pages burdens no task.
+        def roll(hashes: Column) -> Column:
+            def of_window(position: Column) -> Column:
+                newest = position + self.size - 1
+                aged = (_rotate(hashes[newest - age], age) for age in range(self.size))
+                return reduce(lambda a, b: a.bitwiseXOR(b), aged)
 
-    A chunk with fewer than two non-blank lines always stays. A text that loses all its chunks
-    becomes empty, and a null text stays null. Repeated rows are one document and get the same
-    result. A null id comes after all others.
-    """
-    if not 2 <= min_lines <= max_lines or window < 1:
-        raise ValueError("needs window >= 1 and 2 <= min_lines <= max_lines")
-    chunks = line_chunks(F.col("text"), window, min_lines, max_lines)
-    place = F.struct("key", "position")
-    is_multi_line = F.size(F.filter("lines", lambda line: line.rlike(WORD))) > 1
-    survivors = (
-        documents.select(document_key().alias("key"), "text")
-        .select("key", F.posexplode(chunks).alias("position", "lines"))
-        .select(
-            place.alias("place"),
-            F.concat_ws("\n", "lines").alias("chunk"),
-            F.size("lines").alias("n_lines"),
-            F.when(~is_multi_line, place).alias("only_at"),
-        )
-        .groupBy(F.xxhash64("chunk").alias("hash"), "chunk", "n_lines", "only_at")
-        .agg(F.min("place").alias("place"))
-        .groupBy(F.col("place.key").alias("key"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place.position", "chunk"))).chunk.alias("chunks"),
-            F.sum("n_lines").alias("n_lines"),
+            return F.transform(self._positions(), of_window)
+
+        return let(F.transform(self.filled, lambda n: F.xxhash64(self.lines[n])), roll)
+
+    def other_than(self, positions: Column) -> Column:
+        """The `position` and `passage` of each window that is not at one of these positions."""
+        return F.transform(
+            F.array_except(self._positions(), positions),
+            lambda at: F.struct(at.alias("position"), self._passage(at).alias("passage")),
         )
-    )
 
-    others = [documents[f"`{name}`"] for name in documents.columns if name != "text"]
-    shells = documents.select(
-        document_key().alias("key"),
-        F.struct(*others).alias("row"),
-        F.size(F.split("text", "\n")).alias("had_lines"),
-        F.size(chunks).alias("had_chunks"),
-    )
-    had_text = F.col("had_lines") > 0
-    text = F.when(had_text, F.concat_ws("\n", "chunks"))
+    def cut(self, unique: Column, firsts: Column) -> Column:
+        """The text `left` without its repeated windows, and the `n_lines` and `n_chunks` it lost.
 
-    def removed(before: str, after: Column) -> Column:
-        return F.when(had_text, F.col(before) - F.greatest(after, F.lit(0))).otherwise(0)
+        A window is no repeat if it is `unique`, one of the `firsts` of their bytes, or overlaps its
+        own first occurrence, as in a run of equal lines.
+        """
 
-    changes = {
-        "text": text,
-        "n_chars": F.length(text).cast("bigint"),
-        "n_lines_removed": removed("had_lines", F.col("n_lines")),
-        "n_chunks_removed": removed("had_chunks", F.size("chunks")).cast("bigint"),
-    }
-    columns = {name: F.col("row")[name] for name in documents.columns} | changes
-    return shells.join(survivors, "key", "left").select(
-        *[column.alias(name) for name, column in columns.items()]
-    )
+        def with_overlaps(first: Column) -> Column:
+            near = F.sequence(first, F.least(first + self.size - 1, self._last_position()))
+            return F.filter(near, lambda at: self._passage(at) == self._passage(first))
+
+        def without(gone: Column) -> Column:
+            chunk_starts = F.array_except(gone, F.transform(gone, lambda n: n + 1))
+            return F.struct(
+                self._text_of(F.array_except(_indexes(self.lines), gone)).alias("left"),
+                F.size(gone).alias("n_lines"),
+                F.size(chunk_starts).alias("n_chunks"),
+            )
+
+        originals = F.concat(unique, F.flatten(F.transform(firsts, with_overlaps)))
+        repeats = F.array_except(self._positions(), originals)
+        return let(F.array_distinct(F.flatten(F.transform(repeats, self._line_numbers))), without)
+
+    def _last_position(self) -> Column:
+        return F.size(self.filled) - self.size
+
+    def _positions(self) -> Column:
+        return F.filter(_indexes(self.filled), lambda at: at <= self._last_position())
+
+    def _line_numbers(self, position: Column) -> Column:
+        return F.sequence(self.filled[position], self.filled[position + self.size - 1])
+
+    def _passage(self, position: Column) -> Column:
+        return self._text_of(self._line_numbers(position))
+
+    def _text_of(self, numbers: Column) -> Column:
+        return F.concat_ws("\n", F.transform(numbers, lambda n: self.lines[n]))
+
+
+def _indexes(values: Column) -> Column:
+    return F.transform(values, lambda _, index: index)
+
+
+def _rotate(value: Column, bits: int) -> Column:
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))

@@ -1,73 +1,117 @@
-"""Content-defined chunks of lines, and their removal against a single pass over the corpus."""
+"""The removal of repeated passages, against a search for every passage. All text is made up."""
 
+import random
 from collections import Counter
+from itertools import count, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_repeated_lines
+from creditloom.llm import line_dedup
 from creditloom.llm.corpus import document_key
-from creditloom.llm.line_dedup import line_chunks, remove_repeated_chunks
+from creditloom.llm.line_dedup import remove_repeated_chunks
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import rows_of
 
+COLUMNS = ("doc_id", "text", "n_chars", "n_lines_removed", "n_chunks_removed")
+
 
 def lines(first, count):
     return [prose(seed, 6) for seed in range(first, first + count)]
 
 
-def chunks_of(spark, texts, **options):
-    chunked = documents(spark, texts).select("doc_id", line_chunks(F.col("text"), **options))
-    return [chunks for _, chunks in sorted(rows_of(chunked))]
+def lines_left(spark, texts, **options):
+    result = remove_repeated_chunks(documents(spark, map("\n".join, texts)), **options)
+    return [row.text.split("\n") if row.text else [] for row in result.sort("doc_id").collect()]
+
+
+def brute_force(corpus, min_lines=2):
+    """The expected `COLUMNS`: passages of every length are looked up in all that precedes them."""
+    rows = corpus.select(document_key().alias("key"), "text").sort("key").collect()
+    earlier, expected = [], Counter()
+    for (key, text), copies in Counter(rows).items():
+        own, gone = (text or "").split("\n"), set()
+        filled = [n for n, line in enumerate(own) if line.encode().split()]
+        for rank, first in enumerate(filled):
+            before = [*earlier, "\n".join(["", *own[:first], ""])]
+            for last in filled[rank + min_lines - 1 :]:
+                passage = "\n".join(["", *own[first : last + 1], ""])
+                if not any(passage in other for other in before):
+                    break
+                gone.update(range(first, last + 1))
+        earlier.append("\n".join(["", *own, ""]))
+        left = text and "\n".join(line for n, line in enumerate(own) if n not in gone)
+        size = None if left is None else len(left)
+        runs = sum(n - 1 not in gone for n in gone)
+        expected[key.doc_id, left, size, len(gone), runs] += copies
+    return expected
+
+
+def test_short_passages_go_at_the_start_in_the_middle_and_at_the_end(spark):
+    seeds, texts, expected = count(0, 10), [], []
+    for length, lead in product(range(2, 7), range(3)):
+        passage = lines(next(seeds), length)
+        texts.append(lines(next(seeds), lead) + passage + lines(next(seeds), 2 - lead))
+        expected.append(texts[-1])
+        for sizes in product((0, 1, 2, 5), repeat=2):
+            before, after = (lines(next(seeds), size) for size in sizes)
+            texts.append(before + passage + after)
+            expected.append(before + after)
+    assert lines_left(spark, texts) == expected
+    corpus = documents(spark, map("\n".join, texts))
+    assert rows_of(remove_repeated_chunks(corpus), *COLUMNS) == brute_force(corpus)
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_overlapping_passages_and_blank_lines(spark, min_lines):
+    chance, pool = random.Random(0), ["", " ", *lines(0, 25)]
+    texts = [chance.choices(chance.sample(pool, 1 + n % 5), k=n % 17) for n in range(400)]
+    corpus = documents(spark, map("\n".join, texts))
+    result = remove_repeated_chunks(corpus, min_lines=min_lines)
+    assert rows_of(result, *COLUMNS) == brute_force(corpus, min_lines)
+
+
+@pytest.mark.parametrize("options", [{}, {"min_lines": 4}])
+def test_a_long_passage_goes_whole_after_any_shift(spark, options):
+    passage = lines(0, 300)
+    leads = [lines(500 + 10 * shift, shift) for shift in range(4)]
+    left = lines_left(spark, [lead + passage for lead in leads], **options)
+    assert left == [passage, *leads[1:]]
 
 
-@pytest.mark.parametrize("options", [{}, {"window": 3, "min_lines": 4}])
-def test_chunks_make_up_the_text_and_survive_a_shift(spark, options):
-    passage = lines(0, 300)
-    texts = ["\n".join(lines(500, shift) + passage) for shift in range(4)]
-    chunked = chunks_of(spark, texts, **options)
-    for text, chunks in zip(texts, chunked):
-        assert "\n".join(line for chunk in chunks for line in chunk) == text
-        assert min(map(len, chunks)) >= options.get("min_lines", 2)
-        assert len(chunks) > 30 and len(set(chunked[0]) - set(chunks)) <= 2
+def test_a_run_of_equal_lines_keeps_its_first_passage(spark):
+    assert lines_left(spark, [["same"] * 70]) == [["same"] * 2]
 
 
-def test_a_run_of_equal_lines_is_cut_at_the_longest_chunk(spark):
-    (chunks,) = chunks_of(spark, ["\n".join(["same"] * 70)])
-    assert list(map(len, chunks)) == [32, 32, 6]
+def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_rotate", lambda value, bits: F.lit(0))
+    texts = [["a", "b"], ["a", "", "b"], ["a", "B"], ["c", "a", "", "b", "d"]]
+    assert lines_left(spark, texts) == [*texts[:3], ["c", "d"]]
 
 
 def test_a_shared_passage_goes_but_a_shared_line_stays(spark):
     passage, own = lines(0, 60), lines(100, 20)
     texts = [passage, own[:10] + passage + own[10:], [*lines(200, 9), passage[5], *lines(300, 9)]]
-    result = remove_repeated_chunks(documents(spark, map("\n".join, texts)))
-    first, second, third = (row.text.split("\n") for row in result.sort("doc_id").collect())
-    assert (first, third) == (texts[0], texts[2])
-    assert [line for line in second if line not in passage] == own
-    assert len(second) <= len(own) + 10
+    assert lines_left(spark, texts) == [texts[0], own, texts[2]]
 
 
 def test_odd_rows_and_a_footer_on_most_documents(spark):
     rows = odd_documents() + [(20, "\n" * 80), (21, "\n" * 80), (22, "one line"), (23, "one line")]
     rows += [(n, "\n".join(lines(n % 90, n % 7) + lines(700, 12))) for n in range(30, 300)]
     corpus = documents(spark, rows)
-    chunked = corpus.select(document_key().alias("key"), line_chunks(F.col("text"))).sort("key")
-    first_place, expected = {}, Counter()
-    for key, chunks in chunked.collect():
-        kept = [
-            chunk
-            for place, chunk in enumerate(chunks or [])
-            if sum(bool(line.encode().split()) for line in chunk) < 2
-            or first_place.setdefault(tuple(chunk), (key, place)) == (key, place)
-        ]
-        text = chunks and "\n".join(line for chunk in kept for line in chunk)
-        lost = (sum(map(len, chunks or [])) - sum(map(len, kept)), len(chunks or []) - len(kept))
-        expected[key.doc_id, text, chunks and len(text), *lost, "mine", "mine"] += 1
+    expected = Counter({(*row, "mine", "mine"): n for row, n in brute_force(corpus).items()})
 
     result = remove_repeated_chunks(with_clashing_columns(corpus))
-    columns = ("doc_id", "text", "n_chars", "n_lines_removed", "n_chunks_removed")
-    assert rows_of(result, *columns, "key", "`odd.name`") == expected
+    assert rows_of(result, *COLUMNS, "key", "`odd.name`") == expected
     assert {(4, ""), (None, ""), (23, "one line")} <= {row[:2] for row in expected}
 
 
+def test_the_pipeline_stage_cuts_short_passages_and_drops_short_copies(spark):
+    corpus = documents(spark, ["a\nb", "a\nb", "c\na\nb", "\na\nb\n", "a"])
+    left = rows_of(drop_repeated_lines(spark, corpus, ""), "doc_id", "text")
+    assert left == Counter([(0, "a\nb"), (2, "c"), (4, "a")])
+
+
 def test_no_documents(spark):
     assert remove_repeated_chunks(documents(spark, [])).count() == 0
