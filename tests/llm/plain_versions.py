@@ -1,5 +1,6 @@
 """Slow and obvious versions of what the operators compute."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -124,3 +125,79 @@ def base_counts(text):
     symbols = sum(character in "#*$%&|<>" for character in text)
     counts = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated))
     return *counts, len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def leaf_of(doc_id, text, lang=None, source=None, n_chars=None):
+    fields = (doc_id, source, lang, n_chars, text)
+    return sha256("".join("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def merkle_tree(nodes, fanout):
+    """The root and each node's proof, with the whole tree in one place."""
+    proofs, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        runs = [nodes[first : first + fanout] for first in range(0, len(nodes), fanout)]
+        for proof, place in zip(proofs, places):
+            run, slot = runs[place // fanout], place % fanout
+            proof.append(("".join(run[:slot]), "".join(run[slot + 1 :])))
+        nodes, places = [sha256("".join(run)) for run in runs], [at // fanout for at in places]
+    return nodes[0], proofs
+
+
+def manifest(rows, fanout=16):
+    """(row, leaf, subroot, root, proof) of each row."""
+    sources = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is None, row[0], leaf_of(*row))):
+        sources[row[3]].append(row)
+    names = sorted(sources, key=lambda name: (name is not None, (name or "").encode()))
+    trees = [merkle_tree([leaf_of(*row) for row in sources[name]], fanout) for name in names]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (row, leaf_of(*row), subroot, root, (*proof, *upper))
+        for name, (subroot, proofs), upper in zip(names, trees, upper_proofs)
+        for row, proof in zip(sources[name], proofs)
+    ]
+
+
+def folded(node, proof):
+    for before, after in proof:
+        node = sha256(before + node + after)
+    return node
+
+
+def shaped_secrets(text):
+    """(kind, start, end) of the secrets of known shapes, by start and kind."""
+    keywords = "(?i:password|passwd|secret|token|api_?key)"
+    shapes = [
+        ("assign", keywords + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        ("access", "(AKIA[A-Z0-9]+)", 16),
+        ("hex", "([0-9a-f]+)", 32),
+    ]
+    found = [
+        (kind, *match.span(1))
+        for kind, pattern, least in shapes
+        for match in re.finditer(pattern, text or "", re.ASCII)
+        if len(match[1]) >= least
+    ]
+    return sorted(found, key=lambda secret: secret[1])
+
+
+def periodic_runs(words, min_words=24, min_repeats=3):
+    """(start, period, length) of each run, from comparing the words with every shift of them."""
+    words, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(words[period:] == words[:-period], prepend=0, append=0))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        counts = lengths >= max(min_words, min_repeats * period)
+        for start, length in zip(starts[counts].tolist(), lengths[counts].tolist()):
+            periods.setdefault((start, length), period)
+    return sorted((start, period, length) for (start, length), period in periods.items())
+
+
+def without_repeats(words, runs):
+    dropped = {at for start, period, length in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ INTERNAL_NAMES = (
     *("key", "row", "block", "bucket", "words", "lines", "chunks", "size", "rank", "lot"),
     *("kept", "fingerprint", "group", "stratum", "leaf", "shard", "part", "payload", "score"),
     *("expected_grade", "n_words", "n_lines_removed", "copies", "head", "grade", "odd.name"),
+    *("tree", "partition", "position", "root", "runs", "collapsed", "tokens", "secrets", "cutoffs"),
 )
 
 _SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sé", "vor", "na", "pli", "dur", "o", "ß")
@@ -36,6 +38,11 @@ def documents(spark: SparkSession, texts: Iterable[str | tuple | None]) -> DataF
     return frame(spark, DOCUMENTS, rows)
 
 
+def rows_in(folder: str, name: str) -> list[tuple]:
+    """All rows of a sample table."""
+    return list(zip(*parquet.read_table(f"{folder}/{name}.parquet").to_pydict().values()))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with a text column of each of the `INTERNAL_NAMES`."""
     return rows.select("*", *[F.lit("mine").alias(name) for name in INTERNAL_NAMES])
