@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import let, or_empty
-from creditloom.operators.sequences import look_back, total
+from creditloom.operators.sequences import look_back, nearest, total
 from creditloom.operators.skew import HotKeys, find_hot_keys
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
@@ -46,11 +46,13 @@ def format_conversations(
 ) -> DataFrame:
     """Render `turns` (`conv_id`, `turn`, `role`, `text`) as one row per conversation and `part`.
 
-    A row has `n_messages`, the `formatted` text and its `loss_mask`: the spans (`start`, `length`,
-    in UTF-8 bytes) that hold the texts of the `trained_roles`. A new part begins after every
-    `turns_per_part` turns, however they are numbered, and sooner if they are long. So no task
-    collects a runaway conversation whole. Each part is a well-formed text of its own, the parts in
-    rising order make up the conversation, and most conversations have only part 0.
+    A row has the `n_messages` that begin in it, its `formatted` text and its `loss_mask`: the spans
+    (`start`, `length`, in UTF-8 bytes) that hold the texts of the `trained_roles`.
+
+    Parts only keep a runaway conversation from being collected whole; most conversations have just
+    part 0. A new one begins after every `turns_per_part` turns, and sooner if they are long. Joined
+    in rising order, the parts are the same text wherever they were cut, so a message can run on
+    from one into the next. A later part names the `open_role` of the message before it.
 
     A null text or role is empty. Turns with the same number are ordered by role and text, repeated
     rows stay, and turns without a number come last. Turns without a `conv_id` form one
@@ -71,7 +73,23 @@ def format_conversations(
     def collect(some_turns: DataFrame, hot: HotKeys) -> DataFrame:
         ordered = F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))
         parts = _with_part(some_turns, hot, turns_per_part).groupBy("conv_id", "part")
-        return parts.agg(_merge_turns(ordered).alias("messages"))
+        return parts.agg(
+            _merge_turns(ordered).alias("messages"),
+            F.min_by("previous_role", "before").alias("open_role"),
+            F.max("is_last").alias("is_last"),
+        )
+
+    runs_on = messages[0].role.eqNullSafe(F.col("open_role"))
+
+    def spelled(message: Column, place: Column) -> Column:
+        header = F.concat(F.lit(START), message.role, F.lit("\n"))
+        opening = (
+            F.when((place == 0) & runs_on, SEPARATOR)
+            .when((place == 0) & F.col("open_role").isNull(), header)
+            .otherwise(F.concat(F.lit(END), header))
+        )
+        closing = F.when(F.col("is_last") & (place + 1 == F.size(messages)), END).otherwise("")
+        return _pieces(message, opening, closing, trained)
 
     return (
         find_hot_keys(placed, ["conv_id"])
@@ -79,8 +97,9 @@ def format_conversations(
         .select(
             "conv_id",
             "part",
-            F.size(messages).alias("n_messages"),
-            F.flatten(F.transform(messages, lambda one: _pieces(one, trained))).alias("pieces"),
+            (F.size(messages) - runs_on.cast("int")).alias("n_messages"),
+            F.flatten(F.transform(messages, spelled)).alias("pieces"),
+            F.url_decode("open_role").alias("open_role"),
         )
         .select(
             "conv_id",
@@ -88,19 +107,31 @@ def format_conversations(
             "n_messages",
             F.concat_ws("", "pieces.text").alias("formatted"),
             _loss_mask(F.col("pieces")).alias("loss_mask"),
+            "open_role",
         )
     )
 
 
 def _with_part(turns: DataFrame, hot: HotKeys, turns_per_part: int) -> DataFrame:
-    """Add each turn's `part`, from the number and the length of the turns before it."""
+    """Add the load `before` each turn, its `part`, its `previous_role` and whether it `is_last`."""
+    load = F.greatest(F.ceil(F.octet_length("text") / BYTES_PER_TURN), F.lit(1))
+    order, folds = [*_PLACE, "text"], {"before": total(load), "previous_role": nearest("role")}
     if hot:
+        loads = turns.groupBy(F.col("conv_id").alias("hot_id")).agg(F.sum(load).alias("in_all"))
         turns = turns.withColumn("opening", F.substring("text", 1, _OPENING_CHARS))
-        hot = find_hot_keys(turns, ["conv_id"], [*_PLACE, "opening"])
-    load = F.greatest(F.ceil(F.octet_length("text") / BYTES_PER_TURN), F.lit(1))
-    counted = look_back(turns, ["conv_id"], [*_PLACE, "text"], {"before": total(load)}, hot)
-    part = F.call_function("div", F.coalesce("before", F.lit(0)), F.lit(turns_per_part))
-    return counted.withColumn("part", part)
+        slices = find_hot_keys(turns, ["conv_id"], [*_PLACE, "opening"])
+        # There is one load per hot conversation, and `find_hot_keys` bounds their number.
+        counted = look_back(turns, ["conv_id"], order, folds, slices).join(
+            F.broadcast(loads), F.col("conv_id").eqNullSafe(F.col("hot_id"))
+        )
+    else:
+        in_all = F.sum(load).over(Window.partitionBy("conv_id"))
+        counted = look_back(turns, ["conv_id"], order, folds, hot).withColumn("in_all", in_all)
+    before = F.coalesce("before", F.lit(0))
+    part = F.call_function("div", before, F.lit(turns_per_part))
+    return counted.withColumns(
+        {"before": before, "part": part, "is_last": before + load == F.col("in_all")}
+    )
 
 
 def _merge_turns(ordered_turns: Column) -> Column:
@@ -119,18 +150,20 @@ def _merge_turns(ordered_turns: Column) -> Column:
     return F.aggregate(ordered_turns, F.array().cast(_MESSAGES), add)
 
 
-def _pieces(message: Column, trained_roles: Sequence[Column]) -> Column:
+def _pieces(
+    message: Column, opening: Column, closing: Column, trained_roles: Sequence[Column]
+) -> Column:
     """The strings that spell out a message, each with whether it is under the loss mask."""
 
     def piece(text: Column, is_trained: Column) -> Column:
         return F.struct(text.alias("text"), is_trained.alias("is_trained"))
 
     def text_and_marker(text: Column, place: Column) -> Column:
-        marker = F.when(place + 1 < F.size(message.texts), SEPARATOR).otherwise(END)
+        marker = F.when(place + 1 < F.size(message.texts), SEPARATOR).otherwise(closing)
         return F.array(piece(text, message.role.isin(*trained_roles)), piece(marker, F.lit(False)))
 
-    header = piece(F.concat(F.lit(START), message.role, F.lit("\n")), F.lit(False))
-    return F.concat(F.array(header), F.flatten(F.transform(message.texts, text_and_marker)))
+    body = F.flatten(F.transform(message.texts, text_and_marker))
+    return F.concat(F.array(piece(opening, F.lit(False))), body)
 
 
 def _loss_mask(pieces: Column) -> Column:
@@ -146,15 +179,22 @@ def _loss_mask(pieces: Column) -> Column:
     return F.aggregate(pieces, state(F.lit(0), F.array().cast(_SPANS)), advance).spans
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The turns (`role`, `text`) from which a `formatted` text was made, in order."""
+def parse_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The turns (`role`, `text`) from which a `formatted` text was made, in order.
+
+    To read a later part on its own, pass its `open_role` too.
+    """
+    if open_role is not None:
+        header = F.concat(F.lit(START), F.url_encode(open_role), F.lit("\n"))
+        reopened = F.overlay(formatted, header, 1, len(SEPARATOR))
+        formatted = F.when(formatted.startswith(SEPARATOR), reopened).otherwise(formatted)
 
     def turns_of(role_and_body: Column) -> Column:
         role = F.url_decode(role_and_body[0]).alias("role")
         texts = F.split(role_and_body[1], rf"\Q{SEPARATOR}\E")
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
-    messages = F.regexp_extract_all(formatted, F.lit(rf"(?s)\Q{START}\E(.*?)\Q{END}\E"))
+    messages = F.regexp_extract_all(formatted, F.lit(rf"(?s)\Q{START}\E(.*?)(?:\Q{END}\E|\z)"))
     return F.flatten(F.transform(messages, lambda one: let(F.split(one, "\n", 2), turns_of)))
 
 

@@ -56,7 +56,10 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
 def _read_back(parts: DataFrame) -> DataFrame:
     """Each part's counts, and the bytes of its `transcript` and of its `loss` text."""
     formatted = F.col("formatted")
-    read = {"turns": parse_turns(formatted), "loss": masked_text(formatted, F.col("loss_mask"))}
+    read = {
+        "turns": parse_turns(formatted, F.col("open_role")),
+        "loss": masked_text(formatted, F.col("loss_mask")),
+    }
     lines = F.transform("turns", lambda one: F.concat(one.role, F.lit("\n"), one.text, F.lit("\n")))
     return parts.withColumns(read).select(
         "conv_id",

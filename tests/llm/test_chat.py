@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,12 +79,36 @@ def test_parts_stay_bounded_when_all_turns_have_one_number(spark, turn):
     rows = [(1, turn, "assistant", f"{n // 2:04}") for n in range(2500)]
     others = [(conv_id, 0, "user", "hi") for conv_id in range(2, 50)]
     parts = format_conversations(frame(spark, TURNS, rows[::-1] + others))
-    sizes = parts.where("conv_id = 1").select("part", F.size(parse_turns(F.col("formatted"))))
-    assert set(rows_of(sizes)) == {(0, 1024), (1, 1024), (2, 452)}
+    n_turns = F.size(parse_turns(F.col("formatted"), F.col("open_role")))
+    sizes = parts.where("conv_id = 1").select("part", n_turns, "n_messages")
+    assert set(rows_of(sizes)) == {(0, 1024, 1), (1, 1024, 0), (2, 452, 0)}
     audits = {row.conv_id: row for row in audit_conversations(parts).collect()}
     assert len(audits) == 49 and audits[1].loss_sha256 == sha256("".join(row[3] for row in rows))
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3, 1024])
+def test_the_joined_parts_are_the_same_text_wherever_they_are_cut(spark, turns_per_part):
+    chance, rows, expected = random.Random(4), [], {}
+    for conv_id, n_turns in ((None, 400), *enumerate(range(1, 12))):
+        roles = chance.choices(["user", "assistant", ""], k=n_turns)
+        texts = chance.choices(["", "<", "hi\n"], k=n_turns)
+        turns = [(conv_id, n, *said) for n, said in enumerate(zip(roles, texts))]
+        rows += turns
+        expected[conv_id] = "".join(
+            f"<|im_start|>{role}\n{'<|im_sep|>'.join(turn[3] for turn in same)}<|im_end|>\n"
+            for role, same in groupby(turns, itemgetter(2))
+        )
+    parts = format_conversations(frame(spark, TURNS, rows), turns_per_part=turns_per_part)
+    joined = dict.fromkeys(expected, "")
+    for part in parts.orderBy("part").collect():
+        joined[part.conv_id] += part.formatted
+    assert joined == expected
+    for audit in audit_conversations(parts).collect():
+        said = "".join(f"{role}\n{text}\n" for of, _, role, text in rows if of == audit.conv_id)
+        assert audit.turns_sha256 == sha256(said)
+        assert audit.n_messages == expected[audit.conv_id].count("<|im_start|>")
+
+
 def test_turns_with_distant_numbers_still_merge(spark):
     rows = [(1, turn, "user", "hi") for turn in (-5, 1023, 1024, 10**12, None)]
     parts = format_conversations(frame(spark, TURNS, rows))
