@@ -23,6 +23,7 @@ from creditloom.llm.corpus import sample_ids
 from creditloom.llm.kmeans_tree import KMeansTree
 from creditloom.llm.tasks import per_group_pair
 from creditloom.operators.joins import lookup
+from creditloom.operators.rows import stack
 from creditloom.runtime import materialize, shuffle_width
 
 # A shard that more queries visit is searched by several tasks.
@@ -85,12 +86,17 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Index the `embeddings`, calibrate, and `search`. Both frames have `vec_id` and `embedding`.
 
-    A vector takes no part if its id is null, if it is null or zero, if it holds a null or a
-    non-finite value, or if its length is not the most common one. Of rows with one id, the one with
-    the greatest vector counts. Other columns are ignored; no vectors or queries give no rows.
+    A vector takes no part if its id is null, if it is null or zero, or if it holds a null or a
+    non-finite value. Only vectors of one length have an inner product, so each length among the
+    queries gets an index of its own. Of rows with one id and length, the one with the greatest
+    vector counts. Other columns are ignored; no vectors or queries give no rows.
     """
-    index = build_index(embeddings)
-    return search(index, queries, k, calibrate(index, queries, k, target_recall).leaves)
+
+    def among(length: int) -> DataFrame:
+        index = build_index(_usable(embeddings, length), dimensions=length)
+        return search(index, queries, k, calibrate(index, queries, k, target_recall).leaves)
+
+    return stack(map(among, _lengths(queries)))
 
 
 def build_index(
@@ -99,14 +105,18 @@ def build_index(
     branching: int = 16,
     leaf_size: int = 64,
     shard_rows: int = 8192,
+    dimensions: int | None = None,
 ) -> VectorIndex:
     """File every usable vector under a leaf, on shared storage.
 
     The tree is fitted on at most `sample_rows` vectors, of which a leaf has at most `leaf_size`.
-    A shard holds about `shard_rows` vectors at most.
+    A shard holds about `shard_rows` vectors at most. Vectors of several lengths raise ValueError,
+    unless `dimensions` says which of them the index is for.
     """
-    lengths = embeddings.where(_is_usable()).agg(F.mode(F.size("embedding"), deterministic=True))
-    dimensions = lengths.first()[0] or 1
+    if dimensions is None:
+        dimensions, *others = _lengths(embeddings)
+        if others:
+            raise ValueError(f"one index cannot hold vectors of lengths {[dimensions, *others]}")
     sample = _matrix(_sample(embeddings, dimensions, sample_rows), dimensions)
     sample = sample if len(sample) else np.zeros((1, dimensions))
     tree = KMeansTree.fit(sample, branching, leaf_size)
@@ -173,7 +183,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, leaves: int) -> DataF
     """Each query's `k` best vectors in its first `leaves` leaves, other than the one with its id.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the inner product in double precision.
-    Ties go to the smaller `vec_id`. More leaves are visited if those hold too few vectors.
+    Ties go to the smaller `vec_id`. More leaves are visited if those hold too few vectors. The
+    index has no candidates for a query of another length.
     """
     route = partial(_route, layout=index.layout, leaves=leaves, rows=k + 1)
     usable = _one_per_id(_usable(queries, index.dimensions))
@@ -202,6 +213,12 @@ def _is_usable() -> Column:
     return F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
 
 
+def _lengths(embeddings: DataFrame) -> list[int]:
+    """The different lengths of the usable vectors; just 1 if there are none."""
+    lengths = embeddings.where(_is_usable()).agg(F.collect_set(F.size("embedding"))).first()[0]
+    return sorted(lengths) or [1]
+
+
 def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
     usable = embeddings.where(_is_usable() & (F.size("embedding") == dimensions))
     return usable.select(F.col("vec_id").cast("bigint"), "embedding")

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from creditloom.llm import neighbours
@@ -53,6 +54,14 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(found, [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)])
 
 
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    embeddings = frame(spark, EMBEDDINGS, enumerate([[1, 2, 3], [1, 0], [0, 0, 2], [3, 1], [2, 2]]))
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id < 2"))
+    assert_rows(found, [(0, 1, 2, 6.0), (1, 1, 3, 3.0), (1, 2, 4, 2.0)])
+    with pytest.raises(ValueError, match=r"lengths \[2, 3\]"):
+        build_index(embeddings)
+
+
 def test_no_vectors(spark):
     queries = frame(spark, EMBEDDINGS, [(1, [1.0])])
     assert nearest_neighbours(frame(spark, EMBEDDINGS, []), queries).count() == 0
