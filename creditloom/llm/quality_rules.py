@@ -72,6 +72,8 @@ def measure_documents(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     20% of them so repeated.
 
     A null text is empty and so fails. Every row is measured by itself; other columns are ignored.
+    A text of any length is measured whole, where it is read, and only its counts move on.
+
     The result is read for calibrating and for applying, so store it.
     """
     text = or_empty("text")
@@ -235,16 +237,18 @@ def apply_cutoffs(
 ) -> DataFrame:
     """Add the `failed_rules` and whether the document is `kept`: it fails no rule, base or other.
 
-    In a stratum without certified cutoffs, only the base rules apply.
+    In a stratum without certified cutoffs, only the base rules apply. Columns with the new names
+    are replaced and all others pass through.
     """
-    key = null_safe_key("stratum").alias("_stratum")
+    key = null_safe_key("stratum").alias("key")
     cutoffs = materialize(calibration.select(key, "cutoffs"), "rule-cutoffs")
-    failed = _failed_rules(rules, [F.col("cutoffs")[rule.name] for rule in rules])
-    return lookup(measures.select("*", key), cutoffs, ["_stratum"], spread_by=["doc_id"]).select(
-        *measures.columns,
-        (~F.col("base_failed") & (F.size(failed) == 0)).alias("kept"),
-        failed.alias("failed_rules"),
-    )
+    boxed = measures.select(key, "doc_id", F.struct("*").alias("row"))
+    joined = lookup(boxed, cutoffs, ["key"], spread_by=["doc_id"])
+    # The cutoffs travel under the name of a result, which no column of the caller's can keep.
+    rows = joined.select(F.col("row").withField("failed_rules", F.col("cutoffs")).alias("row"))
+    failed = _failed_rules(rules, [F.col("failed_rules")[rule.name] for rule in rules])
+    kept = ~F.col("base_failed") & (F.size(failed) == 0)
+    return rows.select("row.*").withColumns({"failed_rules": failed, "kept": kept})
 
 
 def _failed_rules(rules: Sequence[Rule], cutoffs: Sequence[Column]) -> Column:

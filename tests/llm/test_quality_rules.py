@@ -107,6 +107,12 @@ def test_verdicts_follow_each_stratums_own_cutoffs(spark):
     assert rejected == {301: [], **dict.fromkeys(range(200, 210), ["max_symbol_share"])}
     assert "Python" not in physical_plan(verdicts)
 
+    names = ("cutoffs", "key", "row", "odd.name", "kept", "failed_rules")
+    crowded = measures.select("*", *[F.lit("mine").alias(name) for name in names])
+    again = rules.apply_cutoffs(crowded, cutoffs)
+    assert again.columns == crowded.columns and again.first()[-6:-2] == ("mine",) * 4
+    assert rows_of(again, *verdicts.columns) == rows_of(verdicts)
+
 
 @pytest.mark.parametrize("texts", [[], [prose(0, 40)]])
 def test_no_labels(spark, texts):
