@@ -66,6 +66,12 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def one_row_per(keyed: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Of `keyed_rows` with equal `keys`, the one whose other columns sort first as JSON."""
+    others = F.to_json(F.col("row").dropFields("text"))
+    return keyed.groupBy(*keys).agg(F.min_by("row", others).alias("row"))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says; that column then numbers the copies from 0.
 

@@ -17,10 +17,13 @@ LANDING_UNITS = 12
 # A part of a larger draw leaves this many units undecided at most.
 LEFT_BY_A_PART = 3 * LANDING_UNITS
 
-# How often a draw may start over because an outsized unit spoilt its landing.
-MAX_FLIGHTS = 8
+# A unit stands out if it has over this share of the variance of the undecided units' sizes.
+OUTSTANDING_SHARE = 0.1
 
-_ROUNDING = 1e-12
+# The landing's linear programme is near its optimum long before this many pivots.
+MAX_PIVOTS = 300
+
+_ROUNDING, _SLACK = 1e-12, 1e-6
 
 
 def undecided(chances: np.ndarray) -> np.ndarray:
@@ -29,39 +32,82 @@ def undecided(chances: np.ndarray) -> np.ndarray:
 
 
 def draw(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> np.ndarray:
-    """Decide every unit: `fly`, then `land`.
+    """Decide every unit, in one flight and one landing."""
+    return land(fly(take_off(chances, sizes, luck), sizes, luck), sizes, luck)
+
+
+def take_off(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> np.ndarray:
+    """Begin the flight with the units that stand out, which would outlast steps among three.
 
-    A unit that outweighs many others can outlast the flight, and the landing then misses the size
-    by more than half an average unit. In that case the number of units is given up for the size:
-    that unit is decided first, the others' chances make up for it, and they fly again.
+    Each is decided by one step along a direction of the null space in which all undecided units
+    move. That keeps both totals and every expectation.
+
+    A unit can be so large that no draw at all has both exact chances and balance. If exact chances
+    would miss the size by more than half an average unit, balance comes first; see `_make_room`.
     """
-    expected, landings = chances @ sizes, []
-    for _ in range(MAX_FLIGHTS):
-        flown = fly(chances, sizes, luck)
-        landings.append(land(flown, sizes, luck))
-        left = undecided(flown)
-        if not len(left) or abs(landings[-1] @ sizes - expected) <= sizes.mean() / 2:
+    chances = chances.astype(float)
+    while len(units := undecided(chances)) > 2:
+        unit, *others = units[np.argsort(-sizes[units], kind="stable")]
+        variance = sizes[units].var() * len(units)
+        if (sizes[unit] - sizes[units].mean()) ** 2 <= OUTSTANDING_SHARE * variance:
+            break
+        own, theirs = chances[unit], chances[others]
+        outcome = int(luck.random() < own)
+        # How fast the others may move against the unit and stay in the cube at either outcome.
+        slowest = np.maximum(-theirs / (1 - own), (theirs - 1) / own)
+        fastest = np.minimum((1 - theirs) / (1 - own), theirs / own)
+        direction = _nearest_move(slowest, fastest, sizes[others], -1, -sizes[unit])
+        size_miss = abs(direction @ sizes[others] + sizes[unit])
+        number_miss = abs(direction.sum() + 1)
+        if max(size_miss, number_miss) < _SLACK:
+            move = (outcome - own) * direction
+        elif size_miss + number_miss * np.median(sizes[others]) > sizes.mean() / 2:
+            outcome, move = _make_room(outcome, own, sizes[unit], theirs, sizes[others])
+        else:
             break
-        chances = _decide_first(left[sizes[left].argmax()], chances, sizes, luck)
-    return min(landings, key=lambda landed: abs(landed @ sizes - expected))
+        moved = theirs + move
+        chances[others] = np.where(abs(moved - moved.round()) < _ROUNDING, moved.round(), moved)
+        chances[unit] = outcome
+    return chances
+
+
+def _make_room(
+    drawn: int, own: float, size: float, chances: np.ndarray, sizes: np.ndarray
+) -> tuple[int, np.ndarray]:
+    """An outcome for an outsized unit, and the move of the other chances that restores both totals.
+
+    The `drawn` outcome stands unless the other one lets the size, or else the number, come nearer.
+    """
+
+    def option(outcome: int) -> tuple[float, float, int, np.ndarray]:
+        gap = own - outcome
+        move = _nearest_move(-chances, 1 - chances, sizes, gap, gap * size)
+        misses = (abs(move @ sizes - gap * size), abs(move.sum() - gap))
+        return *(max(miss, _SLACK) for miss in misses), outcome, move
 
+    return min(map(option, (drawn, 1 - drawn)), key=lambda one: one[:2])[2:]
 
-def _decide_first(
-    unit: int, chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator
+
+def _nearest_move(
+    least: np.ndarray, most: np.ndarray, sizes: np.ndarray, number: float, size: float
 ) -> np.ndarray:
-    """Draw one unit, and scale the other chances toward 0 or 1 so as to keep the expected size."""
-    others = np.setdiff1d(undecided(chances), unit)
-    now, most = chances[others] @ sizes[others], sizes[others].sum()
-    drawn = int(luck.random() < chances[unit])
-    needs = {one: now + (chances[unit] - one) * sizes[unit] for one in (drawn, 1 - drawn)}
-    result = chances.copy()
-    result[unit] = outcome = min(needs, key=lambda one: max(-needs[one], needs[one] - most, 0))
-    need = min(max(needs[outcome], 0), most)
-    if need < now:
-        result[others] *= need / now
-    elif need > now:
-        result[others] = 1 - (1 - chances[others]) * (most - need) / (most - now)
-    return result
+    """A move within bounds around 0 that adds `size`, and then `number`, as nearly as any can.
+
+    The `sizes` descend. An even move meets the size. It is then bent toward the move that meets it
+    with the largest units or with the smallest, which has the lowest or the highest number.
+    """
+    size = np.clip(size, least @ sizes, most @ sizes)
+    bound = most if size > 0 else least
+    even = bound * (size / (bound @ sizes) if size else 0)
+    turn = slice(None, None, 1 if even.sum() > number else -1)
+    room = ((most - least) * sizes)[turn]
+    wanted = size - least @ sizes - (np.cumsum(room) - room)
+    is_raised = np.full(len(room), float(even.sum() <= number))
+    raised = np.clip(np.divide(wanted, room, out=is_raised, where=room > 0), 0, 1)
+    bend = least + raised[turn] * (most - least) - even
+    if abs(bend.sum()) < _ROUNDING:
+        return even
+    return even + bend * np.clip((number - even.sum()) / bend.sum(), 0, 1)
 
 
 def fly_part(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> np.ndarray:
@@ -114,17 +160,46 @@ def _step(point: Sequence[float], sizes: Sequence[float], luck: np.random.Genera
 
 
 def land(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator) -> np.ndarray:
-    """Decide the few units that a flight left, by trying every way to do so.
+    """Decide the few units that a flight left, by a lottery among all the ways to do so.
 
-    Of the ways within one unit of the expected number, the nearest to the expected size is taken;
-    ties are drawn by their likelihood. For these units balance comes before their exact chances.
+    A way is balanced if it is within one unit of the expected number, and within half an average
+    unit of the expected size or else as near as any. The lottery gives every unit its exact chance,
+    with the least odds on other ways and then the least expected square miss. Where it cannot do
+    without other ways, balance comes first and they are struck out.
     """
     units = undecided(chances)
+    if not len(units):
+        return chances
+    units = units[np.argsort(-chances[units], kind="stable")]
     ways = (np.arange(2 ** len(units))[:, None] >> np.arange(len(units))) & 1
     surplus = ways - chances[units]
-    miss = np.where(abs(surplus.sum(axis=1)) <= 1 + 1e-6, abs(surplus @ sizes[units]), np.inf)
-    best = ways[miss <= miss.min() + 1e-6]
-    log_likelihood = np.log(np.where(best, chances[units], 1 - chances[units])).sum(axis=1)
+    miss, has_number = abs(surplus @ sizes[units]), abs(surplus.sum(axis=1)) <= 1 + _SLACK
+    is_balanced = has_number & (miss <= max(sizes.mean() / 2, miss[has_number].min() + _SLACK))
+    costs = (miss / max(sizes[units].sum(), 1)) ** 2 + ~is_balanced
+    tickets, ticket_odds = _cheapest_lottery(ways, chances[units], costs)
+    odds = is_balanced * (np.bincount(tickets, ticket_odds, len(ways)) + _ROUNDING)
     result = chances.copy()
-    result[units] = best[np.argmax(log_likelihood + luck.gumbel(size=len(best)))]
+    result[units] = ways[luck.choice(len(ways), p=odds / odds.sum())]
     return result
+
+
+def _cheapest_lottery(
+    ways: np.ndarray, chances: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the `ways` and their odds, which average to the descending `chances`, by simplex.
+
+    It starts from the ways that take the first 0, 1, 2, ... units. Every pivot keeps the chances.
+    """
+    columns, wanted = np.vstack([ways.T, np.ones(len(ways))]), np.append(chances, 1)
+    tickets = 2 ** np.arange(len(wanted)) - 1
+    for pivots_left in reversed(range(MAX_PIVOTS)):
+        inverse = np.linalg.inv(columns[:, tickets])
+        odds = np.maximum(inverse @ wanted, 0)
+        savings = costs[tickets] @ inverse @ columns - costs
+        savings[tickets] = 0
+        entering = savings.argmax()
+        if savings[entering] < _ROUNDING or not pivots_left:
+            return tickets, odds
+        shift = inverse @ columns[:, entering]
+        giving = np.flatnonzero(shift > _SLACK)
+        tickets[giving[np.argmin(odds[giving] / shift[giving])]] = entering

@@ -25,6 +25,7 @@ from creditloom.llm.corpus import (
     document_key,
     keyed_rows,
     null_safe_key,
+    one_row_per,
     or_empty,
     repeat_rows,
 )
@@ -39,7 +40,8 @@ def measure_sizes(documents: DataFrame, size: Column | None = None) -> DataFrame
     """Each row's `key`, `source` and `size`, written to shared storage.
 
     The size is the number of words unless given, for instance as a column of token counts. A null
-    text or size counts 0. Other columns are ignored.
+    text or size counts 0. A text of any length is counted whole, where it is read, and is later
+    drawn whole or not at all. Other columns are ignored.
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)) if size is None else size
     size = F.coalesce(size, F.lit(0)).cast("bigint").alias("size")
@@ -152,8 +154,10 @@ def _draw_block(units: pa.Table, seeds: tuple[int, ...]) -> pa.Table:
 def apply_mix(documents: DataFrame, draws: DataFrame) -> DataFrame:
     """Each of the `documents`, with all its columns, as often as `draw_mix` says.
 
-    Rows with the same id and text are one document, which gets the copies of them all.
+    Rows with the same id, text and source are one document, which gets the copies of them all. The
+    other columns decide which of them stands for it, never the order of arrival.
     """
-    copies = draws.groupBy("key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    drawn = keyed_rows(documents).dropDuplicates(["key"]).join(copies, "key")
-    return repeat_rows(drawn, "copies").select("row.*")
+    wanted = draws.groupBy("key", null_safe_key("source").alias("stratum"))
+    copies = wanted.agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
+    rows = one_row_per(keyed_rows(documents), "key", null_safe_key("row.source").alias("stratum"))
+    return repeat_rows(rows.join(copies, ["key", "stratum"]), "copies").select("row.*")

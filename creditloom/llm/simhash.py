@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm import arrays
-from creditloom.llm.corpus import document_key, keyed_rows, utf8
+from creditloom.llm.corpus import document_key, keyed_rows, one_row_per, utf8
 from creditloom.operators.graphs import connected_components
 from creditloom.operators.joins import lookup
 from creditloom.operators.rows import stack
@@ -211,7 +211,8 @@ def near_duplicate_groups(
     """Per row: `doc_id`, `fingerprint` and `component_id`, the smallest id that links lead to.
 
     Null and blank texts have the fingerprint 0 and link like any other. Repeated rows stay. A row
-    without an id joins its group but cannot name it. Other columns are ignored.
+    without an id joins its group but cannot name it. A text of any length gives one fingerprint of
+    all its shingles, where it is read. Other columns are ignored; no rows give no rows.
     """
     grouped = _groups(documents, shingle_words, max_distance).select("key.doc_id", "*").drop("key")
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -221,8 +222,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep one whole row of each of the `near_duplicate_groups`: the one with the smallest id."""
+    """Keep one whole row of each of the `near_duplicate_groups`: the one with the smallest id.
+
+    Between rows with the same id and text, the other columns decide, never the order of arrival.
+    """
     grouped = _groups(documents, shingle_words, max_distance)
     firsts = grouped.groupBy("group").agg(F.min("key").alias("key"))
-    distinct = keyed_rows(documents).dropDuplicates(["key"])
+    distinct = one_row_per(keyed_rows(documents), "key")
     return distinct.join(firsts, "key", "left_semi").select("row.*")

@@ -39,6 +39,26 @@ def test_the_flight_keeps_every_units_chance():
     assert mean == pytest.approx(chances, abs=0.06)
 
 
+@pytest.mark.parametrize("n_units, spread", [(8, 0.3), (60, 1.0)], ids=["few", "heavy-tailed"])
+def test_whole_draws_are_balanced_and_give_every_unit_its_chance(n_units, spread):
+    luck = np.random.default_rng(3)
+    chances, sizes = np.full(n_units, 0.37), luck.lognormal(5, spread, n_units).round()
+    draws = np.array([cube.draw(chances, sizes, luck) for _ in range(600)])
+    assert draws.mean(axis=0) == pytest.approx(chances, abs=0.07)
+    assert abs((draws - chances).sum(axis=1)).max() < 1
+    assert np.median(abs((draws - chances) @ sizes)) < sizes.mean() / 10
+
+
+@pytest.mark.parametrize("chance", [0.1, 0.5, 0.9])
+def test_an_outsized_unit_does_not_spoil_the_number_either(chance):
+    luck = np.random.default_rng(4)
+    sizes = luck.lognormal(5, 1, 200).round()
+    sizes[0] = sizes.sum() // 4
+    surpluses = np.array([cube.draw(np.full(200, chance), sizes, luck) for _ in range(20)]) - chance
+    assert abs(surpluses.sum(axis=1)).max() <= 1.001
+    assert abs(surpluses @ sizes).max() < sizes.mean()
+
+
 @pytest.mark.parametrize("chance", [0.1, 0.5, 0.9])
 def test_a_unit_with_a_third_of_all_size_does_not_spoil_the_total(chance):
     luck = np.random.default_rng(2)
@@ -98,7 +118,17 @@ def test_odd_rows_are_repeated_as_drawn(spark):
     assert mixed.columns == corpus.columns and rows_of(mixed, "doc_id", "source") == expected
     with session_settings(spark, NO_BROADCAST):
         plan = physical_plan(mixing.apply_mix(corpus, draws))
-    assert len(re.findall(r"Exchange\nInput .*(row|first)#", plan)) == 1
+    assert len(re.findall(r"Exchange\nInput .*(row|first|valueWithExtremumOrdering)#", plan)) == 1
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_rows_that_differ_only_in_source_or_language_are_drawn_alike_in_any_order(spark, step):
+    rows = [(1, "same", "en", "a"), (1, "same", "de", "a"), (1, "same", "en", "b")]
+    corpus = documents(spark, rows[::step]).coalesce(1)
+    sized = mixing.measure_sizes(corpus)
+    targets = mixing.source_targets(sized, frame(spark, WEIGHTS, [("a", 2), ("b", 1)]))
+    mixed = mixing.apply_mix(corpus, mixing.draw_mix(sized, targets))
+    assert_rows(mixed.select("lang", "source"), [("de", "a"), ("de", "a"), ("en", "b")])
 
 
 def test_no_documents(spark):
