@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm import quality_rules, warc
+from creditloom.llm import quality_rules, secret_scan, warc
 from creditloom.llm.corpus import read_table
 from creditloom.llm.line_dedup import remove_repeated_chunks
 from creditloom.llm.neighbours import nearest_neighbours
@@ -87,3 +87,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     draws = draw_source_mix(read_table(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return draws.select("key.doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: how many of each known shape, a digest of those, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.concat_ws(",", spans)
+
+    known = [shape.kind for shape in secret_scan.SHAPES]
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in known],
+        F.sha2(listed(of_kind(*known)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

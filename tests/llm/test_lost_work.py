@@ -10,6 +10,8 @@ from creditloom.llm import queries
 from creditloom.llm.chat import format_conversations
 from creditloom.llm.chat_audit import audit_conversations
 from creditloom.llm.corpus import read_table
+from creditloom.llm.merkle import TreeShape, build_manifest
+from creditloom.llm.periodic_runs import collapse_periodic_runs
 from tests.support import rows_of, sample_folder
 
 POLL_SECONDS = 0.01
@@ -19,6 +21,14 @@ def audited_conversations(spark, folder):
     return audit_conversations(format_conversations(read_table(spark, folder, "conversations")))
 
 
+def manifest_proofs(spark, folder):
+    return build_manifest(read_table(spark, folder, "documents"), shape=TreeShape(2, 1)).proofs()
+
+
+def collapsed_documents(spark, folder):
+    return collapse_periodic_runs(read_table(spark, folder, "documents"))
+
+
 @contextmanager
 def losing_work(spark):
     """Once per job, kill the newest task and forget all shuffle output. Yields the jobs hit."""
@@ -56,6 +66,9 @@ def losing_work(spark):
         queries.rule_verdicts,
         queries.archived_pages,
         queries.source_mix,
+        manifest_proofs,
+        queries.secret_spans,
+        collapsed_documents,
     ],
 )
 def test_lost_work_is_redone_alike(spark, query):

@@ -4,9 +4,9 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
-import pyarrow.parquet as parquet
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +14,8 @@ from creditloom.llm import queries, sql
 from creditloom.llm.corpus import WORD
 from creditloom.llm.tokens import default_tokenizer_file
 from tests.llm import plain_versions as plain
-from tests.support import assert_matches_sql, assert_rows, rows_of, sample_folder
+from tests.llm.support import rows_in
+from tests.support import assert_matches_sql, assert_rows, sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -22,10 +23,6 @@ def folder():
     return sample_folder("sf0.01")
 
 
-def rows_in(folder, name):
-    return list(zip(*parquet.read_table(f"{folder}/{name}.parquet").to_pydict().values()))
-
-
 def test_repeated_substrings(spark):
     folder = sample_folder("sf0.001")
     expected = plain.without_repeated_substrings(rows_in(folder, "documents"), 50)
@@ -78,10 +75,42 @@ def test_archived_pages(spark, folder):
     assert_matches_sql(queries.archived_pages(spark, folder), sql.ARCHIVED_PAGES, folder, ["pages"])
 
 
-def test_source_mix(spark, folder):
-    mix = queries.source_mix(spark, folder)
-    sizes = [(row[0], len(re.findall(WORD, row[1]))) for row in rows_in(folder, "documents")]
-    assert rows_of(mix.where("taken <= 3 * size"), "doc_id", "size") == Counter(sizes)
-    _, targets, taken = zip(*mix.groupBy("source", "target").sum("taken").collect())
-    assert sum(targets) == pytest.approx(sum(size for _, size in sizes))
-    assert taken == pytest.approx(targets, rel=0.05)
+def plain_targets(sizes):
+    """Each source's target, by filling up sources and sharing out the rest until none overflows."""
+    weights, full = dict(zip(sorted(sizes), cycle((5, 2, 1)))), {}
+    while True:
+        open_weight = sum(weights[name] for name in sizes if name not in full)
+        per_weight = (sum(sizes.values()) - sum(full.values())) / open_weight
+        targets = {name: weight * per_weight for name, weight in weights.items()} | full
+        overflowing = {name: 3 * size for name, size in sizes.items() if targets[name] > 3 * size}
+        if not overflowing:
+            return targets
+        full |= overflowing
+
+
+@pytest.mark.parametrize("size, tolerance", [("sf0.01", 0.05), ("sf0.1", 0.002)])
+def test_source_mix_balances_words_and_documents(spark, size, tolerance):
+    folder, sources = sample_folder(size), defaultdict(dict)
+    for doc_id, text, _, source, _ in rows_in(folder, "documents"):
+        sources[source][doc_id] = len(re.findall(WORD, text))
+    totals = {name: sum(sizes.values()) for name, sizes in sources.items()}
+    mix = queries.source_mix(spark, folder).collect()
+    for name, target in plain_targets(totals).items():
+        rows = [row for row in mix if row.source == name and row.taken <= 3 * row.size]
+        assert sorted((row.doc_id, row.size) for row in rows) == sorted(sources[name].items())
+        assert all(row[2:4] == (totals[name], pytest.approx(target)) for row in rows)
+        assert sum(row.taken for row in rows) == pytest.approx(target, rel=tolerance)
+        assert abs(sum(row.copies for row in rows) - len(rows) * target / totals[name]) <= 1
+
+
+def test_secret_spans_add_only_keys_to_the_known_shapes(spark):
+    folder = sample_folder("sf0.1")
+    found, added = {row.doc_id: row for row in queries.secret_spans(spark, folder).collect()}, []
+    for doc_id, text, *_ in rows_in(folder, "documents"):
+        known = [":".join(map(str, secret)) for secret in plain.shaped_secrets(text)]
+        counts = [sum(kind in span for span in known) for kind in ("assign", "access", "hex")]
+        assert found[doc_id][1:5] == (*counts, plain.sha256(",".join(known)))
+        spans = found[doc_id].spans.split(",")
+        assert [span for span in spans if span and "random" not in span] == known
+        added += [text[slice(*map(int, span.split(":")[1:]))] for span in spans if "random" in span]
+    assert not any(token.isalpha() or token.isdigit() for token in added)
