@@ -5,7 +5,8 @@ works on everything that the stage before it kept. All but the last return docum
 
 In every stage a null text counts as empty, a null id comes after all others, null is a source of
 its own, further columns are dropped, and no rows give no rows. Repeated rows pass the first two
-stages alike and leave the third as one.
+stages alike and leave the third as one, which their values choose and not their order. A very long
+text goes through every stage whole, and only the last cuts it, into pieces that fit a sequence.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from creditloom.llm.corpus import DOCUMENT_COLUMNS, WORD, read_table
 from creditloom.llm.line_dedup import remove_repeated_chunks
 from creditloom.llm.mixing import apply_mix
-from creditloom.llm.recipe import draw_source_mix, grade_by_labels, pack_documents
+from creditloom.llm.packing import assemble_sequences
+from creditloom.llm.recipe import COPY_KEY, draw_source_mix, grade_by_labels, pack_tokens
 from creditloom.llm.simhash import drop_near_duplicates
 from creditloom.runtime import materialize
 
@@ -49,8 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
-    return pack_documents(docs)
+    """Every piece of every row with its token `ids` and its place; `copy` numbers the repeats."""
+    return pack_tokens(docs)
 
 
 STAGES = [
@@ -63,10 +65,19 @@ STAGES = [
 
 
 def run(
-    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES
+    spark: SparkSession,
+    sf_dir: str,
+    stages: Sequence[tuple[str, Stage]] = STAGES,
+    out: str | None = None,
 ) -> DataFrame:
-    """Apply the `stages` to the folder's documents, storing each result as Parquet in between."""
+    """Apply the `stages` to the folder's documents, storing each result as Parquet in between.
+
+    Those results last as long as the application. To keep the training data, name a new folder as
+    `out`; it gets one row per sequence, with its `ids` and the `pieces` that make it up.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
+    if out is not None:
+        assemble_sequences(docs, COPY_KEY).write.parquet(out)
     return docs

@@ -12,7 +12,7 @@ length and looks up their place. The result is that of one global run of the alg
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +23,8 @@ from creditloom.operators.joins import lookup
 from creditloom.operators.sequences import look_back, total
 from creditloom.runtime import materialize
 
+PIECE_KEY = ("doc_id", "piece")
+
 
 class Placement(NamedTuple):
     """From rank `first_rank` on, pieces of one `length` go `per_sequence` at a time into the
@@ -96,12 +98,15 @@ class PackingPlan:
         return into._replace(gap=into.gap - each * length)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, identified_by: Sequence[str] = PIECE_KEY
+) -> DataFrame:
     """Add to each piece (`doc_id`, `piece`, `length`) its `sequence_id` and its `offset` there.
 
     Sequences are numbered from 0 and have no gaps between their pieces. Pieces of equal length are
-    placed in the order of a hash of their ids, so reruns agree and neighbouring documents are
-    scattered. The pieces are written to shared storage once, so leave out columns not needed.
+    placed in the order of a hash of the columns that they are `identified_by`, so reruns agree and
+    neighbouring documents are scattered. The pieces are written to shared storage once, so leave
+    out columns not needed.
 
     Repeated rows and null ids are placed like any other piece. A length that is null or not within
     1 to `capacity` raises ValueError. Columns with the new names are replaced and all others pass
@@ -110,7 +115,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     boxed = pieces.select(
         F.col("length").cast("bigint"),
-        F.xxhash64("doc_id", "piece").alias("lot"),
+        F.xxhash64(*identified_by).alias("lot"),
         F.struct("*").alias("row"),
     )
     stored = materialize(boxed, "pieces")
@@ -138,12 +143,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
+def assemble_sequences(packed: DataFrame, identified_by: Sequence[str] = PIECE_KEY) -> DataFrame:
     """One row per `sequence_id` of packed pieces: its `ids`, and its `pieces` for attention masks.
 
-    Each of those has its `offset`, `length`, `doc_id` and `piece`.
+    Each of those has its `offset`, its `length` and the columns that it is `identified_by`.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", *identified_by, "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts.ids, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
         F.transform(parts, lambda part: part.dropFields("ids")).alias("pieces"),

@@ -9,6 +9,7 @@ from creditloom.llm import mixing
 from creditloom.llm.packing import assemble_sequences, pack_pieces
 from creditloom.llm.quality_model import fit_quality_model, grade_documents
 from creditloom.llm.tokens import default_tokenizer_file, tokenize_into_pieces
+from creditloom.operators.sequences import look_back, total
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 
@@ -20,6 +21,9 @@ MAX_REPEATS = 3
 
 SEQUENCE_TOKENS = 2048
 
+# What tells pieces apart once mixing has repeated documents.
+COPY_KEY = ("doc_id", "copy", "piece")
+
 
 def ratings_of(labels: DataFrame) -> DataFrame:
     """Grade the `labels`: junk, well-formed but toxic, or clean; null where they leave it open."""
@@ -44,15 +48,28 @@ def draw_source_mix(documents: DataFrame) -> DataFrame:
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """The layout of the training sequences: each piece's place, and a checksum of its ids."""
-    pieces = _pieces(documents, tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(documents, tokenizer_file).drop("ids"), SEQUENCE_TOKENS)
+
+
+def pack_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """A layout as from `pack_documents`, followed by each piece's `copy` and its token `ids`.
+
+    `copy` numbers the rows of one `doc_id` from 0, so that with `piece` the three are a key.
+    """
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    numbered = look_back(texts, ["doc_id"], ["text_hash"], {"copy": total(F.lit(1))})
+    pieces = _pieces(numbered.fillna(0, "copy"), tokenizer_file, "copy")
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, COPY_KEY)
+    return packed.select(*packed.drop("copy", "ids").columns, "copy", "ids")
 
 
 def training_sequences(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """The sequences that `pack_documents` lays out, with their token ids."""
-    return assemble_sequences(pack_pieces(_pieces(documents, tokenizer_file), SEQUENCE_TOKENS))
+    pieces = _pieces(documents, tokenizer_file).drop("ids_crc32")
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
 
 
-def _pieces(documents: DataFrame, tokenizer_file: str | None) -> DataFrame:
+def _pieces(documents: DataFrame, tokenizer_file: str | None, *carried: str) -> DataFrame:
     tokenizer_file = tokenizer_file or default_tokenizer_file()
-    return tokenize_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS)
+    pieces = tokenize_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, carried=carried)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -6,7 +6,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from creditloom.llm import arrays
@@ -43,7 +44,11 @@ def default_tokenizer_file() -> str:
 
 
 def tokenize_into_pieces(
-    documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each text, append `end_id`, and cut only the documents longer than `capacity`.
 
@@ -53,7 +58,7 @@ def tokenize_into_pieces(
     content travels with the job.
 
     A null or empty text is the end id alone. Each row gets its own pieces, repeated rows and null
-    ids included. Other columns are ignored.
+    ids included. The `carried` columns follow on each piece; other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -63,13 +68,15 @@ def tokenize_into_pieces(
             for some in arrays.portions(pc.binary_length(batch["text"]).to_numpy(), TEXT_AT_ONCE):
                 ids, bounds = encoder.encode(batch["text"][some])
                 ids = np.insert(ids, bounds[1:], end_id)
-                yield _cut(batch["doc_id"][some], ids, np.diff(bounds) + 1, capacity)
+                yield _cut(batch.drop_columns("text")[some], ids, np.diff(bounds) + 1, capacity)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    return texts.mapInArrow(tokenize, _PIECES)
+    text = or_empty("text").alias("text")
+    texts = documents.select(F.col("doc_id").cast("bigint"), text, *carried)
+    schema = StructType([*StructType.fromDDL(_PIECES), *texts.schema[2:]])
+    return texts.mapInArrow(tokenize, schema)
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _cut(rows: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     document = np.repeat(np.arange(len(sizes)), counts)
     piece = arrays.ranges(np.zeros_like(counts), counts)
@@ -77,11 +84,12 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     lengths = np.minimum(ends, capacity)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(document),
+            "doc_id": rows["doc_id"].take(document),
             "piece": piece.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
             "ids": arrays.as_binaries(ids, arrays.bounds_of(lengths)),
+            **{name: rows[name].take(document) for name in rows.column_names[1:]},
         }
     )
 

@@ -1,7 +1,8 @@
 """The corpus pipeline stage by stage: each takes effect, and none trips over odd rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as parquet
 from tokenizers import Tokenizer
 
@@ -10,7 +11,7 @@ from creditloom.llm.corpus import DOCUMENT_COLUMNS, read_table
 from creditloom.llm.tokens import default_tokenizer_file
 from creditloom.runtime import materialize
 from tests.llm import plain_versions as plain
-from tests.llm.support import DOCUMENTS, documents, odd_documents, with_clashing_columns
+from tests.llm.support import DOCUMENTS, documents, odd_documents, prose, with_clashing_columns
 from tests.support import arrow_table, sample_folder
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -64,5 +65,28 @@ def test_odd_rows_without_labels(spark, tmp_path):
     assert set(packed) == set(mixed) <= set(distinct)
 
 
+def test_the_written_sequences_decode_to_the_documents_and_their_copies(spark, tmp_path):
+    rows = [(1, prose(1, 3000))] * 3 + [(1, "another text"), (None, None), (2, prose(2, 50))]
+    parquet.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    corpus_pipeline.run(spark, str(tmp_path), corpus_pipeline.STAGES[-1:], f"{tmp_path}/out")
+    pieces = defaultdict(dict)
+    for sequence in spark.read.parquet(f"{tmp_path}/out").collect():
+        for offset, length, doc_id, copy, piece in sequence.pieces:
+            assert piece not in pieces[doc_id, copy]
+            pieces[doc_id, copy][piece] = np.frombuffer(sequence.ids, "<u4")[offset:][:length]
+    tokenizer, decoded = Tokenizer.from_file(default_tokenizer_file()), Counter()
+    for (doc_id, _), parts in pieces.items():
+        ids = np.concatenate([parts[piece] for piece in range(len(parts))])
+        decoded[doc_id, tokenizer.decode(ids[:-1].tolist()) or None] += 1
+    assert decoded == Counter(rows)
+
+
+def test_the_survivor_of_rows_with_one_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(1, "same text", "en", "a", 9), (1, "same text", "en", "b", 9)]
+    for ordered in (rows, rows[::-1]):
+        docs = documents(spark, ordered).coalesce(1)
+        assert corpus_pipeline.keep_one_per_group(spark, docs, "").collect() == rows[:1]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_empty_tables(tmp_path)).count() == 0
