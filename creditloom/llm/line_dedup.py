@@ -28,7 +28,8 @@ def remove_repeated_chunks(documents: DataFrame, *, min_lines: int = 2) -> DataF
 
     Blank lines inside a passage belong to it, and those around it stay. A text that loses all its
     lines becomes empty, and a null text stays null. Repeated rows are one document and get the same
-    result. A null id comes after all others.
+    result. A null id comes after all others. A text of any length is handled whole, as one row, and
+    every one of its lines is compared. No rows give no rows.
     """
     if min_lines < 2:
         raise ValueError("needs min_lines >= 2")

@@ -62,7 +62,8 @@ def remove_repeated_substrings(
     changes the result.
 
     A null text is empty. Rows with the same id, repeated ones included, remove nothing from each
-    other. A null id comes after all others. Other columns are ignored; no rows give no rows.
+    other. A null id comes after all others. A very long text is compared whole, and its block is
+    larger by that much. Other columns are ignored; no rows give no rows.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.corpus import read_table
 from creditloom.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from creditloom.llm.quality_model import fit_quality_model, grade_documents
-from creditloom.llm.recipe import CLEAN, JUNK, TOXIC, ratings_of
+from creditloom.llm.recipe import CLEAN, JUNK, MIN_CLEAN_PROBABILITY, TOXIC, ratings_of
 from creditloom.llm.text_features import hashed_features
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, sample_folder
@@ -45,6 +45,18 @@ def test_expected_grade_and_tail_follow_from_the_thresholds(spark):
         assert verdict == (pytest.approx(1 + 0.75 + 3 * 0.2), pytest.approx(tail), tail >= 0.5)
 
 
+def test_grades_equal_the_cumulative_link_worked_out_text_by_text(spark):
+    weights, thresholds = np.random.default_rng(1).normal(size=2**10), np.array([-0.5, 0.7])
+    model = OrdinalModel(weights, grades=(0, 1, 4), thresholds=tuple(thresholds.tolist()))
+    for row in grade_documents(documents(spark, odd_documents()), model, 4, 0.3).collect():
+        columns, values = hashed_features((row.text or "").encode(), 10)
+        at_most = 1 / (1 + np.exp(weights[columns] @ values - thresholds))
+        chances = np.diff([0, *at_most, 1])
+        expected = (chances @ model.grades, chances[-1])
+        assert (row.expected_grade, row.tail_probability) == pytest.approx(expected)
+        assert row.kept == (chances[-1] >= 0.3)
+
+
 def test_accuracy_on_held_out_labels(spark):
     folder = sample_folder("sf0.1")
     corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
@@ -56,6 +68,10 @@ def test_accuracy_on_held_out_labels(spark):
     assert kept[CLEAN] >= 0.99 and kept[JUNK] <= 0.05 and kept[TOXIC] <= 0.25
     assert expected == pytest.approx((JUNK, TOXIC, CLEAN), abs=0.25)
 
+    is_kept = F.col("tail_probability") >= MIN_CLEAN_PROBABILITY
+    in_production = dict(graded.groupBy("grade").agg(F.avg(is_kept.cast("int"))).collect())
+    assert in_production[CLEAN] >= 0.99 and max(in_production[JUNK], in_production[TOXIC]) <= 0.1
+
 
 def test_odd_rows_and_odd_ratings(spark):
     corpus = with_clashing_columns(documents(spark, odd_documents()))
