@@ -84,14 +84,33 @@ class Versions:
         )
 
 
-def follow_moves(feed: Feed, tables: Tables, stored: DataFrame, scope: Scope) -> Scope:
+class PulledTables:
+    """Input tables that store the `versions` of each scope once, for all the steps of a run."""
+
+    def __init__(self, tables: Tables):
+        self._tables = tables
+        self._found: dict[tuple[Feed, Scope], Versions] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def versions(self, feed: Feed, scope: Scope) -> Versions:
+        """A scope costs two scans of the raw table: one for its ids and one for their rows."""
+        if (feed, scope) not in self._found:
+            found = Versions(feed, self._tables, scope)
+            found.rows = found.rows if scope.is_everything else materialize(found.rows, "versions")
+            self._found[feed, scope] = found
+        return self._found[feed, scope]
+
+
+def follow_moves(feed: Feed, tables: PulledTables, stored: DataFrame, scope: Scope) -> Scope:
     """Widen `scope` until no `stored` record has moved into it or out of it.
 
     When a new version gives a record another day or product, rewriting only one of the two places
     would leave it stored twice or not at all.
     """
     while not scope.is_everything:
-        moved = Versions(feed, tables, scope).out_of_date(stored).where(F.col("copies") > 0)
+        moved = tables.versions(feed, scope).out_of_date(stored).where(F.col("copies") > 0)
         wider = scope.including(moved.select(F.inline(F.array("newest", "held"))), "day")
         if wider == scope:
             break

@@ -19,7 +19,7 @@ from creditloom.functions.columns import first_that_applies, holds
 from creditloom.operators.cleaning import Rules, quarantined_rows, valid_rows, validate_records
 from creditloom.operators.joins import lookup, with_keys
 from creditloom.operators.rows import stack
-from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, Versions, follow_moves
+from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, PulledTables, follow_moves
 from creditloom.plans.ingest.records import (
     application_rules,
     clean_applications,
@@ -87,11 +87,21 @@ class RecordStore:
         is_written = all(place.exists() for place in places)
         return stack(place.read() for place in places) if is_written else None
 
-    def scope_to_rebuild(self, feed: Feed, tables: Tables, scope: Scope) -> Scope:
+    def scope_to_rebuild(self, feed: Feed, tables: PulledTables, scope: Scope) -> Scope:
         """`scope`, and the days and products that its records have moved from or to."""
         stored = None if scope.is_everything else self.holdings(feed)
         return scope if stored is None else follow_moves(feed, tables, stored, scope)
 
+    def with_releases(self, tables: Tables, scope: Scope) -> Scope:
+        """`scope`, and the days and products of the drawdowns whose application has since come."""
+        if scope.is_everything or not self.quarantined_drawdowns.exists():
+            return scope
+        is_waiting = F.col("outcome") == OUTCOME_OF_RULE["application_known"]
+        waiting = self.quarantined_drawdowns.read().where(is_waiting)
+        awaited = materialize(waiting.select("application_id").distinct(), "awaited")
+        arrived = materialize(with_keys(_application_ids(tables), awaited), "arrived")
+        return scope.including(with_keys(waiting, arrived), "draw_date")
+
 
 def valid_drawdowns(tables: Tables, credit: DataFrame) -> DataFrame:
     """The drawdowns that may belong to `credit` and whose newest version is valid and no void."""
@@ -105,20 +115,25 @@ def valid_drawdowns(tables: Tables, credit: DataFrame) -> DataFrame:
 def run_credit_pull(tables: Tables, out: str, scope: Scope = EVERYTHING) -> RecordStore:
     """Store the valid applications by business day and quarantine the rest with their raw text."""
     store = RecordStore.at(tables[APPLICATIONS.table].sparkSession, out)
-    store_applications(tables, store, store.scope_to_rebuild(APPLICATIONS, tables, scope))
+    pulled = PulledTables(tables)
+    store_applications(pulled, store, store.scope_to_rebuild(APPLICATIONS, pulled, scope))
     return store
 
 
 def run_drawdown_pull(tables: Tables, out: str, scope: Scope = EVERYTHING) -> RecordStore:
-    """Store the valid drawdowns by draw date, quarantine the failed and set aside the voided."""
+    """Store the valid drawdowns by draw date, quarantine the failed and set aside the voided.
+
+    A drawdown that was quarantined for an unknown application is released once that has come.
+    """
     store = RecordStore.at(tables[DRAWDOWNS.table].sparkSession, out)
-    store_drawdowns(tables, store, store.scope_to_rebuild(DRAWDOWNS, tables, scope))
+    pulled, scope = PulledTables(tables), store.with_releases(tables, scope)
+    store_drawdowns(pulled, store, store.scope_to_rebuild(DRAWDOWNS, pulled, scope))
     return store
 
 
-def store_applications(tables: Tables, store: RecordStore, scope: Scope) -> None:
+def store_applications(tables: PulledTables, store: RecordStore, scope: Scope) -> None:
     """Rebuild exactly `scope` of the stored and the quarantined applications."""
-    checked = validate_records(Versions(APPLICATIONS, tables, scope).newest(), application_rules())
+    checked = validate_records(tables.versions(APPLICATIONS, scope).newest(), application_rules())
     with cached(checked):
         run_together(
             checked.sparkSession,
@@ -127,24 +142,27 @@ def store_applications(tables: Tables, store: RecordStore, scope: Scope) -> None
         )
 
 
+def _application_ids(tables: Tables) -> DataFrame:
+    sources = (tables["credit_application"], tables["raw_application"])
+    return stack(source.select("application_id") for source in sources)
+
+
 def _flag_known_applications(draws: DataFrame, tables: Tables) -> DataFrame:
     """Add `is_known`, true if the application is stored or has been pulled."""
-    sources = (tables["credit_application"], tables["raw_application"])
-    ids = stack(source.select("application_id") for source in sources)
-    known = ids.distinct().withColumn("is_known", F.lit(True))
+    known = _application_ids(tables).distinct().withColumn("is_known", F.lit(True))
     return lookup(
         draws, known, ["application_id"], ["drawdown_id"], sample_from=tables["raw_drawdown"]
     )
 
 
 def store_drawdowns(
-    tables: Tables, store: RecordStore, scope: Scope, check_applications: bool = True
+    tables: PulledTables, store: RecordStore, scope: Scope, check_applications: bool = True
 ) -> None:
     """Rebuild exactly `scope` of the stored, the quarantined and the voided drawdowns.
 
     With `check_applications`, a drawdown also fails if no known application has its id.
     """
-    draws, rules = Versions(DRAWDOWNS, tables, scope).newest(), drawdown_rules()
+    draws, rules = tables.versions(DRAWDOWNS, scope).newest(), drawdown_rules()
     if check_applications:
         draws = _flag_known_applications(draws, tables)
         rules = {"application_known": F.col("is_known"), **rules}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from creditloom.functions.numbers import money_sum
 from creditloom.operators.joins import with_keys
 from creditloom.operators.rows import stack
 from creditloom.plans.ingest import pulls
-from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, Versions
+from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, PulledTables
 from creditloom.plans.metrics.conversion import conversion_rates, link_drawdowns
 from creditloom.plans.metrics.summaries import credit_summary
 from creditloom.runtime import materialize
@@ -37,6 +37,19 @@ class RecordsLost(RuntimeError):
     """The store does not hold what the extracts delivered, so nothing may be published."""
 
 
+def nightly_sheets(credit: DataFrame, their_draws: DataFrame, draws: DataFrame) -> list[Sheet]:
+    """The sheets of some days, from their applications, those ones' drawdowns and the days' own."""
+    linked, by = link_drawdowns(credit, their_draws), ["biz_date", "product"]
+    requests = draws.groupBy("draw_date", "product", "status").agg(
+        F.count("*").alias("requests"), money_sum("amount").alias("amount")
+    )
+    return [
+        Sheet("conversion", conversion_rates(linked, by), "biz_date"),
+        Sheet("credit", credit_summary(credit, by), "biz_date", "approved_amount"),
+        Sheet("drawdown", requests, "draw_date", "amount"),
+    ]
+
+
 @dataclass(frozen=True)
 class NightlyRun:
     """One night's run into the folder `out`.
@@ -54,6 +67,10 @@ class NightlyRun:
     run_id: str
     scope: Scope = EVERYTHING
 
+    @cached_property
+    def _pulled(self) -> PulledTables:
+        return PulledTables(self.tables)
+
     @property
     def _records(self) -> str:
         return f"{self.out}/records"
@@ -106,7 +123,7 @@ class NightlyRun:
         return Scope.from_json(folder.read_text(name))
 
     def _stored_scope(self, feed: Feed) -> Scope:
-        widen = partial(self.store.scope_to_rebuild, feed, self.tables, self.scope)
+        widen = partial(self.store.scope_to_rebuild, feed, self._pulled, self.scope)
         return self._remembered(f"{feed.table}.scope", widen)
 
     def published_scope(self) -> Scope:
@@ -117,7 +134,7 @@ class NightlyRun:
             rebuilt = self._stored_scope(APPLICATIONS) | draw_scope
             if stored is None:
                 return rebuilt
-            versions = Versions(DRAWDOWNS, self.tables, draw_scope)
+            versions = self._pulled.versions(DRAWDOWNS, draw_scope)
             changed = materialize(versions.out_of_date(stored).select("drawdown_id"), "changed")
             drawn_on = with_keys(versions.rows, changed).select("application_id").distinct()
             affected = with_keys(self.store.applications.read(), materialize(drawn_on, "drawn-on"))
@@ -126,20 +143,20 @@ class NightlyRun:
         return self._remembered("report.scope", work_out)
 
     def _store_applications(self) -> None:
-        pulls.store_applications(self.tables, self.store, self._stored_scope(APPLICATIONS))
+        pulls.store_applications(self._pulled, self.store, self._stored_scope(APPLICATIONS))
 
     def _store_drawdowns(self) -> None:
         # Once the drawdowns are replaced, it can no longer be seen which of them have changed.
         self.published_scope()
         # The extract holds only new and changed applications, so an unknown one is no fault here.
         scope = self._stored_scope(DRAWDOWNS)
-        pulls.store_drawdowns(self.tables, self.store, scope, check_applications=False)
+        pulls.store_drawdowns(self._pulled, self.store, scope, check_applications=False)
 
     def _check_completeness(self) -> None:
         """Every id of the raw extracts must be held exactly once, and in its newest version."""
 
         def faults(feed: Feed) -> DataFrame:
-            versions = Versions(feed, self.tables, self._stored_scope(feed))
+            versions = self._pulled.versions(feed, self._stored_scope(feed))
             return versions.out_of_date(self.store.holdings(feed))
 
         fault = stack(map(faults, (APPLICATIONS, DRAWDOWNS))).first()
@@ -151,13 +168,4 @@ class NightlyRun:
         credit, draws = store.applications.read(scope), store.drawdowns.read(scope)
         # Valid drawdowns of any day or product count, also those that this run did not store.
         their_draws = draws if scope.is_everything else pulls.valid_drawdowns(self.tables, credit)
-        linked, by = link_drawdowns(credit, their_draws), ["biz_date", "product"]
-        requests = draws.groupBy("draw_date", "product", "status").agg(
-            F.count("*").alias("requests"), money_sum("amount").alias("amount")
-        )
-        sheets = [
-            Sheet("conversion", conversion_rates(linked, by), "biz_date"),
-            Sheet("credit", credit_summary(credit, by), "biz_date", "approved_amount"),
-            Sheet("drawdown", requests, "draw_date", "amount"),
-        ]
-        write_report_bundle(sheets, self.report_folder, scope)
+        write_report_bundle(nightly_sheets(credit, their_draws, draws), self.report_folder, scope)

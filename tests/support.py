@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -86,6 +87,27 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the location and filters of each Parquet scan that its actions planned."""
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = executions.executionsList().takeRight(count)
+        return [found.apply(place) for place in range(found.size())]
+
+    def last_id() -> int:
+        return max((execution.executionId() for execution in latest(1)), default=-1)
+
+    scans, before = [], last_id()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield scans
+    for execution in latest(last_id() - before):
+        plan = execution.physicalPlanDescription()
+        scans += set(re.findall(r"^Location: .*?^ReadSchema: .*?$", plan, re.MULTILINE | re.DOTALL))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

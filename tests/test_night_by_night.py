@@ -10,8 +10,9 @@ from creditloom.plans.ingest.feeds import scope_of_pull
 from creditloom.plans.reports.nightly import WORKBOOK_TABS, NightlyRun, RecordsLost
 from creditloom.scope import Scope
 from creditloom.sources.daily_table import DailyTable
+from creditloom.sources.tables import ParquetTables
 from tests.records import FIRST, SECOND, applications, pulled_applications, pulled_drawdowns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, recorded_scans, rows_of, sample_folder
 
 THIRD = "2024-03-03"
 
@@ -87,6 +88,27 @@ def test_a_moved_drawdown_is_not_paid_twice(spark, out):
     assert_rows(store.all_drawdowns().select("draw_date", "outcome"), [(SECOND, "STORED")])
 
 
+def test_a_late_application_releases_its_drawdown_of_another_day(spark, out):
+    tables = {"credit_application": applications(spark)}
+    tables["raw_drawdown"] = pulled_drawdowns(spark, {})
+    tables["raw_application"] = pulled_applications(spark)
+    store = pulls.run_drawdown_pull(tables, out, march(1))
+    assert_rows(store.all_drawdowns().select("outcome"), [("UNKNOWN_APPLICATION",)])
+    tables["raw_application"] = pulled_applications(spark, {"biz_date": SECOND})
+    store = pulls.run_drawdown_pull(tables, out, march(2))
+    assert_rows(store.all_drawdowns().select("draw_date", "outcome"), [(FIRST, "STORED")])
+
+
+def test_the_stages_of_a_night_share_their_scans_of_the_raw_tables(spark, out):
+    tables = ParquetTables(spark, sample_folder("sf0.001"))
+    for day in (1, 2):
+        with recorded_scans(spark) as scans:
+            NightlyRun(spark, tables, out, f"night-{day}", march(day)).execute()
+    # Drawdowns are looked up twice: by their own day, and by the applications of the report's.
+    assert sum("raw_application.parquet" in scan for scan in scans) == 2
+    assert sum("raw_drawdown.parquet" in scan for scan in scans) == 4
+
+
 def test_an_id_that_is_stored_twice_stops_the_publication(spark, out):
     tables = {
         "raw_application": pulled_applications(spark, {}),
