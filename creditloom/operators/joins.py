@@ -55,6 +55,12 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that `with_keys` leaves out."""
+    unwanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return rows.join(unwanted, keys.columns, "left_anti").select(*rows.columns)
+
+
 def _with_join_keys(
     rows: DataFrame, side: str, keys: Sequence[str], can_pair: Column, salt: Column, hot: HotKeys
 ) -> DataFrame:

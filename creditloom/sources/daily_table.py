@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.columns import holds
 from creditloom.functions.dates import month_of
+from creditloom.operators.joins import without_keys
 from creditloom.runtime import fits_broadcast
 from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.files import TABLE_FILE, Folder
@@ -50,16 +54,32 @@ class DailyTable:
         a folder with replaced ones, the folder's new content is first staged in the table. If the
         run stops while folders are being swapped, the next one restores them from there.
         """
-        rows = scope.select(rows, self.day)
+
+        def outside(stored: DataFrame) -> DataFrame:
+            return stored.where(~holds(scope.covers(self.day)))
+
+        shares_folders = scope.products is not None or (self._by_month and scope.days is not None)
+        self._rewrite(scope.select(rows, self.day), scope, outside if shares_folders else None)
+
+    def exchange(self, keys: DataFrame, rows: DataFrame, days: Sequence[date]) -> None:
+        """Take out the stored rows with these `keys` and put in `rows`, staged as in `replace`.
+
+        Only the folders of `days` are opened, so name those of all rows that leave or arrive.
+        """
+        self._rewrite(rows, Scope(days), lambda stored: without_keys(stored, keys))
+
+    def _rewrite(
+        self, rows: DataFrame, scope: Scope, staying: Callable[[DataFrame], DataFrame] | None
+    ) -> None:
+        """Fill the scope's folders with `rows`, and with those of their own that are `staying`."""
         self._folder.claim_for_table(rows.schema, day=self.day, by_month=self._by_month)
         for name in self._folder.names():
             if name.startswith(_STAGED) and self._folder.has(f"{name}/{_PENDING}"):
                 self._swap_in(name)
 
         old_files = self._one_file_per_folder(scope)
-        shares_folders = scope.products is not None or (self._by_month and scope.days is not None)
-        if old_files and shares_folders:
-            neighbours = self._read_folders(scope).where(~holds(scope.covers(self.day)))
+        if old_files and staying:
+            neighbours = staying(self._read_folders(scope))
             with self._folder.work_folder(_STAGED) as staged:
                 rows.unionByName(neighbours).write.parquet(f"{self._folder.path}/{staged}/rows")
                 self._folder.write_text(f"{staged}/{_PENDING}")
