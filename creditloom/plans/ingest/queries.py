@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +14,38 @@ from pyspark.sql.types import StructType
 from creditloom.functions import dates, numbers
 from creditloom.functions.text import clean_text
 from creditloom.operators import filters
+from creditloom.operators import rows as whole_rows
 from creditloom.operators.codes import StatusMap
-from creditloom.plans.ingest import audit, databases, formats, pulls, records, systems
+from creditloom.plans.ingest import audit, databases, formats, landing, pulls, records, systems
+from creditloom.plans.ingest.change_feed import ChangeFeed, Span
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope
+from creditloom.sources.balanced_ranges import BalancedSplit
 from creditloom.sources.jdbc import Database
-from creditloom.sources.standin import or_stand_in
+from creditloom.sources.standin import or_stand_in, stand_in_for
 from creditloom.sources.tables import ParquetTables
 
 LEDGER_CUT_OFF = datetime(2024, 5, 1)
 
+# A first load, one night, and the late pulls after it.
+RUN_BOUNDS = (datetime(2024, 4, 30), datetime(2024, 5, 1))
+
+# The payout list of the old Oracle reports, with its (+) as a standard outer join. Unlike =, LIKE
+# lets no vendor overlook trailing spaces.
+PAYOUT_REPORT = """
+    SELECT d.drawdown_id, d.application_id, d.customer_id, d.product, d.requested_at, d.amount,
+           a.channel, a.status AS application_status
+    FROM drawdown d
+    LEFT OUTER JOIN credit_application a ON a.application_id = d.application_id
+    WHERE d.status LIKE 'SUCCESS'"""
+PAYOUT_REPORT_COLUMNS = """
+    drawdown_id bigint, application_id bigint, customer_id bigint, product string,
+    requested_at timestamp_ntz, amount decimal(18,2), channel string, application_status string"""
+PAYOUT_REPORT_SPLITS = (
+    BalancedSplit("customer_id", 32, tie_breaker="drawdown_id"),
+    BalancedSplit("requested_at", 8, tie_breaker="drawdown_id"),
+)
+
 
 def read_mysql(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The application table as read from its database in parallel ranges of customers."""
@@ -49,6 +74,30 @@ def read_oracle(spark: SparkSession, data_dir: str, database: Database | None =
         return databases.run_legacy_extract(spark, source, out, StatusMap(tables["status_map"]))
 
 
+def read_source_query(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    splits: Sequence[BalancedSplit] = PAYOUT_REPORT_SPLITS,
+) -> DataFrame:
+    """The payout report as its database runs it, read in even ranges of customers and of time."""
+    tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "source-query")
+    own = StructType.fromDDL(PAYOUT_REPORT_COLUMNS).names[:-2]
+    held = {
+        "drawdown": tables["drawdown"].select(*own, "status"),
+        "credit_application": tables["credit_application"]["application_id", "channel", "status"],
+    }
+    indexes = [("credit_application", "application_id")]
+    with nullcontext(database) if database else stand_in_for(held, indexes) as source:
+        copies = {
+            split.column: databases.run_query_extract(
+                spark, source, PAYOUT_REPORT, PAYOUT_REPORT_COLUMNS, split, f"{out}/{split.column}"
+            )
+            for split in splits
+        }
+    return whole_rows.union_sources(copies, "split_by")
+
+
 def extract_daily(
     spark: SparkSession,
     data_dir: str,
@@ -126,6 +175,12 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.pull_quality(raw, records.application_rules())
 
 
+def landing_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule failures and control totals of both raw feeds, counted while their rows are stored."""
+    out = scratch_folder(spark, "landing")
+    return landing.run_counted_landing(ParquetTables(spark, data_dir), out)
+
+
 def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's redelivered, new, updated, repulled and out-of-order rows."""
     return audit.extract_audit(ParquetTables(spark, data_dir)["raw_application"])
@@ -167,3 +222,14 @@ def daily_drawdown_pull(spark: SparkSession, data_dir: str, scope: Scope = EVERY
         "amount",
         "outcome",
     )
+
+
+def nightly_change_feed(
+    spark: SparkSession, data_dir: str, bounds: Sequence[datetime] = RUN_BOUNDS
+) -> DataFrame:
+    """What each run changed in the stored records, when each applies only its own pulls."""
+    tables = ParquetTables(spark, data_dir)
+    store = ChangeFeed(spark, scratch_folder(spark, "change-feed"))
+    for start, end in pairwise([None, *bounds, None]):
+        store.apply(tables, Span(start, end))
+    return store.changes()

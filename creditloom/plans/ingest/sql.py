@@ -9,6 +9,7 @@ from creditloom.plans.sql_fragments import (
     newest,
     number,
     quotient,
+    total,
     trimmed,
 )
 
@@ -141,3 +142,76 @@ SELECT source_table, column_name, pull_date, count(*) AS records,
        count(shape) FILTER (first_seen = pull_date) AS new_shape_records
 FROM compared
 GROUP BY source_table, column_name, pull_date"""
+
+RUN_CHANGES = f"""
+WITH runs (run_no, until) AS (
+    VALUES (1, TIMESTAMP '2024-04-30'), (2, TIMESTAMP '2024-05-01'), (3, TIMESTAMP 'infinity')),
+known AS (
+    SELECT application_id, min(since) AS known_since
+    FROM (SELECT application_id, extracted_at AS since FROM raw_application
+          UNION ALL SELECT application_id, TIMESTAMP '-infinity' FROM credit_application)
+    GROUP BY application_id),
+versions AS (
+    SELECT run_no, 'CREDIT' AS feed, application_id AS record_id, row_version, load_id,
+           if({IS_VALID_APPLICATION}, 'STORED', 'QUARANTINED') AS state,
+           biz_date AS record_date, amount
+    FROM {CLEAN_APPLICATIONS} JOIN runs ON extracted_at < until
+    UNION ALL
+    SELECT run_no, 'DRAWDOWN', drawdown_id, row_version, load_id,
+           CASE WHEN deleted THEN 'DELETED'
+                WHEN known_since IS NULL OR known_since >= until THEN 'WAITING'
+                WHEN status IS NOT NULL AND amount > 0 AND draw_date IS NOT NULL THEN 'STORED'
+                ELSE 'QUARANTINED' END,
+           draw_date, amount
+    FROM {CLEAN_DRAWDOWNS} JOIN runs ON extracted_at < until
+    LEFT JOIN known USING (application_id)),
+full_loads AS (
+    FROM versions QUALIFY row_number() OVER (
+        PARTITION BY run_no, feed, record_id ORDER BY row_version DESC, load_id DESC) = 1)
+SELECT * EXCLUDE (load_id), lag(state) OVER history AS previous_state,
+       lag(record_date) OVER history AS previous_record_date,
+       lag(amount) OVER history AS previous_amount
+FROM full_loads
+WINDOW history AS (PARTITION BY feed, record_id ORDER BY run_no)
+QUALIFY state IS DISTINCT FROM previous_state OR amount IS DISTINCT FROM previous_amount
+        OR record_date IS DISTINCT FROM previous_record_date"""
+
+
+def _landing_lines(table: str, cleaned: str, rules: dict[str, str]) -> str:
+    is_valid = f"coalesce({' AND '.join(rules.values())}, false)"
+    controls = {"valid": is_valid, "invalid": f"NOT {is_valid}"}
+    controls |= {name: f"({rule}) IS NOT true" for name, rule in rules.items()}
+    return "\nUNION ALL".join(
+        f"""
+SELECT '{table}' AS source_table, '{name}' AS control, count(*) AS checked,
+       {total("amount")} AS checked_amount, count(*) FILTER ({condition}) AS found,
+       {total("amount", condition)} AS found_amount, {quotient("found", "checked")} AS share
+FROM (SELECT DISTINCT * FROM {cleaned})"""
+        for name, condition in controls.items()
+    )
+
+
+_SHARED_RULES = {"status_present": "status IS NOT NULL", "amount_positive": "amount > 0"}
+_DRAWDOWN_RULES = {**_SHARED_RULES, "date_valid": "draw_date IS NOT NULL"}
+_APPLICATION_RULES = {
+    "customer_present": "customer_id IS NOT NULL",
+    **_SHARED_RULES,
+    "date_valid": "biz_date IS NOT NULL",
+}
+
+LANDING_CONTROLS = f"""{_landing_lines("raw_application", CLEAN_APPLICATIONS, _APPLICATION_RULES)}
+UNION ALL{_landing_lines("raw_drawdown", CLEAN_DRAWDOWNS, _DRAWDOWN_RULES)}"""
+
+
+def _payouts_in_ranges(column: str, ranges: int) -> str:
+    place = f"row_number() OVER (ORDER BY d.{column} NULLS LAST, drawdown_id)"
+    return f"""
+SELECT '{column}' AS split_by, drawdown_id, d.application_id, d.customer_id, d.product,
+       requested_at, d.amount, channel, a.status AS application_status,
+       (({place} * least({ranges}, count(*) OVER ()) - 1) // count(*) OVER () + 1)::INT AS range_no
+FROM drawdown d LEFT JOIN credit_application a USING (application_id)
+WHERE d.status = 'SUCCESS'"""
+
+
+PAYOUTS_IN_RANGES = f"""{_payouts_in_ranges("customer_id", 32)}
+UNION ALL{_payouts_in_ranges("requested_at", 8)}"""
