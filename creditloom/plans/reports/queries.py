@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,20 @@ from creditloom.domain import is_approved
 from creditloom.functions import dates
 from creditloom.functions.numbers import mark_ratio, ratio
 from creditloom.operators import layout
+from creditloom.plans.ingest.change_feed import Span
 from creditloom.plans.metrics.summaries import approval_measures
 from creditloom.plans.reports import daily_risk, exports
+from creditloom.plans.reports.from_databases import (
+    EXTRACTED_COLUMNS,
+    ReportSources,
+    run_database_report,
+)
+from creditloom.plans.reports.incremental import IncrementalReport
 from creditloom.plans.reports.nightly import NightlyRun
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.bundle import export_daily_workbooks
+from creditloom.sources.standin import stand_in
 from creditloom.sources.tables import ParquetTables
 from creditloom.sources.workbook import read_workbooks, typed_lines
 
@@ -48,12 +58,40 @@ def nightly_run(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -
     return night.conversion().drop("overall_rate", "utilisation")
 
 
+def incremental_nightly_report(
+    spark: SparkSession, data_dir: str, first_load_until: datetime = datetime(2024, 5, 1)
+) -> DataFrame:
+    """The nightly conversion sheet after a first load and a run that republishes only its days."""
+    report = IncrementalReport(spark, scratch_folder(spark, "incremental-report"))
+    for span in (Span(end=first_load_until), Span(start=first_load_until)):
+        report.run(ParquetTables(spark, data_dir), span)
+    return report.conversion().drop("overall_rate", "utilisation")
+
+
 def daily_risk_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each day's conversion as of that day, from the published daily risk report."""
     out = scratch_folder(spark, "risk-report")
     return daily_risk.run_daily_risk_report(ParquetTables(spark, data_dir), out, scope)
 
 
+def database_daily_report(
+    spark: SparkSession,
+    data_dir: str,
+    sources: ReportSources | None = None,
+    scope: Scope = EVERYTHING,
+) -> DataFrame:
+    """Each day's conversion, from three databases by way of checked extracts to Excel."""
+    tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "database-report")
+    with ExitStack() as stand_ins:
+        sources = sources or ReportSources(
+            **{
+                name: stand_ins.enter_context(stand_in(name, tables[name].select(*columns)))
+                for name, columns in EXTRACTED_COLUMNS.items()
+            }
+        )
+        return run_database_report(sources, tables["status_map"], out, scope)
+
+
 def daily_risk_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily risk report as an Excel workbook per day; returns the first tab as read back."""
     out = scratch_folder(spark, "risk-workbooks")

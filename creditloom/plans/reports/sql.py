@@ -5,6 +5,7 @@ from creditloom.plans.sql_fragments import (
     APPROVED_AMOUNT,
     CLEAN_APPLICATIONS,
     CLEAN_DRAWDOWNS,
+    CONFORMED_LEGACY,
     DRAW_COUNTS,
     IS_VALID_APPLICATION,
     OVERALL_RATES,
@@ -114,3 +115,29 @@ SELECT biz_date, product, channel, count(*) AS applications,
        {_percent("max(annual_rate) FILTER (status = 'APPROVED')")} AS top_rate_text
 FROM credit_application
 GROUP BY ALL"""
+
+_IS_GRANTED = "is_valid AND status = 'APPROVED'"
+
+CONVERSION_WITH_LEGACY = f"""
+WITH merged AS (
+    SELECT application_id, customer_id, product, biz_date, status, amount, false AS is_legacy
+    FROM credit_application
+    UNION ALL
+    SELECT application_id, customer_id, product, biz_date, status, amount, true
+    FROM {CONFORMED_LEGACY} ANTI JOIN credit_application USING (application_id)),
+linked AS (
+    SELECT *, coalesce({IS_VALID_APPLICATION}, false) AS is_valid
+    FROM merged a,
+         (SELECT count(*) AS payouts, sum(d.amount) AS paid FROM drawdown d
+          WHERE d.application_id = a.application_id AND d.status = 'SUCCESS'
+                AND d.draw_date <= a.biz_date))
+SELECT biz_date, product, count(*) FILTER (NOT is_valid) AS quarantined,
+       count(*) FILTER (is_valid) AS applications,
+       count(*) FILTER (is_valid AND is_legacy) AS from_legacy,
+       count(*) FILTER ({_IS_GRANTED}) AS approved,
+       {total("amount", _IS_GRANTED)} AS approved_amount,
+       count(*) FILTER ({_IS_GRANTED} AND payouts > 0) AS drawn,
+       {total("paid", _IS_GRANTED)} AS drawn_amount,
+       {quotient("approved", "applications")} AS approval_rate,
+       {quotient("drawn", "approved")} AS draw_rate
+FROM linked GROUP BY biz_date, product"""
