@@ -140,7 +140,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     )
     cuts_by_key = {row[_FINGERPRINT]: json.loads(row.cuts) for row in sorted(found)}
     return HotKeys(
-        key_schema=StructType([rows.schema[key] for key in keys]),
+        key_schema=StructType([rows.schema[key] for key in keys]).toNullable(),
         cut_schema=places.schema,
         fingerprints=tuple(cuts_by_key),
         cuts=tuple(cut for key_cuts in cuts_by_key.values() for cut in key_cuts),

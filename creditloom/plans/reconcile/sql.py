@@ -237,3 +237,38 @@ FROM (SELECT *, unnest(['LEFT', 'RIGHT']) AS waiting_for
       FROM {calendar("posted_at::DATE", _POSTINGS)})
 LEFT JOIN {_OPEN_ITEMS} USING (waiting_for)
 GROUP BY ALL"""
+
+_FRAMED_ROW = " || ".join(
+    f"coalesce(length({name}::VARCHAR) || ':' || {name}::VARCHAR, '-')"
+    for name in ("application_id", "customer_id", "product", "biz_date", "status", "amount")
+)
+
+
+def _checksum(copies: str) -> str:
+    words = [f"sum({copies} * ('0x' || digest[{n}:{n + 14}])::BIGINT::HUGEINT)" for n in (1, 16)]
+    return f"sha256(concat_ws(':', sum({copies}), {', '.join(words)}))"
+
+
+RANGE_CHECKSUMS = f"""
+WITH counted AS (
+    SELECT * EXCLUDE (is_left), count(*) FILTER (is_left) AS l, count(*) FILTER (NOT is_left) AS r
+    FROM (SELECT application_id, customer_id, product, biz_date, status, amount, true AS is_left
+          FROM ledger_left
+          UNION ALL
+          SELECT application_id, customer_id, product, biz_date, coalesce(status, status_code),
+                 amount, false
+          FROM ({MAPPED_LEDGER}))
+    GROUP BY ALL),
+ranges AS (
+    SELECT range_width, application_id & -range_width AS range_start,
+           sum(l)::BIGINT AS left_rows, sum(r)::BIGINT AS right_rows,
+           sum(abs(l - r))::BIGINT AS differing_rows, bool_and(l = r) AS agrees,
+           {_checksum("l")} AS left_checksum, {_checksum("r")} AS right_checksum
+    FROM (SELECT *, sha256({_FRAMED_ROW}) AS digest, unnest([65536, 4096, 256, 16]) AS range_width
+          FROM counted)
+    GROUP BY range_width, range_start)
+FROM ranges narrow
+WHERE range_width = 65536 OR EXISTS (
+    FROM ranges wide
+    WHERE NOT wide.agrees AND wide.range_width = 16 * narrow.range_width
+          AND wide.range_start = narrow.range_start & (-16 * narrow.range_width))"""
