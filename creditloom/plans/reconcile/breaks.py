@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -13,12 +14,14 @@ from creditloom.functions.dates import day_of
 from creditloom.functions.numbers import money_sum
 from creditloom.operators.calendar import count_moves, days_spanned, named_series, roll_forward
 from creditloom.operators.joins import lookup
+from creditloom.operators.matching import match_within
 from creditloom.operators.rows import repeat_rows, union_sources
 from creditloom.operators.sequences import look_back, total
 from creditloom.runtime import materialize
 
 MATCH_FIELDS = ["customer_id", "product", "biz_date", "amount"]
 LEDGERS = ("LEFT", "RIGHT")
+CENT = Decimal("0.01")
 
 
 def amount_break_causes(amount_breaks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,7 +35,7 @@ def amount_break_causes(amount_breaks: DataFrame, by: Sequence[str]) -> DataFram
     pattern = first_that_applies(
         {
             "MISSING_AMOUNT": difference.isNull(),
-            "ROUNDING": F.abs(difference) <= Decimal("0.01"),
+            "ROUNDING": F.abs(difference) <= CENT,
             "UNIT_ERROR": (right == left * 100) | (left == right * 100),
             "SIGN_ERROR": right == -left,
         },
@@ -121,6 +124,31 @@ def match_leftover_entries(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def match_within_tolerance(
+    left: DataFrame, right: DataFrame, days: int = 1, amount: Decimal = CENT
+) -> DataFrame:
+    """Pair each customer's leftovers of a product that are at most `days` and `amount` apart.
+
+    As many pairs as possible are made, and of those ways the one with the least total of days and
+    cents apart. Every leftover is returned, with its `entry_no` on its `side` and the columns of
+    `match_within`.
+    """
+    group = ["customer_id", "product"]
+    order = ["biz_date", "amount", "lacks_id", "application_id", "posted_at"]
+    leftovers = materialize(_leftovers(left, right), "leftovers")
+    in_turn = look_back(leftovers, [*group, "side"], order, {"earlier": total("copies")})
+    entries = repeat_rows(in_turn, "copies").select(
+        *group,
+        "side",
+        (F.coalesce("earlier", F.lit(0)) + F.col("copy_no")).alias("entry_no"),
+        *("application_id", "biz_date", "amount"),
+        F.unix_date("biz_date").alias("day"),
+        (F.col("amount") * 100).cast("bigint").alias("cents"),
+    )
+    tolerances = {"day": days, "cents": math.floor(amount / CENT)}
+    return match_within(materialize(entries, "entries"), group, tolerances).drop(*tolerances)
+
+
 def open_items(left: DataFrame, right: DataFrame) -> DataFrame:
     """The ids first posted on different days in the two ledgers, or in only one.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import reconcile, rows
 from creditloom.operators.codes import StatusMap
 from creditloom.plans.ingest.queries import LEDGER_CUT_OFF
-from creditloom.plans.reconcile import breaks, certificate, repair, report
+from creditloom.plans.reconcile import breaks, certificate, ranges, repair, report
 from creditloom.plans.reconcile.report import CONTROL_GROUP, LEDGER_KEY
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope
@@ -116,10 +117,13 @@ def status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rows that one ledger holds more often than the other, trusting no key."""
-    left, right = report.with_shared_status(ParquetTables(spark, data_dir))
-    compared = ("application_id", "customer_id", "product", "biz_date", "status", "amount")
-    status_or_code = F.coalesce("status", "status_code")
-    return rows.diff_rows(left.select(*compared), right.withColumn("status", status_or_code))
+    return rows.diff_rows(*ranges.comparable_ledgers(ParquetTables(spark, data_dir)))
+
+
+def checksum_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which id ranges of the ledgers agree by checksum, narrowed down wherever they do not."""
+    out = scratch_folder(spark, "checksums")
+    return ranges.run_checksum_reconciliation(ParquetTables(spark, data_dir), out)["ranges"]
 
 
 def match_leftover_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +131,15 @@ def match_leftover_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaks.match_leftover_entries(*_ledgers(spark, data_dir, "*"))
 
 
+def tolerant_matching(
+    spark: SparkSession, data_dir: str, days: int = 1, amount: Decimal = breaks.CENT
+) -> DataFrame:
+    """Every entry without a partner by id, paired where possible with one a day or a cent off."""
+    matched = breaks.match_within_tolerance(*_ledgers(spark, data_dir, "*"), days, amount)
+    small = ("entry_no", "partner_no", "pair_cost")
+    return matched.withColumns({name: F.col(name).cast("int") for name in small})
+
+
 def open_items_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the records posted in one ledger and still awaited in the other."""
     return breaks.open_items_daily(*_ledgers(spark, data_dir, *LEDGER_KEY, "posted_at"))
