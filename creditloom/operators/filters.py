@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import all_of, names_that_apply
-from creditloom.functions.dates import wall_clock
+from creditloom.functions.dates import day_of, wall_clock
 
 Criteria = Sequence[Mapping[str, Any]]
 
@@ -88,6 +88,14 @@ def day_window(end_date: date, days: int = 1) -> tuple[datetime, datetime]:
     return end - timedelta(days), end
 
 
+def on_days(time_col: str, days: Sequence[date]) -> Column:
+    """The condition that a time lies on one of the `days`. Their whole span reaches the scan."""
+    if not days:
+        return F.lit(False)
+    start, end, moment = day_window(min(days))[0], day_window(max(days))[1], F.col(time_col)
+    return (moment >= wall_clock(start)) & (moment < wall_clock(end)) & day_of(moment).isin(*days)
+
+
 def extract_daily(
     rows: DataFrame,
     time_col: str,

@@ -8,8 +8,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.domain import STAGES
+from creditloom.domain import APPLY, STAGES
 from creditloom.functions.columns import ColumnOrName
+from creditloom.operators.filters import on_days
+from creditloom.operators.joins import with_keys
 from creditloom.plans.process import stages
 from creditloom.runtime import cached, materialize
 from creditloom.scope import Scope
@@ -37,6 +39,14 @@ def run_process_monitor(
         return write_snapshots(sheets, f"{out}/{as_of:%Y%m%dT%H%M%S}")
 
 
+def cases_applying(events: DataFrame, scope: Scope) -> DataFrame:
+    """The `stage_times` of the cases with an APPLY on the scope's days. No other is shuffled."""
+    if scope.days is not None:
+        applying = events.where((F.col("stage") == APPLY) & on_days("ts", scope.days))
+        events = with_keys(events, materialize(applying.select("case_id").distinct(), "new-cases"))
+    return stages.stage_times(events)
+
+
 def run_process_workbooks(
     tables: Tables,
     out: str,
@@ -50,7 +60,8 @@ def run_process_workbooks(
     later stage, and the number of cases `stuck` at each earlier one.
     """
     scope, line = Scope(days), ["entry_date", "stage"]
-    with cached(stages.stage_times(stages.events_until(tables["process_event"], as_of))) as cases:
+    events = stages.events_until(tables["process_event"], as_of)
+    with cached(cases_applying(events, scope)) as cases:
         stuck = stages.overdue_stays(cases, as_of, max_wait).groupBy(*line).count()
         figures = stages.funnel(cases).join(stages.median_waits(cases), line, "left")
         figures = scope.select(figures.join(stuck, line, "left").fillna(0, "count"), "entry_date")

@@ -15,8 +15,9 @@ from creditloom.functions.dates import day_of, wall_clock
 from creditloom.functions.numbers import money_sum, ratio
 from creditloom.operators import reconcile
 from creditloom.operators.codes import StatusMap
+from creditloom.operators.filters import on_days
 from creditloom.operators.joins import lookup
-from creditloom.operators.rows import union_sources
+from creditloom.operators.rows import stack, union_sources
 from creditloom.plans.ingest.databases import run_ledger_extract
 from creditloom.runtime import cached, materialize, run_together
 from creditloom.scope import Scope
@@ -130,6 +131,22 @@ def _publish(extracts: Tables, out: str, tolerance: Decimal) -> dict[str, DataFr
     return published | write_snapshots({"repeated_entries": repeats}, out)
 
 
+def items_first_posted(tables: Tables, scope: Scope) -> DataFrame:
+    """The reconciled items whose earliest posting lies on one of the scope's days.
+
+    Only the ids with a posting on those days are shuffled, but with all their rows, however old.
+    """
+    entries = _compared_entries(tables)
+    if scope.days is not None:
+        is_due, has_id = on_days("posted_at", scope.days), all_present(*LEDGER_KEY)
+        ids = stack(side.where(is_due & has_id).select(*LEDGER_KEY) for side in entries)
+        ids = materialize(ids.distinct().withColumn("is_posted", F.lit(True)), "posted-ids")
+        is_needed = F.col("is_posted") | (is_due & ~has_id)
+        flagged = (lookup(side, ids, LEDGER_KEY) for side in entries)
+        entries = [side.where(is_needed).drop("is_posted") for side in flagged]
+    return scope.select(_items(*entries), "posted_on")
+
+
 def run_reconciliation_workbooks(
     tables: Tables, out: str, days: Sequence[date] | None = None
 ) -> DataFrame:
@@ -139,7 +156,7 @@ def run_reconciliation_workbooks(
     line shows its items, their share of the day's, and both sides' amounts.
     """
     scope, outcome = Scope(days), F.col("outcome")
-    items = scope.select(_items(*_compared_entries(tables)), "posted_on")
+    items = items_first_posted(tables, scope)
     listed_id = F.when(outcome != reconcile.MATCH, F.col("application_id"))
     items = items.withColumn("application_id", listed_id)
     lines = materialize(reconcile.outcome_totals(items, ["posted_on", *LEDGER_KEY]), "lines")

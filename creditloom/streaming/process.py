@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from creditloom.domain import CLOSE, DISBURSE, STAGES
 from creditloom.functions.columns import all_present
 from creditloom.functions.dates import day_of, hour_of
+from creditloom.operators.joins import with_keys
 from creditloom.plans.process.monitor import MAX_WAIT
+from creditloom.runtime import materialize
 from creditloom.sources.versioned_table import VersionedTable
 from creditloom.streaming.live_table import LiveTable
 
@@ -41,16 +43,17 @@ class StageCounts(LiveTable):
         )
 
     def changes(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        numbered = batch.distinct().withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        arrived = materialize(batch.distinct(), "arrived")
+        numbered = arrived.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         # Sorted files let the Parquet statistics skip the days that a later batch does not need.
         self._seen.merge(f"batch-{batch_no}", numbered.sortWithinPartitions("day"))
 
-        seen = self._seen.read()
-        arrived = seen.where(F.col("batch_no") == batch_no)
         days = arrived.agg(F.collect_set("day")).first()[0]
-        earlier = seen.where((F.col("batch_no") < batch_no) & F.col("day").isin(days))
+        earlier = self._seen.read().where((F.col("batch_no") < batch_no) & F.col("day").isin(days))
+        # Those days' events are filtered where they lie, so only the redelivered ones move.
+        repeats = with_keys(earlier.select("event_id"), arrived.select("event_id"))
         return (
-            arrived.join(earlier.select("event_id"), "event_id", "left_anti")
+            arrived.join(repeats, "event_id", "left_anti")
             .groupBy("hour_start", "stage")
             .agg(F.count("*").alias("event_count"), F.count_if("is_late").alias("late_count"))
         )
