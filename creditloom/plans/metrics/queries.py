@@ -8,7 +8,7 @@ from creditloom.domain import is_paid_out
 from creditloom.functions.dates import month_of
 from creditloom.functions.numbers import ratio
 from creditloom.operators import calendar
-from creditloom.plans.metrics import book, conversion, summaries, trends
+from creditloom.plans.metrics import book, cohorts, conversion, summaries, trends
 from creditloom.plans.segments.profiles import with_risk_tier
 from creditloom.runtime import scratch_folder
 from creditloom.sources.tables import ParquetTables
@@ -106,3 +106,8 @@ def approx_active_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_folder(spark, "sketches")
     sketches = trends.run_applicant_sketches(ParquetTables(spark, data_dir), out)
     return trends.active_applicants(sketches.read())
+
+
+def repeat_borrowing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's first-time borrowers: how many come back, switch product or only renew."""
+    return cohorts.repeat_borrowing_cohorts(ParquetTables(spark, data_dir)["drawdown"])

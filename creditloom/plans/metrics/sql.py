@@ -158,3 +158,29 @@ SELECT {month("draw_date")} AS month_start, product, horizon_days,
        {quotient("repaid_amount", "matured_amount")} AS repayment_rate
 FROM aged
 GROUP BY month_start, product, horizon_days"""
+
+REPEAT_BORROWING_COHORTS = f"""
+WITH payouts AS (
+    SELECT *, row_number() OVER in_order > 1 AS is_repeat,
+           {month("first(draw_date) OVER in_order")} AS cohort_month,
+           first(product) OVER in_order AS first_product,
+           date_diff('month', cohort_month, draw_date) AS month_no
+    FROM drawdown WHERE status = 'SUCCESS' AND customer_id IS NOT NULL
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY draw_date, requested_at, drawdown_id)),
+followed AS (
+    SELECT *, unnest(generate_series(
+                  0, date_diff('month', cohort_month, (SELECT max(draw_date) FROM payouts))
+              ))::INT AS months_since
+    FROM payouts)
+SELECT cohort_month, first_product, months_since, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) FILTER (counts) AS repeat_borrowers,
+       count(DISTINCT customer_id) FILTER (counts AND product <> first_product)
+           AS other_product_borrowers,
+       repeat_borrowers - count(DISTINCT customer_id) FILTER (counts AND renews_id IS NULL)
+           AS renewal_only_borrowers,
+       {total("amount", "counts")} AS repeat_amount,
+       {quotient("repeat_borrowers", "customers")} AS repeat_rate,
+       count(DISTINCT customer_id) FILTER (is_repeat AND month_no <= months_since)
+           AS returned_so_far
+FROM (SELECT *, is_repeat AND month_no = months_since AS counts FROM followed)
+GROUP BY cohort_month, first_product, months_since"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.domain import is_approved
 from creditloom.functions.dates import month_of
-from creditloom.plans.pricing import changes, checks, effect, monitor
+from creditloom.plans.pricing import changes, checks, effect, monitor, waves
 from creditloom.plans.segments.profiles import with_risk_tier
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope
@@ -39,6 +39,11 @@ def price_raise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.raise_alerts(changes.price_changes(credit))
 
 
+def repricing_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start, end and size of each lasting shift in raised prices, by product and risk tier."""
+    return waves.repricing_waves(waves.tiered_comparisons(ParquetTables(spark, data_dir)))
+
+
 def price_raise_draw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drawing after a raised, lowered, unchanged or first price, by product and risk tier."""
     tables = ParquetTables(spark, data_dir)

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.plans.process import flow, log_health, monitor, stages
+from creditloom.plans.process import flow, log_health, monitor, stages, waits
 from creditloom.plans.process.monitor import MAX_WAIT
 from creditloom.runtime import scratch_folder
 from creditloom.sources.tables import ParquetTables
@@ -51,6 +51,17 @@ def stage_durations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return stages.stage_durations(stages.stage_times(events))
 
 
+def stage_wait_curves(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    horizon_hours: Sequence[int] = waits.HORIZON_HOURS,
+) -> DataFrame:
+    """How fast cases pass or drop out of each stage, counting those that are still waiting."""
+    curves = waits.wait_curves(waits.stage_waits(_events(spark, data_dir), as_of))
+    return waits.at_horizons(curves, horizon_hours)
+
+
 def stuck_cases(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, max_wait: timedelta = MAX_WAIT
 ) -> DataFrame:

@@ -121,3 +121,38 @@ FROM (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY case_id ORDER BY t
       FROM marked)
 GROUP BY case_id, burst
 HAVING errors >= 3"""
+
+STAGE_WAIT_CURVES = f"""{_reached(_AS_OF)},
+ends AS (
+    SELECT r.reached_at AS started_at, ['REVIEW', 'SIGN', 'DISBURSE'][r.stage_no] AS stage,
+           n.reached_at AS passed_at,
+           (SELECT min(ts) FROM log c
+            WHERE c.case_id = r.case_id AND c.stage = 'CLOSE' AND c.ts >= r.reached_at) AS closed_at
+    FROM reached r LEFT JOIN reached n ON n.case_id = r.case_id AND n.stage_no = r.stage_no + 1
+    WHERE r.stage_no < 4),
+waits AS (
+    SELECT started_at::DATE AS start_date, stage, least(passed_at, closed_at, {_AS_OF}) AS ended_at,
+           {_seconds("started_at", "ended_at")} AS waited,
+           CASE ended_at WHEN passed_at THEN 1 WHEN closed_at THEN 2 ELSE 3 END AS ending
+    FROM ends),
+-- One wait at a time, the censored last in a tie, which gives the same curves as all at once.
+queued AS (
+    SELECT *, row_number() OVER (
+                  PARTITION BY start_date, stage ORDER BY waited DESC, ending DESC) AS at_risk
+    FROM waits),
+weighed AS (
+    SELECT *, coalesce(product(if(ending = 3, 1, 1 - 1 / at_risk)) OVER (
+                  PARTITION BY start_date, stage ORDER BY at_risk DESC
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) / at_risk AS mass
+    FROM queued),
+curves AS (
+    SELECT *, sum(if(ending = 1, mass, 0)) OVER (
+                  PARTITION BY start_date, stage ORDER BY waited) AS passed_share
+    FROM weighed)
+SELECT start_date, stage, horizon_hours, count(*) AS cases,
+       count(*) FILTER (ending = 3) AS open_cases,
+       sum(if(ending = 1 AND waited <= 3600 * horizon_hours, mass, 0)) AS reached_share,
+       sum(if(ending = 2 AND waited <= 3600 * horizon_hours, mass, 0)) AS closed_share,
+       min(waited) FILTER (passed_share > 0.499999999) AS median_seconds
+FROM (SELECT *, unnest([1, 6, 24, 48, 168, 336]) AS horizon_hours FROM curves)
+GROUP BY start_date, stage, horizon_hours"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.numbers import safe_ratio
 from creditloom.operators import codes
 from creditloom.operators.filters import Criteria, select_groups
-from creditloom.plans.segments import breakdowns, customers, profiles, velocity, whitelists
+from creditloom.plans.segments import breakdowns, customers, profiles, search, velocity, whitelists
 from creditloom.runtime import scratch_folder
 from creditloom.sources.tables import ParquetTables
 
@@ -133,3 +133,15 @@ def tier_mix_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application with its customer's applications of the last 1, 7 and 30 days."""
     return velocity.application_velocity(ParquetTables(spark, data_dir)["credit_application"])
+
+
+def segment_search(
+    spark: SparkSession,
+    data_dir: str,
+    dims: Sequence[str] = search.SEARCH_DIMENSIONS,
+    min_applications: int = search.MIN_APPLICATIONS,
+    min_share: float = search.MIN_SHARE,
+) -> DataFrame:
+    """Every large enough group along any of eight dimensions, against the whole book."""
+    applications = search.described_applications(ParquetTables(spark, data_dir))
+    return search.search_segments(applications, dims, min_applications, min_share)

@@ -151,3 +151,25 @@ LEFT JOIN listed USING (customer_id)
 LEFT JOIN applied USING (customer_id)
 LEFT JOIN paid USING (customer_id)
 WHERE customer_id IS NOT NULL"""
+
+_SEARCHED = "product, channel, month_start, risk_tier, home_region, home_city, segment, is_listed"
+
+LARGE_SEGMENTS = f"""
+WITH described AS (
+    SELECT product, channel, {month("biz_date")} AS month_start, {RISK_TIER} AS risk_tier,
+           home_region, home_city, segment,
+           coalesce(customer_id IN (SELECT customer_id FROM whitelist), false) AS is_listed,
+           status = 'APPROVED' AS is_approved, is_approved AND payouts > 0 AS is_drawn
+    FROM credit_application
+    LEFT JOIN {TIERED_PROFILES} USING (customer_id)
+    LEFT JOIN {PAYOUTS_PER_APPLICATION} USING (application_id)),
+full_cube AS (
+    SELECT grouping({_SEARCHED})::INT AS total_level, {_SEARCHED},
+           count(*) AS applications, count(*) FILTER (is_approved) AS approved,
+           count(*) FILTER (is_drawn) AS drawn
+    FROM described GROUP BY CUBE ({_SEARCHED}))
+SELECT *, approved / applications AS approval_rate, drawn / applications AS overall_rate,
+       overall_rate / (SELECT nullif(drawn, 0) / applications FROM full_cube
+                       WHERE total_level = 255) AS lift
+FROM full_cube
+WHERE applications >= 20 AND 1000 * applications >= (SELECT count(*) FROM described)"""
