@@ -15,20 +15,29 @@ from pyspark.sql import SparkSession
 
 from creditloom.catalog import all_queries
 from creditloom.operators.codes import StatusMap
-from creditloom.plans.ingest import databases, feeds, pulls, systems
+from creditloom.plans.ingest import databases, feeds, landing, pulls, systems
+from creditloom.plans.ingest.change_feed import ChangeFeed, Span
 from creditloom.plans.metrics.trends import run_applicant_sketches
 from creditloom.plans.pricing import monitor as price_monitor
+from creditloom.plans.pricing.waves import run_repricing_waves
 from creditloom.plans.process.monitor import MAX_WAIT, run_process_monitor, run_process_workbooks
+from creditloom.plans.process.waits import HORIZON_HOURS, run_wait_curves
 from creditloom.plans.reconcile import report as reconciliation
+from creditloom.plans.reconcile.breaks import CENT, match_within_tolerance
 from creditloom.plans.reconcile.certificate import run_certified_report
+from creditloom.plans.reconcile.ranges import run_checksum_reconciliation
 from creditloom.plans.reconcile.repair import run_ledger_repair
 from creditloom.plans.reports import daily_risk, exports, nightly
+from creditloom.plans.reports.from_databases import ReportSources, run_database_report
+from creditloom.plans.reports.incremental import IncrementalReport
+from creditloom.plans.segments import search
 from creditloom.plans.segments.customers import run_customer_master
 from creditloom.plans.segments.whitelists import TARGET_DIMENSIONS, run_target_segment_report
 from creditloom.plans.upkeep import backfill, history, merges, restatement
 from creditloom.scope import Scope
 from creditloom.session import build_session
-from creditloom.sources.bundle import export_daily_workbooks
+from creditloom.sources.balanced_ranges import BalancedSplit
+from creditloom.sources.bundle import export_daily_workbooks, write_snapshots
 from creditloom.sources.jdbc import Database
 from creditloom.sources.tables import ParquetTables
 from creditloom.streaming.ledgers import LiveReconciliation
@@ -48,6 +57,10 @@ _LIVE_TABLES = {
     "reconciliation": LiveReconciliation,
 }
 
+# The databases of the jobs that read several. Each has its own --<name>-url and --<name>-user.
+_LEDGER_DATABASES = ("left", "right")
+_REPORT_DATABASES = ("credit", "drawdown", "legacy")
+
 _OPTIONS = {
     "data": {"required": True, "help": "folder of input tables"},
     "out": {"required": True, "help": "folder that the job writes to"},
@@ -69,10 +82,24 @@ _OPTIONS = {
     "url": {"required": True, "help": f"JDBC URL; the password is read from {PASSWORD_VARIABLE}"},
     "user": {},
     "ledger": {"choices": reconciliation.LEDGERS, "default": "ledger_right"},
-    "left-url": {"required": True, "help": f"its password is read from {PASSWORD_VARIABLE}_LEFT"},
-    "left-user": {},
-    "right-url": {"required": True, "help": f"its password is read from {PASSWORD_VARIABLE}_RIGHT"},
-    "right-user": {},
+    **{
+        f"{name}-url": {"required": True, "help": f"password in {PASSWORD_VARIABLE}_{name.upper()}"}
+        for name in (*_LEDGER_DATABASES, *_REPORT_DATABASES)
+    },
+    **{f"{name}-user": {} for name in (*_LEDGER_DATABASES, *_REPORT_DATABASES)},
+    "sql": {"required": True, "help": "a SELECT statement in the database's own dialect"},
+    "schema": {"required": True, "help": "its columns, such as 'id bigint, amount decimal(18,2)'"},
+    "split-by": {"required": True, "help": "a number, date or time column"},
+    "tie-breaker": {"help": "a key column, by which a frequent value is spread over ranges"},
+    "ranges": {"type": int, "default": BalancedSplit.ranges},
+    "pulled-from": {"type": datetime.fromisoformat, "help": "by default, from the first pull"},
+    "pulled-before": {"type": datetime.fromisoformat, "required": True},
+    "horizon-hours": {"type": int, "nargs": "+", "default": HORIZON_HOURS},
+    "days-apart": {"type": int, "default": 1},
+    "amount-apart": {"type": Decimal, "default": CENT},
+    "along": {"nargs": "+", "default": search.SEARCH_DIMENSIONS, "metavar": "DIMENSION"},
+    "min-applications": {"type": int, "default": search.MIN_APPLICATIONS},
+    "min-share": {"type": float, "default": search.MIN_SHARE},
     "max-connections": {"type": int, "default": Database.max_connections},
     "name": {"required": True, "choices": all_queries(), "metavar": "QUERY"},
     "save-to": {"help": "new folder for the whole result; without it, the first rows are shown"},
@@ -80,7 +107,8 @@ _OPTIONS = {
 _FOLDERS = ("data", "out")
 _SCOPED = (*_FOLDERS, "days", "products")
 _CONNECTION = ("out", "url", "user", "max-connections")
-_BOTH_LEDGERS = (*_FOLDERS, "left-url", "left-user", "right-url", "right-user", "max-connections")
+_SPAN = ("pulled-from", "pulled-before")
+_SPLIT = ("split-by", "ranges", "tie-breaker")
 
 
 def _scope(args: Namespace) -> Scope:
@@ -92,6 +120,22 @@ def _database(args: Namespace) -> Database:
     return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.max_connections)
 
 
+def _connections(names: Sequence[str]) -> list[str]:
+    return [*(f"{name}-{part}" for name in names for part in ("url", "user")), "max-connections"]
+
+
+def _databases(args: Namespace, names: Sequence[str]) -> list[Database]:
+    return [
+        Database(
+            getattr(args, f"{name}_url"),
+            getattr(args, f"{name}_user"),
+            os.environ.get(f"{PASSWORD_VARIABLE}_{name.upper()}"),
+            args.max_connections,
+        )
+        for name in names
+    ]
+
+
 def _plain_job(job: Callable, options: Sequence[str]) -> tuple[Action, Sequence[str]]:
     """A command for a job that takes the tables, an output folder and possibly a scope."""
 
@@ -116,6 +160,28 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
         export_daily_workbooks(spark, night.report_folder, tabs, night.published_scope())
 
 
+def _apply_pulls(spark: SparkSession, args: Namespace) -> None:
+    """Apply only a span's pulls to the stored records, and write what they changed."""
+    span = Span(args.pulled_from, args.pulled_before)
+    ChangeFeed(spark, args.out).apply(ParquetTables(spark, args.data), span)
+
+
+def _nightly_increment(spark: SparkSession, args: Namespace) -> None:
+    """Apply only a span's pulls, and republish only the days of the report that they change."""
+    span = Span(args.pulled_from, args.pulled_before)
+    IncrementalReport(spark, args.out, args.workbooks).run(ParquetTables(spark, args.data), span)
+
+
+def _database_report(spark: SparkSession, args: Namespace) -> None:
+    """Extract from the three databases and publish the daily report with its Excel workbooks.
+
+    Only the status map is read from the folder of input tables.
+    """
+    sources = ReportSources(*_databases(args, _REPORT_DATABASES), args.ranges)
+    status_map = ParquetTables(spark, args.data)["status_map"]
+    run_database_report(sources, status_map, args.out, _scope(args))
+
+
 def _risk_report(spark: SparkSession, args: Namespace) -> None:
     """Publish the daily risk report, and on request its Excel workbooks."""
     daily_risk.run_daily_risk_report(ParquetTables(spark, args.data), args.out, _scope(args))
@@ -142,6 +208,11 @@ def _process_workbooks(spark: SparkSession, args: Namespace) -> None:
     run_process_workbooks(tables, args.out, args.as_of, max_wait, _scope(args).days)
 
 
+def _wait_curves(spark: SparkSession, args: Namespace) -> None:
+    """Publish how fast cases pass or drop out of each stage, counting those still waiting."""
+    run_wait_curves(ParquetTables(spark, args.data), args.out, args.as_of, args.horizon_hours)
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Reconcile both ledgers up to a cut-off, and publish outcomes, breaks and control totals."""
     tables = ParquetTables(spark, args.data)
@@ -153,14 +224,8 @@ def _reconcile_databases(spark: SparkSession, args: Namespace) -> None:
 
     Only the status map is read from the folder of input tables.
     """
-
-    def database(url: str, user: str | None, side: str) -> Database:
-        password = os.environ.get(f"{PASSWORD_VARIABLE}_{side}")
-        return Database(url, user, password, args.max_connections)
-
     reconciliation.run_database_reconciliation(
-        database(args.left_url, args.left_user, "LEFT"),
-        database(args.right_url, args.right_user, "RIGHT"),
+        *_databases(args, _LEDGER_DATABASES),
         ParquetTables(spark, args.data)["status_map"],
         args.out,
         args.cut_off,
@@ -174,6 +239,19 @@ def _reconciliation_workbooks(spark: SparkSession, args: Namespace) -> None:
     reconciliation.run_reconciliation_workbooks(tables, args.out, _scope(args).days)
 
 
+def _match_leftovers(spark: SparkSession, args: Namespace) -> None:
+    """Pair the ledger entries without a partner by id that are close in day and amount."""
+    ledgers = [ParquetTables(spark, args.data)[name] for name in reconciliation.LEDGERS]
+    matched = match_within_tolerance(*ledgers, args.days_apart, args.amount_apart)
+    write_snapshots({"leftovers": matched}, args.out)
+
+
+def _segment_search(spark: SparkSession, args: Namespace) -> None:
+    """Publish the conversion of every large enough group along any of the given dimensions."""
+    tables = ParquetTables(spark, args.data)
+    search.run_segment_search(tables, args.out, args.along, args.min_applications, args.min_share)
+
+
 def _targets(spark: SparkSession, args: Namespace) -> None:
     """Publish the conversion of whitelisted customers who meet profile criteria."""
     tables = ParquetTables(spark, args.data)
@@ -216,6 +294,12 @@ def _extract_legacy(spark: SparkSession, args: Namespace) -> None:
     databases.run_legacy_extract(spark, _database(args), args.out, statuses)
 
 
+def _extract_query(spark: SparkSession, args: Namespace) -> None:
+    """Have a database run a query, and store its result as read in evenly filled ranges."""
+    split = BalancedSplit(args.split_by, args.ranges, args.tie_breaker)
+    databases.run_query_extract(spark, _database(args), args.sql, args.schema, split, args.out)
+
+
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Start or resume the stream that keeps a live table current.
 
@@ -238,19 +322,29 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
     "nightly": (_nightly, (*_SCOPED, "run-id", "pulled-on", "workbooks")),
+    "nightly-increment": (_nightly_increment, (*_FOLDERS, *_SPAN, "workbooks")),
+    "apply-pulls": (_apply_pulls, (*_FOLDERS, *_SPAN)),
+    "database-report": (_database_report, (*_SCOPED, *_connections(_REPORT_DATABASES), "ranges")),
     "extract-applications": (_extract_applications, _CONNECTION),
     "extract-ledger": (_extract_ledger, (*_CONNECTION, "cut-off", "ledger")),
     "extract-legacy": (_extract_legacy, ("data", *_CONNECTION)),
+    "extract-query": (_extract_query, (*_CONNECTION, "sql", "schema", *_SPLIT)),
     "credit-pull": _plain_job(pulls.run_credit_pull, _SCOPED),
     "drawdown-pull": _plain_job(pulls.run_drawdown_pull, _SCOPED),
     "validate": _plain_job(pulls.run_validation, _FOLDERS),
+    "land": _plain_job(landing.run_counted_landing, _FOLDERS),
     "consolidate": _plain_job(systems.run_consolidation, _FOLDERS),
     "merge": (_merge, (*_FOLDERS, "days")),
     "backfill": (_backfill, (*_FOLDERS, "days")),
     "publish-payouts": _plain_job(restatement.run_first_publication, _SCOPED),
     "restate-payouts": _plain_job(restatement.run_restatement, _SCOPED),
     "reconcile": (_reconcile, (*_FOLDERS, "cut-off", "tolerance")),
-    "reconcile-databases": (_reconcile_databases, (*_BOTH_LEDGERS, "cut-off", "tolerance")),
+    "reconcile-databases": (
+        _reconcile_databases,
+        (*_FOLDERS, *_connections(_LEDGER_DATABASES), "cut-off", "tolerance"),
+    ),
+    "reconcile-checksums": _plain_job(run_checksum_reconciliation, _FOLDERS),
+    "match-leftovers": (_match_leftovers, (*_FOLDERS, "days-apart", "amount-apart")),
     "reconciliation-workbooks": (_reconciliation_workbooks, (*_FOLDERS, "days")),
     "repair-ledgers": _plain_job(run_ledger_repair, _FOLDERS),
     "certified-report": _plain_job(run_certified_report, _SCOPED),
@@ -258,8 +352,11 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
     "detail-report": _plain_job(exports.run_detail_report, _SCOPED),
     "monthly-workbooks": _plain_job(exports.run_monthly_workbooks, _FOLDERS),
     "price-monitor": (_price_monitor, (*_SCOPED, "workbooks")),
+    "repricing-waves": _plain_job(run_repricing_waves, _FOLDERS),
     "process-monitor": (_process_monitor, (*_FOLDERS, "as-of", "max-wait-hours")),
     "process-workbooks": (_process_workbooks, (*_FOLDERS, "as-of", "max-wait-hours", "days")),
+    "wait-curves": (_wait_curves, (*_FOLDERS, "as-of", "horizon-hours")),
+    "segment-search": (_segment_search, (*_FOLDERS, "along", "min-applications", "min-share")),
     "customers": _plain_job(run_customer_master, _FOLDERS),
     "targets": (_targets, (*_FOLDERS, "lists", "criteria", "dims")),
     "applicant-sketches": _plain_job(run_applicant_sketches, _SCOPED),
