@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: archives, filters, deduplication, mixing, packing.
+"""Preparing text for model training: archives, filters, deduplication, mixing, packing, manifests.
 
 The rest of the library does not depend on this package. Besides Spark it needs `tokenizers` and
 `xxhash`.

@@ -65,7 +65,7 @@ def take_off(chances: np.ndarray, sizes: np.ndarray, luck: np.random.Generator)
             outcome, move = _make_room(outcome, own, sizes[unit], theirs, sizes[others])
         else:
             break
-        moved = theirs + move
+        moved = np.clip(theirs + move, 0, 1)
         chances[others] = np.where(abs(moved - moved.round()) < _ROUNDING, moved.round(), moved)
         chances[unit] = outcome
     return chances

@@ -93,7 +93,7 @@ def nearest_neighbours(
     """
 
     def among(length: int) -> DataFrame:
-        index = build_index(_usable(embeddings, length), dimensions=length)
+        index = build_index(embeddings, dimensions=length)
         return search(index, queries, k, calibrate(index, queries, k, target_recall).leaves)
 
     return stack(map(among, _lengths(queries)))

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
-from creditloom.llm import line_dedup
-from creditloom.llm.corpus import document_key
+from creditloom.llm import line_dedup, queries
+from creditloom.llm.corpus import document_key, read_table
 from creditloom.llm.line_dedup import remove_repeated_chunks
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, sample_folder
 
 COLUMNS = ("doc_id", "text", "n_chars", "n_lines_removed", "n_chunks_removed")
 
@@ -113,5 +113,12 @@ def test_the_pipeline_stage_cuts_short_passages_and_drops_short_copies(spark):
     assert left == Counter([(0, "a\nb"), (2, "c"), (4, "a")])
 
 
+def test_the_ready_made_query_on_the_sample(spark):
+    folder = sample_folder("sf0.001")
+    expected = brute_force(read_table(spark, folder, "documents"))
+    assert rows_of(queries.documents_without_repeated_lines(spark, folder), *COLUMNS) == expected
+    assert any(row[-1] for row in expected)
+
+
 def test_no_documents(spark):
     assert remove_repeated_chunks(documents(spark, [])).count() == 0
