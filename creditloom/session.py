@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more than the default of 100 classes, and would compile its own again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 LOCAL_SETTINGS = {
@@ -22,6 +24,10 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # One process needs no per-session class loader, which slows down compiling generated code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Parquet and zip files carry their own checksums; Hadoop's would double the files of a day.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # A batch wants throughput rather than short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
