@@ -39,6 +39,7 @@ from creditloom.session import build_session
 from creditloom.sources.balanced_ranges import BalancedSplit
 from creditloom.sources.bundle import export_daily_workbooks, write_snapshots
 from creditloom.sources.jdbc import Database
+from creditloom.sources.key_index import BLOCK_IDS
 from creditloom.sources.tables import ParquetTables
 from creditloom.streaming.ledgers import LiveReconciliation
 from creditloom.streaming.process import CaseProgress, StageCounts
@@ -94,6 +95,7 @@ _OPTIONS = {
     "ranges": {"type": int, "default": BalancedSplit.ranges},
     "pulled-from": {"type": datetime.fromisoformat, "help": "by default, from the first pull"},
     "pulled-before": {"type": datetime.fromisoformat, "required": True},
+    "block-ids": {"type": int, "default": BLOCK_IDS, "help": "ids per block of the index"},
     "horizon-hours": {"type": int, "nargs": "+", "default": HORIZON_HOURS},
     "days-apart": {"type": int, "default": 1},
     "amount-apart": {"type": Decimal, "default": CENT},
@@ -107,7 +109,7 @@ _OPTIONS = {
 _FOLDERS = ("data", "out")
 _SCOPED = (*_FOLDERS, "days", "products")
 _CONNECTION = ("out", "url", "user", "max-connections")
-_SPAN = ("pulled-from", "pulled-before")
+_SPAN = ("pulled-from", "pulled-before", "block-ids")
 _SPLIT = ("split-by", "ranges", "tie-breaker")
 
 
@@ -163,13 +165,19 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 def _apply_pulls(spark: SparkSession, args: Namespace) -> None:
     """Apply only a span's pulls to the stored records, and write what they changed."""
     span = Span(args.pulled_from, args.pulled_before)
-    ChangeFeed(spark, args.out).apply(ParquetTables(spark, args.data), span)
+    ChangeFeed(spark, args.out, args.block_ids).apply(ParquetTables(spark, args.data), span)
 
 
 def _nightly_increment(spark: SparkSession, args: Namespace) -> None:
     """Apply only a span's pulls, and republish only the days of the report that they change."""
     span = Span(args.pulled_from, args.pulled_before)
-    IncrementalReport(spark, args.out, args.workbooks).run(ParquetTables(spark, args.data), span)
+    report = IncrementalReport(spark, args.out, args.workbooks, args.block_ids)
+    report.run(ParquetTables(spark, args.data), span)
+
+
+def _compact_indexes(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the id indexes of a folder of applied pulls in few files; do so every few months."""
+    ChangeFeed(spark, args.out, args.block_ids).compact_indexes()
 
 
 def _database_report(spark: SparkSession, args: Namespace) -> None:
@@ -324,6 +332,7 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
     "nightly": (_nightly, (*_SCOPED, "run-id", "pulled-on", "workbooks")),
     "nightly-increment": (_nightly_increment, (*_FOLDERS, *_SPAN, "workbooks")),
     "apply-pulls": (_apply_pulls, (*_FOLDERS, *_SPAN)),
+    "compact-indexes": (_compact_indexes, ("out", "block-ids")),
     "database-report": (_database_report, (*_SCOPED, *_connections(_REPORT_DATABASES), "ranges")),
     "extract-applications": (_extract_applications, _CONNECTION),
     "extract-ledger": (_extract_ledger, (*_CONNECTION, "cut-off", "ledger")),

@@ -37,7 +37,7 @@ from creditloom.runtime import materialize, run_together
 from creditloom.scope import Scope
 from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.journal import Journal
-from creditloom.sources.key_index import KeyIndex
+from creditloom.sources.key_index import BLOCK_IDS, KeyIndex
 from creditloom.sources.tables import Tables
 from creditloom.sources.versioned_table import VersionedTable
 
@@ -47,6 +47,7 @@ STATES = (STORED, QUARANTINED, WAITING, DELETED)
 FEED_NAMES = {APPLICATIONS: "CREDIT", DRAWDOWNS: "DRAWDOWN"}
 
 _PLANNED, _APPLIED = "planned-", "applied-"
+_REINDEXING, _REINDEXED = "reindexing-", "reindexed-"
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,11 @@ class FeedRecords:
     `state`, by the day they were pulled on, since their own day may be unreadable.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feed: Feed):
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed, block_ids: int):
         self.feed = feed
         self.stored = DailyTable(spark, f"{folder}/stored", feed.day)
         self.set_aside = DailyTable(spark, f"{folder}/set_aside", "pulled_on")
-        self.index = KeyIndex(spark, f"{folder}/index", feed.key)
+        self.index = KeyIndex(spark, f"{folder}/index", feed.key, block_ids)
         # A drawdown's entry also has what its application's figures need.
         links = [APPLICATIONS.key, "status"] if feed is DRAWDOWNS else []
         self._entry = [*VERSION_ORDER, "state", feed.day, "amount", "pulled_on", *links]
@@ -130,17 +131,26 @@ class FeedRecords:
             partial(self.index.add, entries),
         )
 
+    def reindex(self) -> None:
+        """Rebuild the index from the records, with one entry each."""
+        stored = self.stored.read().withColumn("state", F.lit(STORED))
+        records = stack([stored, self.set_aside.read()])
+        self.index.refile(records.select(self.feed.key, *self._entry))
+
     def _as_previous(self) -> Column:
         return F.struct(*self._entry).alias("previous")
 
 
 class ChangeFeed:
-    """The records of both feeds in a folder, and what each run did to them. One run at a time."""
+    """The records of both feeds in a folder, and what each run did to them. One run at a time.
+
+    `block_ids` is as for `KeyIndex`, and must stay the same for a folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, block_ids: int = BLOCK_IDS):
         self._spark, self._folder = spark, folder
-        self.applications = FeedRecords(spark, f"{folder}/applications", APPLICATIONS)
-        self.drawdowns = FeedRecords(spark, f"{folder}/drawdowns", DRAWDOWNS)
+        self.applications = FeedRecords(spark, f"{folder}/applications", APPLICATIONS, block_ids)
+        self.drawdowns = FeedRecords(spark, f"{folder}/drawdowns", DRAWDOWNS, block_ids)
         self._waiting = VersionedTable(spark, f"{folder}/drawdowns/waiting")
         self._journal = Journal(spark, f"{folder}/journal")
 
@@ -149,16 +159,22 @@ class ChangeFeed:
 
         Of the `tables` it reads the span's raw rows, and the ids of `credit_application`.
         """
-        self._finish_planned_runs()
-        if span.name not in self._runs(_PLANNED):
+        self._finish_what_was_begun()
+        if span.name not in self._recorded(_PLANNED):
             self._per_feed(partial(self._plan, tables, span))
             self._journal.record(_PLANNED + span.name)
-            self._finish_planned_runs()
+            self._finish_what_was_begun()
         return self.runs().index(span.name) + 1
 
+    def compact_indexes(self) -> None:
+        """Shed the entries of old versions and the small files that runs add. Reads all records."""
+        self._finish_what_was_begun()
+        self._journal.record(f"{_REINDEXING}{len(self._recorded(_REINDEXING))}")
+        self._finish_what_was_begun()
+
     def runs(self) -> list[str]:
         """The names of the finished runs' spans, oldest first."""
-        return self._runs(_APPLIED)
+        return self._recorded(_APPLIED)
 
     def moves(self, run: str, feed: Feed) -> DataFrame:
         """The records that a run put somewhere, each with its `state` and its `previous` entry."""
@@ -175,7 +191,7 @@ class ChangeFeed:
         """Per run and feed, the `write_counted` lines of its moves: one per state and per rule."""
         return self._of_all_runs("controls")
 
-    def _runs(self, stage: str) -> list[str]:
+    def _recorded(self, stage: str) -> list[str]:
         steps = self._journal.steps()
         return [step.removeprefix(stage) for step in steps if step.startswith(stage)]
 
@@ -235,8 +251,11 @@ class ChangeFeed:
         found += [index.find(named).select(key)] if index.exists() else []
         return materialize(stack(found).distinct(), "known")
 
-    def _finish_planned_runs(self) -> None:
-        for run in self._runs(_PLANNED)[len(self.runs()) :]:
+    def _finish_what_was_begun(self) -> None:
+        for turn in self._recorded(_REINDEXING)[len(self._recorded(_REINDEXED)) :]:
+            self._per_feed(FeedRecords.reindex)
+            self._journal.record(_REINDEXED + turn)
+        for run in self._recorded(_PLANNED)[len(self.runs()) :]:
             self._per_feed(partial(self._carry_out, run))
             self._journal.record(_APPLIED + run)
 

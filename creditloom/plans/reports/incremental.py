@@ -22,18 +22,20 @@ from creditloom.scope import Scope
 from creditloom.sources.bundle import export_daily_workbooks, write_report_bundle
 from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.journal import Journal
-from creditloom.sources.key_index import KeyIndex
+from creditloom.sources.key_index import BLOCK_IDS, KeyIndex
 from creditloom.sources.tables import Tables
 
 
 class IncrementalReport:
     """The sheets of a full `NightlyRun` over all pulls so far, and on request their `workbooks`."""
 
-    def __init__(self, spark: SparkSession, out: str, workbooks: bool = False):
+    def __init__(
+        self, spark: SparkSession, out: str, workbooks: bool = False, block_ids: int = BLOCK_IDS
+    ):
         self._spark, self._workbooks = spark, workbooks
         self.report_folder = f"{out}/report"
-        self.records = ChangeFeed(spark, f"{out}/records")
-        self._draws_of = KeyIndex(spark, f"{out}/drawdowns_by_application", APPLICATIONS.key)
+        self.records = ChangeFeed(spark, f"{out}/records", block_ids)
+        self._draws_of = KeyIndex(spark, f"{out}/draws_by_application", APPLICATIONS.key, block_ids)
         self._published = Journal(spark, f"{out}/published")
 
     def run(self, tables: Tables, span: Span) -> Scope:

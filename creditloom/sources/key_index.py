@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.joins import with_keys
 from creditloom.sources.files import TABLE_FILE, Folder
 
+BLOCK_IDS = 2**16
+
 _SHELF = "shelf"
 
 
 class KeyIndex:
-    """Narrow entries about whole-number keys, as partitioned Parquet that is only ever added to.
+    """Narrow entries about whole-number keys, as partitioned Parquet.
 
     Blocks of `block_ids` consecutive keys are dealt in turn to a fixed number of `shelves`, each a
-    folder. Ids mostly rise with time, so one night's ids lie on few shelves. A key may have any
-    number of entries, and adding one again does no harm, so a stopped write is simply repeated.
+    folder. Ids mostly rise with time, so one night's ids lie on few shelves if a block has about as
+    many. A key may have any number of entries, and adding one again does no harm, so a stopped
+    write is simply repeated.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, block_ids: int = 2**16, shelves: int = 1024
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        block_ids: int = BLOCK_IDS,
+        shelves: int = 1024,
     ):
         self._folder = Folder(spark, path)
         self._key, self._block_ids, self._shelves = key, block_ids, shelves
@@ -31,11 +39,18 @@ class KeyIndex:
 
     def add(self, entries: DataFrame) -> None:
         """File further entries. Those already there are neither read nor rewritten."""
+        self._writer(entries).parquet(self._folder.path, "append")
+
+    def refile(self, entries: DataFrame) -> None:
+        """Make the `entries` all that their shelves hold. After a stop, do it again before use."""
+        writer = self._writer(entries).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, "overwrite")
+
+    def _writer(self, entries: DataFrame) -> DataFrameWriter:
         layout = {"key": self._key, "block_ids": self._block_ids, "shelves": self._shelves}
         self._folder.claim_for_table(entries.schema, **layout)
         shelved = entries.withColumn(_SHELF, self._shelf()).hint("rebalance", _SHELF)
-        in_order = shelved.sortWithinPartitions(_SHELF, self._key)
-        in_order.write.partitionBy(_SHELF).parquet(self._folder.path, "append")
+        return shelved.sortWithinPartitions(_SHELF, self._key).write.partitionBy(_SHELF)
 
     def find(self, keys: DataFrame) -> DataFrame:
         """All entries of the stored `keys`. Only their shelves are opened, within their range."""

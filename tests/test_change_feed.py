@@ -1,11 +1,13 @@
 """Night after night, the change feed reads only what is new and ends where one full load would."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.cli import main
 from creditloom.operators.cleaning import validation_summary
 from creditloom.plans.ingest.change_feed import ChangeFeed, Span
 from creditloom.plans.ingest.landing import run_counted_landing
@@ -126,6 +128,21 @@ def test_replaying_a_night_starts_no_job(spark, tables, nights):
     assert scans == []
 
 
+def test_a_compaction_that_was_stopped_is_finished_before_the_next_run(
+    spark, tables, nights, out, monkeypatch
+):
+    shutil.copytree(Path(nights[0].report_folder).with_name("records"), out)
+    store, ids = ChangeFeed(spark, out), spark.range(10).toDF("drawdown_id")
+    current = rows_of(store.drawdowns.current(ids))
+    assert store.drawdowns.index.find(ids).count() > current.total()
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(KeyIndex, "refile", lambda *_: 1 / 0)
+        main(["compact-indexes", "--out", out])
+    span = ["--pulled-from", FIRST, "--pulled-before", SECOND]
+    main(["apply-pulls", "--data", tables.folder, "--out", out, *span])
+    assert rows_of(store.drawdowns.index.find(ids)) == current and len(store.runs()) == 3
+
+
 def test_one_full_load_leaves_the_same_records(spark, tables, nights, out):
     store = ChangeFeed(spark, out)
     store.apply(tables, Span())
