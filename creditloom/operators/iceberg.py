@@ -61,6 +61,22 @@ def iceberg_cube(
         found.append(large_groups(_candidates(cells, dims, levels, found[-1])))
 
 
+def with_parents(groups: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Each group of an `iceberg_cube` once per dimension that it has, with the `parent` without it.
+
+    That is a struct of the parent's figures. A parent is at least as large, so it is never missing.
+    """
+    level, bit = F.col("total_level"), F.col("_bit")
+    figures = F.struct(*groups.drop("total_level", *dims).columns).alias("parent")
+    parents = groups.select(F.struct(level, *dims).alias("_parent"), figures)
+    children = (
+        groups.withColumn("_bit", F.explode(F.lit([2**place for place in range(len(dims))])))
+        .where(level.bitwiseAND(bit) == 0)
+        .withColumn("_parent", F.struct(*_group(dims, level + bit)))
+    )
+    return lookup(children, parents, ["_parent"], dims, how="inner").drop("_bit", "_parent")
+
+
 def _group(dims: Sequence[str], level: Column) -> list[Column]:
     """A cell's group at a level: the dimensions whose bit is set there are blanked."""
     kept = [

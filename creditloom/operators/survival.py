@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import mark_ratio
+from creditloom.functions.numbers import mark_ratio, safe_ratio
+from creditloom.operators.calendar import day_frame
 
 # A share that is exactly a half must count as reaching it, despite rounding along the curve.
 _ROUNDING = 1e-9
@@ -61,3 +62,48 @@ def share_by(share: str, duration: str, horizon: int) -> Column:
 def time_to(share: str, duration: str, fraction: float) -> Column:
     """Aggregate over a curve: the first `duration` at which `share` reaches `fraction`, or null."""
     return F.min(F.when(F.col(share) > fraction - _ROUNDING, F.col(duration)))
+
+
+def expected_endings(
+    waits: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    duration: str,
+    has_ended: Column,
+    baseline_days: int,
+) -> DataFrame:
+    """Per series and `day`: the waits that `ended`, and the number `expected` at the earlier pace.
+
+    Durations fall into bands that double in width. A band's pace is its endings per unit of time
+    that the waits of the `baseline_days` before spent in it (Breslow and Day, 1987), and a day is
+    expected to end that many for the time that its own waits spent there. So a wait counts for as
+    long as it was seen, however it ended. Bands that no earlier wait got to are left out.
+    """
+    band, last_band = F.col("_band"), F.col("_last_band")
+    width = F.call_function("shiftleft", F.lit(1).cast("bigint"), band)
+    units = F.col(duration) + 1
+    spent = F.when(band < last_band, F.col("_waits") * width).otherwise(
+        F.col("_units") - F.col("_waits") * (width - 1)
+    )
+    before = day_frame([*keys, band], day, -baseline_days, -1)
+    pace = safe_ratio(F.sum("_ended").over(before), F.sum("_spent").over(before))
+    return (
+        waits.groupBy(*keys, day, (F.length(F.bin(units)) - 1).alias("_last_band"))
+        .agg(
+            F.count("*").alias("_waits"),
+            F.sum(units).alias("_units"),
+            F.count_if(has_ended).alias("_ended"),
+        )
+        .withColumn("_band", F.explode(F.sequence(F.lit(0), last_band)))
+        .groupBy(*keys, day, band)
+        .agg(
+            F.sum(spent).alias("_spent"),
+            F.sum(F.when(band == last_band, F.col("_ended")).otherwise(0)).alias("_ended"),
+        )
+        .withColumn("_pace", pace)
+        .groupBy(day, *keys)
+        .agg(
+            F.sum(F.when(F.col("_pace").isNotNull(), F.col("_ended")).otherwise(0)).alias("ended"),
+            F.sum(F.col("_pace") * F.col("_spent")).alias("expected"),
+        )
+    )

@@ -62,6 +62,11 @@ def stage_wait_curves(
     return waits.at_horizons(curves, horizon_hours)
 
 
+def stage_pace_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Days on which a stage ran slower or faster than in the weeks before, open cases included."""
+    return waits.pace_alerts(waits.stage_waits(_events(spark, data_dir), as_of))
+
+
 def stuck_cases(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, max_wait: timedelta = MAX_WAIT
 ) -> DataFrame:

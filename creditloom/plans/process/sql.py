@@ -122,7 +122,7 @@ FROM (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY case_id ORDER BY t
 GROUP BY case_id, burst
 HAVING errors >= 3"""
 
-STAGE_WAIT_CURVES = f"""{_reached(_AS_OF)},
+_WAITS = f"""{_reached(_AS_OF)},
 ends AS (
     SELECT r.reached_at AS started_at, ['REVIEW', 'SIGN', 'DISBURSE'][r.stage_no] AS stage,
            n.reached_at AS passed_at,
@@ -134,7 +134,9 @@ waits AS (
     SELECT started_at::DATE AS start_date, stage, least(passed_at, closed_at, {_AS_OF}) AS ended_at,
            {_seconds("started_at", "ended_at")} AS waited,
            CASE ended_at WHEN passed_at THEN 1 WHEN closed_at THEN 2 ELSE 3 END AS ending
-    FROM ends),
+    FROM ends)"""
+
+STAGE_WAIT_CURVES = f"""{_WAITS},
 -- One wait at a time, the censored last in a tie, which gives the same curves as all at once.
 queued AS (
     SELECT *, row_number() OVER (
@@ -156,3 +158,22 @@ SELECT start_date, stage, horizon_hours, count(*) AS cases,
        min(waited) FILTER (passed_share > 0.499999999) AS median_seconds
 FROM (SELECT *, unnest([1, 6, 24, 48, 168, 336]) AS horizon_hours FROM curves)
 GROUP BY start_date, stage, horizon_hours"""
+
+STAGE_PACE_ALERTS = f"""{_WAITS},
+banded AS (
+    SELECT start_date, stage, first_second,
+           sum(least(waited, 2 * first_second) - first_second + 1) AS spent,
+           count(*) FILTER (ending = 1 AND waited <= 2 * first_second) AS passed
+    FROM waits JOIN (SELECT (1::BIGINT << n) - 1 AS first_second FROM range(40) powers (n))
+        ON waited >= first_second
+    GROUP BY ALL),
+paced AS (
+    SELECT *, (SELECT sum(passed) / sum(spent) FROM banded b
+               WHERE b.stage = d.stage AND b.first_second = d.first_second
+                     AND d.start_date - b.start_date BETWEEN 1 AND 28) AS per_second
+    FROM banded d)
+SELECT start_date, stage, sum(if(per_second IS NULL, 0, passed))::BIGINT AS reached,
+       sum(per_second * spent) AS expected, {quotient("reached", "expected")} AS pace,
+       {quotient("reached - expected", "sqrt(expected)")} AS z_score,
+       if(abs(z_score) > 3.09, if(z_score > 0, 'FAST', 'SLOW'), 'NONE') AS alert
+FROM paced GROUP BY start_date, stage"""

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from creditloom.domain import CLOSE, STAGES
 from creditloom.functions.columns import first_that_applies
 from creditloom.functions.dates import day_of, elapsed, wall_clock
-from creditloom.functions.numbers import mark_ratio
+from creditloom.functions.numbers import mark_ratio, safe_ratio
+from creditloom.operators.calendar import ALERT_Z_SCORE
 from creditloom.operators.funnel import reach_times
-from creditloom.operators.survival import cumulative_incidence, share_by, time_to
+from creditloom.operators.survival import cumulative_incidence, expected_endings, share_by, time_to
 from creditloom.plans.process.stages import events_until
+from creditloom.runtime import cached
 from creditloom.sources.bundle import write_snapshots
 from creditloom.sources.tables import Tables
 
@@ -101,11 +103,33 @@ def at_horizons(curves: DataFrame, horizon_hours: Sequence[int] = HORIZON_HOURS)
     )
 
 
+def pace_alerts(
+    waits: DataFrame, baseline_days: int = 28, threshold: float = ALERT_Z_SCORE
+) -> DataFrame:
+    """Per day and awaited stage: whether its waits pass SLOW or FAST against the days before.
+
+    `pace` is the cases that `reached` the stage over the number `expected` for the time that they
+    have waited. An open case counts too, so a stall shows on its first day, before any stuck case
+    has finished and spoilt a median.
+    """
+    has_passed, z_score = F.col("ending") == REACHED, F.col("z_score")
+    alert = first_that_applies({"FAST": z_score > threshold, "SLOW": z_score < -threshold}, "NONE")
+    return (
+        expected_endings(waits, ["stage"], "start_date", "seconds", has_passed, baseline_days)
+        .withColumnRenamed("ended", "reached")
+        .withColumn("pace", safe_ratio("reached", "expected"))
+        .withColumn("z_score", safe_ratio(F.col("reached") - F.col("expected"), F.sqrt("expected")))
+        .withColumn("alert", alert)
+    )
+
+
 def run_wait_curves(
     tables: Tables, out: str, as_of: datetime, horizon_hours: Sequence[int] = HORIZON_HOURS
 ) -> dict[str, DataFrame]:
-    """Publish the whole `curves` and their `horizons` as of a time; return them by name."""
-    folder, waits = f"{out}/{as_of:%Y%m%dT%H%M%S}", stage_waits(tables["process_event"], as_of)
-    written = write_snapshots({"curves": wait_curves(waits)}, folder)
+    """Publish the whole `curves`, their `horizons` and the `pace_alerts`; return them by name."""
+    folder = f"{out}/{as_of:%Y%m%dT%H%M%S}"
+    with cached(stage_waits(tables["process_event"], as_of).drop("case_id")) as waits:
+        sheets = {"curves": wait_curves(waits), "pace_alerts": pace_alerts(waits)}
+        written = write_snapshots(sheets, folder)
     horizons = at_horizons(written["curves"], horizon_hours)
     return written | write_snapshots({"horizons": horizons}, folder)

@@ -145,3 +145,9 @@ def segment_search(
     """Every large enough group along any of eight dimensions, against the whole book."""
     applications = search.described_applications(ParquetTables(spark, data_dir))
     return search.search_segments(applications, dims, min_applications, min_share)
+
+
+def standout_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that convert better or worse than chance and any coarser group explain."""
+    out = scratch_folder(spark, "segment-search")
+    return search.run_segment_search(ParquetTables(spark, data_dir), out)["standouts"]

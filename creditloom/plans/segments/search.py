@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from creditloom.domain import is_approved
 from creditloom.functions.dates import month_of
 from creditloom.functions.numbers import ratio, safe_ratio
-from creditloom.operators.iceberg import iceberg_cube
+from creditloom.operators.iceberg import iceberg_cube, with_parents
 from creditloom.plans.metrics.conversion import link_drawdowns
 from creditloom.plans.metrics.summaries import approval_rate
 from creditloom.plans.segments.profiles import with_risk_tier
 from creditloom.plans.segments.whitelists import match_whitelist
+from creditloom.sources.bundle import write_snapshots
 from creditloom.sources.tables import Tables
-from creditloom.sources.versioned_table import VersionedTable
 
 SEARCH_DIMENSIONS = (
     *("product", "channel", "month_start", "risk_tier"),
@@ -57,13 +58,35 @@ def search_segments(
     return rated.withColumn("lift", safe_ratio("overall_rate", whole_book.scalar()))
 
 
+def standout_segments(
+    segments: DataFrame, dims: Sequence[str] = SEARCH_DIMENSIONS, error_rate: float = 0.05
+) -> DataFrame:
+    """The few of the `search_segments` whose conversion no coarser group explains.
+
+    A strong tier makes thousands of its subgroups look strong. So a group is held against the rest
+    of each of its parents, and stands out only if it departs from them all in one direction. Its
+    `z_score` is the least of those departures. The bar rises with the number of groups searched,
+    so that by the normal approximation chance alone lists any with at most the `error_rate`.
+    """
+    parent, size = F.col("parent"), F.col("applications")
+    expected = size * parent.overall_rate
+    variance = expected * (1 - parent.overall_rate) * (1 - size / parent.applications)
+    departure = F.coalesce(safe_ratio(F.col("drawn") - expected, F.sqrt(variance)), F.lit(0.0))
+    least = F.greatest(F.min(departure), F.lit(0.0)) + F.least(F.max(departure), F.lit(0.0))
+    bar = math.sqrt(2 * math.log(max(segments.count(), 1) / error_rate))
+    scored = with_parents(segments, dims).groupBy(*segments.columns).agg(least.alias("z_score"))
+    return scored.where(F.abs("z_score") > bar)
+
+
 def run_segment_search(
     tables: Tables,
     out: str,
     dims: Sequence[str] = SEARCH_DIMENSIONS,
     min_applications: int = MIN_APPLICATIONS,
     min_share: float = MIN_SHARE,
-) -> DataFrame:
-    """Replace the table `segments` with the result of `search_segments`, and return it."""
+) -> dict[str, DataFrame]:
+    """Publish all large enough `segments` and the `standouts` among them; return both by name."""
     found = search_segments(described_applications(tables), dims, min_applications, min_share)
-    return VersionedTable(found.sparkSession, f"{out}/segments").replace(found)
+    written = write_snapshots({"segments": found}, out)
+    standouts = standout_segments(written["segments"], dims)
+    return written | write_snapshots({"standouts": standouts}, out)

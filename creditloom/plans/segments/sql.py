@@ -173,3 +173,22 @@ SELECT *, approved / applications AS approval_rate, drawn / applications AS over
                        WHERE total_level = 255) AS lift
 FROM full_cube
 WHERE applications >= 20 AND 1000 * applications >= (SELECT count(*) FROM described)"""
+
+_BITS = {name: 128 >> place for place, name in enumerate(_SEARCHED.split(", "))}
+_IS_PARENT = " AND ".join(
+    f"p.{name} IS NOT DISTINCT FROM if(dropped = {bit}, NULL, c.{name})"
+    for name, bit in _BITS.items()
+)
+
+STANDOUT_SEGMENTS = f"""
+WITH segments AS ({LARGE_SEGMENTS}),
+against_the_rest AS (
+    SELECT c.* EXCLUDE (dropped), nullif(p.applications - c.applications, 0) AS rest,
+           coalesce((c.overall_rate - (p.drawn - c.drawn) / rest) / nullif(sqrt(
+               p.overall_rate * (1 - p.overall_rate) * (1 / c.applications + 1 / rest)), 0), 0) AS z
+    FROM (SELECT *, unnest({list(_BITS.values())}) AS dropped FROM segments) c
+    JOIN segments p ON p.total_level = c.total_level + dropped AND {_IS_PARENT}
+    WHERE c.total_level & dropped = 0)
+SELECT * EXCLUDE (rest, z), arg_min(z, abs(z)) AS z_score
+FROM against_the_rest GROUP BY ALL
+HAVING min(z) * max(z) > 0 AND min(z * z) > 2 * ln((SELECT count(*) FROM segments) / 0.05)"""

@@ -16,6 +16,7 @@ from creditloom.operators.changepoints import number_periods
 from creditloom.plans.metrics.cohorts import repeat_borrowing_cohorts
 from creditloom.plans.pricing import queries as pricing
 from creditloom.plans.process import waits
+from creditloom.plans.segments.search import search_segments, standout_segments
 from creditloom.plans.sql_fragments import PRICE_CHANGES, RISK_TIER, TIERED_PROFILES
 from tests.records import drawdowns
 from tests.support import assert_rows, duck, frame, rows_of, sample_folder, table
@@ -70,6 +71,19 @@ def test_how_waits_end_on_ties_and_after_an_early_close(spark):
     )
 
 
+def test_a_stall_is_flagged_before_any_stalled_case_has_finished(spark, out):
+    usual = [[("APPLY", 24 * day), ("REVIEW", 24 * day + 1)] for day in range(3) for _ in range(40)]
+    stalled = [[("APPLY", 72), ("REVIEW", 73 if n < 5 else 99)] for n in range(40)]
+    log = {"process_event": log_of(spark, *usual, *stalled)}
+    sheets = waits.run_wait_curves(log, out, START + timedelta(hours=75), [24])
+    alerts = sorted(sheets["pace_alerts"].where("stage = 'REVIEW'").collect())
+    assert [row.alert for row in alerts] == ["NONE", "NONE", "NONE", "SLOW"]
+    # An hour lies in the band of seconds 2047 to 4094. A usual wait spends 1554 of its 2048 there.
+    assert [row.expected for row in alerts[1:]] == pytest.approx([40, 40, 5 + 35 * 2048 / 1554])
+    last_day = sheets["horizons"].where("stage = 'REVIEW' AND open_cases > 0")
+    assert_rows(last_day, [("2024-03-04", "REVIEW", 24, 40, 35, 0.125, 0.0, None)])
+
+
 def period_cost(days, all_trials):
     trials, successes = (sum(day[n] for day in days) for n in (0, 1))
     counts = (successes, trials - successes)
@@ -166,6 +180,17 @@ def test_an_iceberg_that_is_the_whole_cube_or_nothing(facts):
     assert iceberg.iceberg_cube(facts, DIMS, [], min_rows=3001).collect() == []
 
 
+def test_only_the_coarsest_groups_that_explain_a_difference_stand_out(spark):
+    # Four in five draw where a is 0, and one in five elsewhere. b is noise, and c only copies a.
+    rows = [(n % 3, n % 2, n % 3, "APPROVED", int(n % 5 < (1 if n % 3 else 4))) for n in range(900)]
+    described = frame(spark, "a int, b int, c int, status string, draws int", rows)
+    standouts = standout_segments(search_segments(described, DIMS[:3]), DIMS[:3])
+    assert_rows(
+        standouts.where("z_score > 0").select(*DIMS[:3], "lift"),
+        [(0, None, None, 2.0), (None, None, 0, 2.0)],
+    )
+
+
 def test_cohorts_by_hand(spark):
     payouts = drawdowns(
         spark,
