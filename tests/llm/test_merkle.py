@@ -52,6 +52,7 @@ def test_a_lone_leaf_is_its_own_root(spark):
 def test_verification_singles_out_changed_moved_and_missing_rows(spark):
     rows = [(n, f"text {n}", "en", "ab"[n % 2]) for n in range(40)]
     manifest = build_manifest(documents(spark, rows))
+    # This tampering is made up for the test.
     changed, moved = (0, "Text 0", "en", "a"), (1, "text 1", "en", "a")
     verified = manifest.verify(documents(spark, [changed, moved, *rows[3:]]))
     proofs = {row[0]: proof for row, *_, proof in plain.manifest(rows)}
