@@ -11,6 +11,7 @@ Carrying them out can be repeated safely, so a stopped run is finished from ther
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -47,7 +48,6 @@ STATES = (STORED, QUARANTINED, WAITING, DELETED)
 FEED_NAMES = {APPLICATIONS: "CREDIT", DRAWDOWNS: "DRAWDOWN"}
 
 _PLANNED, _APPLIED = "planned-", "applied-"
-_REINDEXING, _REINDEXED = "reindexing-", "reindexed-"
 
 
 @dataclass(frozen=True)
@@ -85,11 +85,17 @@ class FeedRecords:
         self.feed = feed
         self.stored = DailyTable(spark, f"{folder}/stored", feed.day)
         self.set_aside = DailyTable(spark, f"{folder}/set_aside", "pulled_on")
-        self.index = KeyIndex(spark, f"{folder}/index", feed.key, block_ids)
+        self._spark, self._indexes, self._block_ids = spark, f"{folder}/indexes", block_ids
+        self._rebuilt = Journal(spark, f"{folder}/indexes/_journal")
         # A drawdown's entry also has what its application's figures need.
         links = [APPLICATIONS.key, "status"] if feed is DRAWDOWNS else []
         self._entry = [*VERSION_ORDER, "state", feed.day, "amount", "pulled_on", *links]
 
+    @property
+    def index(self) -> KeyIndex:
+        """The index in use. Any other folder under `indexes` is left to a retention policy."""
+        return self._index_named(next(reversed(self._rebuilt.steps()), "first"))
+
     def current(self, keys: DataFrame) -> DataFrame:
         """The indexed version, state, day and amount of the records with the stored `keys`."""
         # A release gives the same version a second entry.
@@ -132,10 +138,15 @@ class FeedRecords:
         )
 
     def reindex(self) -> None:
-        """Rebuild the index from the records, with one entry each."""
+        """Build a new index from the records, with one entry each, and use it once complete."""
         stored = self.stored.read().withColumn("state", F.lit(STORED))
         records = stack([stored, self.set_aside.read()])
-        self.index.refile(records.select(self.feed.key, *self._entry))
+        name = uuid.uuid4().hex[:16]
+        self._index_named(name).add(records.select(self.feed.key, *self._entry))
+        self._rebuilt.record(name)
+
+    def _index_named(self, name: str) -> KeyIndex:
+        return KeyIndex(self._spark, f"{self._indexes}/{name}", self.feed.key, self._block_ids)
 
     def _as_previous(self) -> Column:
         return F.struct(*self._entry).alias("previous")
@@ -159,18 +170,17 @@ class ChangeFeed:
 
         Of the `tables` it reads the span's raw rows, and the ids of `credit_application`.
         """
-        self._finish_what_was_begun()
+        self._finish_planned_runs()
         if span.name not in self._recorded(_PLANNED):
             self._per_feed(partial(self._plan, tables, span))
             self._journal.record(_PLANNED + span.name)
-            self._finish_what_was_begun()
+            self._finish_planned_runs()
         return self.runs().index(span.name) + 1
 
     def compact_indexes(self) -> None:
         """Shed the entries of old versions and the small files that runs add. Reads all records."""
-        self._finish_what_was_begun()
-        self._journal.record(f"{_REINDEXING}{len(self._recorded(_REINDEXING))}")
-        self._finish_what_was_begun()
+        self._finish_planned_runs()
+        self._per_feed(FeedRecords.reindex)
 
     def runs(self) -> list[str]:
         """The names of the finished runs' spans, oldest first."""
@@ -251,10 +261,7 @@ class ChangeFeed:
         found += [index.find(named).select(key)] if index.exists() else []
         return materialize(stack(found).distinct(), "known")
 
-    def _finish_what_was_begun(self) -> None:
-        for turn in self._recorded(_REINDEXING)[len(self._recorded(_REINDEXED)) :]:
-            self._per_feed(FeedRecords.reindex)
-            self._journal.record(_REINDEXED + turn)
+    def _finish_planned_runs(self) -> None:
         for run in self._recorded(_PLANNED)[len(self.runs()) :]:
             self._per_feed(partial(self._carry_out, run))
             self._journal.record(_APPLIED + run)

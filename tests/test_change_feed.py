@@ -128,19 +128,16 @@ def test_replaying_a_night_starts_no_job(spark, tables, nights):
     assert scans == []
 
 
-def test_a_compaction_that_was_stopped_is_finished_before_the_next_run(
-    spark, tables, nights, out, monkeypatch
-):
+def test_a_compacted_index_has_just_the_current_entries(spark, tables, nights, out):
     shutil.copytree(Path(nights[0].report_folder).with_name("records"), out)
     store, ids = ChangeFeed(spark, out), spark.range(10).toDF("drawdown_id")
     current = rows_of(store.drawdowns.current(ids))
     assert store.drawdowns.index.find(ids).count() > current.total()
-    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(KeyIndex, "refile", lambda *_: 1 / 0)
-        main(["compact-indexes", "--out", out])
-    span = ["--pulled-from", FIRST, "--pulled-before", SECOND]
-    main(["apply-pulls", "--data", tables.folder, "--out", out, *span])
-    assert rows_of(store.drawdowns.index.find(ids)) == current and len(store.runs()) == 3
+    main(["compact-indexes", "--out", out])
+    # A span that overlaps the nights brings nothing new.
+    main(["apply-pulls", "--data", tables.folder, "--out", out, "--pulled-before", THIRD])
+    assert rows_of(store.drawdowns.index.find(ids)) == current
+    assert len(store.runs()) == 4 and store.changes().where("run_no = 4").isEmpty()
 
 
 def test_one_full_load_leaves_the_same_records(spark, tables, nights, out):

@@ -56,6 +56,21 @@ def test_one_command_goes_from_both_databases_to_the_reconciliation(spark, awkwa
     assert list(outcomes.groupBy().sum("left_rows", "right_rows").first()) == in_time
 
 
+@pytest.mark.parametrize(
+    "command, table, column, values",
+    [
+        ("wait-curves --as-of 2024-05-01 --horizon-hours 2 9", "horizons", "horizon_hours", {2, 9}),
+        ("segment-search --along product --min-applications 1", "segments", "total_level", {0, 1}),
+        ("match-leftovers --days-apart 0 --amount-apart 0", "leftovers", "group_cost", {0}),
+    ],
+    ids=["wait-curves", "segment-search", "match-leftovers"],
+)
+def test_an_analysis_takes_its_settings(spark, awkward_folder, out, command, table, column, values):
+    main([*command.split(), "--data", awkward_folder, "--out", out])
+    written = VersionedTable(spark, f"{out}/{table}").read()
+    assert {value for (value,) in rows_of(written, column)} == values
+
+
 def test_a_query_result_can_be_saved(spark, awkward_folder, out):
     main(["query", "--name", "credit_summary", "--data", awkward_folder, "--save-to", out])
     assert rows_of(spark.read.parquet(out)) == rows_of(
