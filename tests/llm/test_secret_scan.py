@@ -133,5 +133,6 @@ def test_shapes_in_a_jumble_and_in_odd_rows(spark):
     assert_rows(found, [(row[0], tuple(plain.shaped_secrets(row[1]))) for row in rows])
 
 
-def test_no_documents(spark):
+def test_no_documents_or_only_empty_ones(spark):
     assert find_secrets(documents(spark, [])).count() == 0
+    assert_rows(find_secrets(documents(spark, ["", None])), [(0, ()), (1, ())])
