@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from creditloom.catalog import all_queries
 from creditloom.operators.codes import StatusMap
 from creditloom.plans.ingest import databases, feeds, landing, pulls, systems
-from creditloom.plans.ingest.change_feed import ChangeFeed, Span
+from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.plans.metrics.trends import run_applicant_sketches
 from creditloom.plans.pricing import monitor as price_monitor
 from creditloom.plans.pricing.waves import run_repricing_waves
@@ -34,7 +34,7 @@ from creditloom.plans.segments import search
 from creditloom.plans.segments.customers import run_customer_master
 from creditloom.plans.segments.whitelists import TARGET_DIMENSIONS, run_target_segment_report
 from creditloom.plans.upkeep import backfill, history, merges, restatement
-from creditloom.scope import Scope
+from creditloom.scope import Scope, Span
 from creditloom.session import build_session
 from creditloom.sources.balanced_ranges import BalancedSplit
 from creditloom.sources.bundle import export_daily_workbooks, write_snapshots
@@ -73,6 +73,7 @@ _OPTIONS = {
     "as-of": {"type": datetime.fromisoformat, "required": True},
     "max-wait-hours": {"type": float, "default": MAX_WAIT / timedelta(hours=1)},
     "cut-off": {"type": datetime.fromisoformat, "required": True},
+    "last-cut-off": {"type": datetime.fromisoformat, "help": "build on the run of this cut-off"},
     "tolerance": {"type": Decimal, "default": Decimal(0)},
     "lists": {"nargs": "+", "required": True},
     "criteria": {"type": json.loads, "default": [], "help": "a JSON list of profile criteria"},
@@ -247,6 +248,12 @@ def _reconciliation_workbooks(spark: SparkSession, args: Namespace) -> None:
     reconciliation.run_reconciliation_workbooks(tables, args.out, _scope(args).days)
 
 
+def _reconcile_checksums(spark: SparkSession, args: Namespace) -> None:
+    """Compare the ledgers up to a cut-off by checksums of id ranges; list the differing rows."""
+    span = Span(args.last_cut_off, args.cut_off)
+    run_checksum_reconciliation(ParquetTables(spark, args.data), args.out, span)
+
+
 def _match_leftovers(spark: SparkSession, args: Namespace) -> None:
     """Pair the ledger entries without a partner by id that are close in day and amount."""
     ledgers = [ParquetTables(spark, args.data)[name] for name in reconciliation.LEDGERS]
@@ -352,7 +359,7 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
         _reconcile_databases,
         (*_FOLDERS, *_connections(_LEDGER_DATABASES), "cut-off", "tolerance"),
     ),
-    "reconcile-checksums": _plain_job(run_checksum_reconciliation, _FOLDERS),
+    "reconcile-checksums": (_reconcile_checksums, (*_FOLDERS, "cut-off", "last-cut-off")),
     "match-leftovers": (_match_leftovers, (*_FOLDERS, "days-apart", "amount-apart")),
     "reconciliation-workbooks": (_reconciliation_workbooks, (*_FOLDERS, "days")),
     "repair-ledgers": _plain_job(run_ledger_repair, _FOLDERS),

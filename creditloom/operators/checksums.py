@@ -39,9 +39,9 @@ class RangeTree:
     widths: Sequence[int] = (65536, 4096, 256, 16)
 
     def __post_init__(self) -> None:
-        is_positive = bool(self.widths) and min(self.widths) > 0
-        if not is_positive or any(a <= b or a % b for a, b in pairwise(self.widths)):
-            raise ValueError(f"each of the widths {self.widths} must divide the one before it")
+        is_int = bool(self.widths) and all(0 < width < 2**31 for width in self.widths)
+        if not is_int or any(a <= b or a % b for a, b in pairwise(self.widths)):
+            raise ValueError(f"{self.widths} must be 32-bit widths that divide the one before")
 
     def checksums(self, rows: DataFrame) -> DataFrame:
         """Every range that holds `rows`, with its `entries`, its hash sums and its `checksum`.
@@ -58,7 +58,7 @@ class RangeTree:
             .alias(name)
             for n, name in enumerate(_SUMS)
         ]
-        sums = [F.sum(name).alias(name) for name in ("entries", *_SUMS)]
+        sums = _sums()
         narrowest = (
             rows.select(self._narrowest_range(), digest.alias("digest"))
             .select("range.*", F.lit(1).alias("entries"), *words)
@@ -74,6 +74,11 @@ class RangeTree:
         )
         return stack([wider, narrowest]).withColumn("checksum", _checksum("entries", *_SUMS))
 
+    def add_up(self, checksums: DataFrame) -> DataFrame:
+        """The `checksums` of a whole table, from the stacked ones of its parts."""
+        totals = checksums.groupBy(*RANGE).agg(*_sums())
+        return totals.withColumn("checksum", _checksum("entries", *_SUMS))
+
     def compare(self, left_checksums: DataFrame, right_checksums: DataFrame) -> DataFrame:
         """All widest ranges and the parts of those that disagree, from two stored `checksums`.
 
@@ -127,10 +132,15 @@ class RangeTree:
         return F.struct(width.alias("range_width"), start.alias("range_start")).alias("range")
 
     def _in_each_range(self, rows: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
-        repeated = rows.withColumn("range_width", F.explode(F.lit(list(widths))))
+        each_width = F.explode(F.lit(list(widths)).cast("array<int>"))
+        repeated = rows.withColumn("range_width", each_width)
         return repeated.withColumn("range_start", _start(key, F.col("range_width")))
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("entries", *_SUMS)]
+
+
 def _start(key: str, width: Column) -> Column:
     return (F.col(key) - F.pmod(key, width)).cast("bigint")
 

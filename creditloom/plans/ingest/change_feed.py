@@ -13,15 +13,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.columns import all_of, all_present, differs, first_that_applies, holds
-from creditloom.functions.dates import day_of, wall_clock
+from creditloom.functions.dates import day_of
 from creditloom.operators.cleaning import validate_records
 from creditloom.operators.joins import lookup, with_keys, without_keys
 from creditloom.operators.observed import rule_failures, write_counted
@@ -35,7 +33,7 @@ from creditloom.plans.ingest.records import (
     newest_versions,
 )
 from creditloom.runtime import materialize, run_together
-from creditloom.scope import Scope
+from creditloom.scope import Scope, Span
 from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.journal import Journal
 from creditloom.sources.key_index import BLOCK_IDS, KeyIndex
@@ -50,30 +48,6 @@ FEED_NAMES = {APPLICATIONS: "CREDIT", DRAWDOWNS: "DRAWDOWN"}
 _PLANNED, _APPLIED = "planned-", "applied-"
 
 
-@dataclass(frozen=True)
-class Span:
-    """The rows extracted from `start`, included, to `end`, excluded; either may be open.
-
-    A span is applied once, so give it an end unless no further pull can fall into it.
-    """
-
-    start: datetime | None = None
-    end: datetime | None = None
-
-    @property
-    def name(self) -> str:
-        """What the run of this span is filed under."""
-        ends = (self.start, self.end)
-        return "_".join(f"{moment:%Y%m%dT%H%M%S%f}" if moment else "open" for moment in ends)
-
-    def select(self, raw: DataFrame) -> DataFrame:
-        """The span's rows, by a filter that lets the scan skip earlier pulls."""
-        extracted_at = F.col("extracted_at")
-        limits = [extracted_at >= wall_clock(self.start)] if self.start else []
-        limits += [extracted_at < wall_clock(self.end)] if self.end else []
-        return raw.where(all_of(limits))
-
-
 class FeedRecords:
     """One feed's records, each in exactly one of two tables, and an `index` of where they are.
 
@@ -190,16 +164,16 @@ class ChangeFeed:
         """The records that a run put somewhere, each with its `state` and its `previous` entry."""
         return self._output(run, feed, "moves").read()
 
-    def changes(self) -> DataFrame:
-        """Per run, the records that were new or got another state, day or amount.
+    def changes(self, first_run: int = 1) -> DataFrame:
+        """Per run from `first_run` on, the records that were new or changed state, day or amount.
 
         The `previous_` columns hold what the run found, and are null for a new record.
         """
-        return self._of_all_runs("changes")
+        return self._of_runs("changes", first_run)
 
-    def controls(self) -> DataFrame:
+    def controls(self, first_run: int = 1) -> DataFrame:
         """Per run and feed, the `write_counted` lines of its moves: one per state and per rule."""
-        return self._of_all_runs("controls")
+        return self._of_runs("controls", first_run)
 
     def _recorded(self, stage: str) -> list[str]:
         steps = self._journal.steps()
@@ -208,12 +182,15 @@ class ChangeFeed:
     def _output(self, run: str, feed: Feed, name: str) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._folder}/runs/{run}/{feed.table}/{name}")
 
-    def _of_all_runs(self, name: str) -> DataFrame:
+    def _of_runs(self, name: str, first_run: int) -> DataFrame:
+        runs = self.runs()[first_run - 1 :]
+        if not runs:
+            raise FileNotFoundError(f"{self._folder} has no finished run number {first_run}")
         return stack(
             self._output(run, feed, name)
             .read()
             .select(F.lit(run_no).alias("run_no"), F.lit(feed_name).alias("feed"), "*")
-            for run_no, run in enumerate(self.runs(), start=1)
+            for run_no, run in enumerate(runs, start=first_run)
             for feed, feed_name in FEED_NAMES.items()
         )
 
@@ -223,7 +200,7 @@ class ChangeFeed:
     def _plan(self, tables: Tables, span: Span, records: FeedRecords) -> None:
         """Write down one feed's moves, counting them as they are written."""
         feed = records.feed
-        pulled = feed.clean(newest_versions(span.select(tables[feed.table]), feed.key))
+        pulled = feed.clean(newest_versions(_pulls(tables, feed, span), feed.key))
         pulled = materialize(pulled.withColumn("pulled_on", day_of("extracted_at")), "pulled")
         moves, rules, states = records.newer(pulled), application_rules(), {}
         if feed is DRAWDOWNS:
@@ -256,7 +233,7 @@ class ChangeFeed:
         """The ids that `draws` name and that are stored, were pulled before or are pulled now."""
         key, index = APPLICATIONS.key, self.applications.index
         named = materialize(draws.select(key).where(all_present(key)).distinct(), "named")
-        sources = (tables["credit_application"], span.select(tables[APPLICATIONS.table]))
+        sources = (tables["credit_application"], _pulls(tables, APPLICATIONS, span))
         found = [with_keys(source.select(key), named) for source in sources]
         found += [index.find(named).select(key)] if index.exists() else []
         return materialize(stack(found).distinct(), "known")
@@ -280,6 +257,10 @@ class ChangeFeed:
             self._waiting.replace(stack(waiting).hint("rebalance"))
 
 
+def _pulls(tables: Tables, feed: Feed, span: Span) -> DataFrame:
+    return span.select(tables[feed.table], "extracted_at")
+
+
 def _visible_changes(moves: DataFrame, feed: Feed) -> DataFrame:
     shown = {"state": "state", "record_date": feed.day, "amount": "amount"}
     before = {name: F.col("previous")[column] for name, column in shown.items()}

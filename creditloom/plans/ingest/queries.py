@@ -17,9 +17,9 @@ from creditloom.operators import filters
 from creditloom.operators import rows as whole_rows
 from creditloom.operators.codes import StatusMap
 from creditloom.plans.ingest import audit, databases, formats, landing, pulls, records, systems
-from creditloom.plans.ingest.change_feed import ChangeFeed, Span
+from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.runtime import scratch_folder
-from creditloom.scope import EVERYTHING, Scope
+from creditloom.scope import EVERYTHING, Scope, Span
 from creditloom.sources.balanced_ranges import BalancedSplit
 from creditloom.sources.jdbc import Database
 from creditloom.sources.standin import or_stand_in, stand_in_for

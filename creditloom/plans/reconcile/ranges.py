@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from creditloom.operators.checksums import RANGE, RangeTree
 from creditloom.operators.reconcile import SIDES, both_sides
 from creditloom.plans.reconcile.report import with_shared_status
 from creditloom.runtime import run_together
+from creditloom.scope import Span
 from creditloom.sources.tables import Tables
 from creditloom.sources.versioned_table import VersionedTable
 
@@ -18,33 +20,46 @@ COMPARED_COLUMNS = ("application_id", "customer_id", "product", "biz_date", "sta
 ID_RANGES = RangeTree("application_id")
 
 
-def comparable_ledgers(tables: Tables) -> list[DataFrame]:
+def comparable_ledgers(tables: Tables, span: Span = Span()) -> list[DataFrame]:
     """Both ledgers in the columns that they share. A code without a mapping stays as it is."""
     left, right = with_shared_status(tables)
     right = right.withColumn("status", F.coalesce("status", "status_code"))
-    return [ledger.select(*COMPARED_COLUMNS) for ledger in (left, right)]
+    return [span.select(ledger, "posted_at").select(*COMPARED_COLUMNS) for ledger in (left, right)]
 
 
 def run_checksum_reconciliation(
-    tables: Tables, out: str, tree: RangeTree = ID_RANGES
+    tables: Tables, out: str, span: Span = Span(), tree: RangeTree = ID_RANGES
 ) -> dict[str, DataFrame]:
     """Compare the ledgers by checksums of id ranges, and publish the rows that differ.
 
     Returns the written tables by name: `left_checksums`, `right_checksums`, the compared `ranges`,
     and the `differing_rows`, each with the `side` that holds more copies and its `surplus`. The
     ledgers are read twice, so pass stored extracts.
+
+    The comparison covers all postings before the end of the `span`, and each end has its own
+    folder. If the span has a start, only its own postings are hashed, and added to the checksums
+    of the run that ended there. This trusts that no earlier posting was altered; a run without a
+    start proves that afresh.
     """
-    ledgers = comparable_ledgers(tables)
+    ledgers = comparable_ledgers(tables, Span(end=span.end))
     spark, written = ledgers[0].sparkSession, {}
 
+    def table(name: str, cut_off: datetime | None) -> VersionedTable:
+        return VersionedTable(spark, f"{out}/{Span(end=cut_off).name}/{name}")
+
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        written[name] = VersionedTable(spark, f"{out}/{name}").replace(rows)
+        written[name] = table(name, span.end).replace(rows)
         return written[name]
 
-    def summarise(side: str, ledger: DataFrame) -> DataFrame:
-        return publish(f"{side}_checksums", tree.checksums(ledger))
+    def summarise(side: str, postings: DataFrame) -> DataFrame:
+        name = f"{side}_checksums"
+        if span.start is None:
+            return publish(name, tree.checksums(postings))
+        so_far = table(name, span.start).read()
+        return publish(name, tree.add_up(so_far.unionByName(tree.checksums(postings))))
 
-    checksums = run_together(spark, *[partial(summarise, *one) for one in zip(SIDES, ledgers)])
+    posted = zip(SIDES, comparable_ledgers(tables, span))
+    checksums = run_together(spark, *[partial(summarise, *one) for one in posted])
     compared = tree.compare(*checksums)
     differing = publish("differing_rows", tree.differing_rows(*ledgers, compared))
     shown = [*RANGE, *both_sides("rows"), "differing_rows", "agrees", *both_sides("checksum")]

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.rows import stack
-from creditloom.plans.ingest.change_feed import ChangeFeed, Span
+from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed
 from creditloom.plans.ingest.pulls import STORED
 from creditloom.plans.reports.nightly import WORKBOOK_TABS, nightly_sheets
 from creditloom.runtime import materialize
-from creditloom.scope import Scope
+from creditloom.scope import Scope, Span
 from creditloom.sources.bundle import export_daily_workbooks, write_report_bundle
 from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.journal import Journal

@@ -13,7 +13,6 @@ from creditloom.domain import is_approved
 from creditloom.functions import dates
 from creditloom.functions.numbers import mark_ratio, ratio
 from creditloom.operators import layout
-from creditloom.plans.ingest.change_feed import Span
 from creditloom.plans.metrics.summaries import approval_measures
 from creditloom.plans.reports import daily_risk, exports
 from creditloom.plans.reports.from_databases import (
@@ -24,7 +23,7 @@ from creditloom.plans.reports.from_databases import (
 from creditloom.plans.reports.incremental import IncrementalReport
 from creditloom.plans.reports.nightly import NightlyRun
 from creditloom.runtime import scratch_folder
-from creditloom.scope import EVERYTHING, Scope
+from creditloom.scope import EVERYTHING, Scope, Span
 from creditloom.sources.bundle import export_daily_workbooks
 from creditloom.sources.standin import stand_in
 from creditloom.sources.tables import ParquetTables

@@ -1,15 +1,18 @@
-"""The business days and products that one run of a job is responsible for."""
+"""What one run of a job is responsible for: business days and products, or a span of arrivals."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.columns import all_of
+from creditloom.functions.dates import wall_clock
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -91,3 +94,26 @@ class Scope:
 
 
 EVERYTHING = Scope()
+
+
+@dataclass(frozen=True)
+class Span:
+    """The rows that arrived from `start`, included, to `end`, excluded; either may be open.
+
+    A span is applied once, so give it an end unless no further row can fall into it.
+    """
+
+    start: datetime | None = None
+    end: datetime | None = None
+
+    @property
+    def name(self) -> str:
+        """What the run of this span is filed under."""
+        ends = (self.start, self.end)
+        return "_".join(f"{moment:%Y%m%dT%H%M%S%f}" if moment else "open" for moment in ends)
+
+    def select(self, rows: DataFrame, time: str) -> DataFrame:
+        """The span's rows by their column `time`, with a filter that reaches the scan."""
+        limits = [F.col(time) >= wall_clock(self.start)] if self.start else []
+        limits += [F.col(time) < wall_clock(self.end)] if self.end else []
+        return rows.where(all_of(limits))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from creditloom.cli import main
 from creditloom.operators.cleaning import validation_summary
-from creditloom.plans.ingest.change_feed import ChangeFeed, Span
+from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.plans.ingest.landing import run_counted_landing
 from creditloom.plans.ingest.records import application_rules
 from creditloom.plans.reports.incremental import IncrementalReport
+from creditloom.scope import Span
 from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.key_index import KeyIndex
 from creditloom.sources.tables import ParquetTables
@@ -157,6 +158,19 @@ def test_spans_out_of_order_with_a_stop_in_between(spark, tables, nights, out, m
     assert holdings(store) == holdings(nights[0].records)
 
 
+def test_extreme_ids_and_days(spark, out):
+    versions = [(-(2**63), "00010101", FIRST), (2**63 - 1, "1582/10/10", FIRST)]
+    versions += [(-(2**63), "9999-12-31", SECOND), (2**63 - 1, "00010101", SECOND)]
+    pulled = [dict(zip(("application_id", "biz_date", "extracted_at"), one)) for one in versions]
+    tables = {"credit_application": applications(spark), "raw_drawdown": pulled_drawdowns(spark)}
+    tables["raw_application"] = pulled_applications(spark, *pulled)
+    store = ChangeFeed(spark, out)
+    for span in NIGHTS[:2]:
+        store.apply(tables, span)
+    stored = store.applications.stored.read().select("application_id", "biz_date")
+    assert_rows(stored, [(-(2**63), "9999-12-31"), (2**63 - 1, "0001-01-01")])
+
+
 def test_an_index_opens_only_the_shelves_of_the_wanted_keys(spark, out):
     index = KeyIndex(spark, out, "id", block_ids=100, shelves=8)
     index.add(spark.range(-300, 2000).withColumn("note", F.lit("old")))

@@ -2,12 +2,25 @@
 
 import random
 import re
+from datetime import datetime
 
 import pytest
 
+from creditloom.cli import main
 from creditloom.operators.checksums import RangeTree
 from creditloom.operators.rows import diff_rows
-from tests.support import assert_rows, frame, physical_plan, rows_of
+from creditloom.plans.reconcile.ranges import run_checksum_reconciliation
+from creditloom.plans.reconcile.sql import RANGE_CHECKSUMS, ROW_SURPLUSES
+from creditloom.scope import Span
+from creditloom.sources.tables import ParquetTables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    sample_folder,
+)
 
 SCHEMA = "id bigint, first string, second string, amount decimal(18,2)"
 
@@ -55,6 +68,24 @@ def test_the_differing_rows_are_those_of_a_full_comparison(spark):
     assert steps == ["BroadcastHashJoin", "BroadcastHashJoin", "Exchange"]
 
 
+def test_adding_new_postings_to_stored_checksums_equals_a_full_run(spark, out):
+    folder, last_cut_off = sample_folder("sf0.001"), datetime(2024, 4, 1)
+    main(["reconcile-checksums", "--data", folder, "--out", out, "--cut-off", str(last_cut_off)])
+    tables = ParquetTables(spark, folder)
+    written = run_checksum_reconciliation(tables, out, Span(start=last_cut_off))
+    assert_matches_sql(written["ranges"], RANGE_CHECKSUMS, folder)
+    assert_matches_sql(written["differing_rows"], ROW_SURPLUSES, folder)
+    with pytest.raises(FileNotFoundError):
+        run_checksum_reconciliation(tables, out, Span(start=datetime(2024, 4, 2)))
+
+
+def test_a_single_width(spark):
+    left = frame(spark, SCHEMA, [(1,), (None,), (25,)])
+    right = frame(spark, SCHEMA, [(None,), (1,)])
+    ranges, _ = reconciled(RangeTree("id", [10]), left, right)
+    assert_rows(ranges.select("range_start", "differing_rows"), [(None, 0), (0, 0), (20, 1)])
+
+
 @pytest.mark.parametrize("widths", [(), (10, 100), (100, 30), (16, 16), (0,)])
 def test_ranges_must_nest(widths):
     with pytest.raises(ValueError, match="divide"):

@@ -1,6 +1,7 @@
 """The command line reaches the jobs with the options given."""
 
 from contextlib import ExitStack
+from pathlib import Path
 
 import pytest
 
@@ -67,7 +68,7 @@ def test_one_command_goes_from_both_databases_to_the_reconciliation(spark, awkwa
 )
 def test_an_analysis_takes_its_settings(spark, awkward_folder, out, command, table, column, values):
     main([*command.split(), "--data", awkward_folder, "--out", out])
-    written = VersionedTable(spark, f"{out}/{table}").read()
+    written = VersionedTable(spark, str(next(Path(out).rglob(table)))).read()
     assert {value for (value,) in rows_of(written, column)} == values
 
 

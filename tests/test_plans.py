@@ -11,6 +11,7 @@ from creditloom.plans.metrics.conversion import link_drawdowns
 from creditloom.plans.reports import daily_risk
 from creditloom.scope import Scope
 from creditloom.sources.tables import ParquetTables
+from creditloom.streaming.process import StageCounts
 from tests.support import NO_BROADCAST, physical_plan, sample_folder, settings
 
 # The shuffles that each query needs when nothing may be broadcast.
@@ -79,6 +80,15 @@ def test_a_one_day_pull_narrows_to_its_ids_before_its_only_shuffle(spark, feed):
     assert steps == ["BroadcastHashJoin", "Exchange"]
 
 
+def test_a_batch_of_events_narrows_the_earlier_ones_where_they_lie(spark, out):
+    counts = StageCounts(spark, out)
+    events = counts.prepare(ParquetTables(spark, sample_folder("sf0.001"))["process_event"])
+    counts.changes(events.where("event_id % 2 = 0"), 0)
+    changes = counts.changes(events.where("event_id % 3 = 0"), 1)
+    steps = re.findall(r"^\(\d+\) (\w*Join|Exchange)", physical_plan(changes), re.MULTILINE)
+    assert steps == ["BroadcastHashJoin", "BroadcastHashJoin", "Exchange"]
+
+
 def test_the_risk_report_validates_applications_once(spark, out, monkeypatch):
     def look_at_sheets(sheets, *_):
         for sheet in sheets:
