@@ -1,4 +1,4 @@
-"""Applying each night's pull to the stored records, at a cost that does not grow with the history.
+"""Applying each night's pull to the stored records, without reading earlier pulls again.
 
 A run reads only the rows extracted in its span. An index tells it which version of their ids is
 held and where, so stale and repeated rows are dropped unopened, and only the days that gain or lose

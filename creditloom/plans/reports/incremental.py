@@ -2,7 +2,8 @@
 
 A night changes the sheets of three kinds of day: those on which an application or a drawdown came
 or went, and those of the applications that such a drawdown belongs or belonged to. All are found
-through indexes, and no other day is read.
+through indexes, and no other day is read. An application's payouts are kept as one net change per
+run, so a pooled credit line that is drawn on every night never has its old drawdowns read again.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.operators.rows import stack
+from creditloom.domain import is_paid_out
+from creditloom.functions.numbers import money_sum
+from creditloom.operators.rows import stack, union_sources
 from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed
 from creditloom.plans.ingest.pulls import STORED
@@ -35,7 +38,7 @@ class IncrementalReport:
         self._spark, self._workbooks = spark, workbooks
         self.report_folder = f"{out}/report"
         self.records = ChangeFeed(spark, f"{out}/records", block_ids)
-        self._draws_of = KeyIndex(spark, f"{out}/draws_by_application", APPLICATIONS.key, block_ids)
+        self._payouts = KeyIndex(spark, f"{out}/payout_changes", APPLICATIONS.key, block_ids)
         self._published = Journal(spark, f"{out}/published")
 
     def run(self, tables: Tables, span: Span) -> Scope:
@@ -55,27 +58,42 @@ class IncrementalReport:
         return DailyTable.open(self._spark, f"{self.report_folder}/conversion").read()
 
     def _publish(self, runs: Sequence[str]) -> Scope:
-        applications, drawdowns = self.records.applications, self.records.drawdowns
-        is_stored, moved_draws = F.col("state") == STORED, self._came_or_went(runs, DRAWDOWNS)
-        self._draws_of.add(moved_draws.select(APPLICATIONS.key, DRAWDOWNS.key))
-        drawn_on = materialize(moved_draws.select(APPLICATIONS.key).distinct(), "drawn-on")
+        applications, key = self.records.applications, APPLICATIONS.key
+        moved_draws, sign = self._came_or_went(runs, DRAWDOWNS), F.col("sign")
+        payout_changes = materialize(
+            moved_draws.where(is_paid_out())
+            .groupBy(key, "run")
+            .agg(F.sum(sign).alias("draws"), money_sum(sign * F.col("amount")).alias("amount")),
+            "payout-changes",
+        )
+        self._payouts.add(payout_changes)
         days = (
             self._came_or_went(runs, APPLICATIONS).select("biz_date"),
-            applications.current(drawn_on).where(is_stored).select("biz_date"),
+            applications.current(payout_changes).where(F.col("state") == STORED).select("biz_date"),
             moved_draws.select(F.col("draw_date").alias("biz_date")),
         )
         scope = Scope(stack(days).agg(F.collect_set("biz_date")).first()[0])
 
-        credit = applications.stored.read(scope)
-        ever_theirs = self._draws_of.find(credit).select(DRAWDOWNS.key).distinct()
-        their_draws = drawdowns.current(materialize(ever_theirs, "their-draws")).where(is_stored)
-        sheets = nightly_sheets(credit, their_draws, drawdowns.stored.read(scope))
+        credit, draws = applications.stored.read(scope), self.records.drawdowns.stored.read(scope)
+        sheets = nightly_sheets(credit, self._with_payouts(credit), draws)
         write_report_bundle(sheets, self.report_folder, scope)
         if self._workbooks:
             export_daily_workbooks(self._spark, self.report_folder, WORKBOOK_TABS, scope)
         return scope
 
     def _came_or_went(self, runs: Sequence[str], feed: Feed) -> DataFrame:
-        """The versions that the runs put among the valid records, and those that they took out."""
-        moves = stack(self.records.moves(run, feed) for run in runs)
-        return stack([moves, moves.select(feed.key, "previous.*")]).where(F.col("state") == STORED)
+        """The versions that each `run` put among the valid records (`sign` 1) or took out (-1)."""
+        moves = union_sources({run: self.records.moves(run, feed) for run in runs}, "run")
+        came = moves.withColumn("sign", F.lit(1))
+        went = moves.select("run", "previous.*", F.lit(-1).alias("sign"))
+        return stack([came, went]).where(F.col("state") == STORED)
+
+    def _with_payouts(self, credit: DataFrame) -> DataFrame:
+        """Add `draws` and `drawn_amount`. Changes that a resumed run filed again count once."""
+        payouts = (
+            self._payouts.find(credit)
+            .distinct()
+            .groupBy(APPLICATIONS.key)
+            .agg(F.sum("draws").alias("draws"), money_sum("amount").alias("drawn_amount"))
+        )
+        return credit.join(payouts, APPLICATIONS.key, "left")

@@ -37,9 +37,9 @@ class RecordsLost(RuntimeError):
     """The store does not hold what the extracts delivered, so nothing may be published."""
 
 
-def nightly_sheets(credit: DataFrame, their_draws: DataFrame, draws: DataFrame) -> list[Sheet]:
-    """The sheets of some days, from their applications, those ones' drawdowns and the days' own."""
-    linked, by = link_drawdowns(credit, their_draws), ["biz_date", "product"]
+def nightly_sheets(credit: DataFrame, linked: DataFrame, draws: DataFrame) -> list[Sheet]:
+    """Some days' sheets, from their applications, those `linked` to payouts, and their draws."""
+    by = ["biz_date", "product"]
     requests = draws.groupBy("draw_date", "product", "status").agg(
         F.count("*").alias("requests"), money_sum("amount").alias("amount")
     )
@@ -168,4 +168,5 @@ class NightlyRun:
         credit, draws = store.applications.read(scope), store.drawdowns.read(scope)
         # Valid drawdowns of any day or product count, also those that this run did not store.
         their_draws = draws if scope.is_everything else pulls.valid_drawdowns(self.tables, credit)
-        write_report_bundle(nightly_sheets(credit, their_draws, draws), self.report_folder, scope)
+        sheets = nightly_sheets(credit, link_drawdowns(credit, their_draws), draws)
+        write_report_bundle(sheets, self.report_folder, scope)

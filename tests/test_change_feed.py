@@ -12,6 +12,7 @@ from creditloom.operators.cleaning import validation_summary
 from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.plans.ingest.landing import run_counted_landing
 from creditloom.plans.ingest.records import application_rules
+from creditloom.plans.reports import incremental
 from creditloom.plans.reports.incremental import IncrementalReport
 from creditloom.scope import Span
 from creditloom.sources.daily_table import DailyTable
@@ -129,6 +130,17 @@ def test_replaying_a_night_starts_no_job(spark, tables, nights):
     assert scans == []
 
 
+def test_a_stopped_publication_is_resumed_without_paying_twice(spark, tables, out, monkeypatch):
+    command = ["nightly-increment", f"--data={tables.folder}", f"--out={out}", "--workbooks"]
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(incremental, "write_report_bundle", lambda *_: 1 / 0)
+        main([*command, "--pulled-before", SECOND])
+    main([*command, "--pulled-before", SECOND])
+    conversion = IncrementalReport(spark, out).conversion().select("biz_date", "drawn_amount")
+    assert_rows(conversion, [(QUIET, "0.00"), (FIRST, "10.00")])
+    assert len(list(Path(out).glob("report/workbooks/files/*.xlsx"))) == 2
+
+
 def test_a_compacted_index_has_just_the_current_entries(spark, tables, nights, out):
     shutil.copytree(Path(nights[0].report_folder).with_name("records"), out)
     store, ids = ChangeFeed(spark, out), spark.range(10).toDF("drawdown_id")
