@@ -3,7 +3,7 @@
 A range's checksum comes from its row count and the sums of its rows' hashes. Sums ignore order,
 count copies, and add up from narrow ranges to wide ones, so each table is reduced where it lies, on
 its own. Errors that cancel in a control total do not cancel here. The comparison then descends only
-into ranges that disagree, and single rows are shuffled only from the narrowest of those.
+into ranges that disagree, and single rows are fetched only from the narrowest of those.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.joins import lookup, with_keys
+from creditloom.operators.key_ranges import covering_ranges, within
 from creditloom.operators.reconcile import SIDES
 from creditloom.operators.rows import diff_rows, stack, union_sources
 from creditloom.runtime import materialize
@@ -26,6 +27,8 @@ RANGE = ["range_width", "range_start"]
 _SUMS = ("hash_sum_1", "hash_sum_2")
 _WORD_DIGITS = 15
 
+_LAST_KEY = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class RangeTree:
@@ -109,9 +112,14 @@ class RangeTree:
         is_undivided = (F.col("range_width") == self.widths[-1]) | F.col("range_start").isNull()
         disputed = compared.where(is_undivided & ~F.col("agrees")).select(F.struct(*RANGE))
         disputed = materialize(disputed.toDF("_range"), "disputed-ranges")
+        starts = covering_ranges(disputed.select("_range.*"), "range_start")
+        stretches = [(first, min(last + self.widths[-1] - 1, _LAST_KEY)) for first, last in starts]
+        is_near = within(self.key, stretches)
+        if not disputed.where(F.col("_range.range_start").isNull()).isEmpty():
+            is_near |= F.col(self.key).isNull()
 
         def suspects(rows: DataFrame) -> DataFrame:
-            placed = rows.withColumn("_range", self._narrowest_range())
+            placed = rows.where(is_near).withColumn("_range", self._narrowest_range())
             return lookup(placed, disputed, ["_range"], how="inner").drop("_range")
 
         return diff_rows(suspects(left), suspects(right))

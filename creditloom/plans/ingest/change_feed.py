@@ -22,6 +22,7 @@ from creditloom.functions.columns import all_of, all_present, differs, first_tha
 from creditloom.functions.dates import day_of
 from creditloom.operators.cleaning import validate_records
 from creditloom.operators.joins import lookup, with_keys, without_keys
+from creditloom.operators.key_ranges import fetch
 from creditloom.operators.observed import rule_failures, write_counted
 from creditloom.operators.rows import latest_per_key, stack
 from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed
@@ -142,7 +143,8 @@ class ChangeFeed:
     def apply(self, tables: Tables, span: Span) -> int:
         """Apply the pulls of a span, unless that has been done, and return the run's number.
 
-        Of the `tables` it reads the span's raw rows, and the ids of `credit_application`.
+        Of the `tables` it reads the span's raw rows, and the ids of `credit_application` in the
+        ranges that pulled or waiting drawdowns name.
         """
         self._finish_planned_runs()
         if span.name not in self._recorded(_PLANNED):
@@ -233,8 +235,10 @@ class ChangeFeed:
         """The ids that `draws` name and that are stored, were pulled before or are pulled now."""
         key, index = APPLICATIONS.key, self.applications.index
         named = materialize(draws.select(key).where(all_present(key)).distinct(), "named")
-        sources = (tables["credit_application"], _pulls(tables, APPLICATIONS, span))
-        found = [with_keys(source.select(key), named) for source in sources]
+        found = [
+            fetch(tables["credit_application"].select(key), named),
+            with_keys(_pulls(tables, APPLICATIONS, span).select(key), named),
+        ]
         found += [index.find(named).select(key)] if index.exists() else []
         return materialize(stack(found).distinct(), "known")
 

@@ -1,7 +1,7 @@
 """Which of all the pulled versions a run needs, and which days and products it must rewrite.
 
 The raw tables hold all pulls so far. A run of some days first finds the ids that have a version
-there, from the id, day and product columns, and from then on handles only the rows of those ids.
+there, from the id, day and product columns, and from then on reads only the ranges of those ids.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import differs, holds
 from creditloom.operators.filters import extract_daily
 from creditloom.operators.joins import with_keys
+from creditloom.operators.key_ranges import may_hold
 from creditloom.operators.rows import stack
 from creditloom.plans.ingest.records import (
     VERSION_ORDER,
@@ -51,10 +52,11 @@ class Versions:
         if not scope.is_everything:
             in_scope = scope.select(feed.clean(raw), feed.day)
             self._ids = materialize(in_scope.select(feed.key).distinct(), "ids-in-scope")
+            self._is_near = may_hold(raw, self._ids)
         self.rows = self._of_these_records(raw)
 
     def _of_these_records(self, rows: DataFrame) -> DataFrame:
-        return rows if self._ids is None else with_keys(rows, self._ids)
+        return rows if self._ids is None else with_keys(rows.where(self._is_near), self._ids)
 
     def newest(self) -> DataFrame:
         """The cleaned newest version of each record whose newest version is in scope."""

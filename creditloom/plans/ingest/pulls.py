@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import first_that_applies, holds
 from creditloom.operators.cleaning import Rules, quarantined_rows, valid_rows, validate_records
 from creditloom.operators.joins import lookup, with_keys
+from creditloom.operators.key_ranges import fetch
 from creditloom.operators.rows import stack
 from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, PulledTables, follow_moves
 from creditloom.plans.ingest.records import (
@@ -99,15 +100,15 @@ class RecordStore:
         is_waiting = F.col("outcome") == OUTCOME_OF_RULE["application_known"]
         waiting = self.quarantined_drawdowns.read().where(is_waiting)
         awaited = materialize(waiting.select("application_id").distinct(), "awaited")
-        arrived = materialize(with_keys(_application_ids(tables), awaited), "arrived")
+        arrived = materialize(fetch(_application_ids(tables), awaited), "arrived")
         return scope.including(with_keys(waiting, arrived), "draw_date")
 
 
 def valid_drawdowns(tables: Tables, credit: DataFrame) -> DataFrame:
     """The drawdowns that may belong to `credit` and whose newest version is valid and no void."""
     raw = tables["raw_drawdown"]
-    ever_theirs = with_keys(raw, credit.select("application_id")).select("drawdown_id").distinct()
-    versions = with_keys(raw, materialize(ever_theirs, "drawdown-ids"))
+    ever_theirs = fetch(raw, credit.select("application_id")).select("drawdown_id").distinct()
+    versions = fetch(raw, materialize(ever_theirs, "drawdown-ids"))
     live = clean_drawdowns(newest_versions(versions, "drawdown_id")).where(~holds("deleted"))
     return valid_rows(validate_records(live, drawdown_rules()))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import money_sum
 from creditloom.operators.joins import with_keys
+from creditloom.operators.key_ranges import fetch
 from creditloom.operators.rows import stack
 from creditloom.plans.ingest import pulls
 from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, PulledTables
@@ -137,7 +138,7 @@ class NightlyRun:
             versions = self._pulled.versions(DRAWDOWNS, draw_scope)
             changed = materialize(versions.out_of_date(stored).select("drawdown_id"), "changed")
             drawn_on = with_keys(versions.rows, changed).select("application_id").distinct()
-            affected = with_keys(self.store.applications.read(), materialize(drawn_on, "drawn-on"))
+            affected = fetch(self.store.applications.read(), materialize(drawn_on, "drawn-on"))
             return rebuilt.including(affected, "biz_date")
 
         return self._remembered("report.scope", work_out)

@@ -87,6 +87,21 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame, folder: str) -> int:
+    """Run the frame, and count the rows that Parquet delivered from `folder`, before any filter."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = rows.select("*")
+        run.collect()
+    leaves = run._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        and folder in scan.relation().location().rootPaths().mkString()
+    )
+
+
 @contextmanager
 def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
     """After the block, the location and filters of each Parquet scan that its actions planned."""
