@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.columns import ColumnOrName
 from creditloom.llm import arrays, randomness
 from creditloom.llm.corpus import or_empty
 from creditloom.runtime import materialize
@@ -52,6 +53,7 @@ KINDS = (*(shape.kind for shape in SHAPES), RANDOM)
 # Fewer characters cannot show randomness. Classes of length double from here; the last is open.
 MIN_TOKEN_CHARS = 16
 LENGTH_CLASSES = 5
+STRATA = len(randomness.ENCODINGS) * LENGTH_CLASSES
 
 # Evidence is counted in tenths of a standard deviation, rounded down, and up to this many.
 MAX_EVIDENCE = 100
@@ -83,14 +85,8 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
     in proportion. Each row gets its own result, repeated rows and null ids included, while a token
     counts once however often it occurs. Other columns are ignored; no rows give no rows.
     """
-    if not 0 < false_discovery_rate < 1:
-        raise ValueError("false_discovery_rate must lie between 0 and 1")
-    # The newline keeps a token from running on into the next text of a batch.
-    ended = F.concat(or_empty("text"), F.lit("\n")).cast("binary").alias("text")
-    scanned = documents.select(F.col("doc_id").cast("bigint"), ended).mapInArrow(_scan, _SCAN)
-    # No secret is written to shared storage, only its place and a hash.
-    hashed = F.transform("tokens", lambda one: one.withField("spelling", F.xxhash64(one.spelling)))
-    scanned = materialize(scanned.withColumn("tokens", hashed), "secret-scan")
+    _check_rate(false_discovery_rate)
+    scanned = materialize(_scanned(documents), "secret-scan")
     needed = F.lit(_evidence_needed(scanned, false_discovery_rate))
 
     def is_discovery(token: Column) -> Column:
@@ -108,6 +104,33 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
     return scanned.select("doc_id", F.transform(F.sort_array(found), as_secret).alias("secrets"))
 
 
+def calibrate(documents: DataFrame, false_discovery_rate: float = 0.05) -> list[int]:
+    """The evidence that `find_secrets` asks of these documents' tokens, in each of the `STRATA`."""
+    _check_rate(false_discovery_rate)
+    return _evidence_needed(_scanned(documents), false_discovery_rate)
+
+
+def with_end(text: ColumnOrName) -> Column:
+    """The text's bytes and a newline, which keeps a token from running on into the next text."""
+    return F.concat(or_empty(text), F.lit("\n")).cast("binary")
+
+
+def locate(texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> tuple[dict, dict]:
+    """The fields of all matches and of all tokens in the `flat_bytes` of texts `with_end`."""
+    match_start, kind_no, match_end = _match_shapes(texts, data, bounds)
+    start, end, encoding, score = _test_tokens(data)
+    length_class = np.minimum(np.log2((end - start) // MIN_TOKEN_CHARS), LENGTH_CLASSES - 1)
+    matched_up_to = np.maximum.accumulate(np.concatenate([[0], match_end]))
+    tokens = {
+        "start": start,
+        "end": end,
+        "stratum": encoding.astype(np.int64) * LENGTH_CLASSES + length_class.astype(np.int64),
+        "evidence": np.clip(10 * score, 0, MAX_EVIDENCE).astype(np.int64),
+        "is_matched": matched_up_to[np.searchsorted(match_start, start, "right")] >= end,
+    }
+    return {"start": match_start, "kind_no": kind_no, "end": match_end}, tokens
+
+
 def discovery_threshold(tokens_by_evidence: Mapping[int, int], rate: float) -> int:
     """The least evidence at which chance explains at most `rate` of the tokens that reach it."""
     tested, reaching, threshold = sum(tokens_by_evidence.values()), 0, MAX_EVIDENCE + 1
@@ -119,14 +142,25 @@ def discovery_threshold(tokens_by_evidence: Mapping[int, int], rate: float) -> i
     return threshold
 
 
+def _check_rate(rate: float) -> None:
+    if not 0 < rate < 1:
+        raise ValueError("false_discovery_rate must lie between 0 and 1")
+
+
+def _scanned(documents: DataFrame) -> DataFrame:
+    texts = documents.select(F.col("doc_id").cast("bigint"), with_end("text").alias("text"))
+    # No secret is written to shared storage, only its place and a hash.
+    hashed = F.transform("tokens", lambda one: one.withField("spelling", F.xxhash64(one.spelling)))
+    return texts.mapInArrow(_scan, _SCAN).withColumn("tokens", hashed)
+
+
 def _evidence_needed(scanned: DataFrame, rate: float) -> list[int]:
     """Each stratum's threshold, from a histogram that has a fixed number of cells."""
     distinct = scanned.select(F.inline("tokens")).drop("start", "end", "is_matched").distinct()
     histograms = defaultdict(dict)
     for stratum, evidence, tokens in distinct.groupBy("stratum", "evidence").count().collect():
         histograms[stratum][evidence] = tokens
-    strata = range(len(randomness.ENCODINGS) * LENGTH_CLASSES)
-    return [discovery_threshold(histograms[stratum], rate) for stratum in strata]
+    return [discovery_threshold(histograms[stratum], rate) for stratum in range(STRATA)]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,21 +183,11 @@ def _scan_texts(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         fields |= {name: in_code_points(fields[name]) for name in ("start", "end")}
         return arrays.as_lists(pa.record_batch(fields).to_struct_array(), lists)
 
-    match_start, kind_no, match_end = _match_shapes(texts, data, bounds)
-    start, end, encoding, score = _test_tokens(data)
-    length_class = np.minimum(np.log2((end - start) // MIN_TOKEN_CHARS), LENGTH_CLASSES - 1)
-    matched_up_to = np.maximum.accumulate(np.concatenate([[0], match_end]))
-    spelled = data[arrays.ranges(start, end - start)]
-    tokens = per_text(
-        start=start,
-        end=end,
-        stratum=encoding.astype(np.int64) * LENGTH_CLASSES + length_class.astype(np.int64),
-        evidence=np.clip(10 * score, 0, MAX_EVIDENCE).astype(np.int64),
-        is_matched=matched_up_to[np.searchsorted(match_start, start, "right")] >= end,
-        spelling=arrays.as_binaries(spelled, arrays.bounds_of(end - start)),
-    )
-    matches = per_text(start=match_start, kind_no=kind_no, end=match_end)
-    return pa.record_batch({"doc_id": doc_ids, "matches": matches, "tokens": tokens})
+    matches, tokens = locate(texts, data, bounds)
+    sizes = tokens["end"] - tokens["start"]
+    spelled = data[arrays.ranges(tokens["start"], sizes)]
+    tokens = per_text(**tokens, spelling=arrays.as_binaries(spelled, arrays.bounds_of(sizes)))
+    return pa.record_batch({"doc_id": doc_ids, "matches": per_text(**matches), "tokens": tokens})
 
 
 def _match_shapes(texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
