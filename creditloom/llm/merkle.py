@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.corpus import null_safe_key, or_empty, repeat_rows
 from creditloom.operators.joins import lookup
+from creditloom.operators.rows import diff_rows
 from creditloom.operators.sequences import look_back, total
 from creditloom.runtime import materialize
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+LEAF_COLUMNS = ("doc_id", "source", "leaf")
 
 _DIGEST_CHARS = 64
 _PROOF = "array<struct<before: string, after: string>>"
@@ -106,6 +108,14 @@ class Manifest:
             .withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
         )
 
+    def unlisted(self, documents: DataFrame) -> DataFrame:
+        """The leaves that `documents` have more often than the manifest, with that `surplus`.
+
+        These are the added, doubled and altered rows. `verify` looks only at the listed ones.
+        """
+        uneven = diff_rows(_leaves_of(documents, self.fields), self.leaves)
+        return uneven.where(F.col("side") == "LEFT").drop("side")
+
     def _with_proofs(self, leaves: DataFrame, *extras: Column) -> DataFrame:
         proof = _whole_proof(self.shape).alias("proof")
         return leaves.join(self.partitions, _PARTITION).select(
@@ -125,12 +135,17 @@ def build_manifest(
     and never shuffled. Repeated rows are a leaf each. Other columns are ignored, and no rows give
     a manifest without leaves.
     """
-    hashed = documents.groupBy(
+    return manifest_of_leaves(_leaves_of(documents, fields), fields, shape)
+
+
+def manifest_of_leaves(digests: DataFrame, fields: Sequence[str], shape: TreeShape) -> Manifest:
+    """Like `build_manifest`, from rows that already have the `LEAF_COLUMNS`."""
+    hashed = digests.groupBy(
         null_safe_key("source").alias("tree"),
         "source",
         F.col("doc_id").isNull().alias("lacks_id"),
         "doc_id",
-        leaf_hash(fields).alias("leaf"),
+        "leaf",
     ).agg(F.count("*").alias("copies"))
     leaves = _place(materialize(hashed, "leaf-hashes"), ["lacks_id", "doc_id", "leaf"], shape)
     partitions = _grow(leaves, shape)
@@ -157,6 +172,10 @@ def build_manifest(
     return Manifest(leaves, rooted.drop("source_proof"), fields, shape)
 
 
+def _leaves_of(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return documents.select("doc_id", "source", leaf_hash(fields).alias("leaf"))
+
+
 def _place(leaves: DataFrame, order: Sequence[str], shape: TreeShape) -> DataFrame:
     """Give each of a leaf's `copies` its `position` in its `tree`, and its `partition`."""
     ranked = look_back(leaves, ["tree"], order, {"earlier": total("copies")})
