@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from creditloom.catalog import all_queries
 from creditloom.operators.codes import StatusMap
 from creditloom.plans.ingest import databases, feeds, landing, pulls, systems
+from creditloom.plans.ingest.balances import DayBalances
 from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.plans.metrics.trends import run_applicant_sketches
 from creditloom.plans.pricing import monitor as price_monitor
@@ -24,6 +25,7 @@ from creditloom.plans.process.monitor import MAX_WAIT, run_process_monitor, run_
 from creditloom.plans.process.waits import HORIZON_HOURS, run_wait_curves
 from creditloom.plans.reconcile import report as reconciliation
 from creditloom.plans.reconcile.breaks import CENT, match_within_tolerance
+from creditloom.plans.reconcile.bridge import run_total_bridge
 from creditloom.plans.reconcile.certificate import run_certified_report
 from creditloom.plans.reconcile.ranges import run_checksum_reconciliation
 from creditloom.plans.reconcile.repair import run_ledger_repair
@@ -164,9 +166,14 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 
 
 def _apply_pulls(spark: SparkSession, args: Namespace) -> None:
-    """Apply only a span's pulls to the stored records, and write what they changed."""
+    """Apply only a span's pulls to the stored records, and balance the days that they changed."""
     span = Span(args.pulled_from, args.pulled_before)
-    ChangeFeed(spark, args.out, args.block_ids).apply(ParquetTables(spark, args.data), span)
+    DayBalances(spark, args.out, args.block_ids).apply(ParquetTables(spark, args.data), span)
+
+
+def _prove_balances(spark: SparkSession, args: Namespace) -> None:
+    """Count the records in a folder of applied pulls; fail unless they are what its runs left."""
+    DayBalances(spark, args.out).prove(_scope(args).days)
 
 
 def _nightly_increment(spark: SparkSession, args: Namespace) -> None:
@@ -254,6 +261,11 @@ def _reconcile_checksums(spark: SparkSession, args: Namespace) -> None:
     run_checksum_reconciliation(ParquetTables(spark, args.data), args.out, span)
 
 
+def _bridge_totals(spark: SparkSession, args: Namespace) -> None:
+    """Explain each day's difference between the ledgers' control totals by cause, to the cent."""
+    run_total_bridge(ParquetTables(spark, args.data), args.out, args.cut_off)
+
+
 def _match_leftovers(spark: SparkSession, args: Namespace) -> None:
     """Pair the ledger entries without a partner by id that are close in day and amount."""
     ledgers = [ParquetTables(spark, args.data)[name] for name in reconciliation.LEDGERS]
@@ -339,6 +351,7 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
     "nightly": (_nightly, (*_SCOPED, "run-id", "pulled-on", "workbooks")),
     "nightly-increment": (_nightly_increment, (*_FOLDERS, *_SPAN, "workbooks")),
     "apply-pulls": (_apply_pulls, (*_FOLDERS, *_SPAN)),
+    "prove-balances": (_prove_balances, ("out", "days")),
     "compact-indexes": (_compact_indexes, ("out", "block-ids")),
     "database-report": (_database_report, (*_SCOPED, *_connections(_REPORT_DATABASES), "ranges")),
     "extract-applications": (_extract_applications, _CONNECTION),
@@ -360,6 +373,7 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
         (*_FOLDERS, *_connections(_LEDGER_DATABASES), "cut-off", "tolerance"),
     ),
     "reconcile-checksums": (_reconcile_checksums, (*_FOLDERS, "cut-off", "last-cut-off")),
+    "bridge-totals": (_bridge_totals, (*_FOLDERS, "cut-off")),
     "match-leftovers": (_match_leftovers, (*_FOLDERS, "days-apart", "amount-apart")),
     "reconciliation-workbooks": (_reconciliation_workbooks, (*_FOLDERS, "days")),
     "repair-ledgers": _plain_job(run_ledger_repair, _FOLDERS),

@@ -17,6 +17,7 @@ from creditloom.operators import filters
 from creditloom.operators import rows as whole_rows
 from creditloom.operators.codes import StatusMap
 from creditloom.plans.ingest import audit, databases, formats, landing, pulls, records, systems
+from creditloom.plans.ingest.balances import DayBalances
 from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope, Span
@@ -233,3 +234,14 @@ def nightly_change_feed(
     for start, end in pairwise([None, *bounds, None]):
         store.apply(tables, Span(start, end))
     return store.changes()
+
+
+def stored_day_balances(
+    spark: SparkSession, data_dir: str, bounds: Sequence[datetime] = RUN_BOUNDS
+) -> DataFrame:
+    """How each run led from a day's opening rows and amount to its closing ones, as counted."""
+    tables = ParquetTables(spark, data_dir)
+    balances = DayBalances(spark, scratch_folder(spark, "day-balances"))
+    for start, end in pairwise([None, *bounds, None]):
+        balances.apply(tables, Span(start, end))
+    return balances.sheets()

@@ -143,7 +143,7 @@ SELECT source_table, column_name, pull_date, count(*) AS records,
 FROM compared
 GROUP BY source_table, column_name, pull_date"""
 
-RUN_CHANGES = f"""
+_FULL_LOADS = f"""
 WITH runs (run_no, until) AS (
     VALUES (1, TIMESTAMP '2024-04-30'), (2, TIMESTAMP '2024-05-01'), (3, TIMESTAMP 'infinity')),
 known AS (
@@ -167,7 +167,9 @@ versions AS (
     LEFT JOIN known USING (application_id)),
 full_loads AS (
     FROM versions QUALIFY row_number() OVER (
-        PARTITION BY run_no, feed, record_id ORDER BY row_version DESC, load_id DESC) = 1)
+        PARTITION BY run_no, feed, record_id ORDER BY row_version DESC, load_id DESC) = 1)"""
+
+RUN_CHANGES = f"""{_FULL_LOADS}
 SELECT * EXCLUDE (load_id), lag(state) OVER history AS previous_state,
        lag(record_date) OVER history AS previous_record_date,
        lag(amount) OVER history AS previous_amount
@@ -176,6 +178,40 @@ WINDOW history AS (PARTITION BY feed, record_id ORDER BY run_no)
 QUALIFY state IS DISTINCT FROM previous_state OR amount IS DISTINCT FROM previous_amount
         OR record_date IS DISTINCT FROM previous_record_date"""
 
+# The movements of a record, by whether it is on a day after a run and whether it was before.
+_MOVEMENTS = {
+    "new": "is_there AND old_state IS NULL",
+    "released": "is_there AND old_state = 'WAITING'",
+    "mended": "is_there AND old_state IN ('QUARANTINED', 'DELETED')",
+    "moved_in": "NOT was_there AND old_state = 'STORED'",
+    "corrected": "is_there AND was_there AND net != 0",
+    "moved_out": "NOT is_there AND state = 'STORED'",
+    "voided": "state = 'DELETED'",
+    "set_aside": "state IN ('QUARANTINED', 'WAITING')",
+}
+_MOVEMENT_FIGURES = ",\n".join(
+    f"count(*) FILTER ({applies}) AS {name}_rows, {total('net', applies)} AS {name}_amount"
+    for name, applies in _MOVEMENTS.items()
+)
+
+DAY_BALANCES = f"""{_FULL_LOADS},
+homes AS (SELECT DISTINCT feed, record_id, record_date FROM full_loads WHERE state = 'STORED'),
+compared AS (
+    SELECT n.run_no, h.feed, h.record_date, n.state, n.amount, o.state AS old_state,
+           o.amount AS old_amount,
+           (n.state = 'STORED' AND n.record_date = h.record_date) IS true AS is_there,
+           (o.state = 'STORED' AND o.record_date = h.record_date) IS true AS was_there,
+           if(is_there, n.amount, 0) - if(was_there, o.amount, 0) AS net
+    FROM homes h JOIN full_loads n ON n.feed = h.feed AND n.record_id = h.record_id
+    LEFT JOIN full_loads o
+           ON o.feed = h.feed AND o.record_id = h.record_id AND o.run_no = n.run_no - 1)
+SELECT run_no, feed, record_date, count(*) FILTER (was_there) AS opening_rows,
+       {total("old_amount", "was_there")} AS opening_amount, {_MOVEMENT_FIGURES},
+       count(*) FILTER (is_there) AS closing_rows, {total("amount", "is_there")} AS closing_amount
+FROM compared WHERE is_there OR was_there
+GROUP BY run_no, feed, record_date
+HAVING bool_or(is_there != was_there OR net != 0)"""
+
 
 def _landing_lines(table: str, cleaned: str, rules: dict[str, str]) -> str:
     is_valid = f"coalesce({' AND '.join(rules.values())}, false)"

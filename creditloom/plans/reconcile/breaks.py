@@ -24,6 +24,19 @@ LEDGERS = ("LEFT", "RIGHT")
 CENT = Decimal("0.01")
 
 
+def amount_pattern(left: Column, right: Column) -> Column:
+    """The likely cause of two unequal amounts, as far as they show it by themselves."""
+    return first_that_applies(
+        {
+            "MISSING_AMOUNT": ~all_present(left, right),
+            "ROUNDING": F.abs(right - left) <= CENT,
+            "UNIT_ERROR": (right == left * 100) | (left == right * 100),
+            "SIGN_ERROR": right == -left,
+        },
+        "UNEXPLAINED",
+    )
+
+
 def amount_break_causes(amount_breaks: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of `reconcile_amounts` per group and likely `cause`, which tells who must fix them.
 
@@ -31,16 +44,8 @@ def amount_break_causes(amount_breaks: DataFrame, by: Sequence[str]) -> DataFram
     or a SIGN_ERROR. Others are OFFSETTING as far as the group has opposite differences of the same
     size, which no control total would show, and UNEXPLAINED beyond that.
     """
-    left, right, difference = F.col("left_amount"), F.col("right_amount"), F.col("difference")
-    pattern = first_that_applies(
-        {
-            "MISSING_AMOUNT": difference.isNull(),
-            "ROUNDING": F.abs(difference) <= CENT,
-            "UNIT_ERROR": (right == left * 100) | (left == right * 100),
-            "SIGN_ERROR": right == -left,
-        },
-        "UNEXPLAINED",
-    )
+    difference = F.col("difference")
+    pattern = amount_pattern(F.col("left_amount"), F.col("right_amount"))
     size = F.abs(difference).alias("size")
     sized = amount_breaks.groupBy(*by, pattern.alias("pattern"), size).agg(
         F.count("*").alias("found"), F.sum(F.when(difference > 0, 1).otherwise(-1)).alias("balance")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import reconcile, rows
 from creditloom.operators.codes import StatusMap
 from creditloom.plans.ingest.queries import LEDGER_CUT_OFF
-from creditloom.plans.reconcile import breaks, certificate, ranges, repair, report
+from creditloom.plans.reconcile import breaks, bridge, certificate, ranges, repair, report
 from creditloom.plans.reconcile.report import CONTROL_GROUP, LEDGER_KEY
 from creditloom.runtime import scratch_folder
 from creditloom.scope import EVERYTHING, Scope
@@ -108,6 +108,14 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_totals(left, right, CONTROL_GROUP)
 
 
+def control_total_bridge(
+    spark: SparkSession, data_dir: str, cut_off: datetime | None = None
+) -> DataFrame:
+    """The causes that add up exactly to each day's difference between the control totals."""
+    out = scratch_folder(spark, "total-bridge")
+    return bridge.run_total_bridge(ParquetTables(spark, data_dir), out, cut_off)["bridge"]
+
+
 def status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications and amounts for each pair of left and right status."""
     left, right = report.with_shared_status(ParquetTables(spark, data_dir))

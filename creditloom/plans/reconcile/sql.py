@@ -272,3 +272,58 @@ WHERE range_width = 65536 OR EXISTS (
     FROM ranges wide
     WHERE NOT wide.agrees AND wide.range_width = 16 * narrow.range_width
           AND wide.range_start = narrow.range_start & (-16 * narrow.range_width))"""
+
+TOTAL_BRIDGE = f"""
+WITH postings AS (
+    SELECT -1 AS sign, application_id, customer_id, product, biz_date, amount, posted_at
+    FROM ledger_left
+    UNION ALL
+    SELECT 1, application_id, customer_id, product, biz_date, amount, posted_at FROM ledger_right),
+ranked AS (
+    SELECT *, application_id IS NULL OR row_number() OVER latest_first = 1 AS is_current,
+           biz_date IS NOT DISTINCT FROM first_value(biz_date) OVER latest_first
+           AND product IS NOT DISTINCT FROM first_value(product) OVER latest_first
+           AND amount IS NOT DISTINCT FROM first_value(amount) OVER latest_first AS is_alike,
+           application_id IS NOT NULL
+           AND count(DISTINCT sign) OVER (PARTITION BY application_id) = 2 AS has_counterpart
+    FROM postings
+    WINDOW latest_first AS (
+        PARTITION BY application_id, sign
+        ORDER BY posted_at DESC, biz_date DESC NULLS LAST, product DESC NULLS LAST,
+                 amount DESC NULLS LAST, customer_id DESC NULLS LAST)),
+pairs AS (
+    SELECT l, r, CASE WHEN l.biz_date IS DISTINCT FROM r.biz_date THEN 'OTHER_DAY'
+                      WHEN l.product IS DISTINCT FROM r.product THEN 'OTHER_PRODUCT' END AS moved
+    FROM ranked l JOIN ranked r ON l.application_id = r.application_id
+    WHERE l.is_current AND r.is_current AND l.sign < r.sign),
+leftovers AS (
+    SELECT *, customer_id IS NOT NULL AND product IS NOT NULL AND biz_date IS NOT NULL
+              AND amount IS NOT NULL
+              AND count(*) OVER (PARTITION BY customer_id, product, biz_date, amount, turn) = 2
+              AS is_paired
+    FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, product, biz_date, amount, sign)
+                    AS turn
+          FROM ranked WHERE is_current AND NOT has_counterpart)),
+lines (biz_date, product, cause, entries, amount) AS (
+    SELECT biz_date, product, if(is_alike, 'REPEATED', 'SUPERSEDED'), sign,
+           sign * amount::DECIMAL(28,2)
+    FROM ranked WHERE NOT is_current
+    UNION ALL SELECT l.biz_date, l.product, moved, -1, -l.amount FROM pairs WHERE moved IS NOT NULL
+    UNION ALL SELECT r.biz_date, r.product, moved, 1, l.amount FROM pairs WHERE moved IS NOT NULL
+    UNION ALL
+    SELECT biz_date, product,
+           CASE WHEN b - a IS NULL THEN 'MISSING_AMOUNT' WHEN abs(b - a) <= 0.01 THEN 'ROUNDING'
+                WHEN b = 100 * a OR a = 100 * b THEN 'UNIT_ERROR' WHEN b = -a THEN 'SIGN_ERROR'
+                ELSE 'UNEXPLAINED' END,
+           0, coalesce(b, 0) - coalesce(a, 0)
+    FROM (SELECT r.biz_date, r.product, l.amount::DECIMAL(28,2) AS a, r.amount::DECIMAL(28,2) AS b
+          FROM pairs)
+    WHERE a IS DISTINCT FROM b
+    UNION ALL SELECT biz_date, product, 'LOST_ID', 0, 0 FROM leftovers WHERE is_paired AND sign = 1
+    UNION ALL
+    SELECT biz_date, product, if(sign = 1, 'RIGHT_ONLY', 'LEFT_ONLY'), sign,
+           sign * amount::DECIMAL(28,2)
+    FROM leftovers WHERE NOT is_paired)
+SELECT biz_date, product, cause, count(*) AS items, sum(entries)::BIGINT AS row_difference,
+       {total("amount")} AS amount_difference
+FROM lines GROUP BY biz_date, product, cause"""
