@@ -20,8 +20,9 @@ from creditloom.plans.ingest.balances import DayBalances
 from creditloom.plans.ingest.change_feed import ChangeFeed
 from creditloom.plans.metrics.trends import run_applicant_sketches
 from creditloom.plans.pricing import monitor as price_monitor
-from creditloom.plans.pricing.waves import run_repricing_waves
+from creditloom.plans.pricing.waves import run_repricing_watch, run_repricing_waves
 from creditloom.plans.process.monitor import MAX_WAIT, run_process_monitor, run_process_workbooks
+from creditloom.plans.process.outlook import run_case_outlook
 from creditloom.plans.process.waits import HORIZON_HOURS, run_wait_curves
 from creditloom.plans.reconcile import report as reconciliation
 from creditloom.plans.reconcile.breaks import CENT, match_within_tolerance
@@ -229,6 +230,11 @@ def _wait_curves(spark: SparkSession, args: Namespace) -> None:
     run_wait_curves(ParquetTables(spark, args.data), args.out, args.as_of, args.horizon_hours)
 
 
+def _case_outlook(spark: SparkSession, args: Namespace) -> None:
+    """Publish each open case's chances, and how many payouts the backlog is expected to hold."""
+    run_case_outlook(ParquetTables(spark, args.data), args.out, args.as_of)
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Reconcile both ledgers up to a cut-off, and publish outcomes, breaks and control totals."""
     tables = ParquetTables(spark, args.data)
@@ -383,9 +389,11 @@ _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {
     "monthly-workbooks": _plain_job(exports.run_monthly_workbooks, _FOLDERS),
     "price-monitor": (_price_monitor, (*_SCOPED, "workbooks")),
     "repricing-waves": _plain_job(run_repricing_waves, _FOLDERS),
+    "repricing-watch": _plain_job(run_repricing_watch, _FOLDERS),
     "process-monitor": (_process_monitor, (*_FOLDERS, "as-of", "max-wait-hours")),
     "process-workbooks": (_process_workbooks, (*_FOLDERS, "as-of", "max-wait-hours", "days")),
     "wait-curves": (_wait_curves, (*_FOLDERS, "as-of", "horizon-hours")),
+    "case-outlook": (_case_outlook, (*_FOLDERS, "as-of")),
     "segment-search": (_segment_search, (*_FOLDERS, "along", "min-applications", "min-share")),
     "customers": _plain_job(run_customer_master, _FOLDERS),
     "targets": (_targets, (*_FOLDERS, "lists", "criteria", "dims")),

@@ -7,7 +7,7 @@ each ending takes, at each moment, its share of those still waiting then.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +53,20 @@ def cumulative_incidence(
     )
 
 
+def remaining_chance(
+    ending: str, endings: Iterable[str], by: Sequence[str], duration: str, within: int | None = None
+) -> Column:
+    """On the curves of all `endings`: the chance that a wait which outlasts a row ends in `ending`.
+
+    With `within`, it must do so in that many more units. Where no wait outlasts the row, it is 0.
+    """
+    last = Window.unboundedFollowing if within is None else within
+    reach = Window.partitionBy(*by).orderBy(duration).rangeBetween(Window.unboundedPreceding, last)
+    gain = F.max(f"{ending}_share").over(reach) - F.col(f"{ending}_share")
+    waiting = 1 - sum(F.col(f"{name}_share") for name in endings)
+    return F.when(gain > 0, gain / F.greatest(waiting, gain)).otherwise(0.0)
+
+
 def share_by(share: str, duration: str, horizon: int) -> Column:
     """Aggregate over a curve: its `share` through the `horizon`. It is flat after its last row."""
     reached = F.max(F.when(F.col(duration) <= horizon, F.col(share)).otherwise(0.0))

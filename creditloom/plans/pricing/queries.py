@@ -44,6 +44,11 @@ def repricing_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.repricing_waves(waves.tiered_comparisons(ParquetTables(spark, data_dir)))
 
 
+def repricing_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, whether a repricing wave is under way and since when, from the days so far."""
+    return waves.repricing_watch(waves.tiered_comparisons(ParquetTables(spark, data_dir)))
+
+
 def price_raise_draw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drawing after a raised, lowered, unchanged or first price, by product and risk tier."""
     tables = ParquetTables(spark, data_dir)

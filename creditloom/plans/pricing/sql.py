@@ -75,3 +75,28 @@ JOIN {TIERED_PROFILES} USING (customer_id)
 JOIN tier_band ON risk_tier = band
 WHERE status = 'APPROVED'
 GROUP BY ALL"""
+
+REPRICING_WATCH = f"""
+WITH RECURSIVE daily AS (
+    SELECT product, {RISK_TIER} AS risk_tier, biz_date, count(*) AS compared,
+           count(*) FILTER (change_bp > 0) AS raised
+    FROM {PRICE_CHANGES} LEFT JOIN {TIERED_PROFILES} USING (customer_id)
+    WHERE previous_rate IS NOT NULL GROUP BY ALL),
+steps AS (
+    SELECT *, row_number() OVER (PARTITION BY product, risk_tier ORDER BY biz_date) AS day_no,
+           (SELECT (sum(raised)::DOUBLE + 0.5) / (sum(compared) + 1) FROM daily b
+            WHERE b.product = d.product AND b.risk_tier = d.risk_tier
+                  AND d.biz_date - b.biz_date BETWEEN 1 AND 56) AS usual_share
+    FROM daily d),
+walk (product, risk_tier, day_no, millionths, rising_since) AS (
+    SELECT product, risk_tier, 0::BIGINT, 0::BIGINT, NULL::DATE FROM steps WHERE day_no = 1
+    UNION ALL
+    SELECT s.product, s.risk_tier, s.day_no,
+           greatest(0, millionths + coalesce(
+               floor(1e6 * (raised * ln(2) - compared * ln(1 + usual_share))), 0))::BIGINT AS next,
+           if(next > 0, coalesce(rising_since, biz_date), NULL)
+    FROM walk w JOIN steps s
+      ON s.product = w.product AND s.risk_tier = w.risk_tier AND s.day_no = w.day_no + 1)
+SELECT product, risk_tier, biz_date, compared, raised, usual_share, millionths / 1e6 AS evidence,
+       rising_since, evidence > ln(365) AS alarm
+FROM steps JOIN walk USING (product, risk_tier, day_no)"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import ratio, safe_ratio
 from creditloom.operators.changepoints import number_periods
+from creditloom.operators.cusum import watch_for_rise
 from creditloom.plans.pricing.changes import FIRST, RAISED, price_changes
 from creditloom.plans.segments.profiles import with_risk_tier
 from creditloom.sources.tables import Tables
@@ -32,12 +33,7 @@ def repricing_waves(
     A period `is_wave` if its share is above the whole series'. A higher `penalty` gives fewer,
     longer periods; see `number_periods`.
     """
-    is_raised = F.col("price_label") == RAISED
-    daily = comparisons.groupBy(*by, "biz_date").agg(
-        F.count("*").alias("compared"),
-        F.count_if(is_raised).alias("raised"),
-        F.sum(F.when(is_raised, F.col("change_bp"))).alias("rise_bp"),
-    )
+    daily = _daily_raises(comparisons, by)
     periods = (
         number_periods(daily, by, "biz_date", "raised", "compared", penalty)
         .groupBy(*by, "period_no")
@@ -57,7 +53,33 @@ def repricing_waves(
     ).drop("rise_bp")
 
 
+def repricing_watch(
+    comparisons: DataFrame, by: Sequence[str] = WAVE_SERIES, odds_ratio: float = 2.0
+) -> DataFrame:
+    """Each series' days with the evidence, as it stood on that day, that a wave is under way.
+
+    It is tuned to waves that multiply the odds of a raise by `odds_ratio`; see `watch_for_rise`.
+    """
+    daily = _daily_raises(comparisons, by).drop("rise_bp")
+    return watch_for_rise(daily, by, "biz_date", "raised", "compared", odds_ratio)
+
+
+def run_repricing_watch(tables: Tables, out: str) -> DataFrame:
+    """Replace the table `repricing_watch`, which raises an alarm while a wave is under way."""
+    watch = repricing_watch(tiered_comparisons(tables))
+    return VersionedTable(watch.sparkSession, f"{out}/repricing_watch").replace(watch)
+
+
 def run_repricing_waves(tables: Tables, out: str) -> DataFrame:
     """Replace the table `repricing_waves` of every product and risk tier, and return it."""
     waves = repricing_waves(tiered_comparisons(tables))
     return VersionedTable(waves.sparkSession, f"{out}/repricing_waves").replace(waves)
+
+
+def _daily_raises(comparisons: DataFrame, by: Sequence[str]) -> DataFrame:
+    is_raised = F.col("price_label") == RAISED
+    return comparisons.groupBy(*by, "biz_date").agg(
+        F.count("*").alias("compared"),
+        F.count_if(is_raised).alias("raised"),
+        F.sum(F.when(is_raised, F.col("change_bp"))).alias("rise_bp"),
+    )

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.plans.process import flow, log_health, monitor, stages, waits
+from creditloom.plans.process import flow, log_health, monitor, outlook, stages, waits
 from creditloom.plans.process.monitor import MAX_WAIT
 from creditloom.runtime import scratch_folder
 from creditloom.sources.tables import ParquetTables
@@ -67,6 +67,12 @@ def stage_pace_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return waits.pace_alerts(waits.stage_waits(_events(spark, data_dir), as_of))
 
 
+def open_case_outlook(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each open case's chance to pass its stage within a day or at all, and to be paid out."""
+    tables, out = ParquetTables(spark, data_dir), scratch_folder(spark, "case-outlook")
+    return outlook.run_case_outlook(tables, out, as_of)["outlook"]
+
+
 def stuck_cases(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, max_wait: timedelta = MAX_WAIT
 ) -> DataFrame:

@@ -125,14 +125,14 @@ HAVING errors >= 3"""
 _WAITS = f"""{_reached(_AS_OF)},
 ends AS (
     SELECT r.reached_at AS started_at, ['REVIEW', 'SIGN', 'DISBURSE'][r.stage_no] AS stage,
-           n.reached_at AS passed_at,
+           r.case_id, n.reached_at AS passed_at,
            (SELECT min(ts) FROM log c
             WHERE c.case_id = r.case_id AND c.stage = 'CLOSE' AND c.ts >= r.reached_at) AS closed_at
     FROM reached r LEFT JOIN reached n ON n.case_id = r.case_id AND n.stage_no = r.stage_no + 1
     WHERE r.stage_no < 4),
 waits AS (
     SELECT started_at::DATE AS start_date, stage, least(passed_at, closed_at, {_AS_OF}) AS ended_at,
-           {_seconds("started_at", "ended_at")} AS waited,
+           case_id, {_seconds("started_at", "ended_at")} AS waited,
            CASE ended_at WHEN passed_at THEN 1 WHEN closed_at THEN 2 ELSE 3 END AS ending
     FROM ends)"""
 
@@ -177,3 +177,28 @@ SELECT start_date, stage, sum(if(per_second IS NULL, 0, passed))::BIGINT AS reac
        {quotient("reached - expected", "sqrt(expected)")} AS z_score,
        if(abs(z_score) > 3.09, if(z_score > 0, 'FAST', 'SLOW'), 'NONE') AS alert
 FROM paced GROUP BY start_date, stage"""
+
+OPEN_CASE_OUTLOOK = f"""{_WAITS},
+queued AS (
+    SELECT *, waited // 60 AS minutes,
+           row_number() OVER (PARTITION BY stage ORDER BY waited // 60 DESC, ending DESC) AS at_risk
+    FROM waits),
+weighed AS (
+    SELECT *, coalesce(product(if(ending = 3, 1, 1 - 1 / at_risk)) OVER (
+                  PARTITION BY stage ORDER BY at_risk DESC
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS surviving,
+           if(ending = 1, surviving / at_risk, 0) AS mass
+    FROM queued),
+ahead AS (
+    SELECT *, sum(mass) OVER (PARTITION BY stage ORDER BY minutes
+                              RANGE BETWEEN 1 FOLLOWING AND 1440 FOLLOWING) AS soon,
+           sum(mass) OVER (PARTITION BY stage ORDER BY minutes
+                           RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS ever,
+           sum(if(stage = 'SIGN', mass, 0)) OVER () AS signing,
+           sum(if(stage = 'DISBURSE', mass, 0)) OVER () AS paying
+    FROM weighed)
+SELECT case_id, stage, start_date, minutes, coalesce(soon, 0) / surviving AS pass_soon,
+       coalesce(ever, 0) / surviving AS pass_ever,
+       pass_ever * CASE stage WHEN 'REVIEW' THEN signing * paying WHEN 'SIGN' THEN paying
+                              ELSE 1 END AS finish
+FROM ahead WHERE ending = 3"""
