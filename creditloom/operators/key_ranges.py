@@ -3,7 +3,9 @@
 A join has to read a row to learn that it does not match. But ids mostly rise with time, so the keys
 of one night lie in a few stretches, and so do the keys of each file. A condition that names those
 stretches reaches the scan, where Parquet's statistics skip the row groups and pages outside them.
-The join still decides what is kept, so a table in any other order costs time and loses no row.
+
+The join still decides what is kept, so a table in any other order loses no row. But it gains
+nothing either, and raw pulls are such a table: each of their files mixes old ids with new ones.
 """
 
 from __future__ import annotations

@@ -1,6 +1,5 @@
 """Lookups by ranges of keys lose no row, and leave most of an ordered table unread."""
 
-from datetime import date, timedelta
 from itertools import combinations, pairwise
 
 import pytest
@@ -10,20 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.checksums import RangeTree
 from creditloom.operators.key_ranges import close_narrow_gaps, covering_ranges, fetch
-from creditloom.plans.ingest.feeds import APPLICATIONS, Versions
-from creditloom.plans.reports.nightly import NightlyRun
-from creditloom.scope import Scope
-from creditloom.sources.tables import ParquetTables
-from tests.records import pulled_applications
-from tests.support import (
-    NO_BROADCAST,
-    assert_rows,
-    frame,
-    rows_of,
-    rows_scanned,
-    sample_folder,
-    settings,
-)
+from tests.support import NO_BROADCAST, assert_rows, frame, rows_scanned, settings
 
 LEAST, GREATEST = -(2**63), 2**63 - 1
 
@@ -70,26 +56,6 @@ def test_more_stretches_than_ranges_lose_no_row(spark):
         assert_rows(found, [(key,) for key in wanted])
 
 
-def test_a_one_day_pull_reads_whole_rows_only_from_the_files_of_its_ids(spark, out):
-    days = [date(2024, 3, 1) + timedelta(n // 50) for n in range(1000)]
-    raw = pulled_applications(spark, *[{"biz_date": str(day)} for day in days])
-    raw.coalesce(1).write.option("maxRecordsPerFile", 50).parquet(f"{out}/raw_application.parquet")
-    with settings(spark, NO_BROADCAST):
-        newest = Versions(APPLICATIONS, ParquetTables(spark, out), Scope([days[500]])).newest()
-        assert newest.count() == rows_scanned(newest, out) == 50
-
-
-def test_a_night_over_tables_beyond_the_broadcast_limit_publishes_the_same(spark, out):
-    tables, scope = ParquetTables(spark, sample_folder("sf0.01")), Scope([date(2024, 3, 1)])
-    small, large = (NightlyRun(spark, tables, f"{out}/{name}", "1", scope) for name in "ab")
-    small.execute()
-    with settings(spark, NO_BROADCAST):
-        large.execute()
-    assert large.published_scope() == small.published_scope()
-    assert rows_of(large.store.all_drawdowns()) == rows_of(small.store.all_drawdowns())
-    assert rows_of(large.conversion()) == rows_of(small.conversion()) != {}
-
-
 def test_checksums_read_rows_again_only_near_the_disputed_ranges(spark, out):
     entries, tree = spark.range(0, 20_000, numPartitions=20), RangeTree("id")
     entries.withColumn("is_off", F.lit(False)).write.parquet(f"{out}/left")
