@@ -159,7 +159,7 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     if args.pulled_on:
         changed = feeds.scope_of_pull(tables, args.pulled_on)
         scope = Scope([*changed.days, *(scope.days or ())], args.products)
-    night = nightly.NightlyRun(spark, tables, args.out, args.run_id, scope)
+    night = nightly.NightlyRun(spark, tables, args.out, args.run_id, scope, args.pulled_on)
     night.execute()
     if args.workbooks:
         tabs = nightly.WORKBOOK_TABS

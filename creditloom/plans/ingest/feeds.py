@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.columns import differs, holds
 from creditloom.operators.filters import extract_daily
-from creditloom.operators.joins import with_keys
+from creditloom.operators.joins import lookup, with_keys
 from creditloom.operators.rows import stack
 from creditloom.plans.ingest.records import (
     VERSION_ORDER,
@@ -43,14 +43,22 @@ DRAWDOWNS = Feed("raw_drawdown", "drawdown_id", "draw_date", clean_drawdowns)
 
 
 class Versions:
-    """All pulled versions of the records that have any version in `scope`."""
+    """All pulled versions of the records that have any version in `scope`.
 
-    def __init__(self, feed: Feed, tables: Tables, scope: Scope):
+    The same scans take along the records that ever named one of some distinct `related` keys.
+    """
+
+    def __init__(self, feed: Feed, tables: Tables, scope: Scope, related: DataFrame | None = None):
         self._feed, self._scope, self._ids = feed, scope, None
         raw = tables[feed.table]
         if not scope.is_everything:
-            in_scope = scope.select(feed.clean(raw), feed.day)
-            self._ids = materialize(in_scope.select(feed.key).distinct(), "ids-in-scope")
+            cleaned, is_wanted = feed.clean(raw), scope.covers(feed.day)
+            if related is not None:
+                flagged = related.withColumn("is_related", F.lit(True))
+                cleaned = lookup(cleaned, flagged, related.columns, [feed.key], sample_from=raw)
+                is_wanted |= F.col("is_related")
+            wanted = cleaned.where(is_wanted).select(feed.key).distinct()
+            self._ids = materialize(wanted, "wanted-ids")
         self.rows = self._of_these_records(raw)
 
     def _of_these_records(self, rows: DataFrame) -> DataFrame:
@@ -85,10 +93,13 @@ class Versions:
 
 
 class PulledTables:
-    """Input tables that store the `versions` of each scope once, for all the steps of a run."""
+    """Input tables that store the `versions` of each scope once, for all the steps of a run.
+
+    `related` is as for `Versions`.
+    """
 
-    def __init__(self, tables: Tables):
-        self._tables = tables
+    def __init__(self, tables: Tables, related: DataFrame | None = None):
+        self._tables, self._related = tables, related
         self._found: dict[tuple[Feed, Scope], Versions] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -97,7 +108,7 @@ class PulledTables:
     def versions(self, feed: Feed, scope: Scope) -> Versions:
         """A scope costs two scans of the raw table: one for its ids and one for their rows."""
         if (feed, scope) not in self._found:
-            found = Versions(feed, self._tables, scope)
+            found = Versions(feed, self._tables, scope, self._related)
             found.rows = found.rows if scope.is_everything else materialize(found.rows, "versions")
             self._found[feed, scope] = found
         return self._found[feed, scope]
@@ -118,6 +129,18 @@ def follow_moves(feed: Feed, tables: PulledTables, stored: DataFrame, scope: Sco
     return scope
 
 
+def foresee_moves(
+    feed: Feed, tables: Tables, stored: DataFrame, scope: Scope, pull_date: date
+) -> Scope:
+    """`scope`, and wherever `stored` holds the records that one day's pull has put into it.
+
+    This reads only that pull, and spares `follow_moves` a second look at all of them.
+    """
+    pulled = feed.clean(extract_daily(tables[feed.table], "extracted_at", pull_date))
+    ids = materialize(scope.select(pulled, feed.day).select(feed.key).distinct(), "pulled-ids")
+    return scope.including(with_keys(stored, ids), feed.day)
+
+
 def scope_of_pull(tables: Tables, pull_date: date) -> Scope:
     """The days that the rows extracted on `pull_date` are dated with, late changes included."""
     pulled = stack(

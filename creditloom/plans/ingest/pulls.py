@@ -10,6 +10,7 @@ of those days or products, the run rebuilds the other place too.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,15 @@ from pyspark.sql import functions as F
 from creditloom.functions.columns import first_that_applies, holds
 from creditloom.operators.cleaning import Rules, quarantined_rows, valid_rows, validate_records
 from creditloom.operators.joins import lookup, with_keys
-from creditloom.operators.rows import stack
-from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, PulledTables, follow_moves
+from creditloom.operators.rows import diff_rows, stack
+from creditloom.plans.ingest.feeds import (
+    APPLICATIONS,
+    DRAWDOWNS,
+    Feed,
+    PulledTables,
+    follow_moves,
+    foresee_moves,
+)
 from creditloom.plans.ingest.records import (
     application_rules,
     clean_applications,
@@ -87,10 +95,19 @@ class RecordStore:
         is_written = all(place.exists() for place in places)
         return stack(place.read() for place in places) if is_written else None
 
-    def scope_to_rebuild(self, feed: Feed, tables: PulledTables, scope: Scope) -> Scope:
-        """`scope`, and the days and products that its records have moved from or to."""
+    def scope_to_rebuild(
+        self, feed: Feed, tables: PulledTables, scope: Scope, pulled_on: date | None = None
+    ) -> Scope:
+        """`scope`, and the days and products that its records have moved from or to.
+
+        The moves of the rows `pulled_on` a given day are found from that pull alone.
+        """
         stored = None if scope.is_everything else self.holdings(feed)
-        return scope if stored is None else follow_moves(feed, tables, stored, scope)
+        if stored is None:
+            return scope
+        if pulled_on:
+            scope = foresee_moves(feed, tables, stored, scope, pulled_on)
+        return follow_moves(feed, tables, stored, scope)
 
     def with_releases(self, tables: Tables, scope: Scope) -> Scope:
         """`scope`, and the days and products of the drawdowns whose application has since come."""
@@ -102,12 +119,19 @@ class RecordStore:
         arrived = materialize(with_keys(_application_ids(tables), awaited), "arrived")
         return scope.including(with_keys(waiting, arrived), "draw_date")
 
+    def changed_drawdowns(self, newest: DataFrame, scope: Scope) -> DataFrame:
+        """The versions that would come or go if the `newest` ones replaced the scope's drawdowns.
 
-def valid_drawdowns(tables: Tables, credit: DataFrame) -> DataFrame:
-    """The drawdowns that may belong to `credit` and whose newest version is valid and no void."""
-    raw = tables["raw_drawdown"]
-    ever_theirs = with_keys(raw, credit.select("application_id")).select("drawdown_id").distinct()
-    versions = with_keys(raw, materialize(ever_theirs, "drawdown-ids"))
+        Values are compared too, since a corrected extract may reuse a `load_id`.
+        """
+        stored = self.all_drawdowns(scope).withColumn("deleted", F.col("outcome") == DELETED)
+        compared = ("drawdown_id", "load_id", "application_id", "status", "amount", "draw_date")
+        sides = [one.select(*compared, holds("deleted").alias("void")) for one in (stored, newest)]
+        return diff_rows(*sides)
+
+
+def valid_drawdowns(versions: DataFrame) -> DataFrame:
+    """Of all raw `versions` of some drawdowns, the newest ones that are valid and no void."""
     live = clean_drawdowns(newest_versions(versions, "drawdown_id")).where(~holds("deleted"))
     return valid_rows(validate_records(live, drawdown_rules()))
 
@@ -147,12 +171,13 @@ def _application_ids(tables: Tables) -> DataFrame:
     return stack(source.select("application_id") for source in sources)
 
 
-def _flag_known_applications(draws: DataFrame, tables: Tables) -> DataFrame:
+def _flag_known_applications(draws: DataFrame, tables: PulledTables, scope: Scope) -> DataFrame:
     """Add `is_known`, true if the application is stored or has been pulled."""
-    known = _application_ids(tables).distinct().withColumn("is_known", F.lit(True))
-    return lookup(
-        draws, known, ["application_id"], ["drawdown_id"], sample_from=tables["raw_drawdown"]
-    )
+    ids, versions = _application_ids(tables), tables.versions(DRAWDOWNS, scope).rows
+    if not scope.is_everything:
+        ids = materialize(with_keys(ids, versions.select("application_id").distinct()), "known")
+    known = ids.distinct().withColumn("is_known", F.lit(True))
+    return lookup(draws, known, ["application_id"], ["drawdown_id"], sample_from=versions)
 
 
 def store_drawdowns(
@@ -164,7 +189,7 @@ def store_drawdowns(
     """
     draws, rules = tables.versions(DRAWDOWNS, scope).newest(), drawdown_rules()
     if check_applications:
-        draws = _flag_known_applications(draws, tables)
+        draws = _flag_known_applications(draws, tables, scope)
         rules = {"application_known": F.col("is_known"), **rules}
     failures = {OUTCOME_OF_RULE[name]: ~holds(rule) for name, rule in rules.items()}
     routed = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from creditloom.plans.ingest import pulls
 from creditloom.plans.ingest.feeds import APPLICATIONS, DRAWDOWNS, Feed, PulledTables
 from creditloom.plans.metrics.conversion import conversion_rates, link_drawdowns
 from creditloom.plans.metrics.summaries import credit_summary
-from creditloom.runtime import materialize
+from creditloom.plans.reports.payouts import CountedPayouts
+from creditloom.runtime import materialize, run_together
 from creditloom.scope import EVERYTHING, Scope
 from creditloom.sources.bundle import Sheet, write_report_bundle
 from creditloom.sources.daily_table import DailyTable
@@ -58,7 +60,9 @@ class NightlyRun:
     finished work, for instance after a corrected extract, use a new `run_id`.
 
     The run also rebuilds and republishes the days that its records have moved from or to, and the
-    days of the applications whose drawdowns it changes.
+    days of the applications whose drawdowns it changes. It scans each raw table twice, for ids and
+    for their rows, and again only to follow a move. Naming the day that the new rows were
+    `pulled_on` finds their moves beforehand. Finish a stopped run before starting another.
     """
 
     spark: SparkSession
@@ -66,11 +70,28 @@ class NightlyRun:
     out: str
     run_id: str
     scope: Scope = EVERYTHING
+    pulled_on: date | None = None
 
     @cached_property
-    def _pulled(self) -> PulledTables:
+    def _pulled_credit(self) -> PulledTables:
         return PulledTables(self.tables)
 
+    @cached_property
+    def _pulled_draws(self) -> PulledTables:
+        """With the drawdowns of the recounted applications, so those must have been stored."""
+        if self.scope.is_everything:
+            return PulledTables(self.tables)
+        recounted = self.store.applications.read(self._recounted_scope())
+        return PulledTables(self.tables, recounted.select("application_id"))
+
+    def _pulled(self, feed: Feed) -> PulledTables:
+        return self._pulled_draws if feed is DRAWDOWNS else self._pulled_credit
+
+    @property
+    def _payouts(self) -> CountedPayouts:
+        table = DailyTable(self.spark, f"{self.out}/payouts", "biz_date")
+        return CountedPayouts(table, self.store.applications)
+
     @property
     def _records(self) -> str:
         return f"{self.out}/records"
@@ -123,40 +144,52 @@ class NightlyRun:
         return Scope.from_json(folder.read_text(name))
 
     def _stored_scope(self, feed: Feed) -> Scope:
-        widen = partial(self.store.scope_to_rebuild, feed, self._pulled, self.scope)
-        return self._remembered(f"{feed.table}.scope", widen)
+        def work_out() -> Scope:
+            return self.store.scope_to_rebuild(feed, self._pulled(feed), self.scope, self.pulled_on)
+
+        return self._remembered(f"{feed.table}.scope", work_out)
+
+    def _recounted_scope(self) -> Scope:
+        """The applications whose payouts are looked up in the raw pulls; at first, all of them."""
+
+        def work_out() -> Scope:
+            return self._stored_scope(APPLICATIONS) if self._payouts.exists() else EVERYTHING
+
+        return self._remembered("payouts.scope", work_out)
 
     def published_scope(self) -> Scope:
         """The days and products whose sheets the run replaces; ask once it has been executed."""
 
         def work_out() -> Scope:
-            draw_scope, stored = self._stored_scope(DRAWDOWNS), self.store.holdings(DRAWDOWNS)
+            store, draw_scope = self.store, self._stored_scope(DRAWDOWNS)
             rebuilt = self._stored_scope(APPLICATIONS) | draw_scope
-            if stored is None:
+            if store.holdings(DRAWDOWNS) is None:
                 return rebuilt
-            versions = self._pulled.versions(DRAWDOWNS, draw_scope)
-            changed = materialize(versions.out_of_date(stored).select("drawdown_id"), "changed")
-            drawn_on = with_keys(versions.rows, changed).select("application_id").distinct()
-            affected = with_keys(self.store.applications.read(), materialize(drawn_on, "drawn-on"))
+            versions = self._pulled_draws.versions(DRAWDOWNS, draw_scope)
+            changed = materialize(store.changed_drawdowns(versions.newest(), draw_scope), "changed")
+            # An earlier version may have been counted for another application.
+            ever = stack([changed, with_keys(versions.rows, changed.select("drawdown_id"))])
+            drawn_on = materialize(ever.select("application_id").distinct(), "drawn-on")
+            affected = with_keys(store.applications.read(), drawn_on)
             return rebuilt.including(affected, "biz_date")
 
         return self._remembered("report.scope", work_out)
 
     def _store_applications(self) -> None:
-        pulls.store_applications(self._pulled, self.store, self._stored_scope(APPLICATIONS))
+        pulls.store_applications(self._pulled_credit, self.store, self._stored_scope(APPLICATIONS))
 
     def _store_drawdowns(self) -> None:
         # Once the drawdowns are replaced, it can no longer be seen which of them have changed.
         self.published_scope()
         # The extract holds only new and changed applications, so an unknown one is no fault here.
         scope = self._stored_scope(DRAWDOWNS)
-        pulls.store_drawdowns(self._pulled, self.store, scope, check_applications=False)
+        pulls.store_drawdowns(self._pulled_draws, self.store, scope, check_applications=False)
 
     def _check_completeness(self) -> None:
         """Every id of the raw extracts must be held exactly once, and in its newest version."""
 
         def faults(feed: Feed) -> DataFrame:
-            versions = self._pulled.versions(feed, self._stored_scope(feed))
+            versions = self._pulled(feed).versions(feed, self._stored_scope(feed))
             return versions.out_of_date(self.store.holdings(feed))
 
         fault = stack(map(faults, (APPLICATIONS, DRAWDOWNS))).first()
@@ -166,7 +199,17 @@ class NightlyRun:
     def _publish(self) -> None:
         scope, store = self.published_scope(), self.store
         credit, draws = store.applications.read(scope), store.drawdowns.read(scope)
-        # Valid drawdowns of any day or product count, also those that this run did not store.
-        their_draws = draws if scope.is_everything else pulls.valid_drawdowns(self.tables, credit)
-        sheets = nightly_sheets(credit, link_drawdowns(credit, their_draws), draws)
-        write_report_bundle(sheets, self.report_folder, scope)
+
+        def publish(their_draws: DataFrame) -> None:
+            sheets = nightly_sheets(credit, link_drawdowns(credit, their_draws), draws)
+            write_report_bundle(sheets, self.report_folder, scope)
+
+        payouts, redrawn = self._payouts, self._stored_scope(DRAWDOWNS)
+        if redrawn.is_everything:
+            run_together(self.spark, partial(payouts.replace, draws), partial(publish, draws))
+        else:
+            # Valid drawdowns of any day or product count, also those that this run did not store.
+            pulled = self._pulled_draws.versions(DRAWDOWNS, redrawn).rows
+            recounted = self._recounted_scope()
+            payouts.update(scope | recounted, pulled, recounted, redrawn)
+            publish(payouts.of(scope))

@@ -66,7 +66,16 @@ class DailyTable:
 
         Only the folders of `days` are opened, so name those of all rows that leave or arrive.
         """
-        self._rewrite(rows, Scope(days), lambda stored: without_keys(stored, keys))
+        self.revise(rows, days, lambda stored: without_keys(stored, keys))
+
+    def revise(
+        self,
+        rows: DataFrame,
+        days: Sequence[date] | None,
+        staying: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Like `exchange`, with a function that picks the stored rows of `days` that stay."""
+        self._rewrite(rows, Scope(days), staying)
 
     def _rewrite(
         self, rows: DataFrame, scope: Scope, staying: Callable[[DataFrame], DataFrame] | None

@@ -12,9 +12,17 @@ from creditloom.scope import Scope
 from creditloom.sources.daily_table import DailyTable
 from creditloom.sources.tables import ParquetTables
 from tests.records import FIRST, SECOND, applications, pulled_applications, pulled_drawdowns
-from tests.support import assert_rows, recorded_scans, rows_of, sample_folder
+from tests.support import (
+    NO_BROADCAST,
+    assert_rows,
+    recorded_scans,
+    rows_of,
+    sample_folder,
+    settings,
+)
 
 THIRD = "2024-03-03"
+RAW_TABLES = ("raw_application", "raw_drawdown")
 
 
 def march(day, products=None):
@@ -99,14 +107,72 @@ def test_a_late_application_releases_its_drawdown_of_another_day(spark, out):
     assert_rows(store.all_drawdowns().select("draw_date", "outcome"), [(FIRST, "STORED")])
 
 
+def raw_scans(scans):
+    return [sum(f"{name}.parquet" in scan for scan in scans) for name in RAW_TABLES]
+
+
+def drawn(night):
+    sheet = DailyTable.open(night.spark, f"{night.report_folder}/conversion").read()
+    return sheet.select("biz_date", "product", "drawn_amount")
+
+
+def run_night(spark, out, run_id, scope, credit, draws):
+    pulled = (pulled_applications(spark, *credit), pulled_drawdowns(spark, *draws))
+    night = NightlyRun(spark, dict(zip(RAW_TABLES, pulled)), out, run_id, scope)
+    night.execute()
+    return night
+
+
 def test_the_stages_of_a_night_share_their_scans_of_the_raw_tables(spark, out):
     tables = ParquetTables(spark, sample_folder("sf0.001"))
     for day in (1, 2):
         with recorded_scans(spark) as scans:
             NightlyRun(spark, tables, out, f"night-{day}", march(day)).execute()
-    # Drawdowns are looked up twice: by their own day, and by the applications of the report's.
-    assert sum("raw_application.parquet" in scan for scan in scans) == 2
-    assert sum("raw_drawdown.parquet" in scan for scan in scans) == 4
+        assert raw_scans(scans) == [2, 2]
+    for pull, expected in ((pulls.run_credit_pull, [2, 0]), (pulls.run_drawdown_pull, [2, 2])):
+        with recorded_scans(spark) as scans:
+            pull(tables, f"{out}/records", march(3))
+        assert raw_scans(scans) == expected
+
+
+def test_a_corrected_extract_reaches_the_days_of_its_applications(spark, out):
+    credit, later = [{}, {"biz_date": SECOND}], {"draw_date": THIRD}
+    run_night(spark, out, "all", Scope(), credit, [later, {"application_id": 2, **later}])
+    # The first drawdown is corrected under its old load id, and the second is gone.
+    night = run_night(spark, out, "again", march(3), credit, [{"amount": "7", **later}])
+    assert_rows(drawn(night), [(FIRST, "A", "7.00"), (SECOND, "A", "0.00")])
+
+
+def test_an_earlier_day_keeps_the_payouts_that_no_run_has_stored_yet(spark, out):
+    credit = [{}, {"product": "b"}]
+    ahead = [{"application_id": n, "draw_date": "20240309"} for n in (1, 2)]
+    run_night(spark, out, "first", march(1), credit, ahead)
+    draws = [*ahead, {"draw_date": SECOND, "amount": "5"}]
+    with settings(spark, NO_BROADCAST):
+        run_night(spark, out, "second", march(2, ["A"]), credit, draws)
+    draws += [{"application_id": 2, "draw_date": THIRD, "amount": "1"}]
+    night = run_night(spark, out, "third", march(3), credit, draws)
+    assert_rows(drawn(night), [(FIRST, "A", "15.00"), (FIRST, "B", "11.00")])
+
+
+def test_the_moves_of_a_named_pull_cost_no_further_scan_of_the_history(spark, tmp_path):
+    first, again = {"extracted_at": FIRST}, {"row_version": 2}
+    pulled = (
+        pulled_applications(spark, first, {"application_id": 1, "biz_date": SECOND, **again}),
+        pulled_drawdowns(spark, first, first, {"drawdown_id": 1, "draw_date": "n/a", **again}),
+    )
+    for name, rows in zip(RAW_TABLES, pulled):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    tables, out = ParquetTables(spark, str(tmp_path)), f"{tmp_path}/out"
+    earlier = {name: tables[name].where(F.col("row_version") == 1) for name in RAW_TABLES}
+    NightlyRun(spark, earlier, out, "load").execute()
+
+    night = NightlyRun(spark, tables, out, "night", march(2), pulled_on=date(2024, 3, 2))
+    with recorded_scans(spark) as scans:
+        night.execute()
+    assert raw_scans([scan for scan in scans if "LessThan(extracted_at" not in scan]) == [2, 2]
+    assert night.published_scope() == march(1) | march(2)
+    assert_rows(drawn(night), [(SECOND, "A", "10.00")])
 
 
 def test_an_id_that_is_stored_twice_stops_the_publication(spark, out):
