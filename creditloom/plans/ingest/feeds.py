@@ -129,18 +129,6 @@ def follow_moves(feed: Feed, tables: PulledTables, stored: DataFrame, scope: Sco
     return scope
 
 
-def foresee_moves(
-    feed: Feed, tables: Tables, stored: DataFrame, scope: Scope, pull_date: date
-) -> Scope:
-    """`scope`, and wherever `stored` holds the records that one day's pull has put into it.
-
-    This reads only that pull, and spares `follow_moves` a second look at all of them.
-    """
-    pulled = feed.clean(extract_daily(tables[feed.table], "extracted_at", pull_date))
-    ids = materialize(scope.select(pulled, feed.day).select(feed.key).distinct(), "pulled-ids")
-    return scope.including(with_keys(stored, ids), feed.day)
-
-
 def scope_of_pull(tables: Tables, pull_date: date) -> Scope:
     """The days that the rows extracted on `pull_date` are dated with, late changes included."""
     pulled = stack(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +60,7 @@ class NightlyRun:
 
     The run also rebuilds and republishes the days that its records have moved from or to, and the
     days of the applications whose drawdowns it changes. It scans each raw table twice, for ids and
-    for their rows, and again only to follow a move. Naming the day that the new rows were
-    `pulled_on` finds their moves beforehand. Finish a stopped run before starting another.
+    for their rows, and again only to follow a move. Finish a stopped run before starting another.
     """
 
     spark: SparkSession
@@ -70,7 +68,6 @@ class NightlyRun:
     out: str
     run_id: str
     scope: Scope = EVERYTHING
-    pulled_on: date | None = None
 
     @cached_property
     def _pulled_credit(self) -> PulledTables:
@@ -145,7 +142,7 @@ class NightlyRun:
 
     def _stored_scope(self, feed: Feed) -> Scope:
         def work_out() -> Scope:
-            return self.store.scope_to_rebuild(feed, self._pulled(feed), self.scope, self.pulled_on)
+            return self.store.scope_to_rebuild(feed, self._pulled(feed), self.scope)
 
         return self._remembered(f"{feed.table}.scope", work_out)
 

@@ -155,24 +155,12 @@ def test_an_earlier_day_keeps_the_payouts_that_no_run_has_stored_yet(spark, out)
     assert_rows(drawn(night), [(FIRST, "A", "15.00"), (FIRST, "B", "11.00")])
 
 
-def test_the_moves_of_a_named_pull_cost_no_further_scan_of_the_history(spark, tmp_path):
-    first, again = {"extracted_at": FIRST}, {"row_version": 2}
-    pulled = (
-        pulled_applications(spark, first, {"application_id": 1, "biz_date": SECOND, **again}),
-        pulled_drawdowns(spark, first, first, {"drawdown_id": 1, "draw_date": "n/a", **again}),
-    )
-    for name, rows in zip(RAW_TABLES, pulled):
-        rows.write.parquet(f"{tmp_path}/{name}.parquet")
-    tables, out = ParquetTables(spark, str(tmp_path)), f"{tmp_path}/out"
-    earlier = {name: tables[name].where(F.col("row_version") == 1) for name in RAW_TABLES}
-    NightlyRun(spark, earlier, out, "load").execute()
-
-    night = NightlyRun(spark, tables, out, "night", march(2), pulled_on=date(2024, 3, 2))
-    with recorded_scans(spark) as scans:
-        night.execute()
-    assert raw_scans([scan for scan in scans if "LessThan(extracted_at" not in scan]) == [2, 2]
-    assert night.published_scope() == march(1) | march(2)
-    assert_rows(drawn(night), [(SECOND, "A", "10.00")])
+def test_a_store_that_only_the_pulls_have_filled_gets_all_its_payouts_counted(spark, out):
+    earlier = dict(zip(RAW_TABLES, (pulled_applications(spark, {}), pulled_drawdowns(spark, {}))))
+    pulls.run_credit_pull(earlier, f"{out}/records")
+    pulls.run_drawdown_pull(earlier | {"credit_application": applications(spark)}, f"{out}/records")
+    night = run_night(spark, out, "night", march(2), [{}], [{}, {"draw_date": SECOND}])
+    assert_rows(drawn(night), [(FIRST, "A", "20.00")])
 
 
 def test_an_id_that_is_stored_twice_stops_the_publication(spark, out):
