@@ -13,6 +13,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -72,7 +73,9 @@ _SCAN = """
         spelling: binary>>"""
 
 
-def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False
+) -> DataFrame:
     """Per row: its `doc_id` and its `secrets` (`kind`, `start`, `end`), by start and then kind.
 
     Positions count code points from 0, and ends are exclusive. Matches of one shape are leftmost
@@ -81,12 +84,15 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
     class of length, at most `false_discovery_rate` are expected to be ordinary strings, as far as
     those are what `randomness` takes them for.
 
+    The span of an assignment is its value, which is what has to be redacted. With `whole_matches`
+    it starts at the keyword instead.
+
     A null or empty text has no secrets. A text of any length is scanned whole, in memory that grows
     in proportion. Each row gets its own result, repeated rows and null ids included, while a token
     counts once however often it occurs. Other columns are ignored; no rows give no rows.
     """
     _check_rate(false_discovery_rate)
-    scanned = materialize(_scanned(documents), "secret-scan")
+    scanned = materialize(_scanned(documents, whole_matches), "secret-scan")
     needed = F.lit(_evidence_needed(scanned, false_discovery_rate))
 
     def is_discovery(token: Column) -> Column:
@@ -115,9 +121,11 @@ def with_end(text: ColumnOrName) -> Column:
     return F.concat(or_empty(text), F.lit("\n")).cast("binary")
 
 
-def locate(texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> tuple[dict, dict]:
+def locate(
+    texts: pa.Array, data: np.ndarray, bounds: np.ndarray, whole_matches: bool = False
+) -> tuple[dict, dict]:
     """The fields of all matches and of all tokens in the `flat_bytes` of texts `with_end`."""
-    match_start, kind_no, match_end = _match_shapes(texts, data, bounds)
+    match_start, kind_no, match_end = _match_shapes(texts, data, bounds, whole_matches)
     start, end, encoding, score = _test_tokens(data)
     length_class = np.minimum(np.log2((end - start) // MIN_TOKEN_CHARS), LENGTH_CLASSES - 1)
     matched_up_to = np.maximum.accumulate(np.concatenate([[0], match_end]))
@@ -147,11 +155,12 @@ def _check_rate(rate: float) -> None:
         raise ValueError("false_discovery_rate must lie between 0 and 1")
 
 
-def _scanned(documents: DataFrame) -> DataFrame:
+def _scanned(documents: DataFrame, whole_matches: bool = False) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), with_end("text").alias("text"))
     # No secret is written to shared storage, only its place and a hash.
     hashed = F.transform("tokens", lambda one: one.withField("spelling", F.xxhash64(one.spelling)))
-    return texts.mapInArrow(_scan, _SCAN).withColumn("tokens", hashed)
+    scan = partial(_scan, whole_matches=whole_matches)
+    return texts.mapInArrow(scan, _SCAN).withColumn("tokens", hashed)
 
 
 def _evidence_needed(scanned: DataFrame, rate: float) -> list[int]:
@@ -163,13 +172,13 @@ def _evidence_needed(scanned: DataFrame, rate: float) -> list[int]:
     return [discovery_threshold(histograms[stratum], rate) for stratum in range(STRATA)]
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], whole_matches: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in arrays.portions(pc.binary_length(batch["text"]).to_numpy(), TEXT_AT_ONCE):
-            yield _scan_texts(batch["doc_id"][some], batch["text"][some])
+            yield _scan_texts(batch["doc_id"][some], batch["text"][some], whole_matches)
 
 
-def _scan_texts(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+def _scan_texts(doc_ids: pa.Array, texts: pa.Array, whole_matches: bool) -> pa.RecordBatch:
     data, bounds = arrays.flat_bytes(texts)
     continuations = np.flatnonzero((data & 0xC0) == 0x80)
 
@@ -183,14 +192,16 @@ def _scan_texts(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         fields |= {name: in_code_points(fields[name]) for name in ("start", "end")}
         return arrays.as_lists(pa.record_batch(fields).to_struct_array(), lists)
 
-    matches, tokens = locate(texts, data, bounds)
+    matches, tokens = locate(texts, data, bounds, whole_matches)
     sizes = tokens["end"] - tokens["start"]
     spelled = data[arrays.ranges(tokens["start"], sizes)]
     tokens = per_text(**tokens, spelling=arrays.as_binaries(spelled, arrays.bounds_of(sizes)))
     return pa.record_batch({"doc_id": doc_ids, "matches": per_text(**matches), "tokens": tokens})
 
 
-def _match_shapes(texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _match_shapes(
+    texts: pa.Array, data: np.ndarray, bounds: np.ndarray, whole_matches: bool
+) -> np.ndarray:
     """The starts, kinds and ends of all matches in `data`, in order.
 
     Arrow finds the few texts that have any, but cannot tell where they all are.
@@ -202,7 +213,7 @@ def _match_shapes(texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.n
             for match in pattern.finditer(data.data, bounds[text], bounds[text + 1]):
                 start, end = match.span(pattern.groups)
                 if end - start >= shape.min_length:
-                    found.append((start, kind_no, end))
+                    found.append((match.start() if whole_matches else start, kind_no, end))
     return np.array(sorted(found), np.int64).reshape(-1, 3).T
 
 

@@ -169,7 +169,7 @@ def folded(node, proof):
     return node
 
 
-def shaped_secrets(text):
+def shaped_secrets(text, whole_matches=False):
     """(kind, start, end) of the secrets of known shapes, by start and kind."""
     keywords = "(?i:password|passwd|secret|token|api_?key)"
     shapes = [
@@ -178,7 +178,7 @@ def shaped_secrets(text):
         ("hex", "([0-9a-f]+)", 32),
     ]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, pattern, least in shapes
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least

@@ -107,10 +107,26 @@ def test_secret_spans_add_only_keys_to_the_known_shapes(spark):
     folder = sample_folder("sf0.1")
     found, added = {row.doc_id: row for row in queries.secret_spans(spark, folder).collect()}, []
     for doc_id, text, *_ in rows_in(folder, "documents"):
-        known = [":".join(map(str, secret)) for secret in plain.shaped_secrets(text)]
+        matches = plain.shaped_secrets(text, whole_matches=True)
+        known = [":".join(map(str, secret)) for secret in matches]
         counts = [sum(kind in span for span in known) for kind in ("assign", "access", "hex")]
         assert found[doc_id][1:5] == (*counts, plain.sha256(",".join(known)))
         spans = found[doc_id].spans.split(",")
         assert [span for span in spans if span and "random" not in span] == known
         added += [text[slice(*map(int, span.split(":")[1:]))] for span in spans if "random" in span]
     assert not any(token.isalpha() or token.isdigit() for token in added)
+
+
+def test_the_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = {
+        "😀é API_Key = 'abc.def=g'": "assign:3:23",
+        "password=1234567": "",
+        "token:" + "00ff" * 8: "assign:0:38,hex:6:38",
+        "AKIA" + "A" * 12 + "TOKEN=abcdefgh": "access:0:21,assign:16:30",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == list(texts.values())
+    assert [row.base_sha256 for row in found] == list(map(plain.sha256, texts.values()))
