@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.runtime import cached
+from creditloom.runtime import cached, temporary_folder
 
 # Every category value is hashed to two of this many weights, so that two values which share one
 # weight are still told apart by their other one.
@@ -53,7 +53,8 @@ def fit_scorecard(
         hasher = FeatureHasher(numFeatures=WEIGHTS, inputCols=list(terms), outputCol="features")
         labelled = examples.withColumns({**terms, "label": F.col(outcome).cast("double")})
         learner = LogisticRegression(regParam=PRIOR_PRECISION / count, standardization=False)
-        model = learner.setTol(1e-5).fit(hasher.transform(labelled))
+        fitted = learner.setTol(1e-5).fit(hasher.transform(labelled))
+    model = _without_summary(fitted, training.sparkSession)
 
     def score(rows: DataFrame) -> DataFrame:
         chance = vector_to_array(F.col("probability"))[1]
@@ -62,3 +63,16 @@ def fit_scorecard(
         return scored.select(*rows.columns, limited.alias("probability"))
 
     return score
+
+
+def _without_summary(
+    model: LogisticRegressionModel, spark: SparkSession
+) -> LogisticRegressionModel:
+    """The same weights, saved and loaded again so that the model can be sent to tasks.
+
+    A freshly fitted model holds its session in its training summary, and a session can no longer
+    be serialised once any job has taken an `Observation` in it.
+    """
+    path = f"{temporary_folder(spark, 'scorecard')}/model"
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from creditloom.plans.models import clusters, propensity, queries, tiers, volume
@@ -90,6 +91,23 @@ def test_each_of_two_hundred_equally_common_channels_is_learned(spark):
     assert all(abs(row.probability - row.passed) < 0.1 for row in scored.collect())
 
 
+def take_an_observation(spark):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+
+
+def test_approvals_are_scored_after_another_job_has_taken_an_observation(spark):
+    take_an_observation(spark)
+    kinds = [{"channel": "web", "status": "REJECTED"}, {"channel": "app", "status": "APPROVED"}]
+    days = ["2024-01-10"] * 40 + ["2024-04-10"] * 2
+    rows = [{"application_id": n, "biz_date": day, **kinds[n % 2]} for n, day in enumerate(days)]
+    credit = table(spark, "credit_application", rows, product="A")
+    profiles = table(spark, "customer_profile", [])
+    scored = propensity.approval_scores(credit, profiles, date(2024, 4, 1)).collect()
+    assert {row.application_id: row.probability > 0.5 for row in scored} == {40: False, 41: True}
+
+
 def impurity(bands):
     return sum(good * (size - good) / size for size, good in bands if size)
 
