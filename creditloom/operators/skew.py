@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StructType
 
-from creditloom.runtime import estimated_bytes, materialize, shuffle_width
+from creditloom.runtime import estimated_bytes, materialize, shuffle_width, spread
 
 # Sampled rows per shuffle task. A key with over half a task's worth is hot, and is cut into
 # pieces of an eighth of a task.
@@ -41,6 +41,7 @@ class HotKeys:
 
     It applies to any frame with the same key and order columns. It is false if no key is hot.
     Keys are known by their `fingerprints`, and a single whole-number key also by its `ids`.
+    `row_count` estimates the rows of the whole table.
     """
 
     key_schema: StructType
@@ -49,6 +50,7 @@ class HotKeys:
     cuts: tuple[dict, ...]
     pieces: int
     ids: tuple[int | None, ...] = ()
+    row_count: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
@@ -100,12 +102,14 @@ class HotKeys:
     ) -> DataFrame:
         """Apply several per-key `steps` to ordinary and to hot keys separately; stack the results.
 
-        Ordinary keys are shuffled once and then pass through every aggregate and window in place.
+        Ordinary keys are shuffled once, into more tasks the larger the table is, and then pass
+        through every aggregate and window in place.
+
         `steps` receives the rows together with the hot keys among them. Where they make several
         passes over hot keys, `store_hot_rows` spares the source all but one; pass narrow `rows`.
         """
         if not self:
-            return steps(rows.repartition(*self.key_schema.names), self)
+            return steps(spread(rows, self.key_schema.names, self.row_count), self)
         ordinary = replace(self, fingerprints=(), ids=()).apart(rows.where(~self.is_hot()), steps)
         hot_rows = rows.where(self.is_hot())
         hot_rows = materialize(hot_rows, "hot-rows") if store_hot_rows else hot_rows
@@ -128,15 +132,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         candidates.withColumn("_lot", F.rand(seed=0) / rate)
         .where(F.col("_lot") < 1)
         .groupBy(F.floor(F.col("_lot") * (tasks * SAMPLES_PER_TASK)))
-        .agg(*[F.min_by(name, "_lot").alias(name) for name in candidates.columns])
+        .agg(
+            F.count("*").alias("_lots"),
+            *[F.min_by(name, "_lot").alias(name) for name in candidates.columns],
+        )
     )
     in_order = F.sort_array(F.collect_list(F.struct(*places.columns)))
     cuts = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
-    found = (
+    hot_key = F.when(F.col("samples") > SAMPLES_WHEN_HOT, F.struct(_FINGERPRINT, "_key_id", "cuts"))
+    lots, found = (
         sample.groupBy(_FINGERPRINT, "_key_id")
-        .agg(F.count("*").alias("samples"), F.to_json(cuts, _JSON_OPTIONS).alias("cuts"))
-        .where(F.col("samples") > SAMPLES_WHEN_HOT)
-        .collect()
+        .agg(
+            F.sum("_lots").alias("lots"),
+            F.count("*").alias("samples"),
+            F.to_json(cuts, _JSON_OPTIONS).alias("cuts"),
+        )
+        .agg(F.sum("lots"), F.collect_list(hot_key))
+        .first()
     )
     cuts_by_key = {row[_FINGERPRINT]: json.loads(row.cuts) for row in sorted(found)}
     return HotKeys(
@@ -146,4 +158,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         cuts=tuple(cut for key_cuts in cuts_by_key.values() for cut in key_cuts),
         pieces=max(map(len, cuts_by_key.values()), default=1),
         ids=tuple(row["_key_id"] for row in found) if has_ids else (),
+        row_count=round((lots or 0) / rate),
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The rows that `spread` gives to one task. Their sorts and hash tables take a few hundred MB.
+ROWS_PER_TASK = 250_000
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM rather than on executors."""
@@ -76,6 +80,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by `keys` into enough tasks that each works on `ROWS_PER_TASK` of `row_count` rows.
+
+    Left to itself, Spark merges tasks by their compressed bytes, which gives each millions of
+    narrow rows to hold in every sort and aggregate that follows. It leaves a stated number alone.
+    """
+    spark = rows.sparkSession
+    needed, width = math.ceil(row_count / ROWS_PER_TASK), shuffle_width(spark)
+    # At the session's own width, Spark would reuse an earlier shuffle and merge that one's tasks.
+    if needed == width:
+        needed += 1
+    return rows.repartition(max(needed, min(width, spark.sparkContext.defaultParallelism)), *keys)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows for `rows`. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
