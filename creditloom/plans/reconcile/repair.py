@@ -11,6 +11,7 @@ from creditloom.functions.columns import all_of, all_present, first_that_applies
 from creditloom.functions.numbers import MONEY_TOTAL, money_sum, or_zero
 from creditloom.operators.joins import lookup
 from creditloom.operators.rows import diff_rows, stack, union_sources
+from creditloom.operators.skew import HotKeys, find_hot_keys
 from creditloom.plans.reconcile.report import LEDGER_KEY, with_shared_status
 from creditloom.sources.bundle import write_snapshots
 from creditloom.sources.tables import Tables
@@ -28,6 +29,15 @@ class StillBroken(RuntimeError):
     """The repaired copies of the ledgers do not agree with each other."""
 
 
+def _per_id(entries: DataFrame, _: HotKeys) -> DataFrame:
+    return entries.groupBy(*LEDGER_KEY).agg(
+        F.count("held").alias("rows_before"),
+        money_sum("held.amount").alias("amount_before"),
+        F.max_by("held", F.struct("held.posted_at", "held")).alias("held"),
+        F.max("wanted").alias("wanted"),
+    )
+
+
 def corrections(ledger: DataFrame, credit: DataFrame) -> DataFrame:
     """The `action` that each id of a ledger needs in order to agree with its application.
 
@@ -37,16 +47,9 @@ def corrections(ledger: DataFrame, credit: DataFrame) -> DataFrame:
     """
     application = F.struct(*LEDGER_KEY, *COMPARED, *_DESCRIPTIVE).alias("wanted")
     held, wanted, rows_before = F.col("held"), F.col("wanted"), F.col("rows_before")
-    ids = (
-        stack([ledger.withColumn("held", F.struct("*")), credit.select(*LEDGER_KEY, application)])
-        .groupBy(*LEDGER_KEY)
-        .agg(
-            F.count(held).alias("rows_before"),
-            money_sum("amount").alias("amount_before"),
-            F.max_by(held, F.struct("posted_at", held)).alias("held"),
-            F.max(wanted).alias("wanted"),
-        )
-    )
+    postings = ledger.select(*LEDGER_KEY, F.struct("*").alias("held"))
+    entries = stack([postings, credit.select(*LEDGER_KEY, application)])
+    ids = find_hot_keys(entries, LEDGER_KEY).apart(entries, _per_id)
     is_right = ~held.is_unmapped & all_of(held[name].eqNullSafe(wanted[name]) for name in COMPARED)
     actions = {SET_ASIDE: wanted.isNull(), INSERT: rows_before == 0, COLLAPSE: rows_before > 1}
 
