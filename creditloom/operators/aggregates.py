@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import ratio
-from creditloom.runtime import shuffle_width
+from creditloom.runtime import shuffle_width, spread
 
 
 def aggregate_dimensions(
@@ -39,13 +39,20 @@ def every_depth(levels: Sequence[str]) -> list[Sequence[str]]:
 
 
 def member_subtotals(
-    cells: DataFrame, dims: Sequence[str], sets: Sequence[Sequence[str]], member: str
+    cells: DataFrame,
+    dims: Sequence[str],
+    sets: Sequence[Sequence[str]],
+    member: str,
+    cell_count: int | None = None,
 ) -> DataFrame:
     """Sums and the exact number of distinct non-null `members` per `total_level` and group.
 
     `cells` has one row per `member` and combination of `dims`; its other columns are summed.
     A distinct count inside a cube would shuffle every row once per level. Here each member's few
     cells are brought together once and expanded where they lie, and only totals move on.
+
+    The number of tasks follows that of the expanded cells. If `cells` are costly to count, pass an
+    upper bound as `cell_count`; it has no bearing on the result.
     """
 
     def level(kept: Sequence[str]) -> Column:
@@ -55,8 +62,9 @@ def member_subtotals(
 
     numbers = cells.drop(member, *dims).columns
     sums = [F.sum(name).cast(cells.schema[name].dataType).alias(name) for name in numbers]
+    cell_count = cells.count() if cell_count is None else cell_count
     return (
-        cells.repartition(member)
+        spread(cells, [member], cell_count * len(sets))
         .select(member, *numbers, F.inline(F.array(*map(level, sets))))
         .groupBy(member, "total_level", *dims)
         .agg(*sums)

@@ -34,7 +34,7 @@ def credit_cube(tables: Tables, dims: Sequence[str]) -> DataFrame:
     cells = assign_risk_tier(profiled, tables["tier_band"]).select(
         "customer_id", *dims, "applications", "approved", "approved_amount"
     )
-    return member_subtotals(cells, dims, every_subset(dims), "customer_id").select(
+    return member_subtotals(cells, dims, every_subset(dims), "customer_id", credit.count()).select(
         "total_level",
         *dims,
         "applications",
@@ -53,7 +53,8 @@ def payout_rollup(draws: DataFrame, profiles: DataFrame, levels: Sequence[str])
         .agg(*payout_measures())
         .join(profiles.select("customer_id", *levels), "customer_id", "left")
     )
-    return member_subtotals(cells, levels, every_depth(levels), "customer_id").select(
+    subtotals = member_subtotals(cells, levels, every_depth(levels), "customer_id", draws.count())
+    return subtotals.select(
         (len(levels) - F.bit_count("total_level")).alias("depth"),
         *levels,
         "draws",
