@@ -108,6 +108,21 @@ def test_approvals_are_scored_after_another_job_has_taken_an_observation(spark):
     assert {row.application_id: row.probability > 0.5 for row in scored} == {40: False, 41: True}
 
 
+def test_draws_are_scored_after_another_job_has_taken_an_observation(spark):
+    take_an_observation(spark)
+    days = ["2024-01-10"] * 40 + ["2024-04-10"] * 2
+    rows = [
+        {"application_id": n, "biz_date": day, "channel": ("web", "app")[n % 2]}
+        for n, day in enumerate(days)
+    ]
+    credit = table(spark, "credit_application", rows, product="A", status="APPROVED")
+    drawn = [{"drawdown_id": n, "application_id": n} for n in range(1, 40, 2)]
+    draws = table(spark, "drawdown", drawn, status="SUCCESS", draw_date="2024-01-11")
+    profiles = table(spark, "customer_profile", [])
+    scored = propensity.draw_scores(credit, draws, profiles, date(2024, 4, 1)).collect()
+    assert {row.application_id: row.probability > 0.5 for row in scored} == {40: False, 41: True}
+
+
 def impurity(bands):
     return sum(good * (size - good) / size for size, good in bands if size)
 
